@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platelake.functions.geometry import Box
 from platelake.functions.times import utc_week
-from platelake.operators.detections import detections, explode_detections, timed_frames
+from platelake.operators.detections import detections, explode_detections, timed_detections
 from platelake.operators.ranking import running_totals
 
 # The recognizer's kinds of confidence, and the detection attribute behind each.
@@ -27,11 +27,6 @@ CANDIDATE_LISTS = {
 }
 
 
-def valid_confidences(frames: DataFrame) -> DataFrame:
-    """The detections whose `plate_confidence` is a percentage."""
-    return detections(frames, "plate_confidence").where("plate_confidence BETWEEN 0 AND 100")
-
-
 def confidence_histogram(frames: DataFrame) -> DataFrame:
     """Each of the `MEASURES` in buckets of five points, 100 belonging to the bucket 95.
 
@@ -59,7 +54,8 @@ def confidence_drift(frames: DataFrame) -> DataFrame:
     """
     week = ["source", "week_start"]
     entries = (
-        valid_confidences(timed_frames(frames))
+        timed_detections(frames, "plate_confidence")
+        .where("plate_confidence BETWEEN 0 AND 100")
         .groupBy("source", utc_week("event_time").alias("week"), "plate_confidence")
         .count()
         .selectExpr(

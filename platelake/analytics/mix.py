@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platelake.functions.text import non_empty
 from platelake.functions.times import period_start, utc_day, utc_week
-from platelake.operators.detections import detections, sightings, timed_frames
+from platelake.operators.detections import detections, sightings, timed_detections
 from platelake.operators.joins import join_null_safe, with_site
 from platelake.operators.ranking import first_rows
 
@@ -36,7 +36,7 @@ def country_mix(frames: DataFrame, cameras: DataFrame) -> DataFrame:
     `previous_share` is null if the site had no detections at all in that week.
     """
     per_camera = (
-        detections(timed_frames(frames), "country_code")
+        timed_detections(frames, "country_code")
         .groupBy("source", utc_week("event_time").alias("week_start"), "country_code")
         .count()
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelake.functions.times import PERIODS, period_start, utc_day
-from platelake.operators.detections import detections, timed_frames
+from platelake.operators.detections import timed_detections
 from platelake.runtime import in_parallel, materialized, union_all
 from platelake.schemas import DATE, LONG, TEXT, record
 from platelake.sources.partitioned import read_parquet, write_partitioned
@@ -29,7 +29,7 @@ def daily_figures(frames: DataFrame) -> DataFrame:
     frame = ["event_time", "source", "frame_id"]
     labels = [F.col(source).alias(name) for name, source in DIMENSIONS.items()]
     return (
-        detections(timed_frames(frames), *DIMENSIONS.values())
+        timed_detections(frames, *DIMENSIONS.values())
         .unpivot(frame, labels, "dimension", "label")
         .groupBy(*frame, "dimension", "label")
         .count()

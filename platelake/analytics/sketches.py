@@ -6,9 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platelake.analytics.confidence import valid_confidences
 from platelake.functions.times import PERIODS, period_start, utc_day
-from platelake.operators.detections import sightings
+from platelake.operators.detections import detections, sightings
 from platelake.operators.joins import with_site
 
 # 2**14 registers take 8 KB and give a standard error of 0.8%.
@@ -48,7 +47,8 @@ def approx_confidence_quantiles(
     """Each camera's plate `confidence` at the given percentiles, within 0.1% of the rank."""
     shares = [percent / 100 for percent in percents]
     per_camera = (
-        valid_confidences(frames)
+        detections(frames, "plate_confidence")
+        .where("plate_confidence BETWEEN 0 AND 100")
         .groupBy("source")
         .agg(
             F.count("*").alias("detections"),

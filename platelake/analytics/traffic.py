@@ -13,11 +13,12 @@ BASELINE_DAYS = 7
 
 def hourly_traffic(frames: DataFrame, cameras: DataFrame) -> DataFrame:
     """Frames, detections, distinct plates and active cameras per site and UTC hour."""
-    texts = with_site(timed_frames(frames), cameras).select(
+    timed = timed_frames(frames.withColumn("texts", F.col("plates.text")))
+    texts = with_site(timed, cameras).select(
         "site",
         "source",
         utc_hour("event_time").alias("hour_start"),
-        F.posexplode_outer("plates.text").alias("plate_pos", "plate_text"),
+        F.posexplode_outer("texts").alias("plate_pos", "plate_text"),
     )
     return texts.groupBy("site", "hour_start").agg(
         F.expr("count_if(coalesce(plate_pos, 0) = 0) AS frames"),

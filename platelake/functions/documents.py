@@ -60,12 +60,9 @@ def parse_document(text: Column | str, schema: StructType) -> Column:
     parsed = F.from_json(listed, record(values=ArrayType(element), damaged=TEXT), _STRICT)
 
     def is_sound(result: Column) -> Column:
-        values = result["values"]
-        return (
-            result["damaged"].isNull()
-            & (F.get(values, 1)["_checksum"] == checksum)
-            & _texts_fit(F.get(values, 0), schema)
-        )
+        document, end = F.get(result["values"], 0), F.get(result["values"], 1)
+        is_whole = result["damaged"].isNull() & (end["_checksum"] == checksum)
+        return is_whole & document.isNotNull() & _texts_fit(document, schema)
 
     def typed(result: Column) -> Column:
         document = F.get(result["values"], 0)

@@ -16,22 +16,6 @@ def normalize_plate(text: Column | str) -> Column:
     return non_empty(F.translate(F.upper(text), " -", ""))
 
 
-def edit_patterns(text: Column | str) -> Column:
-    """A hash for every way to write `text` as a prefix, at most one character, and a suffix.
-
-    Two texts have a pattern in common exactly if they are at most one insertion, deletion or
-    replacement apart, so near matches are found by equality instead of by comparing pairs.
-    """
-    length = F.length(text)
-
-    def pattern(step: Column) -> Column:
-        prefix_length = F.shiftright(step, 1)
-        suffix_start = F.shiftright(step + 1, 1) + 1
-        return F.xxhash64(F.left(text, prefix_length), F.substr(text, suffix_start))
-
-    return F.transform(F.sequence(F.lit(0), length * 2), pattern)
-
-
 def within_edits(one: Column | str, other: Column | str, edits: int = 1) -> Column:
     """Whether two texts are at most `edits` code point edits apart."""
     return F.levenshtein(one, other, edits) >= 0

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platelake.functions.detection import ATTRIBUTES, attribute, detection_count, stable_id
+from platelake.functions.evaluation import computed_once
 from platelake.functions.times import parse_event_time
 
 DETECTION_KEY = ("source", "frame_id", "timestamp", "plate_pos")
@@ -20,18 +21,24 @@ def with_event_time(frames: DataFrame) -> DataFrame:
 
 
 def timed_frames(frames: DataFrame) -> DataFrame:
-    """The frames whose time is readable, with their `event_time`."""
-    return with_event_time(frames).where("event_time IS NOT NULL")
+    """The frames whose time is readable, with their `event_time` and without their `plates`."""
+    timed = frames.drop("plates").withColumn("event_time", computed_once(parse_event_time()))
+    return timed.where("event_time IS NOT NULL")
 
 
-def explode_detections(frames: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
+def explode_detections(
+    frames: DataFrame, fields: Iterable[str] = (), only_if: Column | None = None
+) -> DataFrame:
     """One row per element of `plates`: the frame's other columns, `plate_pos` and `plate`.
 
     Null elements count; frames with null or empty `plates` give no row. Name the nested `fields`
-    that are needed, such as 'car.color', to read only those from Parquet.
+    that are needed, such as 'car.color', to read only those from Parquet. `only_if` picks frames
+    like a filter, but does not evaluate the computed columns that it tests a second time.
     """
     fields = list(fields)
-    plates = _zip_fields("plates", fields) if fields else "plates"
+    plates = _zip_fields("plates", fields) if fields else F.col("plates")
+    if only_if is not None:
+        plates = F.when(only_if, plates)
     return frames.select("*", F.posexplode(plates).alias("plate_pos", "plate")).drop("plates")
 
 
@@ -53,16 +60,21 @@ def _zip_fields(parent: str, fields: list[str]) -> Column:
     return F.arrays_zip(*[child(name).alias(name) for name in children])
 
 
-def detections(frames: DataFrame, *attributes: str) -> DataFrame:
+def detections(frames: DataFrame, *attributes: str, only_if: Column | None = None) -> DataFrame:
     """One row per detection: the frame's columns, `event_time`, `plate_pos` and `attributes`."""
     fields = [ATTRIBUTES[name].field for name in attributes] or ["text"]
-    exploded = explode_detections(with_event_time(frames), fields)
+    exploded = explode_detections(with_event_time(frames), fields, only_if)
     return exploded.withColumns({name: attribute(name) for name in attributes}).drop("plate")
 
 
+def timed_detections(frames: DataFrame, *attributes: str) -> DataFrame:
+    """The detections that have an event time."""
+    return detections(frames, *attributes, only_if=F.isnotnull("event_time"))
+
+
 def sightings(frames: DataFrame, *attributes: str) -> DataFrame:
     """The detections that have an event time and a `plate_text` that is not empty."""
-    return detections(timed_frames(frames), "plate_text", *attributes).where("plate_text != ''")
+    return timed_detections(frames, "plate_text", *attributes).where("plate_text != ''")
 
 
 def flatten_detections(frames: DataFrame) -> DataFrame:

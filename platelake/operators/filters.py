@@ -46,6 +46,9 @@ def _equals(field: StructField, value: object) -> Column:
         storable = value == int(value) and -MAX_LONG - 1 <= value <= MAX_LONG
         return column == int(value) if storable else F.lit(False)
     if is_number and isinstance(data_type, NumericType):
+        if value == 0:
+            # Parquet's own filter would tell a stored -0.0 from 0.0.
+            return F.abs(column) == 0
         return column == float(value) if abs(value) <= sys.float_info.max else F.lit(False)
     raise ValueError(f"{value!r} does not fit the {data_type.simpleString()} column {field.name}")
 

@@ -16,6 +16,7 @@ from platelake.runtime import materialize
 MAP_SIDE_RANK_LIMIT = 1_000
 
 _VALUES_PER_BUCKET_BITS = 16
+_SLICE = ["_slice_hash", "_slice"]
 
 
 def _up_to_current_row(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -23,12 +24,18 @@ def _up_to_current_row(keys: Sequence[str], order: Sequence[Column | str]) -> Wi
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _slice(keys: Sequence[str]) -> list[Column]:
+    """A group's bucket as a struct, in which nulls are equal, led by a hash that sorts quickly."""
+    identity = F.struct(*keys, "bucket")
+    return [value.alias(name) for name, value in zip(_SLICE, (F.xxhash64(identity), identity))]
+
+
 def bucket_offsets(df: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """Per group and `bucket`: `<weight>_before` that bucket, and the group's `<weight>_total`."""
     sums = df.groupBy(*keys, "bucket").agg(*[F.sum(name).alias(name) for name in weights])
     running, whole = _up_to_current_row(keys, ["bucket"]), Window.partitionBy(*keys)
     return sums.select(
-        F.struct(*keys, "bucket").alias("_slice"),
+        *_slice(keys),
         *[(F.sum(name).over(running) - F.col(name)).alias(f"{name}_before") for name in weights],
         *[F.sum(name).over(whole).alias(f"{name}_total") for name in weights],
     )
@@ -48,13 +55,13 @@ def running_totals(
     """
     if offsets is None:
         offsets = bucket_offsets(df, keys, weights)
-    within_bucket = _up_to_current_row(["_slice"], order)
+    within_bucket = _up_to_current_row(_SLICE, order)
     totals = {
         f"{name}_so_far": F.col(f"{name}_before") + F.sum(name).over(within_bucket)
         for name in weights
     }
-    sliced = df.withColumn("_slice", F.struct(*keys, "bucket")).join(offsets, "_slice")
-    return sliced.withColumns(totals).drop("_slice", *[f"{name}_before" for name in weights])
+    sliced = df.select("*", *_slice(keys)).join(offsets, _SLICE)
+    return sliced.withColumns(totals).drop(*_SLICE, *[f"{name}_before" for name in weights])
 
 
 def value_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

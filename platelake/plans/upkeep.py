@@ -8,6 +8,7 @@ from platelake.runtime import in_parallel, literal_table, materialize
 from platelake.schemas import DATE, LONG, record
 from platelake.sources.lake import id_column, read_lake, stack_tables, with_event_date
 from platelake.sources.partitioned import read_parquet, rows_and_files, write_partitioned
+from platelake.storage import Location
 
 ROWS_PER_FILE = 4_000_000
 
@@ -33,7 +34,7 @@ def compact_lake(
 
     Returns, per table and day, `rows_before`, `rows_after` and `files_after`.
     """
-    if root.rstrip("/") == destination.rstrip("/"):
+    if Location(spark, root).uri == Location(spark, destination).uri:
         raise ValueError("a lake cannot be compacted onto itself")
     lake = read_lake(spark, root)
     reports = in_parallel(

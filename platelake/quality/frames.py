@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platelake.functions.detection import CORNER_POSITIONS
+from platelake.functions.evaluation import computed_once
 from platelake.functions.text import non_empty
 from platelake.functions.times import (
     DAY,
@@ -18,6 +19,8 @@ from platelake.functions.times import (
 )
 from platelake.operators.detections import timed_frames, with_event_time
 from platelake.operators.ranking import quantile, value_ranks
+from platelake.runtime import union_all
+from platelake.sources.partitioned import save
 
 
 def time_forms(frames: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def time_forms(frames: DataFrame) -> DataFrame:
 
 
 def _value_rules() -> dict[str, Column]:
-    """For each rule, whether a frame breaks it. Never null."""
+    """For each rule, a condition that is true if a frame breaks it."""
 
     def is_short(box: Column) -> Column:
         return box.isNull() | (F.array_size(box) <= max(CORNER_POSITIONS))
@@ -47,7 +50,7 @@ def _value_rules() -> dict[str, Column]:
     def out_of_range(confidences: Column) -> Column:
         return (F.array_min(confidences) < 0) | (F.array_max(confidences) > 100)
 
-    rules = {
+    return {
         "no_frame_id": F.isnull("frame_id"),
         "no_time": F.isnull("event_time"),
         "future_time": micros_between("received_at", "event_time") > HOUR * MICROS,
@@ -55,24 +58,32 @@ def _value_rules() -> dict[str, Column]:
         "short_box": F.exists("plates.warpedBox", is_short),
         "bad_confidence": F.exists("plates.confidences", out_of_range),
     }
-    return {name: F.coalesce(broken, F.lit(False)) for name, broken in rules.items()}
 
 
 def failing_frames(frames: DataFrame) -> DataFrame:
     """The frames that would put nulls or impossible values in the lake, with `broken_rules`."""
-    names = [F.when(broken, name) for name, broken in _value_rules().items()]
-    checked = with_event_time(frames).withColumn("broken_rules", F.array_compact(F.array(*names)))
+    names = F.array(*[F.when(broken, name) for name, broken in _value_rules().items()])
+    checked = with_event_time(frames).withColumn(
+        "broken_rules", computed_once(F.array_compact(names))
+    )
     return checked.where("array_size(broken_rules) > 0").select(*frames.columns, "broken_rules")
 
 
-def log_value_check(frames: DataFrame) -> DataFrame:
-    """Per camera: its frames, how many break each rule, and how many are `clean`."""
-    rules = _value_rules()
-    checked = with_event_time(frames).withColumns(rules)
-    return checked.groupBy("source").agg(
-        F.count("*").alias("frames"),
-        *[F.count_if(name).alias(name) for name in rules],
-        F.count_if(~F.greatest(*rules)).alias("clean"),
+def log_value_check(frames: DataFrame, failures_path: str) -> DataFrame:
+    """Store the `failing_frames`; per camera, count those that break each rule and the `clean`."""
+    failures = save(failing_frames(frames), failures_path).select("source", "broken_rules")
+    frame_count = F.count_if(F.isnull("broken_rules"))
+    return (
+        union_all([frames.select("source"), failures])
+        .groupBy("source")
+        .agg(
+            frame_count.alias("frames"),
+            *[
+                F.count_if(F.array_contains("broken_rules", rule)).alias(rule)
+                for rule in _value_rules()
+            ],
+            (frame_count - F.count("broken_rules")).alias("clean"),
+        )
     )
 
 
@@ -109,10 +120,10 @@ def camera_outages(
     active. A camera has at most one row per day by the time its days are put in order.
     """
     active = (
-        with_event_time(frames)
+        timed_frames(frames)
         .select("source", utc_day("event_time").alias("day"))
-        .distinct()
         .where(F.col("day").between(first_day, last_day))
+        .distinct()
     )
     outside = F.lit([first_day - timedelta(1), last_day + timedelta(1)])
     marks = active.unionByName(cameras.select("source", F.explode(outside).alias("day")))

@@ -16,7 +16,6 @@ from platelake.quality import files, frames, integrity, profile, schema, validat
 from platelake.runtime import work_dir
 from platelake.sources.datasets import load_as_stored, load_cameras, load_files, load_frames
 from platelake.sources.lake import read_lake
-from platelake.sources.partitioned import save
 
 
 def _exports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -89,9 +88,7 @@ def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the frames that break a value rule, and count them per camera and rule."""
-    staged = load_frames(spark, data_dir)
-    save(frames.failing_frames(staged), work_dir(spark, "failing-frames"))
-    return frames.log_value_check(staged)
+    return frames.log_value_check(load_frames(spark, data_dir), work_dir(spark, "failing-frames"))
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platelake.dictionary import EVENT_TIME
-from platelake.functions.text import edit_patterns, normalize_plate
+from platelake.functions.text import normalize_plate
+from platelake.operators.spelling import with_edit_patterns
 from platelake.serving.requests import requested_plates
 
 
 def _by_pattern(texts: DataFrame, column: str) -> DataFrame:
     normal = f"normal_{column}"
-    return texts.withColumn(normal, normalize_plate(column)).withColumn(
-        "pattern", F.explode(edit_patterns(normal))
-    )
+    return with_edit_patterns(texts.withColumn(normal, normalize_plate(column)), normal)
 
 
 def fuzzy_plate_lookup(requests: DataFrame, plates: DataFrame) -> DataFrame:

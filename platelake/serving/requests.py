@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platelake.functions.documents import ANY_JSON, json_value, parse_document
+from platelake.functions.evaluation import computed_once
 from platelake.functions.times import utc_week
 from platelake.schemas import record
 
@@ -17,8 +18,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     `filters` maps names to variants; it is empty if absent and null if not an object. `limit` is a
     variant, null if absent.
     """
-    # Exploding a one-element list keeps later filters from parsing the body again.
-    body = F.explode(F.array(parse_document("body", _BODY))).alias("body")
+    body = computed_once(parse_document("body", _BODY)).alias("body")
     filters = F.coalesce("body.filters", F.parse_json(F.lit("{}")))
     return (
         requests.distinct()

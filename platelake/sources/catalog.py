@@ -1,10 +1,14 @@
 """SQL names for the lake's folders."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from platelake.dictionary import TABLES
 from platelake.runtime import in_parallel
-from platelake.sources.lake import PARTITION_COLUMNS, read_table, with_event_date
+from platelake.sources.lake import PARTITION_COLUMNS, read_table
+from platelake.storage import Location
 
 _FOLDER_PROPERTY = "platelake.folder"
 
@@ -15,32 +19,44 @@ def sql_name(*parts: str) -> str:
 
 
 def register_lake(
-    spark: SparkSession, root: str, database: str, database_dir: str | None = None
+    spark: SparkSession,
+    root: str,
+    database: str,
+    database_dir: str | None = None,
+    schemas: Mapping[str, StructType] | None = None,
 ) -> None:
     """Register the six tables in `database`, which is created if it is missing.
 
     The tables are external: nothing is copied, and dropping a name leaves its files. Registering
     again only picks up new days. A name that is taken by anything else is an error.
-    `database_dir` overrides the catalog's default folder for a new database.
+
+    `database_dir` overrides the catalog's default folder for a new database. `schemas` declares the
+    tables' columns, partition columns included, instead of taking them from the files.
     """
     create = f"CREATE DATABASE IF NOT EXISTS {sql_name(database)}"
     if database_dir is None:
         spark.sql(create)
     else:
         spark.sql(f"{create} LOCATION :folder", args={"folder": database_dir})
-    in_parallel(spark, lambda name: _register_table(spark, root, database, name), TABLES)
+
+    def register(name: str) -> None:
+        table, folder = sql_name(database, name), Location(spark, f"{root}/{name}").uri
+        if not spark.catalog.tableExists(table):
+            schema = schemas[name] if schemas else read_table(spark, root, name).schema
+            _create_external_table(spark, table, folder, schema)
+        elif _registered_folder(spark, table) != folder:
+            raise ValueError(f"{database}.{name} exists and does not stand for {folder}")
+
+    in_parallel(spark, register, TABLES)
     discover_days(spark, database)
 
 
-def _register_table(spark: SparkSession, root: str, database: str, name: str) -> None:
-    table, folder = sql_name(database, name), f"{root.rstrip('/')}/{name}"
-    if spark.catalog.tableExists(table):
-        registered = spark.sql(f"SHOW TBLPROPERTIES {table} ('{_FOLDER_PROPERTY}')").first()
-        if registered["value"] != folder:
-            raise ValueError(f"{database}.{name} exists and does not stand for {folder}")
-        return
-    schema = with_event_date(read_table(spark, root, name)).schema
+def _create_external_table(
+    spark: SparkSession, table: str, folder: str, schema: StructType
+) -> None:
     partitions = ", ".join(column for column in PARTITION_COLUMNS if column in schema.names)
+    if not partitions:
+        raise ValueError(f"{folder} is not partitioned by event day")
     spark.sql(
         f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet PARTITIONED BY ({partitions}) "
         f"LOCATION :folder TBLPROPERTIES ('{_FOLDER_PROPERTY}' = :folder)",
@@ -48,8 +64,11 @@ def _register_table(spark: SparkSession, root: str, database: str, name: str) ->
     )
 
 
+def _registered_folder(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"SHOW TBLPROPERTIES {table} ('{_FOLDER_PROPERTY}')").first()["value"]
+
+
 def discover_days(spark: SparkSession, database: str) -> None:
     """Make the day folders that were added since registration visible to SQL."""
-    in_parallel(
-        spark, lambda name: spark.catalog.recoverPartitions(sql_name(database, name)), TABLES
-    )
+    tables = [sql_name(database, name) for name in TABLES]
+    in_parallel(spark, spark.catalog.recoverPartitions, tables)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platelake import schemas
-from platelake.sources.partitioned import read_parquet
+from platelake.sources.partitioned import read_as_stored, read_parquet
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,4 +38,4 @@ def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Any table, with the schema that its files have."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_as_stored(spark, table_path(data_dir, name))

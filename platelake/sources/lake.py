@@ -11,7 +11,7 @@ from platelake.functions.times import utc_day
 from platelake.runtime import in_parallel, literal_table, union_all
 from platelake.schemas import DATE, record
 from platelake.sources.datasets import table_path
-from platelake.sources.partitioned import write_partitioned
+from platelake.sources.partitioned import read_as_stored, write_partitioned
 from platelake.storage import Location
 
 Lake = Mapping[str, DataFrame]
@@ -65,7 +65,7 @@ def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
         path = table_path(root, TABLES[name].export_name)
     means_empty = {"UNABLE_TO_INFER_SCHEMA", *(["PATH_NOT_FOUND"] if missing_ok else [])}
     try:
-        stored = spark.read.parquet(path)
+        stored = read_as_stored(spark, path)
     except AnalysisException as error:
         if error.getCondition() not in means_empty:
             raise

@@ -1,6 +1,7 @@
 """Parquet tables with one folder per day."""
 
 from collections.abc import Iterable
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _OVERWRITE_MODES = {"table": "static", "partitions": "dynamic"}
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_MOST_FOLDERS_WITHOUT_JOB = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
 def write_partitioned(
@@ -35,13 +37,27 @@ def write_partitioned(
         writer.partitionBy(*by).parquet(path)
 
 
+def _quick_listing(spark: SparkSession, path: str) -> AbstractContextManager:
+    """Spark lists over 32 folders in a job. Only on object stores does that pay for so few."""
+    if Location(spark, path).scheme in ("file", "hdfs"):
+        return session_setting(spark, _MOST_FOLDERS_WITHOUT_JOB, "1000")
+    return nullcontext()
+
+
 def read_parquet(
     spark: SparkSession, path: str, schema: StructType, missing_ok: bool = False
 ) -> DataFrame:
     """Open a table of a known schema. Unlike inference, this also works if it has no rows."""
     if missing_ok and not Location(spark, path).exists():
         return literal_table(spark, schema)
-    return spark.read.schema(schema).parquet(path)
+    with _quick_listing(spark, path):
+        return spark.read.schema(schema).parquet(path)
+
+
+def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Open a table with the schema that its files have."""
+    with _quick_listing(spark, path):
+        return spark.read.parquet(path)
 
 
 def save(df: DataFrame, path: str, *by: str) -> DataFrame:
@@ -72,7 +88,8 @@ def read_days(
     stored = [folder for folder in folders if Location(spark, folder).exists()]
     if not stored:
         return literal_table(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*stored)
+    with _quick_listing(spark, path):
+        return spark.read.schema(schema).option("basePath", path).parquet(*stored)
 
 
 def rows_and_files(stored: DataFrame, column: str) -> DataFrame:

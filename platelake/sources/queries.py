@@ -111,7 +111,8 @@ def register_lake(
 
     is_later = F.coalesce(F.col("event_date") >= added_from, F.lit(False))
     write_days(~is_later)
-    catalog.register_lake(spark, root, database, work_dir(spark, "database"))
+    schemas = {name: lake.with_event_date(rows).schema for name, rows in stored.items()}
+    catalog.register_lake(spark, root, database, work_dir(spark, "database"), schemas)
     write_days(is_later)
     catalog.discover_days(spark, database)
 

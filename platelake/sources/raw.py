@@ -2,43 +2,60 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from platelake.functions.text import file_name, name_matches
 from platelake.operators.ranking import bucket_offsets, running_totals
 from platelake.runtime import materialized, union_all
-from platelake.schemas import LOG_FILE, LONG, TEXT, record
+from platelake.schemas import LOG_FILE, LONG, TEXT, TIMESTAMP, record
 from platelake.sources.partitioned import read_parquet, save, save_all
+from platelake.storage import Location
 
 LOG_PATTERN = "*.json"
 LOG_FOLDER = "recognizer_logs"
 CORRUPT_RECORD = "_corrupt_record"
 
 RAW_OBJECT = record(LOG_FILE, object_key=TEXT, size_bytes=LONG)
+_BINARY_FILE = record(path=TEXT, modificationTime=TIMESTAMP, length=LONG, content=BinaryType())
 
 
-def read_files(spark: SparkSession, spool: str, pattern: str = LOG_PATTERN) -> DataFrame:
-    """The files under `spool` whose names fit `pattern`, as rows of `LOG_FILE`.
+def _spool_options(pattern: str) -> dict[str, object]:
+    return {
+        "pathGlobFilter": pattern,
+        "recursiveFileLookup": True,
+        "ignoreCorruptFiles": True,
+        "ignoreMissingFiles": True,
+    }
 
-    A file's `source` is the first folder below `spool`. A file that is listed but cannot be read
-    has null content. Spark's file sources pass over files of zero bytes.
-    """
-    reader = spark.read.format("binaryFile").options(
-        pathGlobFilter=pattern,
-        recursiveFileLookup=True,
-        ignoreCorruptFiles=True,
-        ignoreMissingFiles=True,
-    )
-    files = reader.load(spool)
-    spool_name = F.lit(f"/{spool.rstrip('/').rpartition('/')[2]}/")
-    below_spool = F.split_part("path", spool_name, F.lit(-1))
-    listed = files.select(
+
+def _as_log_files(binary_files: DataFrame, spool: str) -> DataFrame:
+    spool_uri = Location(binary_files.sparkSession, spool).uri.rstrip("/")
+    below_spool = F.substr("path", F.lit(len(spool_uri) + 2))
+    return binary_files.select(
         "path",
         F.regexp_extract(below_spool, "^([^/]*)/", 1).alias("source"),
         F.col("modificationTime").alias("modified_at"),
+        F.col("content").cast("string"),
     )
-    contents = files.select("path", F.col("content").cast("string"))
-    return listed.hint("shuffle_hash").join(contents, "path", "left")
+
+
+def read_files(spark: SparkSession, spool: str, pattern: str = LOG_PATTERN) -> DataFrame:
+    """The files under `spool` whose names fit `pattern`, as rows of `LOG_FILE`.
+
+    A file's `source` is the first folder below `spool`. A file that is listed but cannot be read
+    has null content. Spark's file sources pass over files that have zero bytes or have vanished.
+    """
+    reader = spark.read.format("binaryFile").options(**_spool_options(pattern))
+    files = _as_log_files(reader.load(spool), spool)
+    # A scan without the content opens no file, so it still has the rows that the other one skips.
+    return files.drop("content").join(files.select("path", "content"), "path", "left")
+
+
+def stream_files(spark: SparkSession, spool: str, pattern: str = LOG_PATTERN) -> DataFrame:
+    """Like `read_files`, as a stream. Files are taken however old; unreadable ones are skipped."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = reader.options(maxFileAge="36500d", **_spool_options(pattern))
+    return _as_log_files(reader.load(spool), spool)
 
 
 def read_json_logs(

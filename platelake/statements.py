@@ -7,9 +7,15 @@ over views that are named after a dataset's tables, and share the terms in `sql/
 from importlib.resources import files
 
 
+def _read(*path: str) -> str:
+    return files("platelake").joinpath(*path).read_text(encoding="utf-8")
+
+
+def with_shared_terms(select: str) -> str:
+    """A complete statement from a SELECT that uses the shared terms."""
+    return f"{_read('sql', 'shared_terms.sql')}\nSELECT * FROM (\n{select})"
+
+
 def statement(package: str, query: str) -> str:
     """The complete SQL for one query of a package such as 'analytics'."""
-    root = files("platelake")
-    terms = (root / "sql" / "shared_terms.sql").read_text(encoding="utf-8")
-    body = (root / package / "sql" / f"{query}.sql").read_text(encoding="utf-8")
-    return f"{terms}\nSELECT * FROM (\n{body})"
+    return with_shared_terms(_read(package, "sql", f"{query}.sql"))

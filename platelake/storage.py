@@ -15,6 +15,15 @@ class Location:
     def __truediv__(self, name: object) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    @property
+    def scheme(self) -> str:
+        return self._fs.getUri().getScheme()
+
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, as Spark reports those of files."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 

@@ -69,8 +69,10 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
 
 
 def _is_timely() -> Column:
+    # Written as one distance from the middle of the range, so that a filter parses the time once.
+    middle, reach = (MAX_DELAY - MAX_LEAD) * MICROS // 2, (MAX_DELAY + MAX_LEAD) * MICROS // 2
     delay = micros_between("event_time", "received_at")
-    return F.coalesce(delay.between(-MAX_LEAD * MICROS, MAX_DELAY * MICROS), F.lit(False))
+    return F.coalesce(F.abs(delay - middle) <= reach, F.lit(False))
 
 
 def timely_frames(frames: DataFrame) -> DataFrame:

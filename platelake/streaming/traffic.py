@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from platelake.functions.detection import detection_count
 from platelake.schemas import LONG, TEXT, TIMESTAMP, record
-from platelake.sources.loads import write_load
-from platelake.sources.partitioned import read_parquet
+from platelake.sources.partitioned import read_parquet, save
 from platelake.streaming.base import (
     MAX_DELAY,
     MAX_DISORDER,
@@ -38,7 +37,7 @@ def stream_traffic_windows(
     )
 
     def record_changes(changed: DataFrame, load_no: int) -> None:
-        write_load(changed, f"{output}/windows", load_no)
+        save(changed, f"{output}/windows/load_no={load_no}")
 
     return [
         apply_as_loads(counts, record_changes, output, interval, mode="update"),

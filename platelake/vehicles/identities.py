@@ -15,14 +15,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platelake.functions.text import edit_patterns, normalize_plate, within_edits
+from platelake.functions.text import normalize_plate, within_edits
 from platelake.functions.times import MINUTE, time_slot
 from platelake.operators.detections import DETECTION_KEY, detections
 from platelake.operators.joins import join_null_safe
+from platelake.operators.spelling import with_edit_patterns
 from platelake.runtime import materialize
 from platelake.vehicles.movement import impossible_moves
 from platelake.vehicles.profiles import LOOK, count_votes, majority
-from platelake.vehicles.tracks import CAR_EDGES, cell_tracks, with_cell
+from platelake.vehicles.tracks import CAR_EDGES, CELL, cell_tracks, with_cell
 
 # Reads in one track that are this many edits apart are taken to be the same plate.
 _EDITS_IN_TRACK = 2
@@ -64,9 +65,9 @@ def _tracked_reads(frames: DataFrame) -> DataFrame:
     celled = with_cell(found)
     cells = materialize(cell_tracks(celled))
     names = cells.groupBy("track").agg(F.to_json(F.min("first")).alias("track_name"))
-    named_cells = join_null_safe(cells, names, ["track"]).select("cell", "track_name")
+    named_cells = join_null_safe(cells, names, ["track"]).select(*CELL, "track_name")
     alone = F.to_json(F.struct(*DETECTION_KEY, "plate_text", *LOOK, *CAR_EDGES))
-    tracked = join_null_safe(celled, named_cells, ["cell"], "left").withColumns(
+    tracked = join_null_safe(celled, named_cells, CELL, "left").withColumns(
         {
             "track": F.md5(F.concat_ws("/", "source", F.coalesce("track_name", alone))),
             "own_plate": normalize_plate("plate_text"),
@@ -124,10 +125,9 @@ def _join_stray_plates(passages: DataFrame) -> DataFrame:
         .groupBy("plate")
         .agg(F.sum("count").alias("passages"), F.expr("max(struct(count, look)).look AS look"))
     )
-    keyed = plates.withColumn("spelling", F.explode(edit_patterns("plate"))).withColumn(
-        "appearance", _look_patterns()
+    keyed = with_edit_patterns(plates.withColumn("appearance", _look_patterns()), "plate").select(
+        "plate", "passages", F.xxhash64("pattern", "appearance").alias("pattern")
     )
-    keyed = keyed.select("plate", "passages", F.xxhash64("spelling", "appearance").alias("pattern"))
     best_known = (
         keyed.where("passages > 1")
         .groupBy("pattern")

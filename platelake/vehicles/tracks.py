@@ -12,13 +12,16 @@ cells is enough. Members are compared only where the cells' summaries leave the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platelake.functions.evaluation import computed_once
 from platelake.functions.geometry import Box
 from platelake.functions.times import MICROS
 from platelake.operators.components import connected_components
 from platelake.operators.detections import detections
+from platelake.operators.joins import join_null_safe
 from platelake.runtime import materialize
 
 CAR_EDGES = tuple(f"car_{edge}" for edge in Box._fields)
+CELL = ("cell", "source", "second")
 
 # Edges within an eighth of the box's size guarantee an overlap of (7/9)**2 of the union.
 _STEPS_PER_SIZE = 8
@@ -33,7 +36,7 @@ def track_vehicles(frames: DataFrame) -> DataFrame:
     """One row per track: its camera, its first observation, its end and its `observations`."""
     tracks = (
         cell_tracks(with_cell(detections(frames, *CAR_EDGES)))
-        .groupBy("cell.source", "track")
+        .groupBy("track", "source")
         .agg(
             F.min("first").alias("first"),
             F.max("last.micros").alias("last_micros"),
@@ -43,7 +46,7 @@ def track_vehicles(frames: DataFrame) -> DataFrame:
     return tracks.selectExpr(
         "source",
         "timestamp_micros(first.micros) AS start_time",
-        *[f"first.box.`{edge}` AS start_{edge}" for edge in Box._fields],
+        *[f"first.`{edge}` AS start_{edge}" for edge in Box._fields],
         "timestamp_micros(last_micros) AS end_time",
         "observations",
     )
@@ -55,42 +58,41 @@ def _scale(size: Column) -> Column:
 
 
 def with_cell(found: DataFrame) -> DataFrame:
-    """Add the `cell` of detections with `CAR_EDGES`; null without a time or a proper box."""
+    """Add the `CELL` of detections with `CAR_EDGES`. `cell` is null without a time or a real box."""
     box = Box.named("car_")
-    scaled = found.withColumns({"x_scale": _scale(box.width), "y_scale": _scale(box.height)})
+    scaled = found.withColumns(
+        {
+            "second": F.unix_seconds("event_time"),
+            "x_scale": _scale(box.width),
+            "y_scale": _scale(box.height),
+        }
+    )
     steps = [
-        F.floor(value / F.col(scale) * _STEPS_PER_SIZE).alias(edge)
-        for edge, value, scale in zip(Box._fields, box, ["x_scale", "y_scale"] * 2)
+        f"floor({edge} / {scale} * {_STEPS_PER_SIZE})"
+        for edge, scale in zip(CAR_EDGES, ["x_scale", "y_scale"] * 2)
     ]
-    second = F.unix_seconds("event_time").alias("second")
-    cell = F.struct(second, "source", "x_scale", "y_scale", *steps)
-    is_observation = F.isnotnull("event_time") & (box.width > 0) & (box.height > 0)
-    return scaled.withColumn("cell", F.when(is_observation, cell)).drop("x_scale", "y_scale")
+    cell = F.expr(f"xxhash64(source, second, x_scale, y_scale, {', '.join(steps)})")
+    is_observation = F.expr("second IS NOT NULL AND x_scale IS NOT NULL AND y_scale IS NOT NULL")
+    celled = scaled.withColumn("cell", computed_once(F.when(is_observation, cell)))
+    return celled.drop("x_scale", "y_scale")
 
 
 def cell_tracks(celled: DataFrame) -> DataFrame:
     """For the result of `with_cell`: each cell's `track`, `observations`, `first` and `last`."""
-    observations = materialize(
-        celled.where("cell IS NOT NULL")
-        .select(
-            "cell",
-            F.unix_micros("event_time").alias("micros"),
-            Box.named("car_").as_struct().alias("box"),
-        )
-        .distinct()
-    )
+    edges = [f"car_{edge} AS `{edge}`" for edge in Box._fields]
+    placed = celled.selectExpr(*CELL, "unix_micros(event_time) AS micros", *edges)
+    observations = materialize(placed.where("cell IS NOT NULL").distinct())
     cells = _summarize_cells(observations)
     components = connected_components(_cell_links(cells, observations))
-    tracked = cells.join(components, "node", "left")
-    return tracked.selectExpr(
-        "cell", "coalesce(component, node) AS track", "observations", "first", "last"
+    return cells.join(components, "node", "left").selectExpr(
+        *CELL, "coalesce(component, node) AS track", "observations", "first", "last"
     )
 
 
 def _summarize_cells(observations: DataFrame) -> DataFrame:
-    box, observation = Box.named("box."), F.struct("micros", "box")
+    box, observation = Box.named(""), F.struct("micros", *Box._fields)
     hull = Box(F.min(box.left), F.min(box.top), F.max(box.right), F.max(box.bottom))
-    cells = observations.groupBy("cell").agg(
+    cells = observations.groupBy(*CELL).agg(
         F.count("*").alias("observations"),
         F.min(observation).alias("first"),
         F.max(observation).alias("last"),
@@ -106,35 +108,45 @@ def _overlap_enough(one: Box, other: Box) -> Column:
 
 
 def _cell_links(cells: DataFrame, observations: DataFrame) -> DataFrame:
-    """The pairs of cells that have linked members."""
-
-    def joins_up(earlier: str, later: str) -> Column:
-        in_time = F.expr(f"abs({later}.first.micros - {earlier}.last.micros) <= {MICROS}")
-        boxes = Box.named(f"{earlier}.last.box."), Box.named(f"{later}.first.box.")
-        return in_time & _overlap_enough(*boxes)
-
-    pairs = materialize(
-        _possible_neighbours(cells).select(
-            F.col("one.node").alias("node"),
-            F.col("other.node").alias("neighbour"),
-            (joins_up("one", "other") | joins_up("other", "one")).alias("certain"),
-        )
+    """The pairs of cells that have linked members.
+
+    The last member of the earlier cell is tried against the first of the later one. That settles
+    nearly all pairs, and all in which each cell has a single member.
+    """
+    in_order = "one.first.micros <= other.first.micros"
+    tried = _possible_neighbours(cells).selectExpr(
+        "one.node",
+        "other.node AS neighbour",
+        "one.observations + other.observations > 2 AS has_more_members",
+        f"if({in_order}, one.last, other.last) AS earlier",
+        f"if({in_order}, other.first, one.first) AS later",
     )
+    in_time = F.expr(f"abs(later.micros - earlier.micros) <= {MICROS}")
+    linked = in_time & _overlap_enough(Box.named("earlier."), Box.named("later."))
+    pairs = materialize(tried.withColumn("linked", linked).drop("earlier", "later"))
+    undecided = pairs.where("has_more_members AND NOT linked").select("node", "neighbour")
+    certain = pairs.where("linked").select("node", "neighbour")
+    return certain.unionByName(_compare_members(undecided, cells, observations))
+
+
+def _compare_members(pairs: DataFrame, cells: DataFrame, observations: DataFrame) -> DataFrame:
+    """Those of some pairs of cells in which any two members are linked."""
+    involved = pairs.selectExpr("explode(array(node, neighbour)) AS node")
+    wanted = materialize(cells.join(involved, "node", "left_semi").select(*CELL, "node"))
     members = (
-        observations.groupBy("cell", "box")
+        observations.join(wanted, list(CELL))
+        .groupBy("node", *Box._fields)
         .agg(F.min("micros").alias("start"), F.max("micros").alias("end"))
-        .join(cells.select("cell", "node"), "cell")
-        .select("node", F.struct("box", "start", "end").alias("member"))
+        .select("node", F.struct("start", "end", *Box._fields).alias("member"))
     )
-    confirmed = (
-        pairs.where("NOT certain")
-        .join(members.selectExpr("node", "member AS one"), "node")
-        .join(members.selectExpr("node AS neighbour", "member AS other"), "neighbour")
+    ones = join_null_safe(pairs, members.selectExpr("node", "member AS one"), ["node"])
+    others = members.selectExpr("node AS neighbour", "member AS other")
+    return (
+        join_null_safe(ones, others, ["neighbour"])
         .where(f"greatest(other.start - one.end, one.start - other.end) <= {MICROS}")
-        .where(_overlap_enough(Box.named("one.box."), Box.named("other.box.")))
+        .where(_overlap_enough(Box.named("one."), Box.named("other.")))
+        .select("node", "neighbour")
     )
-    ends = ["node", "neighbour"]
-    return pairs.where("certain").select(*ends).unionByName(confirmed.select(*ends))
 
 
 def _possible_neighbours(cells: DataFrame) -> DataFrame:
@@ -144,10 +156,10 @@ def _possible_neighbours(cells: DataFrame) -> DataFrame:
     filed under the tile of its centre, in a grid for its size; it searches the tiles that it covers
     in that grid and the next coarser one.
     """
-    hull, first = Box.named("hull."), Box.named("first.box.")
-    summary = F.struct("scale", "node", "first", "last", "hull", "least_area")
-    sized = cells.withColumn("scale", F.greatest("cell.x_scale", "cell.y_scale"))
-    second, grid = F.col("cell.second"), F.col("grid")
+    hull, first = Box.named("hull."), Box.named("first.")
+    summary = F.struct("scale", "node", "observations", "first", "last", "hull", "least_area")
+    sized = cells.withColumn("scale", _scale(F.greatest(first.width, first.height)))
+    second, grid = F.col("second"), F.col("grid")
 
     def tile(value: Column) -> Column:
         return F.floor(value / (grid * _TILE_SIZES))
@@ -172,11 +184,10 @@ def _possible_neighbours(cells: DataFrame) -> DataFrame:
         .withColumn("x", tiles(hull.left, hull.right))
         .withColumn("y", tiles(hull.top, hull.bottom))
     )
-    address = ["t", "cell.source", "grid", "x", "y"]
+    address = ["t", "source", "grid", "x", "y"]
     # Spark's size estimate overlooks the tiles per cell and could broadcast far too much.
     candidates = searching.select(*address, summary.alias("one")).join(
-        filed.select(*address, summary.alias("other")).hint("merge"),
-        ["t", "source", "grid", "x", "y"],
+        filed.select(*address, summary.alias("other")).hint("merge"), address
     )
     silence = "greatest(other.first.micros - one.last.micros, one.first.micros - other.last.micros)"
     most_shared = Box.named("one.hull.").shared_area(Box.named("other.hull."))

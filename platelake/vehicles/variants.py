@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platelake.functions.text import edit_patterns, within_edits
+from platelake.functions.text import within_edits
 from platelake.functions.times import MICROS, MINUTE
 from platelake.operators.components import connected_components
 from platelake.operators.detections import sightings
 from platelake.operators.joins import join_null_safe
 from platelake.operators.sequences import event_spans
+from platelake.operators.spelling import with_edit_patterns, with_text_ends
 from platelake.runtime import materialize
 
-_SLOT_MICROS = 5 * MINUTE * MICROS
+_SLOT_MICROS = MINUTE * MICROS
 
 
 def plate_variant_clusters(frames: DataFrame, max_seconds: int = 2) -> DataFrame:
@@ -20,14 +21,8 @@ def plate_variant_clusters(frames: DataFrame, max_seconds: int = 2) -> DataFrame
     Two texts are linked if they are one edit apart and one camera saw both within `max_seconds`.
     A group is all texts that chains of links connect, and its most sighted text is canonical.
     """
-    return cluster_spellings(sightings(frames), max_seconds)
-
-
-def cluster_spellings(seen: DataFrame, max_seconds: int = 2) -> DataFrame:
-    """`plate_variant_clusters` for rows of `source`, `event_time` and `plate_text`."""
-    spans = materialize(
-        event_spans(seen, ["source", "plate_text"], max_seconds, F.count("*").alias("sightings"))
-    )
+    count = F.count("*").alias("sightings")
+    spans = materialize(event_spans(sightings(frames), ["source", "plate_text"], max_seconds, count))
     components = connected_components(_links(spans, max_seconds * MICROS))
     texts = (
         spans.groupBy("plate_text")
@@ -46,27 +41,35 @@ def _links(spans: DataFrame, max_micros: int) -> DataFrame:
     """Enough of the links to connect the same texts as all of them would.
 
     All texts with one edit pattern are one edit apart. It therefore suffices to walk through each
-    pattern's sightings in time and link each to the latest before it: no pairs are enumerated.
-    The walk is cut into slots of time, and sightings near the end of one also enter the next.
+    pattern's sightings in time and link each to the one before: no pairs are enumerated.
     """
-    entries = (
-        spans.selectExpr(
-            "source", "plate_text", "unix_micros(start) AS start", "unix_micros(end) AS end"
-        )
-        .withColumn("reach", F.col("end") + max_micros)
-        .withColumn(
-            "slot", F.expr(f"explode(sequence(start DIV {_SLOT_MICROS}, reach DIV {_SLOT_MICROS}))")
-        )
-        .repartition("source", "slot")
-        .withColumn("pattern", F.explode(edit_patterns("plate_text")))
-    )
-    in_time = Window.partitionBy("pattern", "source", "slot").orderBy("start", "plate_text")
-    latest = F.max(F.struct("reach", "plate_text")).over(
-        in_time.rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_time = Window.partitionBy("pattern", "source", "slot").orderBy("micros")
     return (
-        entries.withColumn("latest", latest)
-        .where("start <= latest.reach AND plate_text != latest.plate_text")
-        .selectExpr("plate_text AS node", "latest.plate_text AS neighbour")
+        with_edit_patterns(_moments_with_lookalikes(spans, max_micros), "plate_text")
+        .select(
+            F.col("plate_text").alias("node"),
+            F.lag("plate_text").over(in_time).alias("neighbour"),
+            (F.col("micros") - F.lag("micros").over(in_time)).alias("apart"),
+        )
+        .where(f"apart <= {max_micros} AND node != neighbour")
         .where(within_edits("node", "neighbour"))
+        .drop("apart")
     )
+
+
+def _moments_with_lookalikes(spans: DataFrame, max_micros: int) -> DataFrame:
+    """The ends of each span, if another text of the same camera and `slot` starts or ends alike.
+
+    Whatever is close to a sighting inside a span is also close to one of the span's ends. Moments
+    near the end of a slot of time also enter the next, so that no link is lost between two slots.
+    """
+    slots = f"sequence(micros DIV {_SLOT_MICROS}, (micros + {max_micros}) DIV {_SLOT_MICROS})"
+    moments = spans.selectExpr(
+        "source",
+        "plate_text",
+        "explode(array_distinct(array(unix_micros(start), unix_micros(end)))) AS micros",
+    ).withColumn("slot", F.explode(F.expr(slots)))
+    alike = Window.partitionBy("text_end", "source", "slot")
+    has_lookalike = F.min("plate_text").over(alike) != F.max("plate_text").over(alike)
+    sieved = with_text_ends(moments, "plate_text").withColumn("has_lookalike", has_lookalike)
+    return sieved.where("has_lookalike").select(*moments.columns)
