@@ -3,16 +3,15 @@
 The plate text is the main evidence, and three steps mend it where it fails:
 
 1. Within a track of overlapping boxes, unread and slightly different reads take the leading plate.
-2. A plate that was seen only once joins a plate one edit away that has the same look and was seen
-   more often.
-3. A plate that travels impossibly fast and wears clearly different looks is split by look.
+2. A rarely seen plate joins a much better known one that is one edit away, if their looks allow.
+3. A plate that wears clearly different looks is split by look, sooner if it also travels too fast.
 
 Every step is an aggregate or an equality join. No two detections or plates are compared in pairs.
 """
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platelake.functions.text import normalize_plate, within_edits
@@ -22,15 +21,21 @@ from platelake.operators.joins import join_null_safe
 from platelake.operators.spelling import with_edit_patterns
 from platelake.runtime import materialize
 from platelake.vehicles.movement import impossible_moves
-from platelake.vehicles.profiles import LOOK, count_votes, majority
+from platelake.vehicles.profiles import LOOK
 from platelake.vehicles.tracks import CAR_EDGES, CELL, cell_tracks, with_cell
 
 # Reads in one track that are this many edits apart are taken to be the same plate.
 _EDITS_IN_TRACK = 2
 # A plate's detections at one camera within one slot of this length are a single passage.
 _PASSAGE_SECONDS = 10 * MINUTE
-# A second look must be seen in this many passages before it counts as another vehicle.
-_PASSAGES_PER_LOOK = 2
+# A plate is much better known than another if it has this many times its passages.
+_BETTER_KNOWN = 3
+# A plate that was never read with this confidence is in doubt.
+_SURE_CONFIDENCE = 85
+# A further look is another vehicle from this many passages, one fewer if the plate travels too
+# fast, provided that they are too large a share of the plate's passages to be recognition errors.
+_PASSAGES_PER_COPY = 3
+_SHARE_PER_COPY = 0.1
 
 _PASSAGE = ["plate", "source", "slot"]
 
@@ -39,15 +44,17 @@ def resolve_vehicle_identities(frames: DataFrame, cameras: DataFrame) -> DataFra
     """One row per detection, with its `vehicle_id` and that vehicle's `resolved_plate`.
 
     `evidence` tells where the plate came from: 'own_text', 'track', 'similar_plate', or 'none' for
-    a vehicle that was never read. `copied_plate` marks plates that several vehicles carry.
+    a vehicle that was never read. `copied_plate` marks plates that several vehicles carry. The same
+    input gives the same ids.
     """
-    reads = materialize(_settle_within_tracks(_tracked_reads(frames)))
+    reads = materialize(_settle_within_tracks(materialize(_tracked_reads(frames))))
     passages = materialize(_join_stray_plates(materialize(_passages(reads))))
     vehicles = _split_copied_plates(passages, cameras)
-    evidence = """CASE WHEN plate IS NULL THEN 'none' WHEN resolved_plate != plate THEN 'similar_plate'
-                  WHEN plate = own_plate THEN 'own_text' ELSE 'track' END"""
-    identity = """CASE WHEN plate IS NOT NULL THEN to_json(struct(resolved_plate, copy))
-                  ELSE to_json(struct(source, track)) END"""
+    identity = "if(plate IS NULL, track_start, to_json(struct(resolved_plate, copy)))"
+    evidence = """CASE WHEN plate IS NULL THEN 'none'
+                       WHEN resolved_plate = own_plate THEN 'own_text'
+                       WHEN resolved_plate = plate THEN 'track'
+                       ELSE 'similar_plate' END"""
     return join_null_safe(reads, vehicles, _PASSAGE, "left").selectExpr(
         *DETECTION_KEY,
         "event_time",
@@ -60,101 +67,103 @@ def resolve_vehicle_identities(frames: DataFrame, cameras: DataFrame) -> DataFra
 
 
 def _tracked_reads(frames: DataFrame) -> DataFrame:
-    """Detections with a repeatable `track`. One without a box or a time is a track of its own."""
-    found = detections(frames, "plate_text", "plate_confidence", *LOOK, *CAR_EDGES)
-    celled = with_cell(found)
-    cells = materialize(cell_tracks(celled))
-    names = cells.groupBy("track").agg(F.to_json(F.min("first")).alias("track_name"))
-    named_cells = join_null_safe(cells, names, ["track"]).select(*CELL, "track_name")
-    alone = F.to_json(F.struct(*DETECTION_KEY, "plate_text", *LOOK, *CAR_EDGES))
-    tracked = join_null_safe(celled, named_cells, CELL, "left").withColumns(
-        {
-            "track": F.md5(F.concat_ws("/", "source", F.coalesce("track_name", alone))),
-            "own_plate": normalize_plate("plate_text"),
-        }
-    )
-    kept = ["event_time", "plate_text", "plate_confidence", "own_plate", "track"]
-    return materialize(tracked.select(*DETECTION_KEY, *kept, *LOOK))
+    """Detections with their `track`. One without a box or a time is a track of its own."""
+    values = ["plate_text", "plate_confidence", *LOOK, *CAR_EDGES]
+    celled = with_cell(detections(frames, *values))
+    reads = celled.select(
+        *dict.fromkeys([*DETECTION_KEY, *CELL]),
+        "event_time",
+        "plate_text",
+        "plate_confidence",
+        normalize_plate("plate_text").alias("own_plate"),
+        *[F.lower(F.trim(name)).alias(name) for name in LOOK],
+        F.concat_ws("/", *DETECTION_KEY, F.xxhash64(*values)).alias("read"),
+    )
+    tracked = join_null_safe(reads, cell_tracks(celled).select(*CELL, "track"), CELL, "left")
+    return tracked.withColumn("track", F.expr("coalesce(string(track), read)")).drop("cell", "second")
 
 
 def _settle_within_tracks(reads: DataFrame) -> DataFrame:
     """Add each read's `plate`. Unread ones take their track's only if most reads agree on it."""
-    votes = (
-        reads.where("own_plate IS NOT NULL")
-        .groupBy("track", "own_plate")
-        .agg(F.count("*").alias("votes"), F.max("plate_confidence").alias("confidence"))
+    votes = reads.groupBy("track", "own_plate").agg(
+        F.count("own_plate").alias("votes"),
+        F.max("plate_confidence").alias("confidence"),
+        F.min("read").alias("read"),
     )
     leaders = votes.groupBy("track").agg(
         F.expr("max(struct(votes, confidence, own_plate)).own_plate AS leader"),
         F.expr("max(votes) * 2 >= sum(votes) AS is_clear"),
+        F.min("read").alias("track_start"),
     )
     follows = F.coalesce(within_edits("own_plate", "leader", _EDITS_IN_TRACK), "is_clear")
-    settled = join_null_safe(reads, leaders, ["track"], "left").withColumns(
-        {
-            "plate": F.when(follows, F.col("leader")).otherwise(F.col("own_plate")),
-            "slot": time_slot("event_time", _PASSAGE_SECONDS),
-        }
+    return (
+        join_null_safe(reads.drop("read"), leaders, ["track"])
+        .withColumn("plate", F.when(follows, F.col("leader")).otherwise(F.col("own_plate")))
+        .withColumn("track_start", F.expr("if(plate IS NULL, track_start, NULL)"))
+        .withColumn("slot", time_slot("event_time", _PASSAGE_SECONDS))
+        .drop("track", "leader", "is_clear")
     )
-    return settled.drop("leader", "is_clear")
 
 
 def _passages(reads: DataFrame) -> DataFrame:
     """One row per passage, with its first moment and the `look` that most of its reads have."""
-    plated = reads.where("plate IS NOT NULL")
-    looks = count_votes(plated, _PASSAGE, LOOK).groupBy(*_PASSAGE).agg(*map(majority, LOOK))
-    moments = plated.groupBy(*_PASSAGE).agg(F.min("event_time").alias("event_time"))
-    return join_null_safe(moments, looks, _PASSAGE, "left").select(
-        *moments.columns, F.struct(*[F.lower(F.trim(name)).alias(name) for name in LOOK]).alias("look")
+    look = F.struct(*[F.mode(name, deterministic=True).alias(name) for name in LOOK])
+    return (
+        reads.where("plate IS NOT NULL")
+        .groupBy(*_PASSAGE)
+        .agg(
+            F.min("event_time").alias("event_time"),
+            F.max("plate_confidence").alias("confidence"),
+            look.alias("look"),
+        )
     )
 
 
-def _look_patterns() -> Column:
-    """One key for each two known parts of `look`. Looks that share a key are taken to be alike."""
-    pairs = [
-        F.expr(f"'{one}/{other}/' || look.{one} || '/' || look.{other}")
-        for one, other in combinations(LOOK, 2)
-    ]
-    return F.explode(F.array_compact(F.array(*pairs)))
-
-
 def _join_stray_plates(passages: DataFrame) -> DataFrame:
-    """Add `resolved_plate`: for a plate with one passage, a better known plate that it resembles."""
+    """Add `resolved_plate`: the plate itself, or the much better known one that it is a misread of.
+
+    Two parts of their looks must agree. For a plate in doubt it is enough that no two disagree.
+    """
     plates = (
         passages.groupBy("plate", "look")
-        .count()
+        .agg(F.count("*").alias("passages"), F.max("confidence").alias("confidence"))
         .groupBy("plate")
-        .agg(F.sum("count").alias("passages"), F.expr("max(struct(count, look)).look AS look"))
-    )
-    keyed = with_edit_patterns(plates.withColumn("appearance", _look_patterns()), "plate").select(
-        "plate", "passages", F.xxhash64("pattern", "appearance").alias("pattern")
+        .agg(
+            F.sum("passages").alias("passages"),
+            F.expr("max(struct(passages, look)).look AS look"),
+            F.expr(f"coalesce(max(confidence) < {_SURE_CONFIDENCE}, true) AS in_doubt"),
+        )
     )
     best_known = (
-        keyed.where("passages > 1")
+        with_edit_patterns(plates.where(f"passages >= {_BETTER_KNOWN}"), "plate")
         .groupBy("pattern")
-        .agg(F.expr("max(struct(passages, plate)) AS known"))
+        .agg(F.expr("max(struct(passages, plate, look)) AS known"))
+    )
+    agreeing, disagreeing = (
+        " + ".join(f"if(look.{name} {comparison} known.look.{name}, 1, 0)" for name in LOOK)
+        for comparison in ("=", "!=")
     )
     corrections = (
-        keyed.where("passages = 1")
+        with_edit_patterns(plates, "plate")
         .join(best_known.hint("merge"), "pattern")
+        .where(f"known.passages >= {_BETTER_KNOWN} * passages")
+        .where(f"{agreeing} >= 2 OR (in_doubt AND {disagreeing} < 2)")
         .where(within_edits("plate", "known.plate"))
         .groupBy("plate")
         .agg(F.expr("max(known).plate AS resolved_plate"))
     )
-    return join_null_safe(passages, corrections, ["plate"], "left").withColumn(
-        "resolved_plate", F.coalesce("resolved_plate", "plate")
-    )
+    corrected = join_null_safe(passages, corrections, ["plate"], "left")
+    return corrected.withColumn("resolved_plate", F.coalesce("resolved_plate", "plate"))
 
 
 def _split_copied_plates(passages: DataFrame, cameras: DataFrame) -> DataFrame:
     """Add `copied_plate`, and `copy`: the look of a plate's further vehicle, null for its first."""
     seen = passages.where("event_time IS NOT NULL").withColumnRenamed("resolved_plate", "plate_text")
-    suspects = impossible_moves(seen, cameras).selectExpr("plate_text AS resolved_plate").distinct()
-    looks = (
-        join_null_safe(passages, suspects, ["resolved_plate"], "left_semi")
-        .groupBy("resolved_plate", "look")
-        .count()
+    too_fast = impossible_moves(seen, cameras).selectExpr(
+        "plate_text AS resolved_plate", "1 AS allowance"
     )
-    copies = materialize(_further_looks(materialize(looks)))
+    followers = materialize(_follow_commonest_looks(passages))
+    copies = materialize(_further_vehicles(followers, too_fast.distinct()))
     copied = copies.select("resolved_plate").distinct().withColumn("copied_plate", F.lit(True))
     split = join_null_safe(passages, copies, ["resolved_plate", "look"], "left")
     return join_null_safe(split, copied, ["resolved_plate"], "left").select(
@@ -162,28 +171,37 @@ def _split_copied_plates(passages: DataFrame, cameras: DataFrame) -> DataFrame:
     )
 
 
-def _further_looks(looks: DataFrame) -> DataFrame:
-    """The looks that belong to another vehicle, the `copy`, than their plate's commonest look.
-
-    Each look follows the commonest look that is like it. A look that follows itself stands for a
-    vehicle if it is complete and its followers have enough passages.
-    """
-    ranked = looks.selectExpr("resolved_plate", "look", "count", "struct(count, look) AS standing")
-    keyed = ranked.withColumn("appearance", _look_patterns())
-    key = ["resolved_plate", "appearance"]
-    commonest = keyed.groupBy(*key).agg(F.max("standing").alias("leader"))
-    followers = (
+def _follow_commonest_looks(passages: DataFrame) -> DataFrame:
+    """Each look of a plate, its `count`, and as `copy` the commonest look with two equal parts."""
+    two_parts = [
+        F.expr(f"'{one}/{other}/' || look.{one} || '/' || look.{other}")
+        for one, other in combinations(LOOK, 2)
+    ]
+    looks = passages.groupBy("resolved_plate", "look").count()
+    keyed = looks.withColumn("parts", F.explode(F.array_compact(F.array(*two_parts))))
+    key = ["resolved_plate", "parts"]
+    commonest = keyed.groupBy(*key).agg(F.expr("max(struct(count, look)) AS leader"))
+    return (
         join_null_safe(keyed, commonest, key)
-        .groupBy("resolved_plate", "look", "count")
-        .agg(F.max("leader")["look"].alias("copy"))
-    )
-    first = ranked.groupBy("resolved_plate").agg(F.max("standing")["look"].alias("copy"))
-    is_complete = " AND ".join(f"copy.{name} IS NOT NULL" for name in LOOK)
-    vehicles = (
-        followers.groupBy("resolved_plate", "copy")
-        .agg(F.sum("count").alias("passages"), F.expr("bool_or(look <=> copy) AS leads"))
-        .where(f"leads AND passages >= {_PASSAGES_PER_LOOK} AND {is_complete}")
+        .groupBy(*looks.columns)
+        .agg(F.expr("max(leader).look AS copy"))
     )
+
+
+def _further_vehicles(followers: DataFrame, too_fast: DataFrame) -> DataFrame:
+    """The `followers` whose `copy` is a vehicle, other than their plate's most often seen one."""
     vehicle = ["resolved_plate", "copy"]
-    further = join_null_safe(vehicles, first, vehicle, "left_anti")
-    return join_null_safe(followers, further, vehicle, "left_semi").drop("count")
+    candidates = followers.groupBy(*vehicle).agg(
+        F.sum("count").alias("passages"), F.expr("bool_or(look <=> copy) AS follows_itself")
+    )
+    plates = candidates.groupBy("resolved_plate").agg(
+        F.sum("passages").alias("all_passages"), F.expr("max(struct(passages, copy)).copy AS main")
+    )
+    evidence = join_null_safe(candidates, plates.join(too_fast, "resolved_plate", "left"), vehicle[:1])
+    differences = " + ".join(f"if(copy.{name} != main.{name}, 1, 0)" for name in LOOK)
+    further = (
+        evidence.where(f"follows_itself AND {differences} >= 2")
+        .where(f"passages + coalesce(allowance, 0) >= {_PASSAGES_PER_COPY}")
+        .where(f"passages >= {_SHARE_PER_COPY} * all_passages")
+    )
+    return join_null_safe(followers, further.select(*vehicle), vehicle, "left_semi").drop("count")

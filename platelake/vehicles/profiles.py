@@ -1,7 +1,5 @@
 """What each vehicle looks like, settled by majority."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,32 +8,27 @@ from platelake.operators.detections import sightings
 LOOK = ("color", "body_style", "make")
 
 
-def count_votes(rows: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    """The `votes` per key, `attribute` and `label`. Each row votes once for each non-null label."""
-    return (
-        rows.unpivot(list(keys), list(attributes), "attribute", "label")
-        .where("label IS NOT NULL")
-        .groupBy(*keys, "attribute", "label")
-        .agg(F.count("*").alias("votes"))
-    )
-
-
 def _about(attribute: str, aggregate: str) -> Column:
     return F.expr(f"{aggregate} FILTER (WHERE attribute = '{attribute}')")
 
 
-def majority(attribute: str) -> Column:
-    """Aggregate over `count_votes`: the label with the most votes, the lowest on a tie."""
-    return _about(attribute, "min(struct(-votes, label))")["label"].alias(attribute)
-
-
 def vehicle_profiles(frames: DataFrame) -> DataFrame:
-    """Each plate's colour, body style and make, and the share of votes that agrees with each."""
-    votes = count_votes(sightings(frames, *LOOK), ["plate_text"], ["source", *LOOK])
+    """Each plate's colour, body style and make, and the share of votes that agrees with each.
+
+    A sighting votes for each label that it has, and a tie goes to the lowest label. Cameras are
+    counted as one more attribute, so that everything comes from a single pass.
+    """
+    votes = (
+        sightings(frames, *LOOK)
+        .unpivot("plate_text", ["source", *LOOK], "attribute", "label")
+        .where("label IS NOT NULL")
+        .groupBy("plate_text", "attribute", "label")
+        .agg(F.count("*").alias("votes"))
+    )
     return votes.groupBy("plate_text").agg(
         _about("source", "sum(votes)").alias("sightings"),
         _about("source", "count(*)").alias("sources"),
-        *[majority(name) for name in LOOK],
+        *[_about(name, "min(struct(-votes, label))")["label"].alias(name) for name in LOOK],
         *[
             (_about(name, "max(votes)") / _about(name, "sum(votes)")).alias(f"{name}_agreement")
             for name in LOOK
