@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platelake.analytics import confidence, mix, rollup, sketches, traffic
 from platelake.runtime import work_dir
-from platelake.sources.datasets import load_cameras, load_frames
+from platelake.sources.datasets import load_as_stored, load_cameras, load_frames, load_reviews
 from platelake.sources.partitioned import save
 
 
@@ -25,6 +25,11 @@ def surge_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.surge_days(load_frames(spark, data_dir), load_cameras(spark, data_dir))
 
 
+def lane_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical speeds per camera and lane, from the logs of the newer recognizer."""
+    return traffic.lane_speeds(load_as_stored(spark, data_dir, "frame_logs_v2"))
+
+
 def top_make_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest models per month and issuing country."""
     return mix.top_make_models(load_frames(spark, data_dir))
@@ -60,9 +65,15 @@ def box_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     return confidence.box_geometry(load_frames(spark, data_dir))
 
 
+def character_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which characters the recognizer takes for which, and how often."""
+    return confidence.character_confusions(load_reviews(spark, data_dir))
+
+
 def approx_distinct_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per site and day, and estimate distinct plates per period from those."""
-    daily = sketches.daily_plate_sketches(load_frames(spark, data_dir), load_cameras(spark, data_dir))
+    frames, cameras = load_frames(spark, data_dir), load_cameras(spark, data_dir)
+    daily = sketches.daily_plate_sketches(frames, cameras)
     return sketches.approx_distinct_plates(save(daily, work_dir(spark, "plate-sketches")))
 
 

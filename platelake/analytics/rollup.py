@@ -39,7 +39,7 @@ def daily_figures(frames: DataFrame) -> DataFrame:
 
 
 def period_rollup(daily: DataFrame, period: str) -> DataFrame:
-    """Add `daily_figures` up to a period. A frame lies on one day, so distinct frames add up too."""
+    """Add `daily_figures` up to a period. A frame has one day, so distinct frames add up too."""
     return daily.groupBy(
         F.lit(period).alias("period"),
         period_start(F.col("day"), period).alias("period_start"),
@@ -54,12 +54,12 @@ def refresh_dashboard(frames: DataFrame, root: str, periods: Sequence[str] = PER
     Every day, week or month that `frames` touches is replaced, so they must cover it completely.
     """
     with materialized(daily_figures(frames)) as daily:
-        tables = {f"{root}/{period}": period_rollup(daily, period) for period in periods}
-        in_parallel(
-            frames.sparkSession,
-            lambda path: write_partitioned(tables[path], path, "period_start", replace="partitions"),
-            tables,
-        )
+
+        def refresh(period: str) -> None:
+            figures = period_rollup(daily, period)
+            write_partitioned(figures, f"{root}/{period}", "period_start", replace="partitions")
+
+        in_parallel(frames.sparkSession, refresh, periods)
 
 
 def read_dashboard(spark: SparkSession, root: str, periods: Sequence[str] = PERIODS) -> DataFrame:

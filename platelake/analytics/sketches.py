@@ -80,5 +80,6 @@ def frequent_plates(frames: DataFrame, share: float = 0.02) -> DataFrame:
     return (
         per_camera.select("source", "source_sightings", F.inline("leaders"))
         .where(F.col("count") >= F.col("source_sightings") * threshold)
-        .selectExpr("source", "item AS plate_text", "source_sightings", "count AS sightings_estimate")
+        .withColumnsRenamed({"item": "plate_text", "count": "sightings_estimate"})
+        .select("source", "plate_text", "source_sightings", "sightings_estimate")
     )

@@ -3,7 +3,8 @@ WITH lists AS (
            unnest([[{label: c.name, value: c.confidence} FOR c IN plate.car.bodyStyle],
                    [{label: c.name, value: c.confidence} FOR c IN plate.car.color],
                    [{label: c.name, value: c.confidence} FOR c IN plate.country],
-                   [{label: c.make, value: c.confidence} FOR c IN plate.car.makeModelYear]]) AS items
+                   [{label: c.make, value: c.confidence} FOR c IN plate.car.makeModelYear]])
+               AS items
     FROM detections
 ),
 ranked AS (

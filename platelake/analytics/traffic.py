@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from platelake.functions.text import non_empty
 from platelake.functions.times import utc_day, utc_hour
-from platelake.operators.detections import timed_frames
+from platelake.operators.detections import explode_detections, timed_frames
 from platelake.operators.joins import with_site
+from platelake.operators.ranking import quantile, value_ranks
 
 BASELINE_DAYS = 7
+MAX_ROAD_KMH = 500
 
 
 def hourly_traffic(frames: DataFrame, cameras: DataFrame) -> DataFrame:
@@ -51,3 +53,26 @@ def surge_days(frames: DataFrame, cameras: DataFrame, factor: float = 2) -> Data
             "surge": (baseline > 0) & (count >= baseline * factor),
         }
     )
+
+
+def lane_speeds(frames: DataFrame) -> DataFrame:
+    """Per camera and lane, the speeds in km/h that newer recognizers log.
+
+    The median and the 85th percentile, by which speed limits are commonly judged, are exact to a
+    tenth of a km/h. Speeds that no road vehicle has are left out.
+    """
+    measured = (
+        explode_detections(frames, ["lane", "car.speed"])
+        .where(F.col("plate.car.speed").between(0, MAX_ROAD_KMH))
+        .selectExpr("source", "plate.lane", "floor(plate.car.speed * 10 + 0.5D) AS tenths")
+    )
+    return (
+        value_ranks(measured, ["source", "lane"], "tenths")
+        .groupBy("source", "lane")
+        .agg(
+            F.sum("rows").alias("detections"),
+            (quantile("tenths", 50) / 10).alias("median_kmh"),
+            (quantile("tenths", 85) / 10).alias("p85_kmh"),
+            (F.max("tenths") / 10).alias("max_kmh"),
+        )
+    )

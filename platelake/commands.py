@@ -19,7 +19,7 @@ from platelake.serving import lookup as lookups
 from platelake.sources import catalog, raw
 from platelake.sources.lake import read_lake
 from platelake.sources.partitioned import read_parquet
-from platelake.sources.staging import read_staging, stage_logs
+from platelake.sources.staging import read_staging, stage_files
 from platelake.streaming import alerts, ingest, stays, traffic, watchlist
 from platelake.streaming.base import await_all, read_arrivals
 
@@ -37,7 +37,7 @@ def land(
 
 def stage(spark: SparkSession, raw_zone: str, staging: str, quarantine: str) -> None:
     """Convert landed JSON logs to nested Parquet, setting corrupt files aside."""
-    stage_logs(spark, f"{raw_zone}/objects", staging, quarantine)
+    stage_files(raw.current_objects(spark, raw_zone), staging, quarantine)
 
 
 def build_lake(spark: SparkSession, staging: str, lake: str) -> DataFrame:
@@ -97,7 +97,7 @@ def lookup(
     spark: SparkSession, lake: str, table: str, filters: str = "{}", limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
     """Fetch the rows that equal a JSON object of filters, as JSON records."""
-    served = read_lake(spark, lake, lookups.SERVED_TABLES)
+    served = lookups.open_for_lookup(spark, lake, table)
     return json_records(lookups.lookup(served, table, json.loads(filters), limit))
 
 

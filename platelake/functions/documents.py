@@ -103,12 +103,12 @@ def json_record(schema: StructType, prefix: str = "") -> Column:
     With a `prefix` such as 'row.', the values come from that struct column.
     """
     values = [
-        _as_text(F.col(prefix + field.name), field.dataType).alias(field.name) for field in schema
+        _as_text(f"{prefix}`{field.name}`", field.dataType).alias(field.name) for field in schema
     ]
     return F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
 
 
-def _as_text(value: Column, data_type: DataType) -> Column:
+def _as_text(column: str, data_type: DataType) -> Column:
     if data_type == TIMESTAMP:
-        return utc_text(value)
-    return decimal_text(value) if data_type == DOUBLE else value.cast("string")
+        return utc_text(column)
+    return decimal_text(column) if data_type == DOUBLE else F.expr(f"string({column})")

@@ -4,31 +4,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def decimal_text(number: Column) -> Column:
+def decimal_text(column: str) -> Column:
     """The shortest decimal form of a double that reads back the same, without an exponent.
 
     It has at least one decimal place: 97.0, 0.00025, 12000000.0.
     """
     # Casting is right for everyday values. It uses an exponent for very large and very small
     # ones, and may then print more digits than needed; 15, 16 or 17 digits always suffice.
-    everyday = (number == 0) | F.abs(number).between(1e-3, 9_999_999)
-    finite = F.abs(number) < float("inf")
-    attempts = F.array(*[F.format_string(f"%.{places}e", number) for places in (14, 15, 16)])
-    exact = F.filter(attempts, lambda text: text.try_cast("double") == number)
-    return F.when(everyday | ~finite, number.cast("string")).otherwise(
-        F.get(F.transform(exact, _without_exponent), 0)
-    )
+    attempts = ", ".join(f"format_string('%.{places}e', {column})" for places in (14, 15, 16))
+    exact = f"filter(array({attempts}), text -> double(text) = {column})"
+    spelt_out = f"transform({exact}, text -> {_without_exponent('text')})[0]"
+    return F.expr(f"if(contains(string({column}), 'E'), {spelt_out}, string({column}))")
 
 
-def _without_exponent(scientific: Column) -> Column:
-    sign = F.regexp_extract(scientific, "^-?", 0)
-    digits = F.regexp_replace(scientific, r"^-|\.|0*e.*", "")
-    point = F.substring_index(scientific, "e", -1).cast("int") + 1
-    whole_digits = F.greatest(point, F.lit(1))
-    zero = F.lit("0")
-    padded = F.concat(
-        F.repeat(zero, 1 - point), digits, F.repeat(zero, point + 1 - F.length(digits))
-    )
-    return F.concat(
-        sign, F.left(padded, whole_digits), F.lit("."), F.substr(padded, whole_digits + 1)
-    )
+def _without_exponent(scientific: str) -> str:
+    """SQL that pads the digits of a text like '-1.50e+07' with zeros and moves the point."""
+    sign = f"regexp_extract({scientific}, '^-?', 0)"
+    digits = f"regexp_replace({scientific}, '^-|[.]|0*e.*', '')"
+    point = f"(int(substring_index({scientific}, 'e', -1)) + 1)"
+    padded = f"repeat('0', 1 - {point}) || {digits} || repeat('0', {point} + 1 - length({digits}))"
+    return f"{sign} || overlay({padded} PLACING '.' FROM greatest({point}, 1) + 1 FOR 0)"

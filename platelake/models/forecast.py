@@ -99,9 +99,8 @@ def _shares(history: DataFrame, part: str) -> DataFrame:
         F.avg("frames").alias("rate"), F.sum("frames").alias("frames")
     )
     compared = rates.join(rates.groupBy(part).agg(F.sum("rate").alias("network_rate")), part)
-    own, network = (
-        F.zeroifnull(F.try_divide(rate, F.sum(rate).over(site))) for rate in ("rate", "network_rate")
-    )
+    own = F.zeroifnull(F.try_divide("rate", F.sum("rate").over(site)))
+    network = F.zeroifnull(F.try_divide("network_rate", F.sum("network_rate").over(site)))
     evidence = F.sum("frames").over(site)
     share = (own * evidence + network * _NETWORK_WEIGHT) / (evidence + _NETWORK_WEIGHT)
     return compared.select("site", part, share.alias(f"{part}_share"))

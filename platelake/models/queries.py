@@ -23,7 +23,9 @@ def calibrate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.calibrate_confidence(reviews, work_dir(spark, "calibration"))
 
 
-def predict_body_style(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
+def predict_body_style(
+    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
+) -> DataFrame:
     """Learn body styles and fill in the missing ones; each review with its prediction."""
     reviews, frames = load_reviews(spark, data_dir), load_frames(spark, data_dir)
     return body_style.predict_body_style(reviews, frames, work_dir(spark, "styles"), test_from)

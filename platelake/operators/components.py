@@ -53,7 +53,10 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
         "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
     )
     # Rebalancing keeps tasks to the advisory size and splits the edges of a hub among several.
-    ranked = both_ways.hint("rebalance", "node").selectExpr(
+    # Spark ignores that hint without adaptive execution.
+    is_adaptive = edges.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    by_node = both_ways.hint("rebalance" if is_adaptive else "repartition", "node")
+    ranked = by_node.selectExpr(
         "*",
         f"xxhash64(node, {seed}) AS node_rank",
         f"xxhash64(neighbour, {seed}) AS neighbour_rank",

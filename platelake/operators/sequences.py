@@ -38,20 +38,28 @@ def consecutive_pairs(
 
 
 def event_spans(
-    events: DataFrame, keys: Sequence[str], gap_seconds: int, *aggregates: Column
+    events: DataFrame,
+    keys: Sequence[str],
+    gap_seconds: int,
+    *aggregates: Column,
+    time: str = "event_time",
 ) -> DataFrame:
-    """Reduce events to at most one row per key and `gap_seconds` of `event_time`.
+    """Reduce events to at most one row per key and `gap_seconds` of `time`.
 
     Events that close together are always in one session, so `sessions` gives the same answer for
     these spans (`start` to `end`) as for the events, however many of those a key has.
     """
-    slots = events.groupBy(*keys, time_slot("event_time", gap_seconds).alias("slot"))
-    bounds = F.min("event_time").alias("start"), F.max("event_time").alias("end")
+    slots = events.groupBy(*keys, time_slot(time, gap_seconds).alias("slot"))
+    bounds = F.min(time).alias("start"), F.max(time).alias("end")
     return slots.agg(*bounds, *aggregates).drop("slot")
 
 
 def number_sessions(spans: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
-    """Add `session`, which rises within a key after each silence longer than `gap_seconds`."""
+    """Add `session`, which rises within a key after each silence longer than `gap_seconds`.
+
+    The window covers a whole key. Give it `event_spans`, whose number per key is bounded by the
+    length of time and not by the number of events.
+    """
     in_order = Window.partitionBy(*keys).orderBy("start", "end")
     last_heard = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_session = micros_between(last_heard, "start") > gap_seconds * MICROS

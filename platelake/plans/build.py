@@ -12,8 +12,8 @@ from platelake.quality.validation import CHECK_RESULT, row_counts, validate_lake
 from platelake.runtime import materialized
 from platelake.sources.lake import write_lake
 from platelake.sources.partitioned import read_parquet, save
-from platelake.sources.raw import LOG_PATTERN, land_raw_logs, read_raw_zone
-from platelake.sources.staging import read_quarantine, read_staging, stage_logs
+from platelake.sources.raw import LOG_PATTERN, current_objects, land_raw_logs, read_raw_zone
+from platelake.sources.staging import read_quarantine, read_staging, stage_files
 from platelake.storage import Location
 
 logger = logging.getLogger(__name__)
@@ -64,8 +64,8 @@ def raw_to_lake(
     spark = files.sparkSession
     steps: dict[str, Callable[[], object]] = {
         "land": lambda: land_raw_logs(files, zones.raw, pattern),
-        "stage": lambda: stage_logs(
-            spark, f"{zones.raw}/objects", zones.frames, zones.quarantine, pattern
+        "stage": lambda: stage_files(
+            current_objects(spark, zones.raw), zones.frames, zones.quarantine, pattern
         ),
         "build": lambda: build_lake(spark, zones.frames, zones.lake),
         "validate": lambda: save(validate_lake(spark, zones.lake), zones.checks),
@@ -82,7 +82,7 @@ def raw_to_lake(
 
 def _run_summary(spark: SparkSession, zones: Zones) -> DataFrame:
     files = {
-        "landed": read_raw_zone(spark, zones.raw),
+        "landed": read_raw_zone(spark, zones.raw).select("object_key").distinct(),
         "staged": read_staging(spark, zones.frames),
         "quarantined": read_quarantine(spark, zones.quarantine),
     }

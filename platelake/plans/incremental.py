@@ -13,7 +13,7 @@ from platelake.runtime import in_parallel, literal_table, materialized
 from platelake.schemas import DATE, INT, LONG, TEXT, TIMESTAMP, record
 from platelake.sources.lake import id_column, read_table, with_event_date, write_table
 from platelake.sources.loads import LoadLog, RollingTable, unseen_keys, write_load
-from platelake.sources.partitioned import distinct_days, read_parquet
+from platelake.sources.partitioned import read_parquet, rows_by_day
 from platelake.storage import Location
 
 DAY_ACTION = record(event_date=DATE, action=TEXT)
@@ -29,14 +29,7 @@ REGISTERED_PLATE = record(
 )
 
 
-def _highest_id_by_day(rows: DataFrame, id_name: str) -> dict:
-    """The calendar bounds the size of this dictionary."""
-    return dict(rows.groupBy("event_date").agg(F.max(id_name)).collect())
-
-
-def merge_load(
-    frames: DataFrame, root: str, load_no: int, names: Iterable[str] = TABLES
-) -> None:
+def merge_load(frames: DataFrame, root: str, load_no: int, names: Iterable[str] = TABLES) -> None:
     """Add a load of new, late or replayed frames to the lake tables called `names`.
 
     Loads are numbered from 1 and applied in order. Keyed tables get only the keys that they lack,
@@ -52,17 +45,19 @@ def merge_load(
     first_id = log.notes(load_no - 1).get("next_id", 0)
 
     with materialized(numbered_detections(frames, tables, first_id)) as numbered:
-        dated = numbered.withColumn("event_date", utc_day("event_time"))
-        highest_ids = _highest_id_by_day(dated, "row_id")
+        per_day = numbered.groupBy(utc_day("event_time"))
+        by_day = per_day.agg(F.count("*"), F.max("row_id")).collect()
+        days = {day: count for day, count, _ in by_day}
+        last_id = max((highest for _, _, highest in by_day), default=first_id)
 
         def add_to(table: LakeTable) -> None:
             path, rows = f"{root}/{table.name}", with_event_date(table_rows(numbered, table))
             if table.key:
-                rows = unseen_keys(rows, path, load_no, table.key, highest_ids)
+                rows = unseen_keys(rows, path, load_no, table.key, days)
             write_load(rows, path, load_no, "event_date")
 
         in_parallel(spark, add_to, tables)
-    log.mark_applied(load_no, next_id=max(highest_ids.values(), default=first_id) + 1)
+    log.mark_applied(load_no, next_id=last_id + 1)
 
 
 def read_merged(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -88,13 +83,13 @@ def replace_lake_days(frames: DataFrame, root: str, name: str) -> DataFrame:
     stored = read_table(spark, root, name)
     if "event_date" not in stored.columns or "load_no" in stored.columns:
         raise ValueError(f"{root}/{name} must be partitioned by event day alone")
-    highest_ids = _highest_id_by_day(stored, id_column(stored))
-    dated = detections(frames).withColumn("event_date", utc_day("event_time"))
-    new_days = set(distinct_days(dated, "event_date"))
+    stored_id = id_column(stored)
+    highest_ids = dict(stored.groupBy("event_date").agg(F.max(stored_id)).collect())
+    new_days = rows_by_day(detections(frames).withColumn("event_date", utc_day("event_time")))
 
     kept = {day: highest for day, highest in highest_ids.items() if day not in new_days}
     rows = derive_table(frames, table, first_id=max(kept.values(), default=-1) + 1)
-    write_table(rows.withColumnRenamed(table.id_column, id_column(stored)), root, name, "partitions")
+    write_table(rows.withColumnRenamed(table.id_column, stored_id), root, name, "partitions")
 
     actions = [(day, "kept") for day in kept]
     actions += [(day, "replaced" if day in highest_ids else "added") for day in new_days]

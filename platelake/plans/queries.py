@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from platelake.dictionary import CAR, EVENT_TIME, TABLES
 from platelake.functions.detection import detection_count
-from platelake.functions.times import parse_event_time, utc_day
 from platelake.operators.detections import explode_detections
 from platelake.operators.joins import join_null_safe
 from platelake.plans import build, incremental, retention, tables, upkeep, views
@@ -174,9 +173,8 @@ def replace_lake_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_replayed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each log once, and list the logs with their deliveries."""
-    logs = upkeep.drop_replayed_frames(load_frames(spark, data_dir))
-    dated = logs.withColumn("event_date", utc_day(parse_event_time()))
-    return save(dated, work_dir(spark, "staging"), "event_date").select(
+    logs = upkeep.drop_replayed_frames(load_frames(spark, data_dir), work_dir(spark, "staging"))
+    return logs.select(
         "source",
         "frame_id",
         "timestamp",
@@ -204,13 +202,15 @@ def retain_recent(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     """Keep the last month of raw files, and list those kept."""
     files, rule = load_files(spark, data_dir), retention.Retention(as_of)
     kept = retention.retain_recent(files, rule, work_dir(spark, "active"), work_dir(spark, "aged"))
-    return kept.selectExpr("path", "source", "log_date", "bigint(octet_length(content)) AS size_bytes")
+    size = F.octet_length("content").cast("bigint").alias("size_bytes")
+    return kept.select("path", "source", "log_date", size)
 
 
 def archive_aged(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Divide the frames into active, archived and expired days."""
     frames, rule = load_frames(spark, data_dir), retention.Retention(as_of)
-    return retention.archive_aged(frames, rule, work_dir(spark, "active"), work_dir(spark, "archive"))
+    active, archive = work_dir(spark, "active"), work_dir(spark, "archive")
+    return retention.archive_aged(frames, rule, active, archive)
 
 
 def restore_archived(

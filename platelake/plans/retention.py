@@ -9,7 +9,6 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from platelake.functions.detection import total_detections
 from platelake.functions.times import parse_event_time, utc_day
@@ -95,18 +94,13 @@ def archive_aged(frames: DataFrame, rule: Retention, active: str, archive: str)
 
 
 def restore_archived(
-    spark: SparkSession,
-    archive: str,
-    destination: str,
-    first_day: date,
-    last_day: date,
-    schema: StructType = ARCHIVED_FRAME,
+    spark: SparkSession, archive: str, destination: str, first_day: date, last_day: date
 ) -> DataFrame:
     """Copy the archived days from `first_day` to `last_day`, and return them as restored.
 
     No other day of the archive is listed or read. Restoring a day again replaces it.
     """
     days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
-    requested = read_days(spark, archive, schema, "log_date", days)
+    requested = read_days(spark, archive, ARCHIVED_FRAME, "log_date", days, as_stored=True)
     write_partitioned(requested, destination, "log_date", replace="partitions", rebalance=False)
-    return read_days(spark, destination, schema, "log_date", days)
+    return read_days(spark, destination, requested.schema, "log_date", days)

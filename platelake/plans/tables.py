@@ -25,8 +25,9 @@ def numbered_detections(
     if first_id > _HIGHEST_FIRST_ID:
         raise ValueError(f"too few ids are left above {first_id}")
     attributes = list(dict.fromkeys(name for table in tables for name in table.columns.values()))
-    flat = detections(frames, *attributes).select("frame_id", "event_time", "plate_pos", *attributes)
-    return flat.withColumn("row_id", F.monotonically_increasing_id() + first_id)
+    flat = detections(frames, *attributes)
+    row_id = (F.monotonically_increasing_id() + first_id).alias("row_id")
+    return flat.select("frame_id", "event_time", "plate_pos", *attributes, row_id)
 
 
 def table_rows(numbered: DataFrame, table: LakeTable) -> DataFrame:

@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platelake.functions.times import parse_event_time, utc_day
 from platelake.operators.joins import flag_parents, join_null_safe
 from platelake.runtime import in_parallel, literal_table, materialize
 from platelake.schemas import DATE, LONG, record
 from platelake.sources.lake import id_column, read_lake, stack_tables, with_event_date
-from platelake.sources.partitioned import read_parquet, rows_and_files, write_partitioned
+from platelake.sources.partitioned import (
+    read_parquet,
+    rows_and_files,
+    rows_by_day,
+    save,
+    write_partitioned,
+)
 from platelake.storage import Location
 
 ROWS_PER_FILE = 4_000_000
@@ -15,16 +22,17 @@ ROWS_PER_FILE = 4_000_000
 _DAY_SIZE = record(event_date=DATE, rows_before=LONG)
 
 
-def drop_replayed_frames(frames: DataFrame) -> DataFrame:
-    """Each log once, with the `received_at` of its first delivery, its last, and their number.
+def drop_replayed_frames(frames: DataFrame, staging: str) -> DataFrame:
+    """Stage each log once, with its first `received_at`, its `last_received` and its `copies`.
 
     Logs are compared in full, not by a hash or by their ids: cameras reuse frame ids and times.
     """
-    return frames.groupBy("frame_id", "timestamp", "plates", "source").agg(
+    logs = frames.groupBy("frame_id", "timestamp", "plates", "source").agg(
         F.min("received_at").alias("received_at"),
         F.max("received_at").alias("last_received"),
         F.count("*").alias("copies"),
     )
+    return save(logs.withColumn("event_date", utc_day(parse_event_time())), staging, "event_date")
 
 
 def compact_lake(
@@ -45,12 +53,12 @@ def compact_lake(
 
 def _compact_table(table: DataFrame, path: str, rows_per_file: int) -> DataFrame:
     spark, rows = table.sparkSession, with_event_date(table).drop("load_no")
-    # One row per day: the calendar bounds what is collected and broadcast here.
-    days = rows.groupBy("event_date").count().collect()
-    day_sizes = literal_table(spark, _DAY_SIZE, days)
+    days = rows_by_day(rows)
+    day_sizes = literal_table(spark, _DAY_SIZE, list(days.items()))
 
     files = F.ceil(F.col("rows_before") / rows_per_file)
-    tasks = max(spark.sparkContext.defaultParallelism, sum(n for _, n in days) // rows_per_file)
+    tasks = max(spark.sparkContext.defaultParallelism, sum(days.values()) // rows_per_file)
+    # The broadcast has one row per day, so the calendar bounds it.
     laid_out = (
         join_null_safe(rows.distinct(), F.broadcast(day_sizes), ["event_date"])
         .repartition(tasks, "event_date", F.pmod(F.xxhash64(id_column(table)), files))

@@ -19,6 +19,7 @@ from platelake.functions.times import (
 )
 from platelake.operators.detections import timed_frames, with_event_time
 from platelake.operators.ranking import quantile, value_ranks
+from platelake.operators.sequences import event_spans, sessions
 from platelake.runtime import union_all
 from platelake.sources.partitioned import save
 
@@ -111,6 +112,38 @@ def arrival_delays(frames: DataFrame) -> DataFrame:
     )
 
 
+def clock_faults(frames: DataFrame, max_days_behind: int = 30) -> DataFrame:
+    """The spells in which a camera's logged times cannot be squared with their arrival.
+
+    A time is 'ahead' if it is over an hour after the arrival, and 'behind' if it is more than
+    `max_days_behind` before, as with a reset clock or an old backlog. Such frames land in the wrong
+    days of the lake. A spell ends when none arrives for more than a day.
+    """
+    delay = micros_between("event_time", "received_at")
+    direction = F.when(delay < -HOUR * MICROS, "ahead").when(
+        delay > max_days_behind * DAY * MICROS, "behind"
+    )
+    faulty = timed_frames(frames).withColumn("direction", direction).dropna(subset="direction")
+    keys = ["source", "direction"]
+    spans = event_spans(
+        faulty,
+        keys,
+        DAY,
+        F.count("*").alias("frames"),
+        F.min("event_time").alias("earliest_logged"),
+        F.max("event_time").alias("latest_logged"),
+        time="received_at",
+    )
+    spells = sessions(spans, keys, DAY).agg(
+        F.min("start").alias("first_received"),
+        F.max("end").alias("last_received"),
+        F.sum("frames").alias("frames"),
+        F.min("earliest_logged").alias("earliest_logged"),
+        F.max("latest_logged").alias("latest_logged"),
+    )
+    return spells.drop("session")
+
+
 def camera_outages(
     frames: DataFrame, cameras: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
@@ -129,7 +162,9 @@ def camera_outages(
     marks = active.unionByName(cameras.select("source", F.explode(outside).alias("day")))
     next_mark = F.lead("day").over(Window.partitionBy("source").orderBy("day"))
     gaps = marks.select(
-        "source", F.date_add("day", 1).alias("first_day"), F.date_sub(next_mark, 1).alias("last_day")
+        "source",
+        F.date_add("day", 1).alias("first_day"),
+        F.date_sub(next_mark, 1).alias("last_day"),
     )
     return (
         gaps.where("first_day <= last_day")

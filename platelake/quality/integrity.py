@@ -35,13 +35,13 @@ def count_orphans(lake: Lake, relation: Relation) -> DataFrame:
         .groupBy(EVENT_TIME, "label")
         .agg(F.expr("count_if(is_child) AS children"), F.expr("bool_and(is_child) AS orphaned"))
     )
-    conditions = {
+    counted = {
         "child_rows": "true",
         "plain_orphans": f"orphaned OR label IS NULL OR {EVENT_TIME} IS NULL",
         "null_safe_orphans": "orphaned",
     }
     return keys.selectExpr(
-        *[f"coalesce(sum(if({test}, children, 0)), 0) AS {name}" for name, test in conditions.items()]
+        *[f"coalesce(sum(if({test}, children, 0)), 0) AS {name}" for name, test in counted.items()]
     )
 
 
@@ -78,7 +78,10 @@ def reconcile_lake_tables(lake: Lake) -> DataFrame:
     }
     distinct_counts = [F.expr(f"count_if(table_name = '{name}')") for name in counts]
     per_frame = copies.groupBy(*frame).agg(
-        *[F.expr(f"sum(if(table_name = '{name}', copies, 0)) AS {counts[name]}") for name in counts],
+        *[
+            F.expr(f"sum(if(table_name = '{name}', copies, 0))").alias(column)
+            for name, column in counts.items()
+        ],
         (F.least(*distinct_counts) == F.greatest(*distinct_counts)).alias("only_repeats"),
     )
     return per_frame.where(F.least(*counts.values()) != F.greatest(*counts.values()))

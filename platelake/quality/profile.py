@@ -30,7 +30,8 @@ def _cell(field: StructField) -> str:
 
 def _cells(table: DataFrame) -> DataFrame:
     rows = ", ".join(f"{position}, {_cell(field)}" for position, field in enumerate(table.schema))
-    return table.selectExpr(f"stack({len(table.schema)}, {rows}) AS (position, whole, number, text)")
+    cells = F.expr(f"stack({len(table.schema)}, {rows})")
+    return table.select(cells.alias("position", "whole", "number", "text"))
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -39,7 +39,8 @@ def daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf field of the staged and the lake tables, as stored."""
-    staged = {name: load_as_stored(spark, data_dir, name) for name in ("frame_logs", "frame_logs_v2")}
+    shapes = ("frame_logs", "frame_logs_v2")
+    staged = {name: load_as_stored(spark, data_dir, name) for name in shapes}
     return schema.schema_report({**staged, **_exports(spark, data_dir)})
 
 
@@ -52,7 +53,9 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cars without a body style row of the same name and time."""
     lake = read_lake(spark, data_dir, ["car", "bodyStyle"])
     orphans = joins.orphan_rows(lake["car"], lake["bodyStyle"], CAR_BODY_STYLE.on)
-    return orphans.select("car_id", "frame_id", "bodyStyle", "plateText", EVENT_TIME, "only_by_null")
+    return orphans.select(
+        "car_id", "frame_id", "bodyStyle", "plateText", EVENT_TIME, "only_by_null"
+    )
 
 
 def integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +99,11 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.arrival_delays(load_frames(spark, data_dir))
 
 
+def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which a camera logged times far from those of their arrival."""
+    return frames.clock_faults(load_frames(spark, data_dir))
+
+
 def camera_outages(
     spark: SparkSession,
     data_dir: str,

@@ -12,7 +12,8 @@ attempts AS (
 )
 SELECT timestamp,
        CASE WHEN coalesce(text, '') = '' THEN 'missing' WHEN iso IS NOT NULL THEN 'iso'
-            WHEN seconds IS NOT NULL THEN 'epoch_seconds' WHEN millis IS NOT NULL THEN 'epoch_millis'
+            WHEN seconds IS NOT NULL THEN 'epoch_seconds'
+            WHEN millis IS NOT NULL THEN 'epoch_millis'
             WHEN day_first IS NOT NULL THEN 'day_first' ELSE 'unreadable' END AS form,
        coalesce(iso, seconds, millis, day_first) AS event_time, frames
 FROM attempts

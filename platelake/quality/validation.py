@@ -93,11 +93,12 @@ def daily_counts(lake: Lake) -> DataFrame:
 def _daily_orphans(lake: Lake, name: str) -> DataFrame:
     """Per day, the rows of one table that lack any of their parents, null matching null."""
     relations = [relation for relation in RELATIONS if relation.child == name]
-    rows = with_event_date(lake[name])
+    labels = [relation.child_column for relation in relations]
+    rows = with_event_date(lake[name]).groupBy(EVENT_TIME, "event_date", *labels).count()
     for relation in relations:
         rows = flag_parents(rows, lake[relation.parent], relation.on, relation.name)
     orphans = rows.where(" OR ".join(f"NOT {relation.name}" for relation in relations))
-    return orphans.groupBy("event_date").agg(F.count("*").alias("orphans"))
+    return orphans.groupBy("event_date").agg(F.sum("count").alias("orphans"))
 
 
 def daily_quality(lake: Lake) -> DataFrame:

@@ -5,7 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -61,7 +61,8 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
 def _store(df: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
     spark = df.sparkSession
     folder = TemporaryFolder(spark, work_dir(spark, "intermediate"))
-    df.write.mode("append").parquet(folder.path)
+    with compact_timestamps(spark):
+        df.write.mode("append").parquet(folder.path)
     return spark.read.schema(df.schema).parquet(folder.path), folder
 
 
@@ -95,6 +96,11 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
                 spark.conf.set(key, earlier)
 
 
+def compact_timestamps(spark: SparkSession) -> AbstractContextManager:
+    """Write Parquet times as microseconds. Spark's default is slower and lets no filter skip."""
+    return session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
 def literal_table(spark: SparkSession, schema: StructType, rows: Sequence[tuple] = ()) -> DataFrame:
     """A table of a few rows that the code spells out, such as the leaves of a schema."""
     records = [dict(zip(schema.names, row)) for row in rows]

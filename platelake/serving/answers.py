@@ -27,6 +27,9 @@ ANSWER_ROW = record(answer_id=TEXT, position=LONG, row_id=LONG, record=TEXT)
 
 SERVED, REJECTED = 200, 400
 
+# Questions up to this size are sent to every task, which spares the tables a shuffle.
+MAX_BROADCAST_BYTES = 16 * 2**20
+
 
 def serve_lookups(
     requests: DataFrame, lake: Lake, destination: str, allowed: Collection[str] = SERVED_TABLES
@@ -154,27 +157,34 @@ def _rejection(allowed: Sequence[str]) -> Column:
 
 
 def _answer_rows(wanted: DataFrame, tables: Lake) -> DataFrame:
-    questions = wanted.groupBy("table_name", "terms", "question_id").agg(
-        F.max("limit").alias("longest")
-    )
     # Only subsets of the tables' own columns pass the check, so the schemas bound this list.
     columns = F.expr("array_distinct(transform(terms, term -> substring_index(term, '=', 1)))")
-    shapes = wanted.groupBy("table_name", columns).agg(F.max("limit")).collect()
+    shapes = (
+        wanted.groupBy("table_name", columns.alias("columns"))
+        .agg(
+            F.max("limit").alias("highest_limit"),
+            F.expr("sum(octet_length(concat_ws('', answer_id, terms))) AS size_bytes"),
+        )
+        .collect()
+    )
     if not shapes:
         return literal_table(wanted.sparkSession, ANSWER_ROW)
 
-    asked = {name: [shape for table, shape, _ in shapes if table == name] for name, _, _ in shapes}
-    matches = union_all(
-        _spelt_rows(name, tables[name], asked[name]).join(
-            questions.where(F.col("table_name") == name), "terms"
-        )
-        for name in sorted(asked)
-    ).drop("terms")
+    asked = sorted({shape.table_name for shape in shapes})
+    spelt = union_all(
+        _spelt_rows(name, tables[name], [s.columns for s in shapes if s.table_name == name])
+        for name in asked
+    )
+    key = ["table_name", "terms"]
+    questions = wanted.groupBy(*key, "question_id").agg(F.max("limit").alias("longest"))
+    are_few = sum(shape.size_bytes for shape in shapes) <= MAX_BROADCAST_BYTES
+    matches = spelt.join(questions.hint("broadcast" if are_few else "merge"), key).drop("terms")
+
     records = [
         F.when(F.col("table_name") == name, json_record(tables[name].schema, f"{name}."))
-        for name in sorted(asked)
+        for name in asked
     ]
-    leading = _leading_rows(matches, max(limit for _, _, limit in shapes)).select(
+    leading = _leading_rows(matches, max(shape.highest_limit for shape in shapes)).select(
         "question_id", "position", "row_id", F.coalesce(*records).alias("record")
     )
     return leading.join(wanted, "question_id").where("position <= `limit`").to(ANSWER_ROW)
@@ -184,12 +194,13 @@ def _spelt_rows(name: str, table: DataFrame, shapes: Sequence[Sequence[str]]) ->
     """Each row, as a struct named after its table, with its `terms` for each set of columns."""
     used = sorted({column for shape in shapes for column in shape}, key=lambda column: column + "=")
     masks = [sum(1 << used.index(column) for column in shape) for shape in shapes]
-    fields = {field.name.lower(): field for field in table.schema}
+    texts = {field.name.lower(): _stored_text(field) for field in table.schema}
     terms = [
-        f"if(getbit(_mask, {bit}) = 1, array('{column}=' || {_stored_text(fields[column])}), array())"
+        f"if(getbit(_mask, {bit}) = 1, array('{column}=' || {texts[column]}), array())"
         for bit, column in enumerate(used)
     ]
     return table.withColumn("_mask", F.explode(F.lit(masks))).select(
+        F.lit(name).alias("table_name"),
         F.expr(f"concat({', '.join(['array()', *terms])})").cast("array<string>").alias("terms"),
         F.col(id_column(table)).alias("row_id"),
         F.struct(*table.columns).alias(name),

@@ -2,10 +2,10 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from platelake.operators.filters import DEFAULT_LIMIT, equality_filter, limit_rows
-from platelake.sources.lake import Lake, id_column, without_partitions
+from platelake.sources.lake import Lake, id_column, read_table, without_partitions
 
 # The tables that callers may ask for. The car table is not among them.
 SERVED_TABLES = ("bodyStyle", "color", "makeModelYear", "country", "plate")
@@ -23,8 +23,20 @@ def lookup(
     Raises `ValueError` for a table that is not `allowed`, an unknown column, a value that does not
     fit its column, or a bad limit.
     """
-    if not isinstance(table_name, str) or table_name not in allowed:
-        raise ValueError(f"table {table_name!r} is unknown or not served")
+    _require_served(table_name, allowed)
     table = lake[table_name]
     matching = equality_filter(table, {} if filters is None else filters)
     return limit_rows(without_partitions(matching), id_column(table), limit)
+
+
+def open_for_lookup(
+    spark: SparkSession, root: str, table_name: str, allowed: Collection[str] = SERVED_TABLES
+) -> Lake:
+    """A lake with just the requested table, so that the files of the others are never listed."""
+    _require_served(table_name, allowed)
+    return {table_name: read_table(spark, root, table_name)}
+
+
+def _require_served(table_name: object, allowed: Collection[str]) -> None:
+    if not isinstance(table_name, str) or table_name not in allowed:
+        raise ValueError(f"table {table_name!r} is unknown or not served")

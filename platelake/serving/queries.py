@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from platelake.operators import filters
 from platelake.runtime import work_dir
 from platelake.serving import answers, fuzzy, requests
-from platelake.serving.lookup import SERVED_TABLES
+from platelake.serving.lookup import SERVED_TABLES, open_for_lookup
 from platelake.serving.lookup import lookup as look_up
 from platelake.sources.datasets import load_requests
-from platelake.sources.lake import id_column, read_lake, read_table
+from platelake.sources.lake import id_column, read_lake, read_table, without_partitions
 
 PLATE_FILTERS = {"plateText": "QX417QA", "countryname": "Valdrenia"}
 
@@ -23,7 +23,7 @@ def lookup(
     limit: int = 20,
 ) -> DataFrame:
     """Answer one request against the stored lake."""
-    return look_up(read_lake(spark, data_dir, SERVED_TABLES), table_name, equal_to, limit)
+    return look_up(open_for_lookup(spark, data_dir, table_name), table_name, equal_to, limit)
 
 
 def equality_filter(spark: SparkSession, data_dir: str, color: str = "white") -> DataFrame:
@@ -39,7 +39,7 @@ def limit_rows(spark: SparkSession, data_dir: str, table_name: str = "makeModelY
 
 def json_records(spark: SparkSession, data_dir: str, table_name: str = "country") -> DataFrame:
     """Export a stored table as JSON lines, and return each row's id and record."""
-    table = read_table(spark, data_dir, table_name)
+    table = without_partitions(read_table(spark, data_dir, table_name))
     filters.write_json_lines(table, work_dir(spark, "records"))
     return filters.json_records(table, id_column(table))
 

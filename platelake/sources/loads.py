@@ -5,7 +5,7 @@ of that is written it leaves a marker; from then on the load is skipped.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,9 @@ from platelake.schemas import DATE, INT, record
 from platelake.sources.partitioned import read_days, read_parquet, save, write_partitioned
 from platelake.storage import Location
 
+# The 64-bit hashes of up to this many keys are sent to every task.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 class LoadLog:
     """Which of the loads 1, 2, 3, ... have been applied to the tables under `root`."""
@@ -73,18 +76,26 @@ class RollingTable:
 
 def write_load(rows: DataFrame, path: str, load_no: int, *by: str) -> None:
     """Add a load's rows to a table that is partitioned `by` some columns and then by load."""
-    numbered = rows.withColumn("load_no", F.lit(load_no))
-    write_partitioned(numbered, path, *by, "load_no", replace="partitions")
+    if by:
+        numbered = rows.withColumn("load_no", F.lit(load_no))
+        write_partitioned(numbered, path, *by, "load_no", replace="partitions")
+    else:
+        save(rows, f"{path}/load_no={load_no}")
 
 
 def unseen_keys(
-    rows: DataFrame, path: str, load_no: int, key: Sequence[str], days: Iterable[date | None]
+    rows: DataFrame, path: str, load_no: int, key: Sequence[str], days: Mapping[date | None, int]
 ) -> DataFrame:
     """The `rows` whose `key` no earlier load has written to the table at `path`.
 
-    The key must fix a row's `event_date`; then only the load's own `days` have to be read.
+    `days` gives at least the number of rows for each `event_date`, which the key must fix. Only
+    those days are read. If the rows are few, stored keys are sieved as they are scanned, so that
+    the shuffle grows with the load and not with the table.
     """
     schema = record(rows.select(*key).schema, event_date=DATE, load_no=INT)
     stored = read_days(rows.sparkSession, path, schema, "event_date", days)
     earlier = stored.where(F.col("load_no") < load_no).select(*key)
+    if sum(days.values()) <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(rows.select(F.xxhash64(*key).alias("key_hash")))
+        earlier = earlier.join(hashes, F.xxhash64(*key) == F.col("key_hash"), "left_semi")
     return join_null_safe(rows, earlier, key, "left_anti")

@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platelake.runtime import in_parallel, literal_table, session_setting
+from platelake.runtime import compact_timestamps, in_parallel, literal_table, session_setting
 from platelake.storage import Location
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Where a table has plate texts, a Bloom filter lets a lookup skip the row groups without its own.
+_PLATE_INDEX = {
+    "parquet.bloom.filter.enabled#plateText": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
 _OVERWRITE_MODES = {"table": "static", "partitions": "dynamic"}
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _MOST_FOLDERS_WITHOUT_JOB = "spark.sql.sources.parallelPartitionDiscovery.threshold"
@@ -30,11 +36,11 @@ def write_partitioned(
     """
     if replace not in _OVERWRITE_MODES:
         raise ValueError(f"replace must be 'table' or 'partitions', not {replace!r}")
-    rows = df.hint("rebalance", *by) if rebalance else df
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", _OVERWRITE_MODES[replace])
+    spark, rows = df.sparkSession, df.hint("rebalance", *by) if rebalance else df
+    writer = rows.write.options(partitionOverwriteMode=_OVERWRITE_MODES[replace], **_PLATE_INDEX)
     # A small write spends its time opening files, so it should not be merged into a single task.
-    with session_setting(df.sparkSession, _SMALLEST_TASK, "1b"):
-        writer.partitionBy(*by).parquet(path)
+    with session_setting(spark, _SMALLEST_TASK, "1b"), compact_timestamps(spark):
+        writer.mode("overwrite").partitionBy(*by).parquet(path)
 
 
 def _quick_listing(spark: SparkSession, path: str) -> AbstractContextManager:
@@ -65,7 +71,8 @@ def save(df: DataFrame, path: str, *by: str) -> DataFrame:
     if by:
         write_partitioned(df, path, *by)
     else:
-        df.write.mode("overwrite").parquet(path)
+        with compact_timestamps(df.sparkSession):
+            df.write.mode("overwrite").parquet(path)
     return read_parquet(df.sparkSession, path, df.schema)
 
 
@@ -75,21 +82,30 @@ def save_all(root: str, **tables: DataFrame) -> list[DataFrame]:
     return in_parallel(spark, lambda name: save(tables[name], f"{root}/{name}"), tables)
 
 
-def distinct_days(df: DataFrame, column: str) -> list[date | None]:
-    """The days that occur in a date column. The calendar bounds their number."""
-    return [day for (day,) in df.select(column).distinct().collect()]
+def rows_by_day(df: DataFrame) -> dict[date | None, int]:
+    """The number of rows for each `event_date`. The calendar bounds the size of the result."""
+    return dict(df.groupBy("event_date").count().collect())
 
 
 def read_days(
-    spark: SparkSession, path: str, schema: StructType, column: str, days: Iterable[date | None]
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    column: str,
+    days: Iterable[date | None],
+    as_stored: bool = False,
 ) -> DataFrame:
-    """Open some days of a table, if it has them, without listing the files of the others."""
+    """Open some days of a table, if it has them, without listing the files of the others.
+
+    With `as_stored` they have every column of their files, and `schema` serves only if none exist.
+    """
     folders = [f"{path}/{column}={day or NULL_PARTITION}" for day in days]
     stored = [folder for folder in folders if Location(spark, folder).exists()]
     if not stored:
         return literal_table(spark, schema)
+    reader = spark.read.option("mergeSchema", True) if as_stored else spark.read.schema(schema)
     with _quick_listing(spark, path):
-        return spark.read.schema(schema).option("basePath", path).parquet(*stored)
+        return reader.option("basePath", path).parquet(*stored)
 
 
 def rows_and_files(stored: DataFrame, column: str) -> DataFrame:

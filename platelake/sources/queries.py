@@ -44,9 +44,11 @@ def stage_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     zone = work_dir(spark, "staging")
     frames, quarantine = f"{zone}/frames", f"{zone}/quarantine"
     staging.stage_logs(spark, table_path(data_dir, "log_files"), frames, quarantine)
-    corrupt = staging.read_quarantine(spark, quarantine).selectExpr("path", "'quarantined' AS status")
-    staged = staged_overview(staging.read_staging(spark, frames)).drop("source")
-    return union_all([corrupt, staged.withColumn("status", F.lit("staged"))])
+    outcomes = {
+        "quarantined": staging.read_quarantine(spark, quarantine).select("path"),
+        "staged": staged_overview(staging.read_staging(spark, frames)).drop("source"),
+    }
+    return union_all(rows.withColumn("status", F.lit(name)) for name, rows in outcomes.items())
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_evolved(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detections of the older and the newer recognizer, with the fields in which they differ."""
+    """The detections of the older and the newer recognizer, with the fields that differ."""
     paths = {"v1": table_path(data_dir, "frame_logs"), "v2": table_path(data_dir, "frame_logs_v2")}
     return explode_detections(with_event_time(evolution.read_evolved(spark, paths))).select(
         "shape",

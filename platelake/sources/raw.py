@@ -6,9 +6,9 @@ from pyspark.sql.types import BinaryType, StructType
 
 from platelake.functions.text import file_name, name_matches
 from platelake.operators.ranking import bucket_offsets, running_totals
-from platelake.runtime import materialized, union_all
+from platelake.runtime import compact_timestamps, materialize, materialized, union_all
 from platelake.schemas import LOG_FILE, LONG, TEXT, TIMESTAMP, record
-from platelake.sources.partitioned import read_parquet, save, save_all
+from platelake.sources.partitioned import read_parquet, save
 from platelake.storage import Location
 
 LOG_PATTERN = "*.json"
@@ -17,6 +17,7 @@ CORRUPT_RECORD = "_corrupt_record"
 
 RAW_OBJECT = record(LOG_FILE, object_key=TEXT, size_bytes=LONG)
 _BINARY_FILE = record(path=TEXT, modificationTime=TIMESTAMP, length=LONG, content=BinaryType())
+_VERSION = ("modified_at", "path")
 
 
 def _spool_options(pattern: str) -> dict[str, object]:
@@ -96,41 +97,74 @@ def failed_files(objects: DataFrame) -> DataFrame:
 def land_raw_logs(
     files: DataFrame, raw_zone: str, pattern: str = LOG_PATTERN, folder: str = LOG_FOLDER
 ) -> DataFrame:
-    """Store the matching files in `<raw_zone>/objects` and report what became of each key.
+    """Add the matching files to `<raw_zone>/objects` and report what the zone holds for each key.
 
-    Of the readable files with one name the newest wins, then the greatest path. Unreadable files
-    stop nothing; they are listed in `<raw_zone>/failures`. The zone is replaced as a whole.
+    Of the readable files with one name the newest wins, then the greatest path. It is stored unless
+    the zone has that version or a newer one, so a rerun adds nothing and nothing is ever lost.
+    Unreadable files stop nothing; those of this run are listed in `<raw_zone>/failures`.
     """
+    spark, path = files.sparkSession, f"{raw_zone}/objects"
     objects = raw_objects(files, pattern, folder)
-    version = F.struct("modified_at", "path", "source", "size_bytes", "content")
+    winner = F.max(F.struct(*_VERSION, "source", "size_bytes", "content"))
     winners = (
         objects.where("content IS NOT NULL")
         .groupBy("object_key")
-        .agg(F.max(version).alias("winner"), F.count("*").alias("versions"))
-        .select("object_key", "winner.*", "versions")
+        .agg(winner.alias("winner"), F.count("*").alias("readable_files"))
+        .select("object_key", "winner.*", "readable_files")
     )
-    landed, failed = save_all(raw_zone, objects=winners, failures=failed_files(objects))
-    return _landing_report(landed, failed)
+    if Location(spark, path).exists():
+        compared = winners.join(_newest_versions(spark, raw_zone), "object_key", "left")
+        is_newer = F.isnull("newest") | (F.struct(*_VERSION) > F.col("newest"))
+        winners = compared.where(is_newer).select(*winners.columns)
+    with compact_timestamps(spark):
+        winners.write.mode("append").parquet(path)
+    failed = save(failed_files(objects), f"{raw_zone}/failures")
+    return _landing_report(read_parquet(spark, path, winners.schema), failed)
 
 
 def _landing_report(landed: DataFrame, failed: DataFrame) -> DataFrame:
-    stored = landed.selectExpr(
-        "object_key", "path", "size_bytes", "md5(content) AS content_md5", "versions"
-    )
-    attempts = union_all([stored, failed.selectExpr("object_key", "1 AS versions")])
-    return attempts.groupBy("object_key").agg(
-        F.expr("if(count(path) > 0, 'landed', 'failed') AS status"),
-        *[F.max(name).alias(name) for name in ("path", "size_bytes", "content_md5")],
-        F.sum("versions").alias("matching_files"),
-        F.count_if(F.isnull("path")).alias("failed_files"),
+    stored = F.struct(*_VERSION, "size_bytes", F.md5("content").alias("md5"), "readable_files")
+    return (
+        union_all([landed.select("object_key", stored.alias("file")), failed.select("object_key")])
+        .groupBy("object_key")
+        .agg(F.max("file").alias("file"), F.count_if(F.isnull("file")).alias("failed_files"))
+        .selectExpr(
+            "object_key",
+            "if(file IS NULL, 'failed', 'landed') AS status",
+            "file.path",
+            "file.size_bytes",
+            "file.md5 AS content_md5",
+            "coalesce(file.readable_files, 0) + failed_files AS matching_files",
+            "failed_files",
+        )
     )
 
 
 def read_raw_zone(spark: SparkSession, raw_zone: str) -> DataFrame:
-    """The files that have landed, in a batch or from a stream."""
+    """Every version of the files that have landed, in a batch or from a stream."""
     return read_parquet(spark, f"{raw_zone}/objects", RAW_OBJECT)
 
 
+def _newest_versions(spark: SparkSession, raw_zone: str) -> DataFrame:
+    return (
+        read_raw_zone(spark, raw_zone)
+        .groupBy("object_key")
+        .agg(F.max(F.struct(*_VERSION)).alias("newest"), F.count("*").alias("versions"))
+    )
+
+
+def current_objects(spark: SparkSession, raw_zone: str) -> DataFrame:
+    """The newest version of each key in the raw zone."""
+    # Few keys have several versions. Stored, their size is known and no content need be shuffled.
+    replaced = materialize(_newest_versions(spark, raw_zone).where("versions > 1"))
+    return (
+        read_raw_zone(spark, raw_zone)
+        .join(replaced, "object_key", "left")
+        .where(F.isnull("newest") | (F.struct(*_VERSION) == F.col("newest")))
+        .select(*RAW_OBJECT.names)
+    )
+
+
 def sample_log_files(files: DataFrame, destination: str, one_in: int = 20) -> DataFrame:
     """Write a repeatable sample of each camera's JSON logs, and return it as stored.
 

@@ -41,19 +41,24 @@ def quarantined_files(parsed: DataFrame) -> DataFrame:
     return parsed.where("document IS NULL").select(*LOG_FILE.names)
 
 
-def stage_logs(
-    spark: SparkSession, raw: str, staging: str, quarantine: str, pattern: str = LOG_PATTERN
+def stage_logs(spark: SparkSession, raw: str, staging: str, quarantine: str) -> None:
+    """`stage_files` for the table of raw files at `raw`."""
+    stage_files(read_parquet(spark, raw, LOG_FILE), staging, quarantine)
+
+
+def stage_files(
+    files: DataFrame, staging: str, quarantine: str, pattern: str = LOG_PATTERN
 ) -> None:
-    """Convert the table of raw files at `raw` to staged frames, and set corrupt files aside.
+    """Convert raw files to staged frames, and set corrupt files aside.
 
     Every file is parsed once. Both outputs are replaced, so a rerun adds no rows.
     """
-    with materialized(parse_logs(read_parquet(spark, raw, LOG_FILE), pattern)) as parsed:
+    with materialized(parse_logs(files, pattern)) as parsed:
         writes = (
             lambda: write_partitioned(staged_frames(parsed), staging, "event_date"),
             lambda: save(quarantined_files(parsed), quarantine),
         )
-        in_parallel(spark, lambda write: write(), writes)
+        in_parallel(files.sparkSession, lambda write: write(), writes)
 
 
 def read_staging(spark: SparkSession, staging: str) -> DataFrame:

@@ -32,7 +32,8 @@ derived_rows AS (
     SELECT unnest(['bodyStyle', 'color', 'makeModelYear', 'country']) AS table_name, event_time
     FROM detections
     UNION ALL
-    SELECT 'car', event_time FROM detections GROUP BY plate_text, color, body_style, make, event_time
+    SELECT 'car', event_time FROM detections
+    GROUP BY plate_text, color, body_style, make, event_time
     UNION ALL
     SELECT 'plate', event_time FROM detections GROUP BY plate_text, country_name, event_time
 ),
@@ -78,7 +79,8 @@ logs AS (
         FROM json_values
         JOIN (
             SELECT field_path, type
-            FROM (SELECT DISTINCT field_path, type FROM json_values WHERE type <> 'NULL'), field_types
+            FROM (SELECT DISTINCT field_path, type FROM json_values WHERE type <> 'NULL'),
+                 field_types
             WHERE regexp_full_match(field_path, pattern) AND NOT regexp_full_match(type, types)
         ) USING (field_path, type)
     )
@@ -111,7 +113,8 @@ stored_rows AS (
         UNION ALL BY NAME
         SELECT 'country' AS table_name, country_id AS row_id, * FROM lake_country
         UNION ALL BY NAME
-        SELECT 'makeModelYear' AS table_name, makeModelYear_id AS row_id, * FROM lake_make_model_year
+        SELECT 'makeModelYear' AS table_name, makeModelYear_id AS row_id, *
+        FROM lake_make_model_year
         UNION ALL BY NAME
         SELECT 'plate' AS table_name, plateWarpedBox_id AS row_id, * FROM lake_plate
     )

@@ -8,7 +8,7 @@ parallel, and one row per camera carries its open run from batch to batch.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
@@ -17,12 +17,21 @@ from platelake.functions.times import HOUR, time_slot
 from platelake.operators.detections import detections
 from platelake.runtime import materialized, union_all
 from platelake.schemas import BOOLEAN, INT, LONG, TEXT, TIMESTAMP, record
-from platelake.sources.loads import LoadLog, write_load
+from platelake.sources.loads import LoadLog, RollingTable, write_load
 from platelake.sources.partitioned import read_parquet
 from platelake.streaming.base import apply_as_loads
 
 ALERT_AFTER = 3
 
+ALERT = record(
+    source=TEXT,
+    run_start=TIMESTAMP,
+    raised_at=TIMESTAMP,
+    run_end=TIMESTAMP,
+    arrivals=LONG,
+    recovered_at=TIMESTAMP,
+)
+
 _STREAK = record(
     source=TEXT,
     opened_at=TIMESTAMP,
@@ -33,34 +42,30 @@ _STREAK = record(
 )
 # The newest arrivals are `pending`: the next batch may still hold a good read of the same moment.
 _STORED_STREAK = record(_STREAK, pending=BOOLEAN)
+_IS_UNSETTLED = "pending OR recovered_at IS NULL"
 
 
 def stream_quality_alerts(
     frames: DataFrame, output: str, min_confidence: float = 75, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Raise and close alerts in `<output>/streaks`. Frames must come in order of `received_at`.
+    """Write each batch's new and updated alerts to `<output>/alerts`, until they are `settled`.
 
-    A read is poor without a text or a plate confidence of at least `min_confidence`.
+    A read is poor without a text or a plate confidence of at least `min_confidence`. Frames must
+    come in order of `received_at`.
     """
 
     def update(reads: DataFrame, load_no: int) -> None:
-        spark = reads.sparkSession
-        log = LoadLog(spark, output)
+        log = LoadLog(reads.sparkSession, output)
+        state = RollingTable(reads.sparkSession, f"{output}/streaks", _STORED_STREAK)
         if not log.is_due(load_no):
             return
-        carried = _unfinished(spark, output, load_no - 1)
+        carried = state.after(load_no - 1).where(_IS_UNSETTLED)
         held_back = carried.where("pending").selectExpr(
             "source", "opened_at AS received_at", "arrivals = 1 AS poor"
         )
         with materialized(_arrival_streaks(reads.unionByName(held_back))) as arrivals:
-            opened = F.unix_micros("opened_at")
-            is_newest = opened.eqNullSafe(arrivals.agg(F.max(opened)).first()[0])
-            settled = union_all([carried.where("NOT pending"), arrivals.where(~is_newest)])
-            runs = _runs(settled).where(f"arrivals >= {ALERT_AFTER} OR recovered_at IS NULL")
-            streaks = runs.withColumn("pending", F.lit(False)).unionByName(
-                arrivals.where(is_newest).withColumn("pending", F.lit(True))
-            )
-            write_load(streaks, f"{output}/streaks", load_no)
+            streaks = state.write(_advance(carried.where("NOT pending"), arrivals), load_no)
+        write_load(_as_alerts(streaks), f"{output}/alerts", load_no)
         log.mark_applied(load_no)
 
     is_good = (F.col("plate_text") != "") & (F.col("plate_confidence") >= min_confidence)
@@ -72,14 +77,28 @@ def stream_quality_alerts(
 
 def read_quality_alerts(spark: SparkSession, output: str) -> DataFrame:
     """One row per run of `ALERT_AFTER` or more poor arrivals; `recovered_at` is null while open."""
-    load_no = LoadLog(spark, output).last_applied()
-    schema = record(_STORED_STREAK, load_no=INT)
-    closed = read_parquet(spark, f"{output}/streaks", schema, missing_ok=True).where(
-        f"load_no <= {load_no} AND NOT pending AND recovered_at IS NOT NULL"
-    )
-    latest = _merge(_unfinished(spark, output, load_no), ["source"])
+    schema = record(ALERT, settled=BOOLEAN, load_no=INT)
+    last = LoadLog(spark, output).last_applied()
+    versions = read_parquet(spark, f"{output}/alerts", schema, missing_ok=True)
+    return versions.where(f"load_no = {last} OR (settled AND load_no < {last})").to(ALERT)
+
+
+def _advance(open_runs: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Extend the open runs by all but the newest arrivals, and forget short runs that ended."""
+    opened = F.unix_micros("opened_at")
+    is_newest = opened.eqNullSafe(arrivals.agg(F.max(opened)).first()[0])
+    runs = _runs(union_all([open_runs, arrivals.where(~is_newest)]))
+    kept = runs.where(f"arrivals >= {ALERT_AFTER} OR recovered_at IS NULL")
+    newest = arrivals.where(is_newest).withColumn("pending", F.lit(True))
+    return kept.withColumn("pending", F.lit(False)).unionByName(newest)
+
+
+def _as_alerts(streaks: DataFrame) -> DataFrame:
+    """The alerts as they stand if nothing more arrives."""
+    ended = streaks.where(f"NOT ({_IS_UNSETTLED})").withColumn("settled", F.lit(True))
+    latest = _merge(streaks.where(_IS_UNSETTLED), ["source"]).withColumn("settled", F.lit(False))
     return (
-        union_all([closed, latest])
+        union_all([ended, latest])
         .where(F.col("arrivals") >= ALERT_AFTER)
         .selectExpr(
             "source",
@@ -88,17 +107,11 @@ def read_quality_alerts(spark: SparkSession, output: str) -> DataFrame:
             "run_end",
             "arrivals",
             "recovered_at",
+            "settled",
         )
     )
 
 
-def _unfinished(spark: SparkSession, output: str, load_no: int) -> DataFrame:
-    """What a load has left open: per camera at most one run and one pending arrival."""
-    path = f"{output}/streaks/load_no={load_no}"
-    streaks = read_parquet(spark, path, _STORED_STREAK, missing_ok=True)
-    return streaks.where("pending OR recovered_at IS NULL")
-
-
 def _arrival_streaks(reads: DataFrame) -> DataFrame:
     """Each arrival as a streak of its own."""
     arrivals = reads.groupBy("source", "received_at").agg(F.bool_and("poor").alias("poor"))
@@ -123,7 +136,7 @@ def _runs(streaks: DataFrame) -> DataFrame:
 def _merge(streaks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join each streak to those after it, up to the next recovery. `run` counts from 0."""
 
-    def earlier(*partition: str):
+    def earlier(*partition: str) -> WindowSpec:
         in_order = Window.partitionBy(*partition).orderBy("opened_at")
         return in_order.rowsBetween(Window.unboundedPreceding, -1)
 

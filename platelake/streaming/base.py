@@ -32,7 +32,9 @@ def read_arrivals(
     return reader.parquet(inbox)
 
 
-def _start(writer: DataStreamWriter, output: str, name: str, interval: str | None) -> StreamingQuery:
+def _start(
+    writer: DataStreamWriter, output: str, name: str, interval: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{output}/_progress/{name}")
     return writer.trigger(**trigger).start()

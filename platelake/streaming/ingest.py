@@ -60,6 +60,8 @@ def stream_to_lake(
     Cars and plates are checked against the stored days instead of a state store. No watermark is
     needed, so no frame is too late, and no state grows.
     """
-    return [
-        apply_as_loads(frames, lambda batch, load_no: merge_load(batch, root, load_no), root, interval)
-    ]
+
+    def merge(batch: DataFrame, load_no: int) -> None:
+        merge_load(batch, root, load_no)
+
+    return [apply_as_loads(frames, merge, root, interval)]

@@ -58,7 +58,9 @@ def stream_watched_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     frames, output = load_frames(spark, data_dir), work_dir(spark, "watchlist")
     watched = watchlist.watched_plates(load_requests(spark, data_dir))
     replay(
-        frames, "received_at", lambda stream: watchlist.stream_watched_plates(stream, watched, output)
+        frames,
+        "received_at",
+        lambda stream: watchlist.stream_watched_plates(stream, watched, output),
     )
     return watchlist.read_notifications(spark, output)
 

@@ -87,7 +87,8 @@ def read_site_stays(spark: SparkSession, output: str) -> DataFrame:
     log = LoadLog(spark, output)
     load_no = log.last_applied()
     finished = read_parquet(spark, f"{output}/finished", record(STAY, load_no=INT), missing_ok=True)
-    still_open = _recent_parts(spark, output).after(load_no).where(~_is_finished(log.notes(load_no)))
+    recent = _recent_parts(spark, output).after(load_no)
+    still_open = recent.where(~_is_finished(log.notes(load_no)))
     return _as_stays(still_open).unionByName(finished.where(F.col("load_no") <= load_no).to(STAY))
 
 

@@ -10,7 +10,7 @@ from platelake.runtime import materialize, materialized
 from platelake.schemas import TEXT, TIMESTAMP, record
 from platelake.serving.requests import requested_plates
 from platelake.sources.loads import LoadLog, unseen_keys, write_load
-from platelake.sources.partitioned import distinct_days, read_parquet
+from platelake.sources.partitioned import read_parquet, rows_by_day
 from platelake.streaming.base import apply_as_loads
 
 NOTIFICATION = record(
@@ -47,7 +47,7 @@ def stream_watched_plates(
             .withColumn("event_date", utc_day("event_time"))
         )
         with materialized(earliest) as found:
-            fresh = unseen_keys(found, path, load_no, _HIT, distinct_days(found, "event_date"))
+            fresh = unseen_keys(found, path, load_no, _HIT, rows_by_day(found))
             write_load(fresh, path, load_no, "event_date")
         log.mark_applied(load_no)
 

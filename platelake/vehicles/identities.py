@@ -80,7 +80,8 @@ def _tracked_reads(frames: DataFrame) -> DataFrame:
         F.concat_ws("/", *DETECTION_KEY, F.xxhash64(*values)).alias("read"),
     )
     tracked = join_null_safe(reads, cell_tracks(celled).select(*CELL, "track"), CELL, "left")
-    return tracked.withColumn("track", F.expr("coalesce(string(track), read)")).drop("cell", "second")
+    track = F.expr("coalesce(string(track), read)")
+    return tracked.withColumn("track", track).drop("cell", "second")
 
 
 def _settle_within_tracks(reads: DataFrame) -> DataFrame:
@@ -158,7 +159,7 @@ def _join_stray_plates(passages: DataFrame) -> DataFrame:
 
 def _split_copied_plates(passages: DataFrame, cameras: DataFrame) -> DataFrame:
     """Add `copied_plate`, and `copy`: the look of a plate's further vehicle, null for its first."""
-    seen = passages.where("event_time IS NOT NULL").withColumnRenamed("resolved_plate", "plate_text")
+    seen = passages.selectExpr("resolved_plate AS plate_text", "source", "event_time").dropna()
     too_fast = impossible_moves(seen, cameras).selectExpr(
         "plate_text AS resolved_plate", "1 AS allowance"
     )
@@ -197,7 +198,8 @@ def _further_vehicles(followers: DataFrame, too_fast: DataFrame) -> DataFrame:
     plates = candidates.groupBy("resolved_plate").agg(
         F.sum("passages").alias("all_passages"), F.expr("max(struct(passages, copy)).copy AS main")
     )
-    evidence = join_null_safe(candidates, plates.join(too_fast, "resolved_plate", "left"), vehicle[:1])
+    judged = plates.join(too_fast, "resolved_plate", "left")
+    evidence = join_null_safe(candidates, judged, ["resolved_plate"])
     differences = " + ".join(f"if(copy.{name} != main.{name}, 1, 0)" for name in LOOK)
     further = (
         evidence.where(f"follows_itself AND {differences} >= 2")

@@ -1,4 +1,5 @@
-SELECT plate_text, lag(source) OVER in_time AS from_source, lag(event_time) OVER in_time AS from_time,
+SELECT plate_text, lag(source) OVER in_time AS from_source,
+       lag(event_time) OVER in_time AS from_time,
        source AS to_source, event_time AS to_time,
        sqrt((x_km - lag(x_km) OVER in_time) ** 2 + (y_km - lag(y_km) OVER in_time) ** 2)
            AS distance_km,

@@ -58,7 +58,7 @@ def _scale(size: Column) -> Column:
 
 
 def with_cell(found: DataFrame) -> DataFrame:
-    """Add the `CELL` of detections with `CAR_EDGES`. `cell` is null without a time or a real box."""
+    """Add the `CELL` of detections with `CAR_EDGES`. `cell` is null without a time or a box."""
     box = Box.named("car_")
     scaled = found.withColumns(
         {

@@ -21,8 +21,8 @@ def plate_variant_clusters(frames: DataFrame, max_seconds: int = 2) -> DataFrame
     Two texts are linked if they are one edit apart and one camera saw both within `max_seconds`.
     A group is all texts that chains of links connect, and its most sighted text is canonical.
     """
-    count = F.count("*").alias("sightings")
-    spans = materialize(event_spans(sightings(frames), ["source", "plate_text"], max_seconds, count))
+    seen, count = sightings(frames), F.count("*").alias("sightings")
+    spans = materialize(event_spans(seen, ["source", "plate_text"], max_seconds, count))
     components = connected_components(_links(spans, max_seconds * MICROS))
     texts = (
         spans.groupBy("plate_text")

@@ -36,7 +36,10 @@ def plate(
     car = {
         "confidence": 95.5,
         "warpedBox": car_box and box(*car_box),
-        "bodyStyle": [{"name": body_style, "confidence": 40.0}, {"name": "van", "confidence": 55.0}],
+        "bodyStyle": [
+            {"name": body_style, "confidence": 40.0},
+            {"name": "van", "confidence": 55.0},
+        ],
         "color": [{"name": color, "confidence": 81.0}],
         "makeModelYear": [{"make": make, "model": "ardano", "year": "2018", "confidence": 72.5}],
     }
@@ -65,15 +68,15 @@ def frame(seconds: float, *plates: dict | None, source: str = "cam-1", **overrid
 def log_file(path: str, content: dict | str | None, seconds: float = 0) -> dict:
     """One raw file. A frame is written as its JSON document."""
     if isinstance(content, dict):
-        content = json.dumps({k: v for k, v in content.items() if k not in ("source", "received_at")})
+        content = json.dumps({name: content[name] for name in schemas.LOG_DOCUMENT.names})
     return {"path": path, "source": "cam-1", "modified_at": at(seconds), "content": content}
 
 
 def table(spark: SparkSession, schema: StructType | str, rows: Iterable[dict | tuple]) -> DataFrame:
     """A DataFrame from tuples, or from dictionaries whose missing keys are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    as_tuples = [tuple(map(row.get, schema.names)) if isinstance(row, dict) else row for row in rows]
-    return literal_table(spark, schema, as_tuples)
+    tuples = [tuple(map(row.get, schema.names)) if isinstance(row, dict) else row for row in rows]
+    return literal_table(spark, schema, tuples)
 
 
 def frames(spark: SparkSession, *rows: dict) -> DataFrame:

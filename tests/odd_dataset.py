@@ -26,6 +26,7 @@ TEXTS = [
 ]
 LABELS = ["white", "white", "White", "white ", "blå", "", None]
 MAKES = ["velmora", "velmora", "oshiven", "o'drannel", None]
+YEARS = ["2014-2018", "", None]
 COUNTRIES = ["Valdrenia", "Valdrenia", "Côte d'Ambrel", 'say "hi"\\\n', None]
 CONFIDENCES = [0.0, 5.0, 60.5, 74.99, 74.99, 75.0, 95.0, 100.0, 100.5, -1.0, None]
 UNREADABLE_TIMES = [
@@ -80,7 +81,11 @@ _NEWER_PLATE = record(
     car=record(speed=DOUBLE, makeModelYear=ArrayType(record(year=INT, make=TEXT))),
 )
 NEWER_FRAME = record(
-    frame_id=LONG, timestamp=LONG, plates=ArrayType(_NEWER_PLATE), source=TEXT, received_at=TIMESTAMP
+    frame_id=LONG,
+    timestamp=LONG,
+    plates=ArrayType(_NEWER_PLATE),
+    source=TEXT,
+    received_at=TIMESTAMP,
 )
 
 
@@ -113,7 +118,7 @@ class _Maker:
             "warpedBox": self.box(),
             "bodyStyle": self.candidates(name=LABELS),
             "color": self.candidates(name=LABELS),
-            "makeModelYear": self.candidates(make=MAKES, model=LABELS, year=["2014-2018", "", None]),
+            "makeModelYear": self.candidates(make=MAKES, model=LABELS, year=YEARS),
         }
         return self.mostly(
             {

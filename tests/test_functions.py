@@ -5,7 +5,6 @@ from datetime import date, datetime, timezone
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from platelake.functions import times
 from platelake.functions.detection import ATTRIBUTES, attribute
@@ -121,7 +120,7 @@ def test_decimal_text_is_the_shortest_that_reads_back(spark):
     numbers = [97.0, 0.1 + 0.2, 0.001, -0.00025, 1e7, 12_345_678.9, 2e23, 2.82879384806159e17, 0.0]
     numbers += [number for number in any_doubles if np.isfinite(number)]
     expected = {number: np.format_float_positional(number, trim="0") for number in numbers}
-    assert evaluate(spark, "double", numbers, decimal_text(F.col("value"))) == expected
+    assert evaluate(spark, "double", numbers, decimal_text("value")) == expected
 
 
 def test_json_record_has_text_values_and_keeps_nulls(spark):

@@ -13,6 +13,7 @@ from platelake.models.calibration import calibrate_confidence
 from platelake.models.camera_clusters import cluster_cameras, daily_profiles
 from platelake.models.forecast import forecast_traffic
 from platelake.models.misreads import misread_model
+from platelake.models.queries import TEST_FROM
 from platelake.operators.detections import detections
 from platelake.schemas import PLATE_REVIEW
 from platelake.sources.datasets import load_cameras, load_frames, load_reviews
@@ -26,7 +27,7 @@ IS_TEST_ROW = "reviewed_at >= TIMESTAMP '2025-01-01 00:00:00Z'"
 
 def test_misreads_are_told_apart_on_held_out_reviews(spark, folder, data_dir, large_data_dir):
     reviews, logged = load_reviews(spark, large_data_dir), load_frames(spark, data_dir)
-    scored = misread_model(reviews, logged, folder, queries.TEST_FROM)
+    scored = misread_model(reviews, logged, folder, TEST_FROM)
 
     held_out = rows(scored.where("split = 'test'"), "misread", "probability")
     wrong, right = (np.array([p for m, p in held_out if m == kind]) for kind in (True, False))
@@ -42,7 +43,7 @@ def test_misread_scores_ignore_test_labels_and_partitioning(spark, folder, odd_d
     reviews = load_reviews(spark, odd_dir).where("true_text IS NOT NULL")
     relabelled = reviews.withColumn("true_text", F.expr(f"if({IS_TEST_ROW}, 'X', true_text)"))
     one, other = (
-        rows(misread_model(df, frames(spark), folder, queries.TEST_FROM), "review_id", "probability")
+        rows(misread_model(df, frames(spark), folder, TEST_FROM), "review_id", "probability")
         for df in (reviews, relabelled.repartition(3))
     )
     assert one == other
@@ -50,7 +51,7 @@ def test_misread_scores_ignore_test_labels_and_partitioning(spark, folder, odd_d
 
 def test_body_styles_are_predicted_on_held_out_reviews(spark, folder, data_dir, large_data_dir):
     reviews, logged = load_reviews(spark, large_data_dir), load_frames(spark, data_dir)
-    predicted = predict_body_style(reviews, logged, folder, queries.TEST_FROM)
+    predicted = predict_body_style(reviews, logged, folder, TEST_FROM)
 
     held_out = rows(predicted.where("split = 'test'"), "true_body_style", "predicted")
     accuracy = np.mean([truth == guess for truth, guess in held_out])
@@ -70,7 +71,7 @@ def test_body_styles_ignore_test_labels_and_the_recognizers_own(spark, folder, o
         }
     )
     one, other = (
-        rows(predict_body_style(df, frames(spark), folder, queries.TEST_FROM).drop("true_body_style"))
+        rows(predict_body_style(df, frames(spark), folder, TEST_FROM).drop("true_body_style"))
         for df in (reviews, changed.repartition(3))
     )
     assert one == other
@@ -87,7 +88,7 @@ def test_calibration_equals_the_max_min_formula(spark, folder):
     reads = [(c, draw.random() * 100 < c) for c in draw.choices(range(0, 101, 2), k=400)]
     checked = [(float(c), "OK" if good else draw.choice(["NO", None]), "OK") for c, good in reads]
     ignored = [(100.5, "OK", "OK"), (None, "OK", "OK"), (50.0, "OK", None)]
-    reviews = [{"plate": plate(text, c), "true_text": truth} for c, text, truth in checked + ignored]
+    reviews = [{"plate": plate(text, c), "true_text": seen} for c, text, seen in checked + ignored]
 
     values = sorted({c for c, _ in reads})
     totals = [sum(c == value for c, _ in reads) for value in values]

@@ -6,6 +6,7 @@ from platelake.dictionary import TABLES
 from platelake.plans import build, incremental, retention, tables, upkeep, views
 from platelake.schemas import FRAME
 from platelake.sources import lake as lake_module
+from platelake.sources import loads
 from platelake.sources.lake import read_lake, read_table, write_lake, write_table
 from platelake.sources.loads import LoadLog
 from tests.builders import at, files, frame, frames, lake, log_file, plate
@@ -76,7 +77,12 @@ def test_the_schema_is_reported_before_and_after_flattening(spark):
     assert ("detections", "plate.car.color[].name") in report
 
 
-def test_a_load_adds_only_new_keys_even_if_interrupted_or_repeated(spark, folder):
+@pytest.mark.parametrize("broadcast_keys", [0, loads.MAX_BROADCAST_KEYS])
+def test_a_load_adds_only_new_keys_even_if_interrupted_or_repeated(
+    spark, folder, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(loads, "MAX_BROADCAST_KEYS", broadcast_keys)
+
     def stored():
         cars = incremental.read_merged(spark, folder, "car")
         return rows(cars, "plateText", "load_no", "car_id")
@@ -98,6 +104,13 @@ def test_a_load_adds_only_new_keys_even_if_interrupted_or_repeated(spark, folder
     assert files_before < data_files(folder) and len(data_files(folder) - files_before) == 1
 
 
+def test_a_table_that_was_written_whole_takes_no_loads(spark, folder):
+    logged = frames(spark, frame(0, plate()))
+    write_table(tables.car_table(logged), folder, "car")
+    with pytest.raises(ValueError, match="written whole"):
+        incremental.merge_load(logged, folder, 1, ["car"])
+
+
 def test_replacing_days_leaves_other_files_and_ids_alone(spark, folder):
     old = [(10, 0, "old", 1.0, at(0)), (3, 0, "kept", 1.0, at(DAY)), (2, 0, "kept", 1.0, None)]
     write_table(lake(spark, color=old)["color"], folder, "color")
@@ -128,10 +141,11 @@ def test_the_register_counts_no_load_twice(spark, folder):
     assert_rows(incremental.read_plate_registry(spark, folder), expected)
 
 
-def test_logs_that_differ_deep_inside_are_not_replays(spark):
+def test_logs_that_differ_deep_inside_are_not_replays(spark, folder):
     log = frame(0, plate())
     others = [frame(0, plate(color="Blue")), frame(0), frame(0, plates=None), frame(0, None)]
-    kept = upkeep.drop_replayed_frames(frames(spark, log, {**log, "received_at": at(99)}, *others))
+    replayed = frames(spark, log, {**log, "received_at": at(99)}, *others)
+    kept = upkeep.drop_replayed_frames(replayed, folder)
     assert rows(kept, "copies", "received_at") == [(1, at(5))] * 4 + [(2, at(5))]
 
 
@@ -176,7 +190,7 @@ def test_frames_come_back_from_the_archive_unchanged(spark, folder):
     wanted = [frame(0, plate(), None), frame(0, timestamp="unsynced")]
     others = [frame(DAY), frame(40 * DAY), frame(0, timestamp=str(datetime(2000, 1, 1)))]
     rule, archive = retention.Retention(date(2025, 1, 13)), f"{folder}/archive"
-    logged = frames(spark, *wanted, *others)
+    logged = frames(spark, *wanted, *others).selectExpr("*", "'kept too' AS extra")
     for _ in range(2):
         report = retention.archive_aged(logged, rule, f"{folder}/active", archive)
     assert rows(report, "tier", "frames") == [
@@ -190,4 +204,5 @@ def test_frames_come_back_from_the_archive_unchanged(spark, folder):
     for _ in range(2):
         restored = retention.restore_archived(spark, archive, f"{folder}/back", day, day)
     assert rows(restored, *FRAME.names) == rows(frames(spark, *wanted))
+    assert rows(restored, "extra") == [("kept too",)] * 2
     assert data_files(archive) == archived

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from platelake.operators.filters import json_records, write_json_lines
-from platelake.serving.answers import read_answers, serve_lookups
+from platelake.serving import answers
 from platelake.serving.lookup import lookup
 from platelake.sources.lake import read_lake, write_lake
 from tests.builders import at, lake, requests
@@ -82,13 +82,17 @@ def test_filters_reach_the_files_and_prune_days(stored):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_a_request_log_gets_the_answers_of_single_lookups(spark, folder, stored):
+@pytest.mark.parametrize("broadcast_bytes", [0, answers.MAX_BROADCAST_BYTES])
+def test_a_request_log_gets_the_answers_of_single_lookups(
+    spark, folder, stored, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(answers, "MAX_BROADCAST_BYTES", broadcast_bytes)
     answered = [body("color", filters, limit) for filters, limit, _ in ANSWERED]
     logged = requests(spark, *answered, *[body(*case[:3]) for case in REJECTED], '{"table_na')
 
-    summary = rows(serve_lookups(logged, stored, folder))
+    summary = rows(answers.serve_lookups(logged, stored, folder))
 
-    records = rows(read_answers(spark, folder))
+    records = rows(answers.read_answers(spark, folder))
     for number, (filters, limit, ids) in enumerate(ANSWERED):
         single = rows(json_records(lookup(stored, "color", filters, limit)))
         assert [(record,) for request, _, record in records if request == number] == single

@@ -51,9 +51,21 @@ def test_an_unreadable_file_is_reported_and_a_vanished_one_stops_nothing(spark,
 def test_the_newest_readable_file_of_a_name_wins_on_every_run(spark, folder):
     versions = [("/z/r.json", "old", 0), ("/a/r.json", "tie", 1), ("/b/r.json", "", 1)]
     arrived = files(spark, *[log_file(*v) for v in versions], log_file("/c/r.json", None, 2))
-    expected = [("recognizer_logs/r.json", "landed", "/b/r.json", 0, hashlib.md5().hexdigest(), 4, 1)]
+    expected = ("recognizer_logs/r.json", "landed", "/b/r.json", 0, hashlib.md5().hexdigest(), 4, 1)
     for _ in range(2):
-        assert_rows(raw.land_raw_logs(arrived, folder), expected)
+        assert_rows(raw.land_raw_logs(arrived, folder), [expected])
+    assert raw.read_raw_zone(spark, folder).count() == 1
+
+
+def test_a_later_landing_keeps_earlier_objects_and_replaces_only_by_newer_ones(spark, folder):
+    raw.land_raw_logs(files(spark, *[log_file(f"/{name}.json", "first") for name in "abc"]), folder)
+    later = [log_file("/x/a.json", "newer", 1), log_file("/x/b.json", "older", -1)]
+    raw.land_raw_logs(files(spark, *later), folder)
+    assert rows(raw.current_objects(spark, folder), "path", "content") == [
+        ("/b.json", "first"),
+        ("/c.json", "first"),
+        ("/x/a.json", "newer"),
+    ]
 
 
 def test_json_files_are_read_with_an_inferred_or_a_declared_schema(spark, folder):
@@ -82,7 +94,7 @@ def test_a_sample_keeps_contents_unchanged(spark, folder):
 def test_staging_keeps_whole_frames_and_corrupt_contents_once(spark, folder):
     logged = [frame(0, plate(), None), frame(0, timestamp="unsynced", plates=None)]
     # The last file is cut off on purpose.
-    arrived = [log_file("/a.json", logged[0]), log_file("/b.json", logged[1]), log_file("/c.json", "{")]
+    arrived = [log_file(f"/{n}.json", content) for n, content in enumerate([*logged, "{"])]
     files(spark, *arrived).write.parquet(f"{folder}/raw")
 
     for _ in range(2):
@@ -165,6 +177,6 @@ def test_files_of_one_shape_may_add_nested_fields(spark, folder):
 
 
 def test_a_list_and_a_value_cannot_share_a_field(spark):
-    shapes = {value: spark.sql(f"SELECT '' AS timestamp, {value} AS x") for value in ("1", "array(1)")}
+    shapes = {x: spark.sql(f"SELECT '' AS timestamp, {x} AS x") for x in ("1", "array(1)")}
     with pytest.raises(ValueError, match="cannot combine"):
         combine_shapes(shapes)

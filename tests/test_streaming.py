@@ -48,7 +48,8 @@ def test_real_files_are_streamed_with_their_camera(spark, folder):
     Path(folder, "spool/cam-7").mkdir(parents=True)
     for name in ("a.json", "b.json"):
         Path(folder, "spool/cam-7", name).write_text(name)
-        await_all(ingest.stream_raw_logs(raw.stream_files(spark, f"{folder}/spool"), f"{folder}/raw"))
+        arriving = raw.stream_files(spark, f"{folder}/spool")
+        await_all(ingest.stream_raw_logs(arriving, f"{folder}/raw"))
     landed = raw.read_raw_zone(spark, f"{folder}/raw")
     assert rows(landed, "source", "content") == [("cam-7", "a.json"), ("cam-7", "b.json")]
 
@@ -85,7 +86,7 @@ def test_the_latest_timely_frame_still_counts_in_its_windows(spark, folder, deli
 
     ahead = frame(DAY + HOUR, source="ahead", received_at=at(DAY))
     deliver(job, frame(0, plate()), ahead, frame(4_000 * DAY, received_at=at(0)))
-    with interrupted(traffic, "save"):
+    with interrupted(traffic, "write_load"):
         deliver(job, frame(0, received_at=at(DAY)), frame(0, received_at=at(DAY + 1)))
     deliver(job)
 
@@ -127,8 +128,8 @@ def test_each_hit_is_notified_once(spark, folder, deliver):
         deliver(job, *[frame(seconds, plate(), received_at=at(90 * DAY)) for seconds in (-60, 0)])
     deliver(job)
 
-    notified = watchlist.read_notifications(spark, folder)
-    assert rows(notified, "event_time", "first_received") == [(at(-60), at(90 * DAY)), (at(0), at(5))]
+    notified = watchlist.read_notifications(spark, folder).select("event_time", "first_received")
+    assert rows(notified) == [(at(-60), at(90 * DAY)), (at(0), at(5))]
 
 
 def test_runs_and_arrivals_continue_across_batches(spark, folder, deliver):
@@ -139,7 +140,8 @@ def test_runs_and_arrivals_continue_across_batches(spark, folder, deliver):
         return frame(0, plate(confidence=confidence), received_at=at(hour * HOUR))
 
     def alert(end, count, recovered):
-        return "cam-1", at(0), at(2 * HOUR), at(end * HOUR), count, recovered and at(recovered * HOUR)
+        recovered_at = recovered and at(recovered * HOUR)
+        return "cam-1", at(0), at(2 * HOUR), at(end * HOUR), count, recovered_at
 
     deliver(job, arrival(0, 10.0), arrival(1, None), arrival(2, 74.9))
     assert_rows(alerts.read_quality_alerts(spark, folder), [alert(2, 3, None)])

@@ -106,8 +106,8 @@ def test_misreads_and_unread_plates_join_and_copied_plates_split(spark):
 
     resolved = resolve_vehicle_identities(frames(spark, *logged), cameras)
 
-    found = defaultdict(list)
-    for vehicle_id, *row in rows(resolved, "vehicle_id", "frame_id", "resolved_plate", "copied_plate"):
+    found, columns = defaultdict(list), ["frame_id", "resolved_plate", "copied_plate"]
+    for vehicle_id, *row in rows(resolved, "vehicle_id", *columns):
         found[vehicle_id].append(tuple(row))
     plates = ["AB123CD", "AB123CE", None, None, "ZZ999ZZ", "ZZ999ZZ"]
     assert sorted(found.values()) == [
