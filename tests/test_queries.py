@@ -1,5 +1,6 @@
-"""Every query that SQL can state returns what its SQL does."""
+"""Every query that SQL can state returns what its SQL does, on sample data and on odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -15,29 +16,40 @@ STATED = [
     for name, package in PACKAGES.items()
     if files("platelake").joinpath(package, "sql", f"{name}.sql").is_file()
 ]
+# These take a path of their own when there are no rows.
+TRIED_ON_EMPTY_TABLES = [
+    "raw_to_lake",
+    "register_lake",
+    "serve_lookups",
+    "integrity_check",
+    "stream_quality_alerts",
+]
+CASES = [(name, dataset) for name in STATED for dataset in ("data_dir", "odd_dir")]
+CASES += [(name, "empty_dir") for name in TRIED_ON_EMPTY_TABLES]
 
 
-def assert_matches_sql(spark, name, dataset):
-    expected = connect(dataset).sql(statement(PACKAGES[name], name))
-    assert_rows(QUERIES[name](spark, dataset).select(*expected.columns), expected.fetchall())
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, data_dir, name):
-    assert_matches_sql(spark, name, data_dir)
+def assert_matches_sql(spark, name, location):
+    expected = connect(location).sql(statement(PACKAGES[name], name))
+    assert_rows(QUERIES[name](spark, location).select(*expected.columns), expected.fetchall())
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(spark, name, odd_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, running a few at a time, because one small job leaves most cores idle."""
+    items = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = [(item.callspec.params["name"], item.callspec.params["dataset"]) for item in items]
+    locations = {dataset: request.getfixturevalue(dataset) for _, dataset in selected}
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (name, dataset): pool.submit(assert_matches_sql, spark, name, locations[dataset])
+        for name, dataset in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["raw_to_lake", "register_lake", "serve_lookups", "integrity_check", "stream_quality_alerts"],
-)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(spark, name, empty_dir)
+@pytest.mark.parametrize("name, dataset", CASES)
+def test_query_matches_its_sql(comparisons, name, dataset):
+    comparisons[name, dataset].result()
 
 
 def test_every_query_says_what_it_does():
