@@ -11,7 +11,7 @@ from platelake.sources.partitioned import save
 def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the daily, weekly and monthly dashboard tables, and return them as stored."""
     root = work_dir(spark, "dashboard")
-    rollup.refresh_dashboard(load_frames(spark, data_dir), root)
+    rollup.refresh_dashboard(load_frames(spark, data_dir, rollup.DIMENSIONS.values()), root)
     return rollup.read_dashboard(spark, root)
 
 
@@ -32,22 +32,26 @@ def lane_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_make_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest models per month and issuing country."""
-    return mix.top_make_models(load_frames(spark, data_dir))
+    needed = ("plate_text", "country_code", "make", "model")
+    return mix.top_make_models(load_frames(spark, data_dir, needed))
 
 
 def country_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each issuing country's weekly share of a site's traffic."""
-    return mix.country_mix(load_frames(spark, data_dir), load_cameras(spark, data_dir))
+    frames = load_frames(spark, data_dir, ["country_code"])
+    return mix.country_mix(frames, load_cameras(spark, data_dir))
 
 
 def vehicle_mix_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts by body style, colour and make, with all subtotals."""
-    return mix.vehicle_mix_totals(load_frames(spark, data_dir))
+    needed = ("plate_text", "body_style", "color", "make")
+    return mix.vehicle_mix_totals(load_frames(spark, data_dir, needed))
 
 
 def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the recognizer's six kinds of confidence are distributed."""
-    return confidence.confidence_histogram(load_frames(spark, data_dir))
+    frames = load_frames(spark, data_dir, confidence.MEASURES.values())
+    return confidence.confidence_histogram(frames)
 
 
 def confidence_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from platelake.serving import lookup as lookups
 from platelake.sources import catalog, raw
 from platelake.sources.lake import read_lake
 from platelake.sources.partitioned import read_parquet
+from platelake.sources.spool import read_files, stream_files
 from platelake.sources.staging import read_staging, stage_files
 from platelake.streaming import alerts, ingest, stays, traffic, watchlist
 from platelake.streaming.base import await_all, read_arrivals
@@ -32,7 +33,7 @@ def land(
     folder: str = raw.LOG_FOLDER,
 ) -> DataFrame:
     """Collect the log files under a spool folder in the raw zone."""
-    return raw.land_raw_logs(raw.read_files(spark, spool, pattern), raw_zone, pattern, folder)
+    return raw.land_raw_logs(read_files(spark, spool, pattern), raw_zone, pattern, folder)
 
 
 def stage(spark: SparkSession, raw_zone: str, staging: str, quarantine: str) -> None:
@@ -51,7 +52,7 @@ def raw_to_lake(
 ) -> DataFrame:
     """Land, stage, build and validate. The same run id resumes after a stop."""
     zones = build.Zones(raw_zone, staging_zone, lake)
-    return build.raw_to_lake(raw.read_files(spark, spool), zones, run_id)
+    return build.raw_to_lake(read_files(spark, spool), zones, run_id)
 
 
 def merge_load(
@@ -111,7 +112,8 @@ def refresh_dashboard(
     spark: SparkSession, staging: str, dashboard: str, periods: Sequence[str] = PERIODS
 ) -> None:
     """Refresh the dashboard's tables by day, week or month."""
-    rollup.refresh_dashboard(read_staging(spark, staging), dashboard, periods)
+    frames = read_staging(spark, staging, rollup.DIMENSIONS.values())
+    rollup.refresh_dashboard(frames, dashboard, periods)
 
 
 def retain(
@@ -139,7 +141,7 @@ def restore(
 
 def stream_land(spark: SparkSession, spool: str, raw_zone: str, interval: str = "") -> None:
     """Land log files as they appear under a spool folder."""
-    await_all(ingest.stream_raw_logs(raw.stream_files(spark, spool), raw_zone, interval=interval))
+    await_all(ingest.stream_raw_logs(stream_files(spark, spool), raw_zone, interval=interval))
 
 
 def stream_stage(spark: SparkSession, raw_zone: str, staging_zone: str, interval: str = "") -> None:

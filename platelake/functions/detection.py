@@ -1,13 +1,13 @@
 """The flat values of one detection. Whatever is missing reads as null, also in ANSI mode."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
-from platelake.schemas import BOOLEAN, DOUBLE, TEXT
+from platelake.schemas import BOOLEAN, DOUBLE, FRAME, TEXT, keep_leaves
 
 # Positions in a warped box of its top left and bottom right corner, as x, y, x, y.
 CORNER_POSITIONS = (0, 1, 4, 5)
@@ -57,19 +57,23 @@ def stable_id(*parts: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Attribute:
-    """A flat value of a detection: the nested field that it needs, and how it is read from it."""
+    """A flat value of a detection: the nested `field` that holds it, and how it is `read`.
+
+    If the field consists of structs, `leaf` is the one member of them that is needed.
+    """
 
     field: str
     data_type: DataType
     read: Callable[[str], Column] = F.col
+    leaf: str = ""
 
 
-def _label(candidates: str, field: str) -> Attribute:
-    return Attribute(candidates, TEXT, lambda path: candidate_field(path, field))
+def _of_first(candidates: str, field: str, data_type: DataType = TEXT) -> Attribute:
+    return Attribute(candidates, data_type, lambda path: candidate_field(path, field), field)
 
 
 def _confidence(candidates: str) -> Attribute:
-    return Attribute(candidates, DOUBLE, lambda path: candidate_field(path, "confidence"))
+    return _of_first(candidates, "confidence", DOUBLE)
 
 
 def _number(numbers: str, position: int) -> Attribute:
@@ -86,20 +90,20 @@ ATTRIBUTES = {
     "plate_confidence": _number("confidences", 0),
     "second_confidence": _number("confidences", 1),
     **_edges("plate", "warpedBox"),
-    "country_name": _label("country", "name"),
-    "country_code": _label("country", "code"),
-    "country_state": _label("country", "state"),
+    "country_name": _of_first("country", "name"),
+    "country_code": _of_first("country", "code"),
+    "country_state": _of_first("country", "state"),
     "country_confidence": _confidence("country"),
-    "has_car": Attribute("car", BOOLEAN, F.isnotnull),
+    "has_car": Attribute("car", BOOLEAN, F.isnotnull, leaf="confidence"),
     "car_confidence": Attribute("car.confidence", DOUBLE),
     **_edges("car", "car.warpedBox"),
-    "body_style": _label("car.bodyStyle", "name"),
+    "body_style": _of_first("car.bodyStyle", "name"),
     "body_style_confidence": _confidence("car.bodyStyle"),
-    "color": _label("car.color", "name"),
+    "color": _of_first("car.color", "name"),
     "color_confidence": _confidence("car.color"),
-    "make": _label("car.makeModelYear", "make"),
-    "model": _label("car.makeModelYear", "model"),
-    "year": _label("car.makeModelYear", "year"),
+    "make": _of_first("car.makeModelYear", "make"),
+    "model": _of_first("car.makeModelYear", "model"),
+    "year": _of_first("car.makeModelYear", "year"),
     "make_confidence": _confidence("car.makeModelYear"),
 }
 
@@ -108,3 +112,13 @@ def attribute(name: str, plate: str = "plate") -> Column:
     """The attribute called `name` of the detection in the struct column `plate`."""
     definition = ATTRIBUTES[name]
     return definition.read(f"{plate}.{definition.field}")
+
+
+def frame_schema(attributes: Iterable[str], schema: StructType = FRAME) -> StructType:
+    """`schema` with only those leaves of `plates` that `attributes` need; all, if none are named.
+
+    Spark prunes no fields within the candidate lists, so only a narrower read schema skips them.
+    """
+    needed = [f"plates.{ATTRIBUTES[name].field}.{ATTRIBUTES[name].leaf}" for name in attributes]
+    others = [name for name in schema.names if name != "plates"]
+    return keep_leaves(schema, others + needed) if needed else schema

@@ -52,7 +52,7 @@ def forecast_traffic(
             f"timestamp_seconds(hour * {HOUR}) AS hour_start",
             "frames AS actual",
             "last_week",
-            "weekly * weekday_share * hour_of_day_share AS forecast",
+            "round(weekly * weekday_share * hour_of_day_share, 6) AS forecast",
         )
     )
 

@@ -1,6 +1,6 @@
 """Connected components of a graph of any size and diameter.
 
-The graph is contracted until no edge is left. In each pass every node is sent, with its edges, to
+The graph is shrunk until no edge is left. In each pass every node is sent, with its edges, to
 one task; the task merges whatever it can see; and the groups that turn out to share a node are the
 next, smaller graph. Each group is named after its member with the lowest hash, which shrinks any
 graph by a constant factor per pass (Bögeholz, Brand and Todor, "In-database connected component
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes = []
     for seed in itertools.count():
-        merged = materialize(_contract(edges, seed))
+        merged = materialize(_shrink(edges, seed))
         passes.append(merged.select("node", "component"))
         edges = merged.selectExpr("component AS node", "explode(touching) AS neighbour")
         if edges.isEmpty():
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _shrink(edges: DataFrame, seed: int) -> DataFrame:
     """Each node, its group, and the other groups that it joined: at most one per task."""
     node_type = edges.schema["node"].dataType.simpleString()
     both_ways = edges.distinct().selectExpr(

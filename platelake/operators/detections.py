@@ -12,6 +12,19 @@ from platelake.functions.times import parse_event_time
 
 DETECTION_KEY = ("source", "frame_id", "timestamp", "plate_pos")
 
+# The attributes that `flatten_detections` gives.
+WIDE_ROW = (
+    "plate_text",
+    "plate_confidence",
+    "country_code",
+    "body_style",
+    "color",
+    "make",
+    "model",
+    "has_car",
+    "car_confidence",
+)
+
 
 def with_event_time(frames: DataFrame) -> DataFrame:
     """Add `event_time`, null where the logged time is unreadable. Frames that have one keep it."""
@@ -79,20 +92,9 @@ def sightings(frames: DataFrame, *attributes: str) -> DataFrame:
 
 def flatten_detections(frames: DataFrame) -> DataFrame:
     """One wide row per detection, with the camera and position that the lake's tables lack."""
-    attributes = (
-        "plate_text",
-        "plate_confidence",
-        "country_code",
-        "body_style",
-        "color",
-        "make",
-        "model",
-        "has_car",
-        "car_confidence",
-    )
     counted = frames.withColumn("plates_in_frame", detection_count())
-    return detections(counted, *attributes).select(
-        "source", "frame_id", "event_time", "plate_pos", "plates_in_frame", *attributes
+    return detections(counted, *WIDE_ROW).select(
+        "source", "frame_id", "event_time", "plate_pos", "plates_in_frame", *WIDE_ROW
     )
 
 

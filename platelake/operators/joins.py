@@ -1,7 +1,7 @@
-"""Joins whose sides both grow with the data.
+"""Joins that hold up when one key has much of the data.
 
-None forces a broadcast: Spark broadcasts a side only if its size is under the session's threshold.
-Otherwise it shuffles, and adaptive execution splits the partitions of hot keys.
+A side is broadcast only after its size has been measured. Otherwise both sides are shuffled, in
+such a way that adaptive execution can split the partitions of hot keys.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,6 +9,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a join side for broadcast if its rows, as JSON, fit in `MAX_BROADCAST_BYTES`.
+
+    Measuring runs `df` once, so it should be stored or cheap to compute.
+    """
+    size = df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return df.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -52,4 +63,4 @@ def flag_parents(
 
 def with_site(rows: DataFrame, cameras: DataFrame) -> DataFrame:
     """Add the `site` of each row's `source`; null if the camera is unlisted or has none."""
-    return rows.join(cameras.select("source", "site"), "source", "left")
+    return rows.join(broadcast_if_small(cameras.select("source", "site")), "source", "left")

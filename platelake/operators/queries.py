@@ -58,7 +58,7 @@ def confidence_pair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per detection."""
-    return detections.flatten_detections(load_frames(spark, data_dir))
+    return detections.flatten_detections(load_frames(spark, data_dir, detections.WIDE_ROW))
 
 
 def detection_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +68,10 @@ def detection_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One detection per plate, country and moment, and the number `merged` into it."""
-    key = ["plateText", "countryName", EVENT_TIME]
+    key = {"event_time": EVENT_TIME, "plate_text": "plateText", "country_name": "countryName"}
     order = ["frame_id", "plate_pos", "source", "received_at"]
-    frames = load_frames(spark, data_dir)
-    rows = (
-        detections.detections(frames, "plate_text", "country_name", "plate_confidence")
-        .withColumnsRenamed(dict(zip(["plate_text", "country_name", "event_time"], key)))
-        .select(*key, *order, "plate_confidence")
-    )
-    return dedup.dedup_by_key(rows, key, [*order, -F.col("plate_confidence")], count_as="merged")
+    attributes = ["plate_text", "country_name", "plate_confidence"]
+    found = detections.detections(load_frames(spark, data_dir, attributes), *attributes)
+    rows = found.select("plate_text", "country_name", "event_time", *order, "plate_confidence")
+    kept = dedup.dedup_by_key(rows, list(key), [*order, -F.col("plate_confidence")], "merged")
+    return kept.withColumnsRenamed(key)

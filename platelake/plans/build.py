@@ -20,16 +20,20 @@ logger = logging.getLogger(__name__)
 
 
 def build_lake(spark: SparkSession, staging: str, root: str) -> None:
-    """Flatten the frames at `staging` into six tables that replace those under `root`.
+    """`build_tables` from the frames at `staging`."""
+    build_tables(read_staging(spark, staging), root)
+
+
+def build_tables(frames: DataFrame, root: str) -> None:
+    """Flatten frames into six tables that replace those under `root`.
 
     The nested logs are read and flattened once; each table then reads its own few columns of the
     result. A detection has the same id in all tables. The six writes are not one transaction, but
     each replaces its table whole, so running the job again repairs an interrupted run.
     """
-    flat = numbered_detections(read_staging(spark, staging), TABLES.values())
-    with materialized(flat) as numbered:
+    with materialized(numbered_detections(frames, TABLES.values())) as numbered:
         tables = {name: table_rows(numbered, table) for name, table in TABLES.items()}
-        write_lake(spark, tables, root)
+        write_lake(frames.sparkSession, tables, root)
 
 
 @dataclass(frozen=True)

@@ -25,9 +25,9 @@ LOAD_STARTS = (date(2024, 12, 1), date(2025, 1, 1))
 def _written_table(
     spark: SparkSession, data_dir: str, name: str, derive: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    root = work_dir(spark, "lake")
-    write_table(derive(load_frames(spark, data_dir)), root, name)
-    return without_partitions(read_parquet(spark, f"{root}/{name}", TABLES[name].schema))
+    root, table = work_dir(spark, "lake"), TABLES[name]
+    write_table(derive(load_frames(spark, data_dir, table.columns.values())), root, name)
+    return without_partitions(read_parquet(spark, f"{root}/{name}", table.schema))
 
 
 def body_style_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def merge_late_logs(
 ) -> DataFrame:
     """Grow a car table load by load; each key with the `load_no` that inserted it."""
     root = work_dir(spark, "lake")
-    for load_no, frames in _loads(load_frames(spark, data_dir), load_starts):
+    for load_no, frames in _loads(load_frames(spark, data_dir, CAR.columns.values()), load_starts):
         incremental.merge_load(frames, root, load_no, [CAR.name])
     cars = incremental.read_merged(spark, root, CAR.name)
     return cars.select("plateText", "color", "bodyStyle", "make", EVENT_TIME, "load_no")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelake.functions.times import parse_event_time, utc_day
-from platelake.operators.joins import flag_parents, join_null_safe
+from platelake.operators.joins import broadcast_if_small, join_null_safe
 from platelake.runtime import in_parallel, literal_table, materialize
 from platelake.schemas import DATE, LONG, record
 from platelake.sources.lake import id_column, read_lake, stack_tables, with_event_date
@@ -78,10 +78,11 @@ def repair_swapped_columns(cars: DataFrame, models: DataFrame) -> DataFrame:
     A row is swapped if its `make` is no make that occurs in `models`, while its `plateText` is one,
     or is null although `make` is not.
     """
-    # Stored, the list of makes has a known size, and Spark can spare the cars both shuffles.
-    makes = materialize(models.select("make").dropna().distinct())
-    flagged = flag_parents(cars, makes, {"plateText": "make"}, "text_is_make")
-    flagged = flag_parents(flagged, makes, {"make": "make"}, "make_is_make")
+    makes = broadcast_if_small(materialize(models.selectExpr("make AS known").dropna().distinct()))
+    flagged = cars
+    for column, flag in (("plateText", "text_is_make"), ("make", "make_is_make")):
+        matched = flagged.join(makes, F.col(column) == F.col("known"), "left")
+        flagged = matched.withColumn(flag, F.isnotnull("known")).drop("known")
     swapped = "NOT make_is_make AND (text_is_make OR (plateText IS NULL AND make IS NOT NULL))"
     repairs = {
         "plateText": F.expr("if(repaired, make, plateText)"),

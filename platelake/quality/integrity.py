@@ -123,8 +123,8 @@ def join_cars_and_plates(cars: DataFrame, plates: DataFrame) -> DataFrame:
     on = dict(zip(key, key))
     parts = {
         "both": cars.distinct().join(plates.distinct(), key),
-        "car_only": orphan_rows(cars, plates, on).distinct(),
-        "plate_only": orphan_rows(plates, cars, on).distinct(),
+        "car_only": orphan_rows(cars.distinct(), plates, on),
+        "plate_only": orphan_rows(plates.distinct(), cars, on),
     }
     united = union_all(rows.withColumn("found_in", F.lit(name)) for name, rows in parts.items())
     return united.select("car_id", "plate_id", "found_in", *key, *car_values, *plate_values)

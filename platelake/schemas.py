@@ -1,5 +1,8 @@
 """Declared schemas of the logs and of the tables stored around them."""
 
+from collections import defaultdict
+from collections.abc import Collection
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -29,6 +32,19 @@ def record(*bases: StructType, **fields: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in fields.items()])
 
 
+def keep_leaves(data_type: DataType, paths: Collection[str]) -> DataType:
+    """`data_type` with only the leaves at `paths`, such as 'plates.car.color.name'."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(keep_leaves(data_type.elementType, paths))
+    if not isinstance(data_type, StructType):
+        return data_type
+    below = defaultdict(list)
+    for name, _, rest in (path.partition(".") for path in paths):
+        below[name].append(rest)
+    kept = [field for field in data_type if field.name in below]
+    return record(**{field.name: keep_leaves(field.dataType, below[field.name]) for field in kept})
+
+
 _NUMBERS = ArrayType(DOUBLE)
 _NAMED_CANDIDATES = ArrayType(record(name=TEXT, confidence=DOUBLE))
 

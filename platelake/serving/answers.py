@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, IntegralType, NumericType, StructField
 from platelake.functions.documents import has_json_type, json_record, json_value
 from platelake.functions.times import parse_event_time
 from platelake.operators.filters import DEFAULT_LIMIT, MAX_LONG
-from platelake.operators.joins import join_null_safe
+from platelake.operators.joins import broadcast_if_small, join_null_safe
 from platelake.operators.ranking import MAP_SIDE_RANK_LIMIT, first_rows
 from platelake.runtime import literal_table, materialized, union_all
 from platelake.schemas import LONG, TEXT, TIMESTAMP, record
@@ -27,9 +27,6 @@ ANSWER_ROW = record(answer_id=TEXT, position=LONG, row_id=LONG, record=TEXT)
 
 SERVED, REJECTED = 200, 400
 
-# Questions up to this size are sent to every task, which spares the tables a shuffle.
-MAX_BROADCAST_BYTES = 16 * 2**20
-
 
 def serve_lookups(
     requests: DataFrame, lake: Lake, destination: str, allowed: Collection[str] = SERVED_TABLES
@@ -159,14 +156,8 @@ def _rejection(allowed: Sequence[str]) -> Column:
 def _answer_rows(wanted: DataFrame, tables: Lake) -> DataFrame:
     # Only subsets of the tables' own columns pass the check, so the schemas bound this list.
     columns = F.expr("array_distinct(transform(terms, term -> substring_index(term, '=', 1)))")
-    shapes = (
-        wanted.groupBy("table_name", columns.alias("columns"))
-        .agg(
-            F.max("limit").alias("highest_limit"),
-            F.expr("sum(octet_length(concat_ws('', answer_id, terms))) AS size_bytes"),
-        )
-        .collect()
-    )
+    by_shape = wanted.groupBy("table_name", columns.alias("columns"))
+    shapes = by_shape.agg(F.max("limit").alias("highest_limit")).collect()
     if not shapes:
         return literal_table(wanted.sparkSession, ANSWER_ROW)
 
@@ -177,8 +168,7 @@ def _answer_rows(wanted: DataFrame, tables: Lake) -> DataFrame:
     )
     key = ["table_name", "terms"]
     questions = wanted.groupBy(*key, "question_id").agg(F.max("limit").alias("longest"))
-    are_few = sum(shape.size_bytes for shape in shapes) <= MAX_BROADCAST_BYTES
-    matches = spelt.join(questions.hint("broadcast" if are_few else "merge"), key).drop("terms")
+    matches = join_null_safe(spelt, broadcast_if_small(questions), key).drop("terms")
 
     records = [
         F.when(F.col("table_name") == name, json_record(tables[name].schema, f"{name}."))

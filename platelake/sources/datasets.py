@@ -1,8 +1,11 @@
 """A dataset is a folder with one Parquet table per input, each named `<table>.parquet`."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platelake import schemas
+from platelake.functions.detection import frame_schema
 from platelake.sources.partitioned import read_as_stored, read_parquet
 
 
@@ -11,9 +14,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def load_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged logs."""
-    return read_parquet(spark, table_path(data_dir, "frame_logs"), schemas.FRAME)
+def load_frames(spark: SparkSession, data_dir: str, attributes: Iterable[str] = ()) -> DataFrame:
+    """The staged logs: whole, or with just what some detection `attributes` need."""
+    return read_parquet(spark, table_path(data_dir, "frame_logs"), frame_schema(attributes))
 
 
 def load_files(spark: SparkSession, data_dir: str) -> DataFrame:

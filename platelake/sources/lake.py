@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from platelake.dictionary import EVENT_TIME, TABLES
 from platelake.functions.times import utc_day
 from platelake.runtime import in_parallel, literal_table, union_all
-from platelake.schemas import DATE, record
+from platelake.schemas import DATE, TIMESTAMP, record
 from platelake.sources.datasets import table_path
 from platelake.sources.partitioned import read_as_stored, write_partitioned
 from platelake.storage import Location
@@ -57,8 +57,9 @@ def write_lake(spark: SparkSession, tables: Lake, root: str, replace: str = "tab
 def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = False) -> DataFrame:
     """Open a lake table with the schema that its files have.
 
-    It is the folder `<root>/<name>`, or else an export such as `<root>/lake_car.parquet`. A table
-    without files has no stored schema, and reads as empty with the dictionary's columns.
+    It is the folder `<root>/<name>`, or else an export such as `<root>/lake_car.parquet`. Older
+    lakes may have a folder per event time. A table without files has no stored schema, and reads
+    as empty with the dictionary's columns.
     """
     path = f"{root}/{name}"
     if not Location(spark, path).exists():
@@ -70,8 +71,11 @@ def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
         if error.getCondition() not in means_empty:
             raise
         return literal_table(spark, record(TABLES[name].schema, event_date=DATE))
-    if ("event_date", "void") in stored.dtypes:
-        return stored.withColumn("event_date", F.col("event_date").cast(DATE))
+    # Types are guessed from folder names, wrongly if all are null or a time has microseconds.
+    for column, data_type in (("event_date", DATE), (EVENT_TIME, TIMESTAMP)):
+        is_guessed_wrong = column in stored.columns and stored.schema[column].dataType != data_type
+        if is_guessed_wrong and Location(spark, f"{path}/{column}=*").count_matches():
+            stored = stored.withColumn(column, F.col(column).cast(data_type))
     return stored
 
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platelake.functions.detection import attribute, detection_count, total_detections
+from platelake.functions.detection import attribute, total_detections
 from platelake.functions.times import utc_day
 from platelake.operators.detections import explode_detections, with_event_time
 from platelake.runtime import union_all, work_dir
@@ -25,20 +25,6 @@ def sample_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample.select("path", "source", "draw", "source_files")
 
 
-def staged_overview(staged: DataFrame) -> DataFrame:
-    """One flat row per staged frame, with the text and model year of its first detection."""
-    return staged.withColumn("plate", F.get("plates", 0)).select(
-        "path",
-        "source",
-        "frame_id",
-        "timestamp",
-        "event_date",
-        detection_count().alias("detections"),
-        attribute("plate_text").alias("first_text"),
-        attribute("year").alias("first_year"),
-    )
-
-
 def stage_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the JSON files; one row per file, 'staged' or 'quarantined', as it was written."""
     zone = work_dir(spark, "staging")
@@ -46,7 +32,7 @@ def stage_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     staging.stage_logs(spark, table_path(data_dir, "log_files"), frames, quarantine)
     outcomes = {
         "quarantined": staging.read_quarantine(spark, quarantine).select("path"),
-        "staged": staged_overview(staging.read_staging(spark, frames)).drop("source"),
+        "staged": staging.staged_overview(staging.read_staging(spark, frames)).drop("source"),
     }
     return union_all(rows.withColumn("status", F.lit(name)) for name, rows in outcomes.items())
 

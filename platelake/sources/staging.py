@@ -1,9 +1,12 @@
 """The staging zone: logs as nested Parquet, one folder per event day."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from platelake.functions.detection import candidate_field, detection_count, frame_schema
 from platelake.functions.documents import parse_document
 from platelake.functions.times import parse_event_time, utc_day
 from platelake.runtime import in_parallel, materialized
@@ -61,9 +64,27 @@ def stage_files(
         in_parallel(files.sparkSession, lambda write: write(), writes)
 
 
-def read_staging(spark: SparkSession, staging: str) -> DataFrame:
-    """Open staged frames. Filters on `event_date` skip whole folders."""
-    return read_parquet(spark, staging, STAGED_FRAME)
+def read_staging(spark: SparkSession, staging: str, attributes: Iterable[str] = ()) -> DataFrame:
+    """Open staged frames: whole, or with just what some detection `attributes` need.
+
+    Filters on `event_date` skip whole folders.
+    """
+    return read_parquet(spark, staging, frame_schema(attributes, STAGED_FRAME))
+
+
+def staged_overview(staged: DataFrame) -> DataFrame:
+    """One flat row per staged frame, with the text and model year of its first detection."""
+    first_models = F.get("plates.car.makeModelYear", 0)
+    return staged.select(
+        "path",
+        "source",
+        "frame_id",
+        "timestamp",
+        "event_date",
+        detection_count().alias("detections"),
+        F.get("plates.text", 0).alias("first_text"),
+        candidate_field(first_models, "year").alias("first_year"),
+    )
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:

@@ -7,9 +7,8 @@ from platelake.plans.incremental import read_merged
 from platelake.quality.validation import daily_counts
 from platelake.runtime import in_parallel, work_dir
 from platelake.sources.datasets import load_cameras, load_files, load_frames, load_requests
-from platelake.sources.queries import staged_overview
 from platelake.sources.raw import read_raw_zone
-from platelake.sources.staging import read_staging
+from platelake.sources.staging import read_staging, staged_overview
 from platelake.streaming import alerts, ingest, stays, traffic, watchlist
 from platelake.streaming.replay import replay
 

@@ -42,7 +42,7 @@ _PART = record(
     sightings=LONG,
     received_at=TIMESTAMP,
 )
-_VEHICLE = ["site", "plate_text"]
+_VEHICLE = ["plate_text", "site"]
 
 
 def stream_site_stays(
@@ -126,4 +126,5 @@ def _as_stays(parts: DataFrame) -> DataFrame:
         parts.groupBy(*_VEHICLE, "start", "end")
         .agg(F.sum("sightings").alias("sightings"), F.count("*").alias("sources"))
         .withColumnsRenamed({"start": "stay_start", "end": "stay_end"})
+        .to(STAY)
     )

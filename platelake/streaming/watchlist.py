@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from platelake.functions.times import utc_day
 from platelake.operators.detections import sightings
+from platelake.operators.joins import broadcast_if_small
 from platelake.runtime import materialize, materialized
 from platelake.schemas import TEXT, TIMESTAMP, record
 from platelake.serving.requests import requested_plates
@@ -53,7 +54,7 @@ def stream_watched_plates(
 
     hits = (
         sightings(frames)
-        .join(watched, "plate_text")
+        .join(broadcast_if_small(watched), "plate_text")
         .where("received_at >= watched_since")
         .select(*_HIT, "watched_since", "received_at")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from platelake.functions.times import HOUR, MICROS, micros_between, seconds_between, utc_week
 from platelake.operators.detections import sightings
+from platelake.operators.joins import broadcast_if_small
 from platelake.operators.ranking import quantile, value_ranks
 from platelake.operators.sequences import consecutive_pairs, event_spans, sessions
 from platelake.runtime import materialize
@@ -12,7 +13,7 @@ from platelake.runtime import materialize
 
 def vehicle_visits(frames: DataFrame, gap_seconds: int = 300) -> DataFrame:
     """One row per visit of a plate to a camera. A silence over `gap_seconds` ends a visit."""
-    keys = ["source", "plate_text"]
+    keys = ["plate_text", "source"]
     spans = event_spans(
         sightings(frames, "plate_confidence"),
         keys,
@@ -27,7 +28,7 @@ def vehicle_visits(frames: DataFrame, gap_seconds: int = 300) -> DataFrame:
         F.sum("sightings").alias("sightings"),
         F.max("best_confidence").alias("best_confidence"),
     )
-    return visits.drop("session")
+    return visits.select("source", *visits.drop("source", "session").columns)
 
 
 def _moves(seen: DataFrame, *extra: str) -> DataFrame:
@@ -65,7 +66,8 @@ def impossible_moves(
     seen: DataFrame, cameras: DataFrame, min_km: float = 5, max_kmh: float = 200
 ) -> DataFrame:
     """The moves among sightings that cover more than `min_km` at more than `max_kmh`."""
-    located = seen.join(cameras.select("source", "x_km", "y_km").dropna(), "source")
+    positions = broadcast_if_small(cameras.select("source", "x_km", "y_km").dropna())
+    located = seen.join(positions, "source")
     east, north = F.expr("later.x_km - earlier.x_km"), F.expr("later.y_km - earlier.y_km")
     moves = _moves(located, "x_km", "y_km").select(
         "plate_text",

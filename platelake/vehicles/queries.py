@@ -13,7 +13,7 @@ def vehicle_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plate's colour, body style and make by majority."""
-    return profiles.vehicle_profiles(load_frames(spark, data_dir))
+    return profiles.vehicle_profiles(load_frames(spark, data_dir, ["plate_text", *profiles.LOOK]))
 
 
 def camera_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from platelake.operators import joins
 from platelake.operators.components import connected_components
 from platelake.operators.dedup import dedup_by_key
 from platelake.operators.joins import join_null_safe, orphan_rows
@@ -58,6 +59,13 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
         assert "skew=true" in plan_of(summary)
 
 
+def test_a_side_is_broadcast_only_up_to_the_size_limit(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    for size, strategy in ((5, "BroadcastHashJoin"), (50, "SortMergeJoin")):
+        side = joins.broadcast_if_small(spark.range(size))
+        assert strategy in plan_of(spark.range(10).join(side, "id"))
+
+
 def test_running_totals_continue_across_buckets(spark):
     data = [(key, value, value // 10, value % 7) for key in ("a", None) for value in range(-25, 25)]
     df = table(spark, "key string, value int, bucket int, weight long", data)

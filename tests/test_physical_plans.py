@@ -9,6 +9,7 @@ from tests.inspection import plan_of, scanned_columns
 
 QUERIES = dataset_queries()
 SIGHTING = {"source", "timestamp", "plates", "text"}
+MODEL = {"car", "makeModelYear", "make", "model"}
 
 
 @pytest.mark.parametrize(
@@ -23,6 +24,8 @@ SIGHTING = {"source", "timestamp", "plates", "text"}
         ("surge_days", {"source", "received_at", "site"}),
         ("confidence_drift", {"source", "timestamp", "plates", "confidences"}),
         ("box_geometry", {"source", "plates", "warpedBox", "car"}),
+        ("top_make_models", SIGHTING - {"source"} | {"country", "code"} | MODEL),
+        ("country_mix", {"source", "timestamp", "plates", "country", "code", "site"}),
         ("row_counts", set()),
     ],
 )

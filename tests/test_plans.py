@@ -165,6 +165,15 @@ def test_compaction_splits_only_large_days_and_is_repeatable(spark, folder):
         upkeep.compact_lake(spark, f"{folder}/0", f"file:{folder}/0/")
 
 
+def test_a_lake_with_a_folder_per_moment_is_compacted_to_days(spark, folder):
+    colors = [(1, 0, "red", 1.0, at(0.000123)), (2, 0, "red", 1.0, at(60))]
+    for name, stored in lake(spark, color=colors).items():
+        stored.write.partitionBy("createDateTime").parquet(f"{folder}/old/{name}")
+    report = upkeep.compact_lake(spark, f"{folder}/old", f"{folder}/new")
+    assert_rows(report, [("color", at(0).date(), 2, 2, 1)])
+    assert_rows(read_table(spark, f"{folder}/new", "color").drop("event_date"), colors)
+
+
 def test_repairing_swapped_columns_twice_changes_nothing(spark, odd_dir):
     stored = read_lake(spark, odd_dir)
     once = upkeep.repair_swapped_columns(stored["car"], stored["makeModelYear"])

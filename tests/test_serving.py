@@ -2,6 +2,7 @@ import json
 
 import pytest
 
+from platelake.operators import joins
 from platelake.operators.filters import json_records, write_json_lines
 from platelake.serving import answers
 from platelake.serving.lookup import lookup
@@ -82,11 +83,11 @@ def test_filters_reach_the_files_and_prune_days(stored):
     assert "TakeOrderedAndProject" in plan
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, answers.MAX_BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
 def test_a_request_log_gets_the_answers_of_single_lookups(
     spark, folder, stored, monkeypatch, broadcast_bytes
 ):
-    monkeypatch.setattr(answers, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     answered = [body("color", filters, limit) for filters, limit, _ in ANSWERED]
     logged = requests(spark, *answered, *[body(*case[:3]) for case in REJECTED], '{"table_na')
 

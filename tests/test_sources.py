@@ -11,6 +11,7 @@ from platelake.sources import catalog, raw, staging
 from platelake.sources.evolution import combine_shapes, read_evolved
 from platelake.sources.lake import read_lake, read_table, write_lake, write_table
 from platelake.sources.partitioned import write_partitioned
+from platelake.sources.spool import CORRUPT_RECORD, read_files, read_json_logs
 from tests.builders import at, files, frame, frames, lake, log_file, plate, table
 from tests.comparison import assert_rows, rows
 from tests.inspection import data_files, settings
@@ -33,7 +34,7 @@ def colors(spark, *timed_ids):
 def test_an_unreadable_file_is_reported_and_a_vanished_one_stops_nothing(spark, folder):
     spool = f"{folder}/my spool"
     write_spool(spool, {"cam-1/x/a.json": "é", "cam-2/b.json": "{}", "c.txt": "-", "d.json": "{}"})
-    listed = raw.read_files(spark, spool)
+    listed = read_files(spark, spool)
     for name in ("cam-2/b.json", "d.json"):
         Path(spool, name).unlink()
     Path(spool, "cam-2/b.json").mkdir()
@@ -73,11 +74,11 @@ def test_json_files_are_read_with_an_inferred_or_a_declared_schema(spark, folder
     # The second file is cut off on purpose.
     write_spool(folder, {"a.json": json.dumps(document, indent=2), "b.json": '{"frame_id": 4, "pl'})
 
-    inferred = raw.read_json_logs(spark, f"{folder}/a*.json")
+    inferred = read_json_logs(spark, f"{folder}/a*.json")
     assert rows(inferred, "frame_id", "plates.lane") == [(3, [2])]
-    declared = raw.read_json_logs(spark, f"{folder}/*.json", LOG_DOCUMENT)
+    declared = read_json_logs(spark, f"{folder}/*.json", LOG_DOCUMENT)
     assert_rows(
-        declared.select("plates.text", F.isnull(raw.CORRUPT_RECORD)),
+        declared.select("plates.text", F.isnull(CORRUPT_RECORD)),
         [(["AB123CD"], True), (None, False)],
     )
 

@@ -9,6 +9,7 @@ from platelake.sources import raw, staging
 from platelake.sources.datasets import load_files, table_path
 from platelake.sources.lake import read_lake
 from platelake.sources.loads import LoadLog
+from platelake.sources.spool import stream_files
 from platelake.streaming import alerts, ingest, stays, traffic, watchlist
 from platelake.streaming.base import await_all, read_arrivals
 from platelake.streaming.replay import replay
@@ -48,7 +49,7 @@ def test_real_files_are_streamed_with_their_camera(spark, folder):
     Path(folder, "spool/cam-7").mkdir(parents=True)
     for name in ("a.json", "b.json"):
         Path(folder, "spool/cam-7", name).write_text(name)
-        arriving = raw.stream_files(spark, f"{folder}/spool")
+        arriving = stream_files(spark, f"{folder}/spool")
         await_all(ingest.stream_raw_logs(arriving, f"{folder}/raw"))
     landed = raw.read_raw_zone(spark, f"{folder}/raw")
     assert rows(landed, "source", "content") == [("cam-7", "a.json"), ("cam-7", "b.json")]
