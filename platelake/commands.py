@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platelake import schemas
 from platelake.analytics import rollup
-from platelake.dictionary import TABLES
 from platelake.functions.times import PERIODS
 from platelake.operators.filters import DEFAULT_LIMIT, json_records
-from platelake.plans import build, incremental, retention, upkeep
+from platelake.plans import build, incremental, plate_registry, retention, upkeep
 from platelake.quality import validation
 from platelake.registry import dataset_queries
 from platelake.serving import answers
@@ -55,11 +54,9 @@ def raw_to_lake(
     return build.raw_to_lake(read_files(spark, spool), zones, run_id)
 
 
-def merge_load(
-    spark: SparkSession, staging: str, lake: str, load_no: int, tables: Sequence[str] = (*TABLES,)
-) -> None:
+def merge_load(spark: SparkSession, staging: str, lake: str, load_no: int) -> None:
     """Add one numbered load of staged frames to the lake."""
-    incremental.merge_load(read_staging(spark, staging), lake, load_no, tables)
+    incremental.LakeLoader(lake).merge(read_staging(spark, staging), load_no)
 
 
 def replace_days(spark: SparkSession, staging: str, lake: str, table: str) -> DataFrame:
@@ -69,7 +66,7 @@ def replace_days(spark: SparkSession, staging: str, lake: str, table: str) -> Da
 
 def update_registry(spark: SparkSession, staging: str, registry: str, load_no: int) -> None:
     """Update the register of plates from one numbered load of staged frames."""
-    incremental.upsert_plate_registry(read_staging(spark, staging), registry, load_no)
+    plate_registry.upsert_plate_registry(read_staging(spark, staging), registry, load_no)
 
 
 def compact(spark: SparkSession, lake: str, destination: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Changing stored tables by new logs, without rebuilding them."""
+"""Changing the lake's tables by new logs, without rebuilding them."""
 
 from collections.abc import Iterable
 
@@ -7,70 +7,82 @@ from pyspark.sql import functions as F
 
 from platelake.dictionary import TABLES, LakeTable
 from platelake.functions.times import utc_day
-from platelake.operators.detections import detections, sightings
+from platelake.operators.detections import detections
 from platelake.plans.tables import derive_table, numbered_detections, table_rows
-from platelake.runtime import in_parallel, literal_table, materialized
-from platelake.schemas import DATE, INT, LONG, TEXT, TIMESTAMP, record
-from platelake.sources.lake import id_column, read_table, with_event_date, write_table
-from platelake.sources.loads import LoadLog, RollingTable, unseen_keys, write_load
+from platelake.runtime import in_parallel, literal_table, materialized, union_all
+from platelake.schemas import DATE, INT, TEXT, record
+from platelake.sources.lake import id_column, read_table, write_table
+from platelake.sources.loads import LoadLog, unseen_keys
 from platelake.sources.partitioned import read_parquet, rows_by_day
-from platelake.storage import Location
 
 DAY_ACTION = record(event_date=DATE, action=TEXT)
 
-REGISTERED_PLATE = record(
-    plate_text=TEXT,
-    first_seen=TIMESTAMP,
-    last_seen=TIMESTAMP,
-    last_source=TEXT,
-    sightings=LONG,
-    first_load=INT,
-    last_load=INT,
-)
 
+class LakeLoader:
+    """Adds loads of new, late or replayed frames to the lake tables called `names`.
 
-def merge_load(frames: DataFrame, root: str, load_no: int, names: Iterable[str] = TABLES) -> None:
-    """Add a load of new, late or replayed frames to the lake tables called `names`.
+    The loads of one `series` are numbered from 1 and applied in order. Keyed tables get only the
+    keys that they lack, however old; stored rows and their ids never change. Only the days that a
+    load touches are compared and written. With `tag_rows`, new rows carry their `load_no`.
 
-    Loads are numbered from 1 and applied in order. Keyed tables get only the keys that they lack,
-    however old; stored rows and their ids never change. Only the days that the load touches are
-    read and written. An interrupted load can be run again, and a finished one is skipped.
+    No other job may write to the tables for as long as a loader is in use.
     """
-    spark, tables = frames.sparkSession, [TABLES[name] for name in names]
-    log = LoadLog(spark, root)
-    if not log.is_due(load_no):
-        return
-    if load_no == 1:
-        _refuse_rebuilt_tables(spark, root, tables)
-    first_id = log.notes(load_no - 1).get("next_id", 0)
-
-    with materialized(numbered_detections(frames, tables, first_id)) as numbered:
-        per_day = numbered.groupBy(utc_day("event_time"))
-        by_day = per_day.agg(F.count("*"), F.max("row_id")).collect()
-        days = {day: count for day, count, _ in by_day}
-        last_id = max((highest for _, _, highest in by_day), default=first_id)
-
-        def add_to(table: LakeTable) -> None:
-            path, rows = f"{root}/{table.name}", with_event_date(table_rows(numbered, table))
-            if table.key:
-                rows = unseen_keys(rows, path, load_no, table.key, days)
-            write_load(rows, path, load_no, "event_date")
-
-        in_parallel(spark, add_to, tables)
-    log.mark_applied(load_no, next_id=last_id + 1)
 
+    def __init__(
+        self,
+        root: str,
+        names: Iterable[str] = TABLES,
+        series: str = "batch",
+        tag_rows: bool = False,
+    ):
+        self._root, self._series, self._tag_rows = root, series, tag_rows
+        self._tables = [TABLES[name] for name in names]
+        self._next_id: int | None = None
+
+    def merge(self, frames: DataFrame, load_no: int) -> None:
+        """Apply one load. An interrupted load can be run again, and a finished one is skipped."""
+        log = LoadLog(frames.sparkSession, self._root, self._series)
+
+        def prepare(incoming: str) -> dict:
+            if self._next_id is None:
+                noted = log.notes(load_no - 1).get("next_id", 0)
+                self._next_id = self._first_free_id(frames.sparkSession, noted)
+            self._write_new_rows(frames, load_no, incoming)
+            return {"next_id": self._next_id}
+
+        log.apply(load_no, prepare)
+
+    def _first_free_id(self, spark: SparkSession, noted: int) -> int:
+        """The id to go on with. File statistics let the scan skip all ids below the `noted` one."""
+        stored = union_all(
+            read_merged(spark, self._root, table.name).selectExpr(f"{table.id_column} AS id")
+            for table in self._tables
+        )
+        highest = stored.where(F.col("id") >= noted).agg(F.max("id")).first()[0]
+        return noted if highest is None else highest + 1
 
-def read_merged(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table that `merge_load` has grown, with each row's `event_date` and `load_no`."""
-    schema = record(TABLES[name].schema, event_date=DATE, load_no=INT)
-    return read_parquet(spark, f"{root}/{name}", schema, missing_ok=True)
+    def _write_new_rows(self, frames: DataFrame, load_no: int, incoming: str) -> None:
+        with materialized(numbered_detections(frames, self._tables, self._next_id)) as numbered:
+            per_day = numbered.groupBy(utc_day("event_time"))
+            by_day = per_day.agg(F.count("*"), F.max("row_id")).collect()
+            days = {day: count for day, count, _ in by_day}
+            self._next_id = max((highest + 1 for _, _, highest in by_day), default=self._next_id)
+
+            def write(table: LakeTable) -> None:
+                rows = table_rows(numbered, table)
+                if table.key:
+                    rows = unseen_keys(rows, f"{self._root}/{table.name}", table.key, days)
+                if self._tag_rows:
+                    rows = rows.withColumn("load_no", F.lit(load_no))
+                write_table(rows, incoming, table.name)
 
+            in_parallel(frames.sparkSession, write, self._tables)
 
-def _refuse_rebuilt_tables(spark: SparkSession, root: str, tables: Iterable[LakeTable]) -> None:
-    """Spark cannot read a table in which only some days have a folder for each load."""
-    for table in tables:
-        if Location(spark, f"{root}/{table.name}/event_date=*/*.parquet").count_matches():
-            raise ValueError(f"{root}/{table.name} was written whole and cannot take loads")
+
+def read_merged(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table that takes loads, with each row's `event_date` and, if it is tagged, `load_no`."""
+    schema = record(TABLES[name].schema, load_no=INT, event_date=DATE)
+    return read_parquet(spark, f"{root}/{name}", schema, missing_ok=True)
 
 
 def replace_lake_days(frames: DataFrame, root: str, name: str) -> DataFrame:
@@ -81,8 +93,8 @@ def replace_lake_days(frames: DataFrame, root: str, name: str) -> DataFrame:
     """
     spark, table = frames.sparkSession, TABLES[name]
     stored = read_table(spark, root, name)
-    if "event_date" not in stored.columns or "load_no" in stored.columns:
-        raise ValueError(f"{root}/{name} must be partitioned by event day alone")
+    if "event_date" not in stored.columns:
+        raise ValueError(f"{root}/{name} is not partitioned by event day")
     stored_id = id_column(stored)
     highest_ids = dict(stored.groupBy("event_date").agg(F.max(stored_id)).collect())
     new_days = rows_by_day(detections(frames).withColumn("event_date", utc_day("event_time")))
@@ -94,45 +106,3 @@ def replace_lake_days(frames: DataFrame, root: str, name: str) -> DataFrame:
     actions = [(day, "kept") for day in kept]
     actions += [(day, "replaced" if day in highest_ids else "added") for day in new_days]
     return literal_table(spark, DAY_ACTION, actions)
-
-
-def upsert_plate_registry(frames: DataFrame, path: str, load_no: int) -> None:
-    """Update the register of all plates from one load, without reading earlier logs.
-
-    Loads are numbered from 1 and applied in order; none is ever counted twice.
-    """
-    spark = frames.sparkSession
-    log, registry = LoadLog(spark, path), RollingTable(spark, path, REGISTERED_PLATE)
-    if not log.is_due(load_no):
-        return
-    # A sighting is a register row of its own, so one aggregate both inserts and updates.
-    arrived = sightings(frames).selectExpr(
-        "plate_text",
-        "event_time AS first_seen",
-        "event_time AS last_seen",
-        "source AS last_source",
-        "1 AS sightings",
-        f"{load_no:d} AS first_load",
-        f"{load_no:d} AS last_load",
-    )
-    latest = F.min(F.struct(-F.unix_micros("last_seen"), "last_source"))
-    updated = (
-        registry.after(load_no - 1)
-        .unionByName(arrived)
-        .groupBy("plate_text")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            latest["last_source"].alias("last_source"),
-            F.sum("sightings").alias("sightings"),
-            F.min("first_load").alias("first_load"),
-            F.max("last_load").alias("last_load"),
-        )
-    )
-    registry.write(updated, load_no)
-    log.mark_applied(load_no)
-
-
-def read_plate_registry(spark: SparkSession, path: str) -> DataFrame:
-    """The register as the last finished load left it."""
-    return RollingTable(spark, path, REGISTERED_PLATE).after(LoadLog(spark, path).last_applied())

@@ -10,11 +10,11 @@ from platelake.dictionary import CAR, EVENT_TIME, TABLES
 from platelake.functions.detection import detection_count
 from platelake.operators.detections import explode_detections
 from platelake.operators.joins import join_null_safe
-from platelake.plans import build, incremental, retention, tables, upkeep, views
+from platelake.plans import build, incremental, plate_registry, retention, tables, upkeep, views
 from platelake.quality.validation import daily_counts
 from platelake.runtime import work_dir
 from platelake.sources.datasets import load_files, load_frames, table_path
-from platelake.sources.lake import read_lake, read_table, without_partitions, write_table
+from platelake.sources.lake import read_lake, read_table, without_event_date, write_table
 from platelake.sources.partitioned import read_parquet, save
 from platelake.sources.staging import well_formed_logs
 
@@ -27,7 +27,7 @@ def _written_table(
 ) -> DataFrame:
     root, table = work_dir(spark, "lake"), TABLES[name]
     write_table(derive(load_frames(spark, data_dir, table.columns.values())), root, name)
-    return without_partitions(read_parquet(spark, f"{root}/{name}", table.schema))
+    return without_event_date(read_parquet(spark, f"{root}/{name}", table.schema))
 
 
 def body_style_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +138,9 @@ def merge_late_logs(
 ) -> DataFrame:
     """Grow a car table load by load; each key with the `load_no` that inserted it."""
     root = work_dir(spark, "lake")
+    loader = incremental.LakeLoader(root, [CAR.name], tag_rows=True)
     for load_no, frames in _loads(load_frames(spark, data_dir, CAR.columns.values()), load_starts):
-        incremental.merge_load(frames, root, load_no, [CAR.name])
+        loader.merge(frames, load_no)
     cars = incremental.read_merged(spark, root, CAR.name)
     return cars.select("plateText", "color", "bodyStyle", "make", EVENT_TIME, "load_no")
 
@@ -150,8 +151,8 @@ def upsert_plate_registry(
     """Update the register of plates load by load, and return it."""
     path = work_dir(spark, "registry")
     for load_no, frames in _loads(load_frames(spark, data_dir), load_starts):
-        incremental.upsert_plate_registry(frames, path, load_no)
-    return incremental.read_plate_registry(spark, path)
+        plate_registry.upsert_plate_registry(frames, path, load_no)
+    return plate_registry.read_plate_registry(spark, path)
 
 
 def replace_lake_days(spark: SparkSession, data_dir: str) -> DataFrame:

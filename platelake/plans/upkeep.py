@@ -52,7 +52,7 @@ def compact_lake(
 
 
 def _compact_table(table: DataFrame, path: str, rows_per_file: int) -> DataFrame:
-    spark, rows = table.sparkSession, with_event_date(table).drop("load_no")
+    spark, rows = table.sparkSession, with_event_date(table)
     days = rows_by_day(rows)
     day_sizes = literal_table(spark, _DAY_SIZE, list(days.items()))
 

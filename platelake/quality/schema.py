@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from platelake.dictionary import TABLES
 from platelake.runtime import literal_table
 from platelake.schemas import INT, TEXT, record
-from platelake.sources.lake import Lake, without_partitions
+from platelake.sources.lake import Lake, without_event_date
 
 SCHEMA_LEAF = record(table_name=TEXT, field_path=TEXT, data_type=TEXT, position=INT)
 
@@ -59,7 +59,7 @@ def dictionary_check(lake: Lake) -> DataFrame:
             "table_name", "lower(field_path) AS column_name", f"data_type AS {type_name}"
         )
 
-    stored = schema_report({name: without_partitions(table) for name, table in lake.items()})
+    stored = schema_report({name: without_event_date(table) for name, table in lake.items()})
     expected = _describe(stored.sparkSession, {name: _published_schema(name) for name in lake})
     status = (
         F.when(F.isnull("stored_type"), "missing")

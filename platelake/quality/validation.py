@@ -18,7 +18,7 @@ from platelake.sources.lake import (
     read_lake,
     stack_tables,
     with_event_date,
-    without_partitions,
+    without_event_date,
 )
 from platelake.sources.partitioned import read_parquet, save, write_partitioned
 
@@ -48,7 +48,7 @@ def validate_lake(spark: SparkSession, root: str) -> DataFrame:
     The stored schemas are logged. A missing or empty table fails its check and stops nothing.
     """
     stored = read_lake(spark, root, missing_ok=True)
-    lake = {name: without_partitions(table) for name, table in stored.items()}
+    lake = {name: without_event_date(table) for name, table in stored.items()}
     widths = []
     for name, table in lake.items():
         logger.info("Schema of %s:\n%s", name, table.schema.treeString())

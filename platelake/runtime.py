@@ -60,10 +60,11 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
 
 def _store(df: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
     spark = df.sparkSession
-    folder = TemporaryFolder(spark, work_dir(spark, "intermediate"))
+    path = work_dir(spark, "intermediate")
+    folder = TemporaryFolder(spark, path)
     with compact_timestamps(spark):
-        df.write.mode("append").parquet(folder.path)
-    return spark.read.schema(df.schema).parquet(folder.path), folder
+        df.write.mode("append").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), folder
 
 
 def in_parallel(

@@ -1,32 +1,22 @@
-"""Answering a whole log of lookup requests with one scan of each table.
+"""Answering a whole log of lookup requests with one scan of each table."""
 
-A request's filters are reduced to sorted `column=value` terms; requests with the same table and
-terms are one question. Each lake row is spelt in the same way once per set of columns that is
-asked about, so that an equality join finds the rows of all questions together.
-"""
+from collections.abc import Collection
 
-from collections.abc import Collection, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, NumericType, StructField
 
-from platelake.functions.documents import has_json_type, json_record, json_value
-from platelake.functions.times import parse_event_time
-from platelake.operators.filters import DEFAULT_LIMIT, MAX_LONG
+from platelake.functions.documents import json_record
 from platelake.operators.joins import broadcast_if_small, join_null_safe
 from platelake.operators.ranking import MAP_SIDE_RANK_LIMIT, first_rows
 from platelake.runtime import literal_table, materialized, union_all
-from platelake.schemas import LONG, TEXT, TIMESTAMP, record
+from platelake.schemas import LONG, TEXT, record
 from platelake.serving.lookup import SERVED_TABLES
-from platelake.serving.requests import parse_requests
-from platelake.sources.lake import Lake, id_column, without_partitions
+from platelake.serving.questions import SERVED, check_requests, spelt_rows
+from platelake.sources.lake import Lake, without_event_date
 from platelake.sources.partitioned import save
 
 ANSWER_ROW = record(answer_id=TEXT, position=LONG, row_id=LONG, record=TEXT)
 
-SERVED, REJECTED = 200, 400
-
 
 def serve_lookups(
     requests: DataFrame, lake: Lake, destination: str, allowed: Collection[str] = SERVED_TABLES
@@ -37,7 +27,7 @@ def serve_lookups(
     or an `answer_id`. `<destination>/answers` holds each answer's JSON records, lowest ids first.
     Equal requests share one stored answer; `read_answers` hands it to each of them.
     """
-    tables = {name: without_partitions(lake[name]) for name in allowed}
+    tables = {name: without_event_date(lake[name]) for name in allowed}
     responses = save(check_requests(requests, tables), f"{destination}/responses")
     served = responses.where(F.col("status") == SERVED)
     wanted = served.select("table_name", "terms", "question_id", "limit", "answer_id").distinct()
@@ -65,94 +55,6 @@ def read_answers(spark: SparkSession, destination: str) -> DataFrame:
     return responses.join(answers, "answer_id").select("request_id", "position", "record")
 
 
-def check_requests(requests: DataFrame, tables: Lake) -> DataFrame:
-    """Each request with its status and either a `reason` or the question that it asks."""
-    kinds = {
-        f"{name}.{field.name.lower()}": _kind(field.dataType)
-        for name, table in tables.items()
-        for field in table.schema
-    }
-    kind_of = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-
-    def read_filter(entry: Column) -> Column:
-        column = F.lower(entry["key"])
-        kind = F.try_element_at(kind_of, F.concat_ws(".", "table_name", column))
-        value = _asked_text(entry["value"], kind)
-        return F.struct(column.alias("column"), kind.alias("kind"), value.alias("value"))
-
-    read = parse_requests(requests).withColumns(
-        {"filters": F.transform(F.map_entries("filters"), read_filter), "limit": _limit()}
-    )
-    terms = "array_sort(array_distinct(transform(filters, f -> f.column || '=' || f.value)))"
-    return (
-        read.withColumn("reason", _rejection(list(tables)))
-        .withColumn("terms", F.when(F.isnull("reason"), F.expr(terms)))
-        .withColumn("question_id", F.expr("sha2(table_name || to_json(terms), 224)"))
-        .selectExpr(
-            "request_id",
-            f"if(reason IS NULL, {SERVED}, {REJECTED}) AS status",
-            "reason",
-            "table_name",
-            "terms",
-            "`limit`",
-            "question_id",
-            "question_id || '-' || `limit` AS answer_id",
-        )
-    )
-
-
-def _kind(data_type: DataType) -> str:
-    if isinstance(data_type, NumericType):
-        return "whole" if isinstance(data_type, IntegralType) else "number"
-    return "time" if data_type == TIMESTAMP else "text"
-
-
-def _asked_text(value: Column, kind: Column) -> Column:
-    """A filter value as `_stored_text` spells an equal stored one; null if it does not fit."""
-    text, number = json_value(value, "string", "string"), json_value(value, "number", "double")
-    whole = json_value(value, "number", "bigint")
-    is_whole = (whole == number) & (whole == json_value(value, "number", "decimal(38,18)"))
-    return (
-        F.when(kind == "text", text)
-        .when(kind == "time", F.unix_micros(parse_event_time(text)).cast("string"))
-        .when((kind == "whole") & is_whole, whole.cast("string"))
-        .otherwise((number + 0.0).cast("string"))
-    )
-
-
-def _stored_text(field: StructField) -> str:
-    """SQL for a column as text that is equal for equal values. Adding zero turns -0.0 into 0.0."""
-    templates = {"time": "unix_micros({})", "number": "double({}) + 0.0D"}
-    return f"string({templates.get(_kind(field.dataType), '{}').format(f'`{field.name}`')})"
-
-
-def _limit() -> Column:
-    """A request's limit as a number; null if it is not a JSON integer."""
-    is_huge = has_json_type("limit", "integer") & (json_value("limit", "number", "double") > 0)
-    return F.coalesce(
-        F.when(F.isnull("limit"), DEFAULT_LIMIT),
-        json_value("limit", "integer", "bigint"),
-        F.when(is_huge, MAX_LONG),
-    )
-
-
-def _rejection(allowed: Sequence[str]) -> Column:
-    """The first reason to reject a request, or null."""
-
-    def first_filter_without(part: str, reason: str) -> Column:
-        return F.expr(f"'{reason}' || get(filter(filters, f -> f.{part} IS NULL), 0).column")
-
-    is_allowed = F.coalesce(F.col("table_name").isin(allowed), F.lit(False))
-    return F.coalesce(
-        F.when(~F.col("readable"), "the body is not a JSON object"),
-        F.when(~is_allowed, "the table is unknown or not served"),
-        F.when(F.expr("coalesce(`limit` < 0, true)"), "the limit is not a whole number from 0"),
-        F.when(F.isnull("filters"), "the filters are not an object"),
-        first_filter_without("kind", "unknown column: "),
-        first_filter_without("value", "the value does not fit the column: "),
-    )
-
-
 def _answer_rows(wanted: DataFrame, tables: Lake) -> DataFrame:
     # Only subsets of the tables' own columns pass the check, so the schemas bound this list.
     columns = F.expr("array_distinct(transform(terms, term -> substring_index(term, '=', 1)))")
@@ -163,7 +65,7 @@ def _answer_rows(wanted: DataFrame, tables: Lake) -> DataFrame:
 
     asked = sorted({shape.table_name for shape in shapes})
     spelt = union_all(
-        _spelt_rows(name, tables[name], [s.columns for s in shapes if s.table_name == name])
+        spelt_rows(name, tables[name], [s.columns for s in shapes if s.table_name == name])
         for name in asked
     )
     key = ["table_name", "terms"]
@@ -180,23 +82,6 @@ def _answer_rows(wanted: DataFrame, tables: Lake) -> DataFrame:
     return leading.join(wanted, "question_id").where("position <= `limit`").to(ANSWER_ROW)
 
 
-def _spelt_rows(name: str, table: DataFrame, shapes: Sequence[Sequence[str]]) -> DataFrame:
-    """Each row, as a struct named after its table, with its `terms` for each set of columns."""
-    used = sorted({column for shape in shapes for column in shape}, key=lambda column: column + "=")
-    masks = [sum(1 << used.index(column) for column in shape) for shape in shapes]
-    texts = {field.name.lower(): _stored_text(field) for field in table.schema}
-    terms = [
-        f"if(getbit(_mask, {bit}) = 1, array('{column}=' || {texts[column]}), array())"
-        for bit, column in enumerate(used)
-    ]
-    return table.withColumn("_mask", F.explode(F.lit(masks))).select(
-        F.lit(name).alias("table_name"),
-        F.expr(f"concat({', '.join(['array()', *terms])})").cast("array<string>").alias("terms"),
-        F.col(id_column(table)).alias("row_id"),
-        F.struct(*table.columns).alias(name),
-    )
-
-
 def _leading_rows(matches: DataFrame, highest_limit: int) -> DataFrame:
     """Number each question's rows by id, as far as its `longest` answer reaches.
 

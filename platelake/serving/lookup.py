@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from platelake.operators.filters import DEFAULT_LIMIT, equality_filter, limit_rows
-from platelake.sources.lake import Lake, id_column, read_table, without_partitions
+from platelake.sources.lake import Lake, id_column, read_table, without_event_date
 
 # The tables that callers may ask for. The car table is not among them.
 SERVED_TABLES = ("bodyStyle", "color", "makeModelYear", "country", "plate")
@@ -26,7 +26,7 @@ def lookup(
     _require_served(table_name, allowed)
     table = lake[table_name]
     matching = equality_filter(table, {} if filters is None else filters)
-    return limit_rows(without_partitions(matching), id_column(table), limit)
+    return limit_rows(without_event_date(matching), id_column(table), limit)
 
 
 def open_for_lookup(

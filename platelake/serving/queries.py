@@ -10,7 +10,7 @@ from platelake.serving import answers, fuzzy, requests
 from platelake.serving.lookup import SERVED_TABLES, open_for_lookup
 from platelake.serving.lookup import lookup as look_up
 from platelake.sources.datasets import load_requests
-from platelake.sources.lake import id_column, read_lake, read_table, without_partitions
+from platelake.sources.lake import id_column, read_lake, read_table, without_event_date
 
 PLATE_FILTERS = {"plateText": "QX417QA", "countryname": "Valdrenia"}
 
@@ -39,7 +39,7 @@ def limit_rows(spark: SparkSession, data_dir: str, table_name: str = "makeModelY
 
 def json_records(spark: SparkSession, data_dir: str, table_name: str = "country") -> DataFrame:
     """Export a stored table as JSON lines, and return each row's id and record."""
-    table = without_partitions(read_table(spark, data_dir, table_name))
+    table = without_event_date(read_table(spark, data_dir, table_name))
     filters.write_json_lines(table, work_dir(spark, "records"))
     return filters.json_records(table, id_column(table))
 

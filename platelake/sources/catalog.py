@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from platelake.dictionary import TABLES
 from platelake.runtime import in_parallel
-from platelake.sources.lake import PARTITION_COLUMNS, read_table
+from platelake.sources.lake import read_table
 from platelake.storage import Location
 
 _FOLDER_PROPERTY = "platelake.folder"
@@ -54,11 +54,10 @@ def register_lake(
 def _create_external_table(
     spark: SparkSession, table: str, folder: str, schema: StructType
 ) -> None:
-    partitions = ", ".join(column for column in PARTITION_COLUMNS if column in schema.names)
-    if not partitions:
+    if "event_date" not in schema.names:
         raise ValueError(f"{folder} is not partitioned by event day")
     spark.sql(
-        f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet PARTITIONED BY ({partitions}) "
+        f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet PARTITIONED BY (event_date) "
         f"LOCATION :folder TBLPROPERTIES ('{_FOLDER_PROPERTY}' = :folder)",
         args={"folder": folder},
     )

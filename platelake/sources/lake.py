@@ -16,9 +16,6 @@ from platelake.storage import Location
 
 Lake = Mapping[str, DataFrame]
 
-# Columns that come from folder names and are no part of a table's data.
-PARTITION_COLUMNS = ("event_date", "load_no")
-
 
 def with_event_date(table: DataFrame) -> DataFrame:
     """Add the UTC day of the event time, unless the table is already partitioned by it."""
@@ -27,9 +24,9 @@ def with_event_date(table: DataFrame) -> DataFrame:
     return table.withColumn("event_date", utc_day(EVENT_TIME))
 
 
-def without_partitions(table: DataFrame) -> DataFrame:
-    """A table's own columns."""
-    return table.drop(*PARTITION_COLUMNS)
+def without_event_date(table: DataFrame) -> DataFrame:
+    """A table's own columns, without the day that comes from its folder names."""
+    return table.drop("event_date")
 
 
 def id_column(table: DataFrame) -> str:

@@ -1,11 +1,12 @@
 """Tables that grow by numbered loads, each of which takes effect exactly once.
 
-A load writes only to places that belong to it, so repeating it replaces its own output. When all
-of that is written it leaves a marker; from then on the load is skipped.
+A load writes its files aside, leaves a marker, and then moves the files into the tables. Stopped
+before the marker, it has changed nothing and starts over; stopped after it, only the remaining
+files are moved. A file that has become visible is never rewritten, so streams can read the tables.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,30 +15,39 @@ from pyspark.sql.types import StructType
 
 from platelake.operators.joins import join_null_safe
 from platelake.runtime import literal_table
-from platelake.schemas import DATE, INT, record
-from platelake.sources.partitioned import read_days, read_parquet, save, write_partitioned
+from platelake.sources.partitioned import read_days, read_parquet, save
 from platelake.storage import Location
 
 # The 64-bit hashes of up to this many keys are sent to every task.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-class LoadLog:
-    """Which of the loads 1, 2, 3, ... have been applied to the tables under `root`."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._folder = Location(spark, f"{root}/_loads")
+def _turn(load_no: int) -> str:
+    """Loads take turns with two folders, so that none overwrites what the one before has left."""
+    return "odd" if load_no % 2 else "even"
 
-    def _marker(self, load_no: int | str) -> Location:
-        return self._folder / f"{load_no}.json"
 
-    def is_due(self, load_no: int) -> bool:
-        """True for the next load, False for one already applied. Leaving a gap is an error."""
-        if self._marker(load_no).exists():
-            return False
-        if load_no != 1 and not self._marker(load_no - 1).exists():
-            raise ValueError(f"the next load is {self.last_applied() + 1}, not {load_no}")
-        return True
+class LoadLog:
+    """Applies the loads 1, 2, 3, ... of a `series` to the tables under `root`."""
+
+    def __init__(self, spark: SparkSession, root: str, series: str = "main"):
+        self._root = Location(spark, root)
+        self._folder = self._root / f"_loads/{series}"
+
+    def apply(self, load_no: int, prepare: Callable[[str], dict | None]) -> None:
+        """Apply the next load, or finish or skip an earlier one. Leaving a gap is an error.
+
+        `prepare` gets a folder in which to replace one table for each that it adds rows to, under
+        the same name and with the same partitions. It may return `notes` for the next load.
+        """
+        last = self.last_applied()
+        if not 1 <= load_no <= last + 1:
+            raise ValueError(f"the next load is {last + 1}, not {load_no}")
+        self._incoming(last).move_into(self._root)
+        if load_no > last:
+            notes = prepare(self._incoming(load_no).path)
+            self._marker(load_no).publish_text(json.dumps(notes or {}))
+            self._incoming(load_no).move_into(self._root)
 
     def last_applied(self) -> int:
         return self._marker("*").count_matches()
@@ -46,56 +56,44 @@ class LoadLog:
         """What a load has left for the next one. Before the first load there is nothing."""
         return json.loads(self._marker(load_no).read_text()) if load_no else {}
 
-    def mark_applied(self, load_no: int, **notes: int) -> None:
-        self._marker(load_no).publish_text(json.dumps(notes))
+    def _marker(self, load_no: int | str) -> Location:
+        return self._folder / f"{load_no}.json"
+
+    def _incoming(self, load_no: int) -> Location:
+        return self._folder / f"incoming-{_turn(load_no)}"
 
 
 class RollingTable:
     """A table that every load rewrites from the version before.
 
-    Versions alternate between two folders, so an interrupted load never harms its own input and
-    old versions do not pile up. A version stays readable until the second load after it starts.
+    Old versions do not pile up: one stays readable until the second load after it starts.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._spark, self._path, self._schema = spark, path, schema
 
-    def _folder(self, load_no: int) -> str:
-        return f"{self._path}/{'odd' if load_no % 2 else 'even'}"
-
     def after(self, load_no: int) -> DataFrame:
         """The table as that load left it; empty before the first."""
         if load_no == 0:
             return literal_table(self._spark, self._schema)
-        return read_parquet(self._spark, self._folder(load_no), self._schema)
+        return read_parquet(self._spark, f"{self._path}/{_turn(load_no)}", self._schema)
 
     def write(self, rows: DataFrame, load_no: int) -> DataFrame:
         """Store a load's version, and return it as stored."""
-        return save(rows.to(self._schema), self._folder(load_no))
-
-
-def write_load(rows: DataFrame, path: str, load_no: int, *by: str) -> None:
-    """Add a load's rows to a table that is partitioned `by` some columns and then by load."""
-    if by:
-        numbered = rows.withColumn("load_no", F.lit(load_no))
-        write_partitioned(numbered, path, *by, "load_no", replace="partitions")
-    else:
-        save(rows, f"{path}/load_no={load_no}")
+        return save(rows.to(self._schema), f"{self._path}/{_turn(load_no)}")
 
 
 def unseen_keys(
-    rows: DataFrame, path: str, load_no: int, key: Sequence[str], days: Mapping[date | None, int]
+    rows: DataFrame, path: str, key: Sequence[str], days: Mapping[date | None, int]
 ) -> DataFrame:
-    """The `rows` whose `key` no earlier load has written to the table at `path`.
+    """The `rows` whose `key` the table at `path` does not have.
 
     `days` gives at least the number of rows for each `event_date`, which the key must fix. Only
     those days are read. If the rows are few, stored keys are sieved as they are scanned, so that
     the shuffle grows with the load and not with the table.
     """
-    schema = record(rows.select(*key).schema, event_date=DATE, load_no=INT)
-    stored = read_days(rows.sparkSession, path, schema, "event_date", days)
-    earlier = stored.where(F.col("load_no") < load_no).select(*key)
+    stored = read_days(rows.sparkSession, path, rows.select(*key).schema, "event_date", days)
     if sum(days.values()) <= MAX_BROADCAST_KEYS:
         hashes = F.broadcast(rows.select(F.xxhash64(*key).alias("key_hash")))
-        earlier = earlier.join(hashes, F.xxhash64(*key) == F.col("key_hash"), "left_semi")
-    return join_null_safe(rows, earlier, key, "left_anti")
+        stored = stored.join(hashes, F.xxhash64(*key) == F.col("key_hash"), "left_semi")
+    return join_null_safe(rows, stored.select(*key), key, "left_anti")

@@ -1,5 +1,7 @@
 """Small operations on any Hadoop-compatible file system: HDFS, object stores, local disk."""
 
+import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -8,12 +10,18 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._new_path(path)
         self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: object) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        return self._at(f"{self.path}/{name}")
+
+    def _at(self, path: str) -> "Location":
+        """Another path on the same file system."""
+        other = copy.copy(self)
+        other.path, other._hadoop_path = path, self._new_path(path)
+        return other
 
     @property
     def scheme(self) -> str:
@@ -38,6 +46,19 @@ class Location:
         if target.exists() or not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
+    def move_into(self, target: "Location") -> None:
+        """Move this folder's data, if it exists, into `target`. Nothing there is replaced."""
+        children = self._fs.listStatus(self._hadoop_path) if self.exists() else ()
+        for child in children:
+            name = child.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            source, destination = self / name, target / name
+            if child.isDirectory() and destination.exists():
+                source.move_into(destination)
+            else:
+                source.rename(destination)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._hadoop_path)
         try:
@@ -47,7 +68,7 @@ class Location:
 
     def publish_text(self, text: str) -> None:
         """Create a small file that readers see whole or not at all. It must not exist yet."""
-        draft = Location(self._spark, f"{self.path}.draft")
+        draft = self._at(f"{self.path}.draft")
         stream = self._fs.create(draft._hadoop_path, True)
         try:
             stream.write(text.encode())
@@ -56,14 +77,15 @@ class Location:
         draft.rename(self)
 
 
-class TemporaryFolder(Location):
+class TemporaryFolder:
     """A new folder that lasts until it is removed or the application ends."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        if self.exists():
+        self.location = Location(spark, path)
+        if self.location.exists():
             raise FileExistsError(path)
-        self.make_folder()
+        self.location.make_folder()
+        self._fs, self._hadoop_path = self.location._fs, self.location._hadoop_path
         self._fs.deleteOnExit(self._hadoop_path)
 
     def remove(self) -> None:

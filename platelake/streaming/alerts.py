@@ -17,8 +17,8 @@ from platelake.functions.times import HOUR, time_slot
 from platelake.operators.detections import detections
 from platelake.runtime import materialized, union_all
 from platelake.schemas import BOOLEAN, INT, LONG, TEXT, TIMESTAMP, record
-from platelake.sources.loads import LoadLog, RollingTable, write_load
-from platelake.sources.partitioned import read_parquet
+from platelake.sources.loads import LoadLog, RollingTable
+from platelake.sources.partitioned import read_parquet, save
 from platelake.streaming.base import apply_as_loads
 
 ALERT_AFTER = 3
@@ -54,19 +54,15 @@ def stream_quality_alerts(
     come in order of `received_at`.
     """
 
-    def update(reads: DataFrame, load_no: int) -> None:
-        log = LoadLog(reads.sparkSession, output)
+    def update(reads: DataFrame, load_no: int, incoming: str) -> None:
         state = RollingTable(reads.sparkSession, f"{output}/streaks", _STORED_STREAK)
-        if not log.is_due(load_no):
-            return
         carried = state.after(load_no - 1).where(_IS_UNSETTLED)
         held_back = carried.where("pending").selectExpr(
             "source", "opened_at AS received_at", "arrivals = 1 AS poor"
         )
         with materialized(_arrival_streaks(reads.unionByName(held_back))) as arrivals:
             streaks = state.write(_advance(carried.where("NOT pending"), arrivals), load_no)
-        write_load(_as_alerts(streaks), f"{output}/alerts", load_no)
-        log.mark_applied(load_no)
+        save(_as_alerts(streaks).withColumn("load_no", F.lit(load_no)), f"{incoming}/alerts")
 
     is_good = (F.col("plate_text") != "") & (F.col("plate_confidence") >= min_confidence)
     rated = detections(frames, "plate_text", "plate_confidence").select(

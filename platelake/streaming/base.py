@@ -6,6 +6,7 @@ such as '1 minute' it keeps running; without, it works off what has arrived and
 """
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from platelake.functions.times import DAY, HOUR, MICROS, micros_between
 from platelake.operators.detections import with_event_time
+from platelake.sources.loads import LoadLog
 
 # A frame is timely if its event time is at most this many seconds before or after its arrival.
 MAX_DELAY = DAY
@@ -40,23 +42,34 @@ def _start(
     return writer.trigger(**trigger).start()
 
 
-def append_files(rows: DataFrame, output: str, name: str, interval: str | None) -> StreamingQuery:
-    """Append each row exactly once to the Parquet table `<output>/<name>`."""
-    writer = rows.writeStream.format("parquet").option("path", f"{output}/{name}")
-    return _start(writer, output, name, interval)
+def for_each_batch(
+    rows: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    output: str,
+    interval: str | None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Hand each batch to `handle` with its number, from 1. After a stop the last may come again."""
+    writer = rows.writeStream.outputMode(mode)
+    writer = writer.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
+    return _start(writer, output, "batches", interval)
 
 
 def apply_as_loads(
     rows: DataFrame,
-    apply_load: Callable[[DataFrame, int], None],
+    prepare: Callable[[DataFrame, int, str], dict | None],
     output: str,
     interval: str | None,
-    mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each batch to `apply_load` as load 1, 2, 3, ... After a stop the last may come again."""
-    writer = rows.writeStream.outputMode(mode)
-    writer = writer.foreachBatch(lambda batch, batch_id: apply_load(batch, batch_id + 1))
-    return _start(writer, output, "loads", interval)
+    """Apply each batch to `output` exactly once.
+
+    `prepare` is that of `LoadLog.apply`, but gets the batch and its number before the folder.
+    """
+
+    def handle(batch: DataFrame, load_no: int) -> None:
+        LoadLog(batch.sparkSession, output).apply(load_no, partial(prepare, batch, load_no))
+
+    return for_each_batch(rows, handle, output, interval)
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
@@ -85,4 +98,5 @@ def timely_frames(frames: DataFrame) -> DataFrame:
 def set_untimely_aside(frames: DataFrame, output: str, interval: str | None) -> StreamingQuery:
     """Append all other frames, unchanged, to `<output>/set_aside`."""
     untimely = with_event_time(frames).where(~_is_timely()).select(*frames.columns)
-    return append_files(untimely, output, "set_aside", interval)
+    writer = untimely.writeStream.format("parquet").option("path", f"{output}/set_aside")
+    return _start(writer, output, "set_aside", interval)

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from platelake.plans.incremental import merge_load
-from platelake.runtime import in_parallel, materialized
-from platelake.sources.loads import LoadLog, write_load
+from platelake.plans.incremental import LakeLoader
+from platelake.sources.partitioned import save_all
 from platelake.sources.raw import LOG_FOLDER, LOG_PATTERN, failed_files, raw_objects
-from platelake.sources.staging import parse_logs, quarantined_files, staged_frames
-from platelake.streaming.base import append_files, apply_as_loads
+from platelake.sources.staging import stage_files
+from platelake.streaming.base import apply_as_loads, for_each_batch
 
 
 def stream_raw_logs(
@@ -22,11 +21,11 @@ def stream_raw_logs(
 
     Files with one name are all kept, as versions.
     """
-    objects = raw_objects(files, pattern, folder)
-    return [
-        append_files(objects.where("content IS NOT NULL"), raw_zone, "objects", interval),
-        append_files(failed_files(objects), raw_zone, "failures", interval),
-    ]
+
+    def land(batch: DataFrame, _load_no: int, incoming: str) -> None:
+        save_all(incoming, objects=batch.where("content IS NOT NULL"), failures=failed_files(batch))
+
+    return [apply_as_loads(raw_objects(files, pattern, folder), land, raw_zone, interval)]
 
 
 def stream_to_staging(
@@ -34,20 +33,11 @@ def stream_to_staging(
 ) -> list[StreamingQuery]:
     """Parse arriving files into `<staging_zone>/frames` and `<staging_zone>/quarantine`.
 
-    The rules are those of `stage_logs`, and a late log goes to its own day.
+    The rules are those of `stage_files`, and a late log goes to its own day.
     """
 
-    def stage(batch: DataFrame, load_no: int) -> None:
-        log = LoadLog(batch.sparkSession, staging_zone)
-        if not log.is_due(load_no):
-            return
-        with materialized(parse_logs(batch)) as parsed:
-            writes = (
-                (staged_frames(parsed), f"{staging_zone}/frames", load_no, "event_date"),
-                (quarantined_files(parsed), f"{staging_zone}/quarantine", load_no),
-            )
-            in_parallel(batch.sparkSession, lambda write: write_load(*write), writes)
-        log.mark_applied(load_no)
+    def stage(batch: DataFrame, _load_no: int, incoming: str) -> None:
+        stage_files(batch, f"{incoming}/frames", f"{incoming}/quarantine")
 
     return [apply_as_loads(files, stage, staging_zone, interval)]
 
@@ -60,8 +50,4 @@ def stream_to_lake(
     Cars and plates are checked against the stored days instead of a state store. No watermark is
     needed, so no frame is too late, and no state grows.
     """
-
-    def merge(batch: DataFrame, load_no: int) -> None:
-        merge_load(batch, root, load_no)
-
-    return [apply_as_loads(frames, merge, root, interval)]
+    return [for_each_batch(frames, LakeLoader(root, series="stream").merge, root, interval)]

@@ -29,7 +29,7 @@ def replay(
 
     folder = TemporaryFolder(spark, work_dir(spark, "replay"))
     try:
-        waiting, inbox = folder / "waiting", folder / "inbox"
+        waiting, inbox = folder.location / "waiting", folder.location / "inbox"
         history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
         if not ends:
             # An empty history is still delivered once, so that the job creates its outputs.

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from platelake.operators.detections import sightings
 from platelake.operators.joins import with_site
 from platelake.operators.sequences import event_spans, number_sessions
-from platelake.schemas import INT, LONG, TEXT, TIMESTAMP, record
-from platelake.sources.loads import LoadLog, RollingTable, write_load
-from platelake.sources.partitioned import read_parquet
+from platelake.schemas import LONG, TEXT, TIMESTAMP, record
+from platelake.sources.loads import LoadLog, RollingTable
+from platelake.sources.partitioned import read_parquet, save
 from platelake.streaming.base import (
     MAX_DELAY,
     MAX_DISORDER,
@@ -57,19 +57,16 @@ def stream_site_stays(
     A silence over `gap_seconds` ends a stay. A late sighting may extend a stay or join two.
     """
 
-    def update(seen: DataFrame, load_no: int) -> None:
-        spark = seen.sparkSession
-        log, recent = LoadLog(spark, output), _recent_parts(spark, output)
-        if not log.is_due(load_no):
-            return
+    def update(seen: DataFrame, load_no: int, incoming: str) -> dict:
+        log, recent = LoadLog(seen.sparkSession, output), _recent_parts(seen.sparkSession, output)
         still_open = recent.after(load_no - 1).where(~_is_finished(log.notes(load_no - 1)))
         parts = recent.write(_extend(still_open, seen, gap_seconds), load_no)
 
         now = parts.agg(F.max(F.unix_seconds("received_at"))).first()[0]
         patience = MAX_DELAY + MAX_DISORDER + gap_seconds
         notes = {} if now is None else {"finished_before": now - patience}
-        write_load(_as_stays(parts.where(_is_finished(notes))), f"{output}/finished", load_no)
-        log.mark_applied(load_no, **notes)
+        save(_as_stays(parts.where(_is_finished(notes))), f"{incoming}/finished")
+        return notes
 
     at_sites = (
         with_site(sightings(timely_frames(frames)), cameras)
@@ -86,10 +83,10 @@ def read_site_stays(spark: SparkSession, output: str) -> DataFrame:
     """All stays so far, finished or still open."""
     log = LoadLog(spark, output)
     load_no = log.last_applied()
-    finished = read_parquet(spark, f"{output}/finished", record(STAY, load_no=INT), missing_ok=True)
+    finished = read_parquet(spark, f"{output}/finished", STAY, missing_ok=True)
     recent = _recent_parts(spark, output).after(load_no)
     still_open = recent.where(~_is_finished(log.notes(load_no)))
-    return _as_stays(still_open).unionByName(finished.where(F.col("load_no") <= load_no).to(STAY))
+    return _as_stays(still_open).unionByName(finished)
 
 
 def _recent_parts(spark: SparkSession, output: str) -> RollingTable:

@@ -5,20 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platelake.functions.detection import detection_count
+from platelake.runtime import session_setting
 from platelake.schemas import LONG, TEXT, TIMESTAMP, record
-from platelake.sources.loads import write_load
-from platelake.sources.partitioned import read_parquet
+from platelake.sources.partitioned import read_parquet, save
 from platelake.streaming.base import (
     MAX_DELAY,
     MAX_DISORDER,
     MAX_LEAD,
-    apply_as_loads,
+    for_each_batch,
     set_untimely_aside,
     timely_frames,
 )
 
 WINDOW_COUNT = record(source=TEXT, window_start=TIMESTAMP, frames=LONG, detections=LONG)
 
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 def stream_traffic_windows(
     frames: DataFrame, output: str, interval: str | None = None
@@ -37,13 +39,14 @@ def stream_traffic_windows(
         .selectExpr("source", "window.start AS window_start", "frames", "detections")
     )
 
-    def record_changes(changed: DataFrame, load_no: int) -> None:
-        write_load(changed, f"{output}/windows", load_no)
+    def record_changes(changed: DataFrame, batch_no: int) -> None:
+        # A batch that comes again must be computed again, since that is what saves its state.
+        save(changed, f"{output}/windows/batch={batch_no}")
 
-    return [
-        apply_as_loads(counts, record_changes, output, interval, mode="update"),
-        set_untimely_aside(frames, output, interval),
-    ]
+    # Updates are written with the batch that causes them, so a batch without data would be idle.
+    with session_setting(frames.sparkSession, _EMPTY_BATCHES, "false"):
+        windows = for_each_batch(counts, record_changes, output, interval, mode="update")
+    return [windows, set_untimely_aside(frames, output, interval)]
 
 
 def read_traffic_windows(spark: SparkSession, output: str) -> DataFrame:

@@ -10,8 +10,8 @@ from platelake.operators.joins import broadcast_if_small
 from platelake.runtime import materialize, materialized
 from platelake.schemas import TEXT, TIMESTAMP, record
 from platelake.serving.requests import requested_plates
-from platelake.sources.loads import LoadLog, unseen_keys, write_load
-from platelake.sources.partitioned import read_parquet, rows_by_day
+from platelake.sources.loads import unseen_keys
+from platelake.sources.partitioned import read_parquet, rows_by_day, write_partitioned
 from platelake.streaming.base import apply_as_loads
 
 NOTIFICATION = record(
@@ -36,21 +36,16 @@ def stream_watched_plates(
 
     Replays are recognized in the stored notifications of the same days, however late they come.
     """
-    path = f"{output}/notifications"
 
-    def notify(batch: DataFrame, load_no: int) -> None:
-        log = LoadLog(batch.sparkSession, output)
-        if not log.is_due(load_no):
-            return
+    def notify(batch: DataFrame, _load_no: int, incoming: str) -> None:
         earliest = (
             batch.groupBy(*_HIT, "watched_since")
             .agg(F.min("received_at").alias("first_received"))
             .withColumn("event_date", utc_day("event_time"))
         )
         with materialized(earliest) as found:
-            fresh = unseen_keys(found, path, load_no, _HIT, rows_by_day(found))
-            write_load(fresh, path, load_no, "event_date")
-        log.mark_applied(load_no)
+            fresh = unseen_keys(found, f"{output}/notifications", _HIT, rows_by_day(found))
+            write_partitioned(fresh, f"{incoming}/notifications", "event_date")
 
     hits = (
         sightings(frames)

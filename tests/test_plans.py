@@ -3,12 +3,12 @@ from datetime import date, datetime
 import pytest
 
 from platelake.dictionary import TABLES
-from platelake.plans import build, incremental, retention, tables, upkeep, views
+from platelake.plans import build, incremental, plate_registry, retention, tables, upkeep, views
 from platelake.schemas import FRAME
 from platelake.sources import lake as lake_module
 from platelake.sources import loads
 from platelake.sources.lake import read_lake, read_table, write_lake, write_table
-from platelake.sources.loads import LoadLog
+from platelake.storage import Location
 from tests.builders import at, files, frame, frames, lake, log_file, plate
 from tests.comparison import assert_rows, rows
 from tests.inspection import data_files, interrupted
@@ -90,13 +90,13 @@ def test_a_load_adds_only_new_keys_even_if_interrupted_or_repeated(
     untimed = frame(0, plate("NO-TIME"), timestamp=None)
     first = frames(spark, frame(0, plate("A")), frame(DAY, plate("B")), untimed)
     second = frames(spark, frame(0, plate("A"), plate("LATE")), untimed)
-    incremental.merge_load(first, folder, 1, ["car"])
+    incremental.LakeLoader(folder, ["car"], tag_rows=True).merge(first, 1)
     before, files_before = stored(), data_files(folder)
 
-    with interrupted(LoadLog, "mark_applied"):
-        incremental.merge_load(second, folder, 2, ["car"])
+    with interrupted(Location, "publish_text"):
+        incremental.LakeLoader(folder, ["car"], tag_rows=True).merge(second, 2)
     for load_no, load in [(2, second.repartition(2)), (2, second), (1, first)]:
-        incremental.merge_load(load, folder, load_no, ["car"])
+        incremental.LakeLoader(folder, ["car"], tag_rows=True).merge(load, load_no)
 
     after = stored()
     assert [row[:2] for row in after] == [("A", 1), ("B", 1), ("LATE", 2), ("NO-TIME", 1)]
@@ -104,11 +104,16 @@ def test_a_load_adds_only_new_keys_even_if_interrupted_or_repeated(
     assert files_before < data_files(folder) and len(data_files(folder) - files_before) == 1
 
 
-def test_a_table_that_was_written_whole_takes_no_loads(spark, folder):
-    logged = frames(spark, frame(0, plate()))
-    write_table(tables.car_table(logged), folder, "car")
-    with pytest.raises(ValueError, match="written whole"):
-        incremental.merge_load(logged, folder, 1, ["car"])
+def test_loads_and_rebuilds_take_turns_on_one_lake(spark, folder):
+    build.build_tables(frames(spark, frame(0, plate("A"), plate("B"))), folder)
+    incremental.LakeLoader(folder).merge(frames(spark, frame(0, plate("B"), plate("C"))), 1)
+    incremental.replace_lake_days(frames(spark, frame(DAY, plate("D"))), folder, "car")
+    incremental.LakeLoader(folder).merge(frames(spark, frame(DAY, plate("E"), plate("D"))), 2)
+
+    cars = read_table(spark, folder, "car")
+    assert cars.drop("event_date").schema == TABLES["car"].schema
+    assert rows(cars, "plateText") == [(text,) for text in "ABCDE"]
+    assert len(set(rows(cars, "car_id"))) == 5
 
 
 def test_replacing_days_leaves_other_files_and_ids_alone(spark, folder):
@@ -130,15 +135,15 @@ def test_replacing_days_leaves_other_files_and_ids_alone(spark, folder):
 def test_the_register_counts_no_load_twice(spark, folder):
     first = frames(spark, frame(100, plate(), source="cam-2"), frame(100, plate(), source="cam-3"))
     late = frames(spark, frame(0, plate()))
-    incremental.upsert_plate_registry(first, folder, 1)
-    with interrupted(LoadLog, "mark_applied"):
-        incremental.upsert_plate_registry(late, folder, 2)
-    assert rows(incremental.read_plate_registry(spark, folder), "sightings") == [(2,)]
+    plate_registry.upsert_plate_registry(first, folder, 1)
+    with interrupted(Location, "publish_text"):
+        plate_registry.upsert_plate_registry(late, folder, 2)
+    assert rows(plate_registry.read_plate_registry(spark, folder), "sightings") == [(2,)]
 
     for load_no, load in [(2, late), (2, late), (1, first), (3, frames(spark))]:
-        incremental.upsert_plate_registry(load, folder, load_no)
+        plate_registry.upsert_plate_registry(load, folder, load_no)
     expected = [("AB123CD", at(0), at(100), "cam-2", 3, 1, 2)]
-    assert_rows(incremental.read_plate_registry(spark, folder), expected)
+    assert_rows(plate_registry.read_plate_registry(spark, folder), expected)
 
 
 def test_logs_that_differ_deep_inside_are_not_replays(spark, folder):

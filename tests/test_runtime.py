@@ -6,7 +6,9 @@ import pytest
 
 from platelake.runtime import in_parallel, materialized, session_setting, work_dir
 from platelake.sources.loads import LoadLog
-from platelake.storage import TemporaryFolder
+from platelake.storage import Location, TemporaryFolder
+from tests.comparison import rows
+from tests.inspection import interrupted
 
 
 def test_working_space_lies_in_the_shared_folder(spark):
@@ -49,11 +51,26 @@ def test_parallel_actions_keep_their_order_and_raise_failures(spark):
         in_parallel(spark, lambda number: 1 / number, [1, 0])
 
 
-def test_loads_are_applied_once_and_in_order(spark, folder):
-    log = LoadLog(spark, folder)
-    assert log.is_due(1) and log.last_applied() == 0
-    log.mark_applied(1, next_id=9)
-    assert not log.is_due(1) and log.is_due(2)
-    assert (log.last_applied(), log.notes(1)) == (1, {"next_id": 9})
-    with pytest.raises(ValueError, match="next load is 2"):
-        log.is_due(3)
+def test_a_load_is_visible_once_wherever_it_stops(spark, folder):
+    log, attempts = LoadLog(spark, folder), []
+
+    def prepare(incoming):
+        attempts.append(len(attempts) + 1)
+        spark.range(1).selectExpr(f"{attempts[-1]} AS attempt").write.mode("overwrite").parquet(
+            f"{incoming}/table"
+        )
+        return {"attempt": attempts[-1]}
+
+    log.apply(1, prepare)
+    with interrupted(Location, "publish_text"):
+        log.apply(2, prepare)
+    log.apply(1, prepare)
+    assert rows(spark.read.parquet(f"{folder}/table")) == [(1,)]
+
+    with interrupted(Location, "rename", lambda source, target: "/table/" in target.path):
+        log.apply(2, prepare)
+    log.apply(3, prepare)
+    assert rows(spark.read.parquet(f"{folder}/table")) == [(1,), (3,), (4,)]
+    assert (log.last_applied(), log.notes(2)) == (3, {"attempt": 3})
+    with pytest.raises(ValueError, match="next load is 4"):
+        log.apply(5, prepare)

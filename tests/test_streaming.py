@@ -8,8 +8,8 @@ from platelake.schemas import CAMERA, FRAME, LOG_FILE
 from platelake.sources import raw, staging
 from platelake.sources.datasets import load_files, table_path
 from platelake.sources.lake import read_lake
-from platelake.sources.loads import LoadLog
 from platelake.sources.spool import stream_files
+from platelake.storage import Location
 from platelake.streaming import alerts, ingest, stays, traffic, watchlist
 from platelake.streaming.base import await_all, read_arrivals
 from platelake.streaming.replay import replay
@@ -71,9 +71,11 @@ def test_a_stop_between_two_tables_loses_and_doubles_nothing(spark, folder, deli
     def job(stream):
         return ingest.stream_to_lake(stream, folder)
 
-    deliver(job, frame(0, plate("A")))
-    with interrupted(incremental, "table_rows", lambda _, definition: definition.name == "country"):
+    incremental.LakeLoader(folder).merge(table(spark, FRAME, [frame(0, plate("A"))]), 1)
+    with interrupted(incremental, "write_table", lambda rows, root, name: name == "country"):
         deliver(job, frame(0, plate("A"), plate("B")))
+    with interrupted(Location, "rename", lambda source, target: "/country/" in target.path):
+        deliver(job)
     deliver(job)
 
     for name, stored in read_lake(spark, folder).items():
@@ -87,7 +89,7 @@ def test_the_latest_timely_frame_still_counts_in_its_windows(spark, folder, deli
 
     ahead = frame(DAY + HOUR, source="ahead", received_at=at(DAY))
     deliver(job, frame(0, plate()), ahead, frame(4_000 * DAY, received_at=at(0)))
-    with interrupted(traffic, "write_load"):
+    with interrupted(traffic, "save"):
         deliver(job, frame(0, received_at=at(DAY)), frame(0, received_at=at(DAY + 1)))
     deliver(job)
 
@@ -107,7 +109,7 @@ def test_a_late_sighting_joins_two_stays_across_restarts(spark, folder, deliver)
 
     deliver(job, frame(0, plate()), frame(HOUR, plate()))
     assert stays.read_site_stays(spark, folder).count() == 2
-    with interrupted(LoadLog, "mark_applied"):
+    with interrupted(Location, "publish_text"):
         deliver(job, frame(1_800, plate(), source="cam-2", received_at=at(DAY)))
     deliver(job, frame(3 * DAY, plate()))
 
@@ -125,7 +127,7 @@ def test_each_hit_is_notified_once(spark, folder, deliver):
         return watchlist.stream_watched_plates(stream, watched, folder)
 
     deliver(job, frame(-60, plate()), frame(0, plate(), plate("OTHER")))
-    with interrupted(LoadLog, "mark_applied"):
+    with interrupted(Location, "publish_text"):
         deliver(job, *[frame(seconds, plate(), received_at=at(90 * DAY)) for seconds in (-60, 0)])
     deliver(job)
 
@@ -146,7 +148,7 @@ def test_runs_and_arrivals_continue_across_batches(spark, folder, deliver):
 
     deliver(job, arrival(0, 10.0), arrival(1, None), arrival(2, 74.9))
     assert_rows(alerts.read_quality_alerts(spark, folder), [alert(2, 3, None)])
-    with interrupted(LoadLog, "mark_applied"):
+    with interrupted(Location, "publish_text"):
         deliver(job, arrival(3, 10.0), arrival(4, 10.0))
     deliver(job, frame(0, received_at=at(4 * HOUR)))
     assert_rows(alerts.read_quality_alerts(spark, folder), [alert(4, 5, None)])
