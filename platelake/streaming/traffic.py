@@ -23,12 +23,13 @@ _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def stream_traffic_windows(
-    frames: DataFrame, output: str, interval: str | None = None
+    frames: DataFrame, output: str, interval: str | None = None, state_partitions: int = 8
 ) -> list[StreamingQuery]:
     """Count timely frames in sliding windows, and append each change to `<output>/windows`.
 
     The watermark trails by the widest spread that timely frames can have, so it frees the state of
-    old windows without ever dropping one of them.
+    old windows without ever dropping one of them. That state is about a hundred windows per camera
+    whatever the traffic, so it needs far fewer `state_partitions` than a batch job's shuffles.
     """
     counts = (
         timely_frames(frames)
@@ -44,7 +45,10 @@ def stream_traffic_windows(
         save(changed, f"{output}/windows/batch={batch_no}")
 
     # Updates are written with the batch that causes them, so a batch without data would be idle.
-    with session_setting(frames.sparkSession, _EMPTY_BATCHES, "false"):
+    with (
+        session_setting(frames.sparkSession, _EMPTY_BATCHES, "false"),
+        session_setting(frames.sparkSession, "spark.sql.shuffle.partitions", str(state_partitions)),
+    ):
         windows = for_each_batch(counts, record_changes, output, interval, mode="update")
     return [windows, set_untimely_aside(frames, output, interval)]
 

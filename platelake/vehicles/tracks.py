@@ -17,17 +17,21 @@ from platelake.functions.geometry import Box
 from platelake.functions.times import MICROS
 from platelake.operators.components import connected_components
 from platelake.operators.detections import detections
-from platelake.operators.joins import join_null_safe
+from platelake.operators.joins import broadcast_if_small, join_null_safe
 from platelake.runtime import materialize
 
 CAR_EDGES = tuple(f"car_{edge}" for edge in Box._fields)
 CELL = ("cell", "source", "second")
+_ADDRESS = ["t", "source", "grid", "x", "y"]
 
 # Edges within an eighth of the box's size guarantee an overlap of (7/9)**2 of the union.
 _STEPS_PER_SIZE = 8
 # Neighbours are sought in tiles of this many seconds and this many box sizes.
 _TILE_SECONDS = 4
-_TILE_SIZES = 4
+_TILE_SIZES = 4.0
+# Where a camera has more cells than this in those seconds, finer tiles divide the work.
+_CROWDED_CELLS = 500
+_CROWDED_TILE_SIZES = 0.5
 # Keeps floating-point error from excluding a pair that lies exactly on a bound.
 _SLACK = 1.001
 
@@ -156,43 +160,70 @@ def _possible_neighbours(cells: DataFrame) -> DataFrame:
     filed under the tile of its centre, in a grid for its size; it searches the tiles that it covers
     in that grid and the next coarser one.
     """
-    hull, first = Box.named("hull."), Box.named("first.")
-    summary = F.struct("scale", "node", "observations", "first", "last", "hull", "least_area")
-    sized = cells.withColumn("scale", _scale(F.greatest(first.width, first.height)))
-    second, grid = F.col("second"), F.col("grid")
+    first = Box.named("first.")
+    sized = cells.withColumn("scale", _scale(F.greatest(first.width, first.height))).withColumn(
+        "summary", F.struct("scale", "node", "observations", "first", "last", "hull", "least_area")
+    )
+    crowds = cells.groupBy("source", _time_tile().alias("t")).count()
+    crowded = broadcast_if_small(materialize(crowds.where(F.col("count") > _CROWDED_CELLS)))
+    # Spark's size estimate overlooks the tiles per cell and could broadcast far too much.
+    filed = _filed(sized, crowded).hint("merge")
+
+    silence = "greatest(other.first.micros - one.last.micros, one.first.micros - other.last.micros)"
+    most_shared = Box.named("one.hull.").shared_area(Box.named("other.hull."))
+    return (
+        _searching(sized, crowded)
+        .join(filed, _ADDRESS)
+        .where(Box.named("reach_").contains(F.col("centre_x"), F.col("centre_y")))
+        .where("(one.scale, one.node) < (other.scale, other.node)")
+        .where(f"{silence} <= {MICROS}")
+        .where(most_shared * (3 * _SLACK) >= F.expr("one.least_area + other.least_area"))
+    )
 
-    def tile(value: Column) -> Column:
-        return F.floor(value / (grid * _TILE_SIZES))
 
-    def tiles(low: Column, high: Column) -> Column:
-        # A filed cell stands for members whose centres are up to a step from its first one's.
-        step = grid * (_SLACK / _STEPS_PER_SIZE)
-        return F.explode(F.sequence(tile(low - step), tile(high + step)))
+def _time_tile(seconds_later: int = 0) -> Column:
+    return F.floor((F.col("second") + seconds_later) / _TILE_SECONDS)
 
-    def time_tile(offset: int) -> Column:
-        return F.floor((second + offset) / _TILE_SECONDS)
 
-    centre_x, centre_y = first.centre
-    filed = sized.withColumn("grid", F.col("scale")).withColumns(
-        {"t": time_tile(0), "x": tile(centre_x), "y": tile(centre_y)}
+def _with_tile_size(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    sizes = F.when(F.isnull("count"), _TILE_SIZES).otherwise(_CROWDED_TILE_SIZES)
+    marked = join_null_safe(rows, crowded, ["t", "source"], "left")
+    return marked.withColumn("tile_size", F.col("grid") * sizes)
+
+
+def _filed(sized: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each cell, as `other`, at the address of its first member's centre."""
+    centre_x, centre_y = Box.named("first.").centre
+    placed = sized.withColumns(
+        {"t": _time_tile(), "grid": F.col("scale"), "centre_x": centre_x, "centre_y": centre_y}
     )
-    largest_partner = F.greatest(hull.width, hull.height) * (2 * _SLACK)
-    searching = (
-        sized.withColumn("grid", F.expr("explode(array(scale, scale * 2, scale * 4))"))
-        .where(grid <= largest_partner)
-        .withColumn("t", F.explode(F.sequence(time_tile(-1), time_tile(1))))
-        .withColumn("x", tiles(hull.left, hull.right))
-        .withColumn("y", tiles(hull.top, hull.bottom))
+    return (
+        _with_tile_size(placed, crowded)
+        .withColumns({axis: F.expr(f"floor(centre_{axis} / tile_size)") for axis in "xy"})
+        .selectExpr(*_ADDRESS, "centre_x", "centre_y", "summary AS other")
     )
-    address = ["t", "source", "grid", "x", "y"]
-    # Spark's size estimate overlooks the tiles per cell and could broadcast far too much.
-    candidates = searching.select(*address, summary.alias("one")).join(
-        filed.select(*address, summary.alias("other")).hint("merge"), address
+
+
+def _searching(sized: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each cell, as `one`, at every address within its `reach`."""
+    hull, grid = Box.named("hull."), F.col("grid")
+    # A filed cell stands for members whose centres are up to a step from its first one's.
+    step = grid * (_SLACK / _STEPS_PER_SIZE)
+    reach = Box(hull.left - step, hull.top - step, hull.right + step, hull.bottom + step)
+    reach_columns = {f"reach_{edge}": value for edge, value in reach._asdict().items()}
+
+    def tiles(low: str, high: str) -> Column:
+        return F.expr(f"explode(sequence(floor({low} / tile_size), floor({high} / tile_size)))")
+
+    placed = (
+        sized.withColumn("grid", F.expr("explode(array(scale, scale * 2, scale * 4))"))
+        .where(grid <= F.greatest(hull.width, hull.height) * (2 * _SLACK))
+        .withColumn("t", F.explode(F.sequence(_time_tile(-1), _time_tile(1))))
+        .withColumns(reach_columns)
     )
-    silence = "greatest(other.first.micros - one.last.micros, one.first.micros - other.last.micros)"
-    most_shared = Box.named("one.hull.").shared_area(Box.named("other.hull."))
     return (
-        candidates.where("(one.scale, one.node) < (other.scale, other.node)")
-        .where(f"{silence} <= {MICROS}")
-        .where(most_shared * (3 * _SLACK) >= F.expr("one.least_area + other.least_area"))
+        _with_tile_size(placed, crowded)
+        .withColumn("x", tiles("reach_left", "reach_right"))
+        .withColumn("y", tiles("reach_top", "reach_bottom"))
+        .selectExpr(*_ADDRESS, *reach_columns, "summary AS one")
     )

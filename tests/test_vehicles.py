@@ -53,8 +53,9 @@ def tracks_from_all_pairs(observations):
     return {(min(track), max(track)[0], len(track)) for track in track_of.values()}
 
 
-@pytest.mark.parametrize("unit", [1, 1 / 1024])
-def test_tracks_against_all_pairs(spark, unit):
+@pytest.mark.parametrize("unit, crowded_cells", [(1, 500), (1 / 1024, 500), (1, 15)])
+def test_tracks_against_all_pairs(spark, monkeypatch, unit, crowded_cells):
+    monkeypatch.setattr("platelake.vehicles.tracks._CROWDED_CELLS", crowded_cells)
     draw, observations = random.Random(4), set()
     for _ in range(450):
         second, left, top = draw.randrange(150), draw.randrange(-90, 90), draw.choice([0, 8, 250])
