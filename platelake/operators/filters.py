@@ -66,8 +66,3 @@ def limit_rows(df: DataFrame, order_by: str, limit: int = DEFAULT_LIMIT) -> Data
 def json_records(df: DataFrame, *keep: str) -> DataFrame:
     """The columns named in `keep`, and the whole row as a JSON `record` with text values."""
     return df.select(*keep, json_record(df.schema).alias("record"))
-
-
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """Export a table as text files with one JSON record on each line."""
-    json_records(df).write.mode("overwrite").text(path)

@@ -6,30 +6,41 @@ from pyspark.sql import functions as F
 from platelake.dictionary import EVENT_TIME
 from platelake.functions.text import normalize_plate
 from platelake.operators.spelling import with_edit_patterns
+from platelake.runtime import materialize
 from platelake.serving.requests import requested_plates
 
 
-def _by_pattern(texts: DataFrame, column: str) -> DataFrame:
-    normal = f"normal_{column}"
-    return with_edit_patterns(texts.withColumn(normal, normalize_plate(column)), normal)
-
-
 def fuzzy_plate_lookup(requests: DataFrame, plates: DataFrame) -> DataFrame:
     """Each requested `term` with every stored `plate_text` at most one edit away.
 
     Case, spaces and hyphens are ignored. Both sides are first reduced to distinct texts and then
-    joined on their edit patterns, so that only true matches ever meet.
+    joined on their edit patterns, so that only true matches ever meet. A pattern travels with a
+    hash of its text, so what is shuffled for a long text grows only with its length.
     """
-    terms = requested_plates(requests).selectExpr("plate_text AS term")
-    stored = plates.groupBy(F.col("plateText").alias("plate_text")).agg(
+    counted = plates.groupBy(F.col("plateText").alias("plate_text")).agg(
         F.count("*").alias("stored_rows"), F.max(EVENT_TIME).alias("last_seen")
     )
+    stored = _normalized(counted, "plate_text")
+    terms = _normalized(requested_plates(requests).selectExpr("plate_text AS term"), "term")
     # Spark's size estimate overlooks the many patterns per text and could broadcast far too much.
-    patterns = _by_pattern(terms, "term").hint("merge")
+    asked = _patterns(terms, "term").hint("merge")
     distance = F.levenshtein("normal_term", "normal_plate_text", 1).alias("distance")
     return (
-        patterns.join(_by_pattern(stored, "plate_text"), "pattern")
+        asked.join(_patterns(stored, "plate_text"), "pattern")
+        .drop("pattern")
+        .distinct()
+        .join(terms, "term_hash")
+        .join(stored, "plate_text_hash")
         .select("term", "plate_text", distance, "stored_rows", "last_seen")
         .where("distance >= 0")
-        .distinct()
     )
+
+
+def _normalized(texts: DataFrame, column: str) -> DataFrame:
+    normal = normalize_plate(column)
+    forms = {f"normal_{column}": normal, f"{column}_hash": F.xxhash64(normal)}
+    return materialize(texts.withColumns(forms))
+
+
+def _patterns(normalized: DataFrame, column: str) -> DataFrame:
+    return with_edit_patterns(normalized, f"normal_{column}").select("pattern", f"{column}_hash")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platelake.operators import filters
 from platelake.runtime import work_dir
-from platelake.serving import answers, fuzzy, requests
+from platelake.serving import answers, export, fuzzy, requests
 from platelake.serving.lookup import SERVED_TABLES, open_for_lookup
 from platelake.serving.lookup import lookup as look_up
 from platelake.sources.datasets import load_requests
@@ -40,7 +40,7 @@ def limit_rows(spark: SparkSession, data_dir: str, table_name: str = "makeModelY
 def json_records(spark: SparkSession, data_dir: str, table_name: str = "country") -> DataFrame:
     """Export a stored table as JSON lines, and return each row's id and record."""
     table = without_event_date(read_table(spark, data_dir, table_name))
-    filters.write_json_lines(table, work_dir(spark, "records"))
+    export.write_json_lines(table, work_dir(spark, "records"))
     return filters.json_records(table, id_column(table))
 
 

@@ -25,6 +25,13 @@ _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _MOST_FOLDERS_WITHOUT_JOB = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Overwriting empties a folder, so a mistyped path must not hold anything but a table."""
+    for name in Location(spark, path).names():
+        if not name.startswith("part-") and "=" not in name:
+            raise ValueError(f"{path} holds {name}, so it is not a table that may be replaced")
+
+
 def write_partitioned(
     df: DataFrame, path: str, *by: str, replace: str = "table", rebalance: bool = True
 ) -> None:
@@ -36,7 +43,9 @@ def write_partitioned(
     """
     if replace not in _OVERWRITE_MODES:
         raise ValueError(f"replace must be 'table' or 'partitions', not {replace!r}")
-    spark, rows = df.sparkSession, df.hint("rebalance", *by) if rebalance else df
+    spark = df.sparkSession
+    require_replaceable(spark, path)
+    rows = df.hint("rebalance", *by) if rebalance else df
     writer = rows.write.options(partitionOverwriteMode=_OVERWRITE_MODES[replace], **_PLATE_INDEX)
     # A small write spends its time opening files, so it should not be merged into a single task.
     with session_setting(spark, _SMALLEST_TASK, "1b"), compact_timestamps(spark):
@@ -71,6 +80,7 @@ def save(df: DataFrame, path: str, *by: str) -> DataFrame:
     if by:
         write_partitioned(df, path, *by)
     else:
+        require_replaceable(df.sparkSession, path)
         with compact_timestamps(df.sparkSession):
             df.write.mode("overwrite").parquet(path)
     return read_parquet(df.sparkSession, path, df.schema)

@@ -46,15 +46,17 @@ class Location:
         if target.exists() or not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
+    def names(self) -> list[str]:
+        """What this folder holds, without the hidden entries that Spark's readers ignore."""
+        children = self._fs.listStatus(self._hadoop_path) if self.exists() else ()
+        names = [child.getPath().getName() for child in children]
+        return [name for name in names if not name.startswith(("_", "."))]
+
     def move_into(self, target: "Location") -> None:
         """Move this folder's data, if it exists, into `target`. Nothing there is replaced."""
-        children = self._fs.listStatus(self._hadoop_path) if self.exists() else ()
-        for child in children:
-            name = child.getPath().getName()
-            if name.startswith(("_", ".")):
-                continue
+        for name in self.names():
             source, destination = self / name, target / name
-            if child.isDirectory() and destination.exists():
+            if self._fs.isDirectory(destination._hadoop_path):
                 source.move_into(destination)
             else:
                 source.rename(destination)

@@ -5,7 +5,7 @@ import pytest
 
 from platelake.cli import build_parser, run
 from platelake.sources.lake import read_table
-from tests.builders import frame, log_file, plate
+from tests.builders import frame, frames, log_file, plate
 from tests.comparison import rows
 
 
@@ -49,6 +49,26 @@ def test_the_streaming_jobs_feed_each_other(spark, platelake, folder, spool):
     assert rows(cars, "plateText") == [("AB123CD",), ("ZZ999ZZ",)]
 
 
+def test_upkeep_commands(spark, platelake, folder):
+    staging, lake, compacted = f"{folder}/staging", f"{folder}/lake", f"{folder}/compacted"
+    frames(spark, frame(0, plate())).write.parquet(staging)
+
+    platelake("merge-load", staging=staging, lake=lake, load_no=1)
+    platelake("replace-days", staging=staging, lake=lake, table="color")
+    platelake("compact", lake=lake, destination=compacted)
+    checks = f"{folder}/checks"
+    assert platelake("check-days", lake=compacted, destination=checks, days="2024-12-02") == 0
+    assert spark.read.parquet(f"{checks}/results").count() == 6
+
+    archive, restored = f"{folder}/archive", f"{folder}/restored"
+    zones = {"staging": staging, "active": f"{folder}/active", "archive": archive}
+    platelake("archive-aged", as_of="2025-01-13", **zones)
+    days = {"first_day": "2024-12-01", "last_day": "2024-12-03"}
+    platelake("restore", archive=archive, destination=restored, **days)
+    platelake("refresh-dashboard", staging=restored, dashboard=f"{folder}/board", periods="month")
+    assert spark.read.parquet(f"{folder}/board/month").count() == 4
+
+
 def test_a_named_query_writes_its_report(spark, platelake, folder, odd_dir):
     platelake("query", name="row_counts", data_dir=odd_dir, report=f"{folder}/report")
     assert spark.read.parquet(f"{folder}/report").count() == 6

@@ -72,11 +72,19 @@ def test_leaves_are_listed_depth_first(spark):
 
 
 def test_schemas_are_reported_as_stored(spark, data_dir):
-    report = rows(queries.schema_report(spark, data_dir))
-    assert len({name for name, *_ in report}) == 8
-    assert ("frame_logs", "timestamp", "string", 2) in report
-    assert ("frame_logs_v2", "timestamp", "bigint", 2) in report
-    assert ("lake_plate", "plateWarpedBox_id", "bigint", 1) in report
+    types = {"INT32": "int", "INT64": "bigint", "DOUBLE": "double", "BYTE_ARRAY": "string"}
+    names = ["frame_logs", "frame_logs_v2", *[stored.export_name for stored in TABLES.values()]]
+    expected = [
+        (
+            name,
+            leaf.path.replace(".list.element", "[]"),
+            "timestamp" if leaf.logical_type.type == "TIMESTAMP" else types[leaf.physical_type],
+            position,
+        )
+        for name in names
+        for position, leaf in enumerate(pq.ParquetFile(f"{data_dir}/{name}.parquet").schema, 1)
+    ]
+    assert_rows(queries.schema_report(spark, data_dir), expected)
 
 
 def test_differences_from_the_dictionary_are_named(spark, odd_dir):
@@ -128,3 +136,13 @@ def test_schema_discovery_goes_by_how_values_are_written(spark):
             ("a[][]", "integer", 2, 1),
         ],
     )
+
+
+def test_hostile_contents_stop_nothing(spark):
+    # Made up for the test: bytes that are not UTF-8, endless nesting, and half a surrogate pair.
+    contents = [b"\xff\xfe{}", b'{"a":' + b"[" * 100_000, b'{"\\ud800": 1}']
+    arrived = table(spark, "raw binary", [(content,) for content in contents]).selectExpr(
+        "'a.json' AS path", "'cam-1' AS source", "now() AS modified_at", "string(raw) AS content"
+    )
+    assert rows(file_checks.ingest_health(arrived), "corrupt", "well_formed") == [(2, 1)]
+    assert rows(file_checks.infer_log_schema(arrived), "json_type") == [("integer",)]

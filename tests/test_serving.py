@@ -3,8 +3,10 @@ import json
 import pytest
 
 from platelake.operators import joins
-from platelake.operators.filters import json_records, write_json_lines
+from platelake.operators.filters import json_records
 from platelake.serving import answers
+from platelake.serving.export import write_json_lines
+from platelake.serving.fuzzy import fuzzy_plate_lookup
 from platelake.serving.lookup import lookup
 from platelake.sources.lake import read_lake, write_lake
 from tests.builders import at, lake, requests
@@ -107,6 +109,15 @@ def test_a_request_log_gets_the_answers_of_single_lookups(
         assert summary[number] == (number, 400, None, None, None)
 
 
+def test_long_texts_are_matched_over_their_whole_length(spark):
+    term = "AB12" * 1_500
+    texts = [term.lower(), term[:-1], term[:-2]]
+    plates = lake(spark, plate=[{"plate_id": n, "plateText": t} for n, t in enumerate(texts)])
+    asked = requests(spark, body("plate", {"plateText": term}, 1))
+    found = fuzzy_plate_lookup(asked, plates["plate"])
+    assert rows(found, "distance", "plate_text") == [(0, texts[0]), (1, texts[1])]
+
+
 def test_an_export_has_one_record_on_each_line(spark, folder):
     write_json_lines(lake(spark, color=[(1, None, "a\nb", 97.0, at(0))])["color"], folder)
     [(line,)] = rows(spark.read.text(folder))

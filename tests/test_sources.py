@@ -119,6 +119,13 @@ def test_a_write_replaces_the_table_or_only_its_days(spark, folder, session_mode
     assert ("event_date", "date") in stored.dtypes
 
 
+def test_a_folder_that_is_no_table_is_never_replaced(spark, folder):
+    write_spool(folder, {"notes.txt": "keep me"})
+    with pytest.raises(ValueError, match="not a table"):
+        write_partitioned(spark.range(1).selectExpr("id", "1 AS day"), folder, "day")
+    assert Path(folder, "notes.txt").exists()
+
+
 def test_a_hot_day_is_written_by_several_tasks(spark, folder):
     df = spark.range(0, 200_000, 1, 8).selectExpr("id", "if(id % 100 = 0, 2, 1) AS day")
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
