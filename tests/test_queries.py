@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
+from pathlib import Path
 
 import pytest
 
@@ -52,5 +53,7 @@ def test_query_matches_its_sql(comparisons, name, dataset):
     comparisons[name, dataset].result()
 
 
-def test_every_query_says_what_it_does():
-    assert all(query.__doc__ for query in QUERIES.values())
+def test_the_list_of_queries_is_up_to_date():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__} |" in listed
