@@ -1,5 +1,7 @@
 """Control over how often a costly expression is evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ def computed_once(value: Column) -> Column:
     fields are not pruned through such a filter, so select those that are needed beforehand.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` evaluated once however often `body` and its loops use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from platelake.operators.joins import broadcast_if_small, join_null_safe
 from platelake.runtime import materialize
 
 # Up to this rank, Spark by default drops the surplus rows of a group before it shuffles them.
@@ -98,3 +99,26 @@ def _number_in_ranges(
     bucketed = materialize(ranges.withColumns({"bucket": F.spark_partition_id(), "_row": F.lit(1)}))
     numbered = running_totals(bucketed, keys, order, ["_row"])
     return numbered.select(*df.columns, F.col("_row_so_far").alias("position"))
+
+
+def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's `position` in its group by `order`: from 0, without gaps, ties in any order.
+
+    Spark sorts the rows into even ranges, which are stored with each row's place in its range. A
+    group of any size is therefore shuffled once, and only its count per range is brought together.
+    """
+    # The input partition breaks ties, so that a flood of equal rows can span several ranges.
+    spread = df.withColumn("_origin", F.spark_partition_id())
+    ranges = spread.repartitionByRange(*keys, *order, "_origin").sortWithinPartitions(*keys, *order)
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(ranges.drop("_origin").withColumns(places))
+
+    runs = placed.groupBy(*keys, "_range").agg(
+        F.min("_place").alias("_first"), F.count("*").alias("_rows")
+    )
+    rows_before = F.sum("_rows").over(_up_to_current_row(keys, ["_range"])) - F.col("_rows")
+    shifts = materialize(
+        runs.select(*keys, "_range", (rows_before - F.col("_first")).alias("_shift"))
+    )
+    shifted = join_null_safe(placed, broadcast_if_small(shifts), [*keys, "_range"])
+    return shifted.withColumn("position", F.expr("_place + _shift")).drop(*places, "_shift")

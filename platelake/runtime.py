@@ -20,6 +20,8 @@ from platelake.storage import TemporaryFolder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _settings_lock = threading.Lock()
 _held_settings: dict[tuple[int, str], list[str | None]] = {}
 
@@ -62,7 +64,9 @@ def _store(df: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
     spark = df.sparkSession
     path = work_dir(spark, "intermediate")
     folder = TemporaryFolder(spark, path)
-    with compact_timestamps(spark):
+    # The table replaces the shuffles behind it, which would else wait for garbage collection.
+    freed_shuffles = session_setting(spark, _SHUFFLE_CLEANUP, "true")
+    with compact_timestamps(spark), freed_shuffles:
         df.write.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path), folder
 
