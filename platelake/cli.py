@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from platelake.commands import COMMANDS
-from platelake.runtime import materialize
+from platelake.runtime import materialize, releasing_tables
 from platelake.session import build_session
 
 SHOWN_ROWS = 100
@@ -47,6 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+@releasing_tables()
 def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run a parsed command and show its result. Returns 1 if a check has failed, else 0."""
     options = dict(vars(arguments))

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -24,6 +25,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _settings_lock = threading.Lock()
 _held_settings: dict[tuple[int, str], list[str | None]] = {}
+_tables_to_release: ContextVar[list[TemporaryFolder]] = ContextVar("tables_to_release")
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
@@ -42,12 +44,36 @@ def work_dir(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into a table in the shared folder, kept until the application ends.
+    """Compute `df` once into a table in the shared folder.
 
     The table outlives any executor, freezes generated ids, is read column by column, and gives
-    the optimizer a true size to choose joins by.
+    the optimizer a true size to choose joins by. It is kept until the surrounding
+    `releasing_tables` block ends, or else the application.
     """
-    return _store(df)[0]
+    stored, folder = _store(df)
+    _tables_to_release.get([]).append(folder)
+    return stored
+
+
+@contextmanager
+def releasing_tables() -> Iterator[None]:
+    """Remove the tables that `materialize` makes in this block. Write results before it ends."""
+    folders: list[TemporaryFolder] = []
+    token = _tables_to_release.set(folders)
+    try:
+        yield
+    finally:
+        _tables_to_release.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def materialize_result(job: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what a job returns, and release the tables that it made on the way."""
+    with releasing_tables():
+        stored, folder = _store(job())
+    _tables_to_release.get([]).append(folder)
+    return stored
 
 
 @contextmanager
@@ -77,7 +103,10 @@ def in_parallel(
     """Run an action for each of a few items at once, so that their jobs share the cluster."""
     items = list(items)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in running]
 
 

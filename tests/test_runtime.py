@@ -4,7 +4,15 @@ from urllib.parse import urlparse
 
 import pytest
 
-from platelake.runtime import in_parallel, materialized, session_setting, work_dir
+from platelake.runtime import (
+    in_parallel,
+    materialize,
+    materialize_result,
+    materialized,
+    releasing_tables,
+    session_setting,
+    work_dir,
+)
 from platelake.sources.loads import LoadLog
 from platelake.storage import Location, TemporaryFolder
 from tests.comparison import rows
@@ -30,6 +38,21 @@ def test_an_intermediate_table_is_removed_after_its_block(spark):
     assert not location.exists()
 
 
+def test_a_job_releases_its_tables_once_its_result_is_stored(spark):
+    files = []
+
+    def job():
+        parts = in_parallel(spark, materialize, [spark.range(2), spark.range(3)])
+        files.extend(Path(urlparse(part.inputFiles()[0]).path) for part in parts)
+        return parts[0].union(parts[1])
+
+    with releasing_tables():
+        result = materialize_result(job)
+        assert result.count() == 5 and not any(file.exists() for file in files)
+        own_file = Path(urlparse(result.inputFiles()[0]).path)
+    assert not own_file.exists()
+
+
 def test_an_existing_folder_never_becomes_temporary(spark, folder):
     with pytest.raises(FileExistsError):
         TemporaryFolder(spark, folder)
