@@ -40,7 +40,7 @@ class LoadLog:
         `prepare` gets a folder in which to replace one table for each that it adds rows to, under
         the same name and with the same partitions. It may return `notes` for the next load.
         """
-        last = self.last_applied()
+        last = self.last_applied(expected=load_no - 1)
         if not 1 <= load_no <= last + 1:
             raise ValueError(f"the next load is {last + 1}, not {load_no}")
         self._incoming(last).move_into(self._root)
@@ -49,14 +49,22 @@ class LoadLog:
             self._marker(load_no).publish_text(json.dumps(notes or {}))
             self._incoming(load_no).move_into(self._root)
 
-    def last_applied(self) -> int:
-        return self._marker("*").count_matches()
+    def last_applied(self, expected: int = 0) -> int:
+        """The highest load with a marker. Markers have no gaps, so a few probes find it."""
+        last = expected if self._marker(expected).exists() else 0
+        step = 1
+        while self._marker(last + step).exists():
+            last, step = last + step, step * 2
+        while step := step // 2:
+            if self._marker(last + step).exists():
+                last += step
+        return last
 
     def notes(self, load_no: int) -> dict:
         """What a load has left for the next one. Before the first load there is nothing."""
         return json.loads(self._marker(load_no).read_text()) if load_no else {}
 
-    def _marker(self, load_no: int | str) -> Location:
+    def _marker(self, load_no: int) -> Location:
         return self._folder / f"{load_no}.json"
 
     def _incoming(self, load_no: int) -> Location:

@@ -1,9 +1,12 @@
 """Small operations on any Hadoop-compatible file system: HDFS, object stores, local disk."""
 
 import copy
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_MOVES = 16
+
 
 class Location:
     """A path, resolved with the session's Hadoop settings."""
@@ -53,13 +56,23 @@ class Location:
         return [name for name in names if not name.startswith(("_", "."))]
 
     def move_into(self, target: "Location") -> None:
-        """Move this folder's data, if it exists, into `target`. Nothing there is replaced."""
-        for name in self.names():
-            source, destination = self / name, target / name
+        """Move this folder's data, if it exists, into `target`. Nothing there is replaced.
+
+        A folder that `target` lacks is moved whole. Many moves run at once, because each mostly
+        waits for the storage.
+        """
+
+        def move(entry: str) -> list[str]:
+            source, destination = self / entry, target / entry
             if self._fs.isDirectory(destination._hadoop_path):
-                source.move_into(destination)
-            else:
-                source.rename(destination)
+                return [f"{entry}/{name}" for name in source.names()]
+            source.rename(destination)
+            return []
+
+        entries = self.names()
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            while entries:
+                entries = [entry for below in pool.map(move, entries) for entry in below]
 
     def read_text(self) -> str:
         stream = self._fs.open(self._hadoop_path)
