@@ -5,11 +5,13 @@ into text when a string is asked for. Both would let damaged logs into the lake
 """
 
 import operator
+import re
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
 from platelake.functions.numbers import decimal_text
 from platelake.functions.times import utc_text
@@ -53,15 +55,14 @@ def parse_document(text: Column | str, schema: StructType) -> Column:
     # The text is parsed as the first of two list elements. The second is a checksum, which the
     # parser finds in its place only if the text ended right after one complete value.
     checksum = F.xxhash64(text)
-    listed = F.concat(
-        F.lit('{"values":['), text, F.lit(',{"_checksum":'), checksum.cast("string"), F.lit("}]}")
-    )
-    element = record(_with_texts_unread(schema), _checksum=LONG)
+    end = F.concat(F.lit(',{"_checksum":'), checksum.cast("string"), F.lit("}]}"))
+    listed = F.concat(F.lit('{"values":['), _with_long_numbers_marked(text, schema), end)
+    element = record(_with_texts_unread(schema), _checksum=ANY_JSON)
     parsed = F.from_json(listed, record(values=ArrayType(element), damaged=TEXT), _STRICT)
 
     def is_sound(result: Column) -> Column:
-        document, end = F.get(result["values"], 0), F.get(result["values"], 1)
-        is_whole = result["damaged"].isNull() & (end["_checksum"] == checksum)
+        document, after = F.get(result["values"], 0), F.get(result["values"], 1)
+        is_whole = result["damaged"].isNull() & (after["_checksum"].try_cast(LONG) == checksum)
         return is_whole & document.isNotNull() & _texts_fit(document, schema)
 
     def typed(result: Column) -> Column:
@@ -72,6 +73,32 @@ def parse_document(text: Column | str, schema: StructType) -> Column:
     return F.get(F.transform(F.filter(F.array(parsed), is_sound), typed), 0)
 
 
+def _with_long_numbers_marked(text: Column | str, schema: StructType) -> Column:
+    """Respell the very long numbers of which a variant would not tell whether they are whole.
+
+    A variant makes a double of over 38 digits, so these are quoted where `schema` wants text. It
+    drops a fraction of zeros, so one after 19 or more digits gets an exponent.
+    """
+    fields = list(_leaf_fields(schema))
+
+    def value_of(*types: DataType) -> str:
+        names = sorted({re.escape(field.name) for field in fields if field.dataType in types})
+        return rf'("(?:{"|".join(names) or "(?!)"})"\s*+:\s*+)'
+
+    whole = value_of(TEXT) + r"(-?[1-9]\d{38,}+)(?![.eE])"
+    zero_fraction = value_of(TEXT, ANY_JSON) + r"(-?\d{19,}+\.0++)(?![\deE])"
+    marked = F.regexp_replace(F.regexp_replace(text, whole, '$1"$2"'), zero_fraction, "$1$2e0")
+    return F.coalesce(F.when(F.regexp_like(text, F.lit(r":\s*+-?\d{19}")), marked), text)
+
+
+def _leaf_fields(schema: StructType) -> Iterator[StructField]:
+    for field in schema:
+        inner = field.dataType
+        while isinstance(inner, ArrayType):
+            inner = inner.elementType
+        yield from _leaf_fields(inner) if isinstance(inner, StructType) else [field]
+
+
 def _with_texts_unread(data_type: DataType) -> DataType:
     """`data_type` with variants for its strings, so that their JSON types can be checked."""
     if isinstance(data_type, StructType):

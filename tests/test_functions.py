@@ -101,12 +101,15 @@ def test_only_one_whole_object_of_the_right_types_is_a_document(spark):
         ' {\n"frame_id": 1, "extra": [{"a": 1, "a": 2}]}\n',
         '{"damaged": "x", "values": 1, "timestamp": 123456789012345678901234}',
         '{"plates": [null, {"warpedBox": [1, 2.5, null], "text": null}]}',
+        '{"frame_id": 1, "_checksum": "ab12"}',
+        '{"plates": [{"text": N, "car": {"confidence": N}}]}'.replace("N", "9" * 40),
     ]
     corrupt = [
         *[None, "", " ", "null", "1", "[{}]", "{", "{} x", "{}{}", "{},{}", "{}]}", "{'a': 1}"],
         *['{"a": NaN}', '{"a": 1,}', '{"frame_id": "1"}', '{"frame_id": 9223372036854775808}'],
         *['{"timestamp": 1.0}', '{"timestamp": false}', '{"plates": [{"text": ["a"]}]}'],
         '{"plates": [{"confidences": ["NaN"]}]}',
+        '{"plates": [{"text": 10000000000000000000.0}]}',
         '{"plates": [{"car": {"color": [{"name": "red"}, {"name": {}}]}}]}',
     ]
     is_sound = parse_document("value", LOG_DOCUMENT).isNotNull()
