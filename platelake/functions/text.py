@@ -5,6 +5,8 @@ import fnmatch
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from platelake.functions.evaluation import let
+
 
 def non_empty(text: Column | str) -> Column:
     """`text`, with null in place of empty text."""
@@ -21,6 +23,24 @@ def within_edits(one: Column | str, other: Column | str, edits: int = 1) -> Colu
     return F.levenshtein(one, other, edits) >= 0
 
 
+def within_one_edit(one: str, other: str) -> Column:
+    """Like `within_edits`, for texts of any length: it skips their common start by bisection."""
+
+    def lengthen(common: Column, bit: Column) -> Column:
+        longer = common + F.pow(2, bit).cast("int")
+        fits = (longer <= F.length(one)) & (F.left(one, longer) == F.left(other, longer))
+        return F.when(fits, longer).otherwise(common)
+
+    def rests_agree(common: Column) -> Column:
+        def rest(text: str, skipped: int) -> Column:
+            return F.substr(text, common + skipped + 1)
+
+        return rest(one, 1).isin(rest(other, 0), rest(other, 1)) | (rest(one, 0) == rest(other, 1))
+
+    bits = F.sequence(F.length(F.bin(F.length(one))) - 1, F.lit(0))
+    return let(F.aggregate(bits, F.lit(0), lengthen), rests_agree)
+
+
 def file_name(path: Column | str) -> Column:
     """The part of a path after its last '/'."""
     return F.substring_index(path, "/", -1)

@@ -11,12 +11,13 @@ from pyspark.sql.types import IntegralType, NumericType, StructField
 from platelake.dictionary import EVENT_TIME
 from platelake.functions.documents import json_record
 from platelake.functions.times import event_time_value
-from platelake.operators.ranking import MAP_SIDE_RANK_LIMIT, first_rows
 from platelake.schemas import TEXT, TIMESTAMP
 
 DEFAULT_LIMIT = 100
 MAX_LONG = 2**63 - 1
 
+_HISTOGRAM_BITS = 13
+
 
 def equality_filter(df: DataFrame, filters: Mapping[str, object]) -> DataFrame:
     """The rows that equal every filter value. Column names are matched ignoring case.
@@ -54,13 +55,39 @@ def _equals(field: StructField, value: object) -> Column:
 
 
 def limit_rows(df: DataFrame, order_by: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """The `limit` rows that are lowest in `order_by`, so that every run gives the same ones."""
+    """The `limit` rows with the lowest whole-number ids in `order_by`, in that order, nulls first.
+
+    Counts over the id column show where the limit falls. Only the rows up to that id are then read
+    and sorted, by as many tasks as they need, so no limit copies a table or ends in one task.
+    """
     if type(limit) is not int or limit < 0:
         raise ValueError(f"the limit must be a whole number from 0, not {limit!r}")
-    if limit <= MAP_SIDE_RANK_LIMIT:
-        return df.orderBy(order_by).limit(limit)
-    # A plain limit would gather all its rows in one task.
-    return first_rows(df, [], [order_by], min(limit, MAX_LONG)).drop("position")
+    row_id = F.col(order_by)
+    counts = F.count("*"), F.count_if(row_id.isNull())
+    rows, nulls, lowest, highest = df.agg(*counts, F.min(row_id), F.max(row_id)).first()
+    if rows <= limit:
+        return df.orderBy(row_id)
+    if limit <= nulls:
+        return df.where(row_id.isNull()).limit(limit)
+    last_id, copies = _id_at_rank(df, row_id, lowest, highest, limit - nulls)
+    before = df.where(row_id.isNull() | (row_id < last_id))
+    return before.unionByName(df.where(row_id == last_id).limit(copies)).orderBy(row_id)
+
+
+def _id_at_rank(df: DataFrame, row_id: Column, low: int, high: int, rank: int) -> tuple[int, int]:
+    """The id at a rank from 1, and how many rows of that id the rank takes in.
+
+    Each histogram has a few thousand bins, and the next looks only inside the bin of the rank.
+    """
+    while low < high:
+        shift = max((high - low).bit_length() - _HISTOGRAM_BITS, 0)
+        bins = df.where(row_id.between(low, high)).groupBy(F.shiftright(row_id, shift))
+        histogram = bins.agg(F.min(row_id), F.max(row_id), F.count("*")).collect()
+        for _, low, high, rows in sorted(histogram):
+            if rank <= rows:
+                break
+            rank -= rows
+    return low, rank
 
 
 def json_records(df: DataFrame, *keep: str) -> DataFrame:

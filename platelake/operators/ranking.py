@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from platelake.operators.joins import broadcast_if_small, join_null_safe
 from platelake.runtime import materialize
 
-# Up to this rank, Spark by default drops the surplus rows of a group before it shuffles them.
-MAP_SIDE_RANK_LIMIT = 1_000
-
 _VALUES_PER_BUCKET_BITS = 16
 _SLICE = ["_slice_hash", "_slice"]
 
@@ -31,15 +28,22 @@ def _slice(keys: Sequence[str]) -> list[Column]:
     return [value.alias(name) for name, value in zip(_SLICE, (F.xxhash64(identity), identity))]
 
 
-def bucket_offsets(df: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """Per group and `bucket`: `<weight>_before` that bucket, and the group's `<weight>_total`."""
+def bucket_offsets(
+    df: DataFrame, keys: Sequence[str], weights: Sequence[str], keep: Column | None = None
+) -> DataFrame:
+    """Per group and `bucket`: `<weight>_before` that bucket, and the group's `<weight>_total`.
+
+    `keep` is a condition on those and on the keys, for when only some buckets are of interest.
+    """
     sums = df.groupBy(*keys, "bucket").agg(*[F.sum(name).alias(name) for name in weights])
     running, whole = _up_to_current_row(keys, ["bucket"]), Window.partitionBy(*keys)
-    return sums.select(
+    offsets = sums.select(
+        *keys,
         *_slice(keys),
         *[(F.sum(name).over(running) - F.col(name)).alias(f"{name}_before") for name in weights],
         *[F.sum(name).over(whole).alias(f"{name}_total") for name in weights],
     )
+    return (offsets if keep is None else offsets.where(keep)).drop(*keys)
 
 
 def running_totals(
@@ -65,11 +69,15 @@ def running_totals(
     return sliced.withColumns(totals).drop(*_SLICE, *[f"{name}_before" for name in weights])
 
 
+def value_bucket(value: str) -> Column:
+    """A `bucket` for whole numbers, which holds a bounded number of different ones."""
+    return F.shiftright(value, _VALUES_PER_BUCKET_BITS)
+
+
 def value_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct whole numbers in `value`, with `rows`, `rows_so_far`, `rows_total`."""
     counts = df.groupBy(*keys, value).agg(F.count("*").alias("rows"))
-    bucketed = counts.withColumn("bucket", F.shiftright(value, _VALUES_PER_BUCKET_BITS))
-    return running_totals(bucketed, keys, [value], ["rows"])
+    return running_totals(counts.withColumn("bucket", value_bucket(value)), keys, [value], ["rows"])
 
 
 def quantile(value: str, percent: int) -> Column:
@@ -80,27 +88,15 @@ def quantile(value: str, percent: int) -> Column:
 def first_rows(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
-    """The first `count` rows of each group by `order`, with their `position` from 1."""
-    if count <= MAP_SIDE_RANK_LIMIT:
-        numbered = df.withColumn("position", F.row_number().over(_up_to_current_row(keys, order)))
-    else:
-        numbered = _number_in_ranges(df, keys, order)
+    """The first few rows of each group by `order`, with their `position` from 1.
+
+    This is for top lists: every task drops its surplus rows of a group before the shuffle.
+    """
+    numbered = df.withColumn("position", F.row_number().over(_up_to_current_row(keys, order)))
     kept = numbered.where(F.col("position") <= count)
     return kept.withColumn("position", F.col("position").cast("bigint"))
 
 
-def _number_in_ranges(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Number rows whose order has no natural buckets, by letting Spark sample even ranges."""
-    # The input partition breaks ties, so that a flood of equal rows can span several ranges.
-    spread = df.withColumn("_origin", F.spark_partition_id())
-    ranges = spread.repartitionByRange(*keys, *order, "_origin")
-    bucketed = materialize(ranges.withColumns({"bucket": F.spark_partition_id(), "_row": F.lit(1)}))
-    numbered = running_totals(bucketed, keys, order, ["_row"])
-    return numbered.select(*df.columns, F.col("_row_so_far").alias("position"))
-
-
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add each row's `position` in its group by `order`: from 0, without gaps, ties in any order.
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _END_LENGTH = 3
+# From this length on, half of a text tells it from others well enough.
+_LONG_TEXT = 32
 
 
 def with_edit_patterns(df: DataFrame, text: str) -> DataFrame:
@@ -17,6 +19,22 @@ def with_edit_patterns(df: DataFrame, text: str) -> DataFrame:
     return steps.withColumn("pattern", F.expr(pattern)).drop("_step")
 
 
+def with_match_keys(df: DataFrame, text: str) -> DataFrame:
+    """Rows with a `pattern`, of which texts at most one edit apart share one; others seldom do.
+
+    The work grows only with a text's length. Short texts have their edit patterns. Long ones have
+    their two halves, one of which any edit leaves intact, cut for a partner of either length.
+    """
+    short = with_edit_patterns(df.where(F.length(text) <= _LONG_TEXT), text)
+    halves = [
+        f"xxhash64('{side}', {shorter}, {side}({text}, int(({shorter}) DIV 2)))"
+        for shorter in (f"length({text})", f"length({text}) - 1")
+        for side in ("left", "right")
+    ]
+    long = df.where(F.length(text) >= _LONG_TEXT)
+    return short.unionByName(long.withColumn("pattern", F.explode(F.array(*map(F.expr, halves)))))
+
+
 def with_text_ends(df: DataFrame, text: str) -> DataFrame:
     """A row for the start and one for the end of `text`, as the hash `text_end`.
 

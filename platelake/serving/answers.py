@@ -1,22 +1,25 @@
-"""Answering a whole log of lookup requests with one scan of each table."""
+"""Answering a whole log of lookup requests at once, by joins against the tables."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from platelake.functions.documents import json_record
 from platelake.operators.joins import broadcast_if_small, join_null_safe
-from platelake.operators.ranking import MAP_SIDE_RANK_LIMIT, first_rows
-from platelake.runtime import literal_table, materialized, union_all
+from platelake.operators.ranking import bucket_offsets, running_totals, value_bucket
+from platelake.runtime import literal_table, materialize, releasing_tables, union_all
 from platelake.schemas import LONG, TEXT, record
 from platelake.serving.lookup import SERVED_TABLES
-from platelake.serving.questions import SERVED, check_requests, spelt_rows
-from platelake.sources.lake import Lake, without_event_date
+from platelake.serving.questions import SERVED, check_requests, spelt_ids
+from platelake.serving.requests import last_duplicate_wins
+from platelake.sources.lake import Lake, id_column, stack_tables, without_event_date
 from platelake.sources.partitioned import save
 
 ANSWER_ROW = record(answer_id=TEXT, position=LONG, row_id=LONG, record=TEXT)
 
+_ROW = ["table_name", "row_id"]
+
 
 def serve_lookups(
     requests: DataFrame, lake: Lake, destination: str, allowed: Collection[str] = SERVED_TABLES
@@ -28,11 +31,12 @@ def serve_lookups(
     Equal requests share one stored answer; `read_answers` hands it to each of them.
     """
     tables = {name: without_event_date(lake[name]) for name in allowed}
-    responses = save(check_requests(requests, tables), f"{destination}/responses")
+    with last_duplicate_wins(requests.sparkSession):
+        responses = save(check_requests(requests, tables), f"{destination}/responses")
     served = responses.where(F.col("status") == SERVED)
     wanted = served.select("table_name", "terms", "question_id", "limit", "answer_id").distinct()
-    with materialized(wanted) as stored_wanted:
-        answers = save(_answer_rows(stored_wanted, tables), f"{destination}/answers")
+    with releasing_tables():
+        answers = save(_answer_rows(materialize(wanted), tables), f"{destination}/answers")
 
     sizes = answers.groupBy("answer_id").agg(
         F.count("*").alias("row_count"),
@@ -56,43 +60,65 @@ def read_answers(spark: SparkSession, destination: str) -> DataFrame:
 
 
 def _answer_rows(wanted: DataFrame, tables: Lake) -> DataFrame:
+    """Rank the ids that match each question, and then fetch the rows of the leading ones."""
     # Only subsets of the tables' own columns pass the check, so the schemas bound this list.
     columns = F.expr("array_distinct(transform(terms, term -> substring_index(term, '=', 1)))")
-    by_shape = wanted.groupBy("table_name", columns.alias("columns"))
-    shapes = by_shape.agg(F.max("limit").alias("highest_limit")).collect()
+    shapes = wanted.select("table_name", columns.alias("columns")).distinct().collect()
     if not shapes:
         return literal_table(wanted.sparkSession, ANSWER_ROW)
 
-    asked = sorted({shape.table_name for shape in shapes})
-    spelt = union_all(
-        spelt_rows(name, tables[name], [s.columns for s in shapes if s.table_name == name])
-        for name in asked
-    )
+    leading = materialize(_leading_ids(_matching_ids(wanted, tables, shapes)))
+    asked = {shape.table_name: tables[shape.table_name] for shape in shapes}
+    filled = join_null_safe(leading, _records(leading.select(*_ROW).distinct(), asked), _ROW)
+    limits = wanted.select("question_id", "answer_id", "limit")
+    return filled.join(limits, "question_id").where("position <= `limit`").to(ANSWER_ROW)
+
+
+def _matching_ids(wanted: DataFrame, tables: Lake, shapes: Sequence[Row]) -> DataFrame:
+    """Each question, with its `longest` answer, and the id of every row that matches it."""
     key = ["table_name", "terms"]
     questions = wanted.groupBy(*key, "question_id").agg(F.max("limit").alias("longest"))
-    matches = join_null_safe(spelt, broadcast_if_small(questions), key).drop("terms")
-
-    records = [
-        F.when(F.col("table_name") == name, json_record(tables[name].schema, f"{name}."))
-        for name in asked
-    ]
-    leading = _leading_rows(matches, max(shape.highest_limit for shape in shapes)).select(
-        "question_id", "position", "row_id", F.coalesce(*records).alias("record")
-    )
-    return leading.join(wanted, "question_id").where("position <= `limit`").to(ANSWER_ROW)
 
+    def matches(chosen: Sequence[Row], their_questions: DataFrame) -> DataFrame:
+        spelt = union_all(
+            spelt_ids(name, tables[name], [it.columns for it in chosen if it.table_name == name])
+            for name in sorted({shape.table_name for shape in chosen})
+        )
+        return join_null_safe(spelt, their_questions, key).drop("terms")
+
+    parts = []
+    if filtered := [shape for shape in shapes if shape.columns]:
+        parts.append(matches(filtered, broadcast_if_small(questions)))
+    if unfiltered := [shape for shape in shapes if not shape.columns]:
+        # A whole table would share one join key. There is at most one such question per table.
+        parts.append(matches(unfiltered, F.broadcast(questions.where("size(terms) = 0"))))
+    return union_all(parts)
 
-def _leading_rows(matches: DataFrame, highest_limit: int) -> DataFrame:
-    """Number each question's rows by id, as far as its `longest` answer reaches.
 
-    Questions with everyday limits are ranked apart, so that a single huge limit does not force
-    all matches of all questions through a sort.
+def _leading_ids(matches: DataFrame) -> DataFrame:
+    """Number each question's ids as far as its `longest` answer reaches.
+
+    Counts per range of ids show which ranges that is, so the other matches are never sorted, and
+    one caller's high limit costs the other questions nothing.
     """
-    everyday = F.col("longest") <= MAP_SIDE_RANK_LIMIT
-    tiers = [(everyday, min(highest_limit, MAP_SIDE_RANK_LIMIT))]
-    if highest_limit > MAP_SIDE_RANK_LIMIT:
-        tiers.append((~everyday, highest_limit))
-    return union_all(
-        first_rows(matches.where(in_tier), ["question_id"], ["row_id"], count)
-        for in_tier, count in tiers
-    ).where("position <= longest")
+    question = ["question_id", "longest"]
+    bucketed = matches.withColumns({"bucket": value_bucket("row_id"), "row": F.lit(1)})
+    reached = bucket_offsets(bucketed, question, ["row"], keep=F.expr("row_before < longest"))
+    offsets = broadcast_if_small(materialize(reached))
+    return (
+        running_totals(bucketed, question, ["row_id"], ["row"], offsets)
+        .where("row_so_far <= longest")
+        .selectExpr("question_id", *_ROW, "row_so_far AS position")
+    )
+
+
+def _records(ids: DataFrame, tables: Lake) -> DataFrame:
+    """The JSON `record` of each of some rows. Rows with one id are copies, and give one record."""
+    chosen = broadcast_if_small(ids)
+
+    def fetch(name: str, table: DataFrame) -> DataFrame:
+        own = chosen.where(F.col("table_name") == name)
+        rows = table.withColumn("row_id", F.col(id_column(table))).join(own, "row_id", "left_semi")
+        return rows.select("row_id", json_record(table.schema).alias("record"))
+
+    return stack_tables({name: fetch(name, tables[name]) for name in tables}).dropDuplicates(_ROW)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platelake.dictionary import EVENT_TIME
-from platelake.functions.text import normalize_plate
-from platelake.operators.spelling import with_edit_patterns
+from platelake.functions.text import normalize_plate, within_one_edit
+from platelake.operators.spelling import with_match_keys
 from platelake.runtime import materialize
 from platelake.serving.requests import requested_plates
 
@@ -14,8 +14,8 @@ def fuzzy_plate_lookup(requests: DataFrame, plates: DataFrame) -> DataFrame:
     """Each requested `term` with every stored `plate_text` at most one edit away.
 
     Case, spaces and hyphens are ignored. Both sides are first reduced to distinct texts and then
-    joined on their edit patterns, so that only true matches ever meet. A pattern travels with a
-    hash of its text, so what is shuffled for a long text grows only with its length.
+    joined on their match keys, so that hardly any but true matches meet. Texts are compared whole,
+    at a cost that grows about as their length does.
     """
     counted = plates.groupBy(F.col("plateText").alias("plate_text")).agg(
         F.count("*").alias("stored_rows"), F.max(EVENT_TIME).alias("last_seen")
@@ -24,15 +24,15 @@ def fuzzy_plate_lookup(requests: DataFrame, plates: DataFrame) -> DataFrame:
     terms = _normalized(requested_plates(requests).selectExpr("plate_text AS term"), "term")
     # Spark's size estimate overlooks the many patterns per text and could broadcast far too much.
     asked = _patterns(terms, "term").hint("merge")
-    distance = F.levenshtein("normal_term", "normal_plate_text", 1).alias("distance")
+    distance = F.expr("if(normal_term = normal_plate_text, 0, 1) AS distance")
     return (
         asked.join(_patterns(stored, "plate_text"), "pattern")
         .drop("pattern")
         .distinct()
         .join(terms, "term_hash")
         .join(stored, "plate_text_hash")
+        .where(within_one_edit("normal_term", "normal_plate_text"))
         .select("term", "plate_text", distance, "stored_rows", "last_seen")
-        .where("distance >= 0")
     )
 
 
@@ -43,4 +43,4 @@ def _normalized(texts: DataFrame, column: str) -> DataFrame:
 
 
 def _patterns(normalized: DataFrame, column: str) -> DataFrame:
-    return with_edit_patterns(normalized, f"normal_{column}").select("pattern", f"{column}_hash")
+    return with_match_keys(normalized, f"normal_{column}").select("pattern", f"{column}_hash")

@@ -57,8 +57,8 @@ def check_requests(requests: DataFrame, tables: Lake) -> DataFrame:
     )
 
 
-def spelt_rows(name: str, table: DataFrame, shapes: Sequence[Sequence[str]]) -> DataFrame:
-    """Each row, as a struct named after its table, with its `terms` for each set of columns."""
+def spelt_ids(name: str, table: DataFrame, shapes: Sequence[Sequence[str]]) -> DataFrame:
+    """Each `row_id` with the row's `terms` for each set of columns. No other column is read."""
     used = sorted({column for shape in shapes for column in shape}, key=lambda column: column + "=")
     masks = [sum(1 << used.index(column) for column in shape) for shape in shapes]
     texts = {field.name.lower(): _stored_text(field) for field in table.schema}
@@ -70,7 +70,6 @@ def spelt_rows(name: str, table: DataFrame, shapes: Sequence[Sequence[str]]) ->
         F.lit(name).alias("table_name"),
         F.expr(f"concat({', '.join(['array()', *terms])})").cast("array<string>").alias("terms"),
         F.col(id_column(table)).alias("row_id"),
-        F.struct(*table.columns).alias(name),
     )
 
 

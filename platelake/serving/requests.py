@@ -1,14 +1,24 @@
 """Reading the log of lookup requests, whose bodies are JSON from callers."""
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelake.functions.documents import ANY_JSON, json_value, parse_document
 from platelake.functions.evaluation import computed_once
 from platelake.functions.times import utc_week
+from platelake.runtime import session_setting
 from platelake.schemas import record
 
 _BODY = record(table_name=ANY_JSON, filters=ANY_JSON, limit=ANY_JSON)
+# A variant holds integers of up to 38 digits. As a limit, any longer one means the same.
+_ENDLESS_LIMIT = r'("limit"\s*+:\s*+-?\d{38})\d++(?![.eE])'
+
+
+def last_duplicate_wins(spark: SparkSession) -> AbstractContextManager:
+    """Of filters with the very same name, read the last. Elsewhere they make a body unreadable."""
+    return session_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -18,19 +28,16 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     `filters` maps names to variants; it is empty if absent and null if not an object. `limit` is a
     variant, null if absent.
     """
-    body = computed_once(parse_document("body", _BODY)).alias("body")
+    body = computed_once(parse_document(F.regexp_replace("body", _ENDLESS_LIMIT, "$1"), _BODY))
+    parsed = requests.distinct().select("request_id", "received_at", body.alias("body"))
     filters = F.coalesce("body.filters", F.parse_json(F.lit("{}")))
-    return (
-        requests.distinct()
-        .select("request_id", "received_at", body)
-        .select(
-            "request_id",
-            "received_at",
-            F.isnotnull("body").alias("readable"),
-            json_value("body.table_name", "string", "string").alias("table_name"),
-            json_value(filters, "object", "map<string,variant>").alias("filters"),
-            "body.limit",
-        )
+    return parsed.select(
+        "request_id",
+        "received_at",
+        F.isnotnull("body").alias("readable"),
+        json_value("body.table_name", "string", "string").alias("table_name"),
+        json_value(filters, "object", "map<string,variant>").alias("filters"),
+        "body.limit",
     )
 
 

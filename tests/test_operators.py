@@ -2,17 +2,25 @@ import itertools
 import math
 import random
 from collections import defaultdict
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from platelake.operators import joins
+from platelake.functions.text import within_one_edit
 from platelake.operators.components import connected_components
 from platelake.operators.dedup import dedup_by_key
 from platelake.operators.joins import join_null_safe, orphan_rows
-from platelake.operators.ranking import first_rows, quantile, running_totals, value_ranks
+from platelake.operators.ranking import (
+    first_rows,
+    number_rows,
+    quantile,
+    running_totals,
+    value_ranks,
+)
 from platelake.operators.sequences import consecutive_pairs, event_spans, sessions
-from platelake.operators.spelling import with_edit_patterns, with_text_ends
+from platelake.operators.spelling import with_edit_patterns, with_match_keys, with_text_ends
 from tests.builders import at, table
 from tests.comparison import assert_rows, rows
 from tests.inspection import plan_of, settings
@@ -101,6 +109,18 @@ def test_first_rows_with_small_and_large_counts(spark, count):
         assert_rows(first_rows(df, ["key"], ["value"], count), expected)
 
 
+def test_rows_are_numbered_without_gaps_across_tasks(spark):
+    data = [("hot", number // 900) for number in range(3_000)] + [(None, 5), (None, 4)]
+    df = table(spark, "key string, value long", data).repartition(4)
+    expected = [
+        (key, value, position)
+        for key, values in grouped(data).items()
+        for position, value in enumerate(values)
+    ]
+    with settings(spark, MANY_TASKS):
+        assert_rows(number_rows(df, ["key"], ["value"]), expected)
+
+
 def test_small_counts_are_cut_before_the_shuffle(spark):
     df = spark.range(100).selectExpr("id % 3 AS key", "id")
     assert ", 5, Partial" in plan_of(first_rows(df, ["key"], ["id"], 5))
@@ -149,6 +169,11 @@ def test_edit_patterns_and_text_ends_against_all_pairs(spark):
     assert sharing(with_edit_patterns(texts, "text"), "pattern") == expected
     assert sharing(with_text_ends(texts, "text"), "text_end") >= expected
 
+    with mock.patch("platelake.operators.spelling._LONG_TEXT", 4):
+        assert sharing(with_match_keys(texts, "text"), "pattern") >= expected
+    pairs = table(spark, "one string, other string", itertools.product(words, words))
+    assert set(rows(pairs.where(within_one_edit("one", "other")))) == expected
+
 
 @pytest.mark.parametrize("node_type, name", [("long", int), ("string", str)])
 def test_components_of_a_long_chain_a_hub_and_small_islands(spark, node_type, name):

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from platelake.operators import joins
-from platelake.operators.filters import json_records
+from platelake.operators.filters import json_records, limit_rows
 from platelake.serving import answers
 from platelake.serving.export import write_json_lines
 from platelake.serving.fuzzy import fuzzy_plate_lookup
@@ -25,6 +25,7 @@ COLORS = [
 ANSWERED = [
     ({}, 100, [1, 1, 2, 3, 4]),
     ({}, 5_000, [1, 1, 2, 3, 4]),
+    ({}, 10**40, [1, 1, 2, 3, 4]),
     ({}, 0, []),
     ({"NAME": "blue"}, 1, [1]),
     ({"Name": "blue", "frame_id": 7.0}, 100, [1, 1, 3]),
@@ -82,7 +83,16 @@ def test_filters_reach_the_files_and_prune_days(stored):
     plan = plan_of(lookup(stored, "color", {"name": "blue", "createDateTime": str(at(0))}))
     assert "EqualTo(Name,blue)" in plan
     assert "= 2024-12-02)" in plan.partition("PartitionFilters")[2].splitlines()[0]
-    assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize("limit", [0, 2, 1_000, 1_001, 600_000, 10**30])
+def test_any_limit_gives_the_lowest_ids_in_order_without_a_copy(spark, limit):
+    spread = "if(id < 3, NULL, xxhash64(id DIV 3 % 999) DIV 2 + id DIV 3) AS row_id"
+    table = spark.range(700_000).selectExpr(spread)
+    expected = table.toArrow().sort_by("row_id", null_placement="at_start")["row_id"].to_pylist()
+    limited = limit_rows(table, "row_id", limit)
+    assert limited.toArrow()["row_id"].to_pylist() == expected[:limit]
+    assert limited.inputFiles() == []
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
@@ -109,8 +119,16 @@ def test_a_request_log_gets_the_answers_of_single_lookups(
         assert summary[number] == (number, 400, None, None, None)
 
 
-def test_long_texts_are_matched_over_their_whole_length(spark):
-    term = "AB12" * 1_500
+def test_a_repeated_filter_and_a_long_decimal_limit(spark, folder, stored):
+    repeated = '{"table_name": "color", "filters": {"Name": "blue", "Name": "Blue"}}'
+    decimal = '{"table_name": "color", "limit": 10000000000000000000.0}'
+    summary = answers.serve_lookups(requests(spark, repeated, decimal), stored, folder)
+    assert rows(summary, "status", "first_id") == [(200, 2), (400, None)]
+
+
+@pytest.mark.parametrize("length", [32, 33, 6_000, 100_000])
+def test_long_texts_are_matched_over_their_whole_length(spark, length):
+    term = ("AB12" * length)[:length]
     texts = [term.lower(), term[:-1], term[:-2]]
     plates = lake(spark, plate=[{"plate_id": n, "plateText": t} for n, t in enumerate(texts)])
     asked = requests(spark, body("plate", {"plateText": term}, 1))
