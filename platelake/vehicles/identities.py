@@ -5,6 +5,7 @@ The plate text is the main evidence, and three steps mend it where it fails:
 1. Within a track of overlapping boxes, unread and slightly different reads take the leading plate.
 2. A rarely seen plate joins a much better known one that is one edit away, if their looks allow.
 3. A plate that wears clearly different looks is split by look, sooner if it also travels too fast.
+   One that keeps travelling too fast is marked as copied even if its vehicles look alike.
 
 Every step is an aggregate or an equality join. No two detections or plates are compared in pairs.
 """
@@ -18,8 +19,8 @@ from platelake.functions.text import normalize_plate, within_edits
 from platelake.functions.times import MINUTE, time_slot
 from platelake.operators.detections import DETECTION_KEY, detections
 from platelake.operators.joins import join_null_safe
-from platelake.operators.spelling import with_edit_patterns
-from platelake.runtime import materialize
+from platelake.operators.spelling import with_match_keys
+from platelake.runtime import materialize, materialize_result
 from platelake.vehicles.movement import impossible_moves
 from platelake.vehicles.profiles import LOOK
 from platelake.vehicles.tracks import CAR_EDGES, CELL, cell_tracks, with_cell
@@ -36,6 +37,8 @@ _SURE_CONFIDENCE = 85
 # fast, provided that they are too large a share of the plate's passages to be recognition errors.
 _PASSAGES_PER_COPY = 3
 _SHARE_PER_COPY = 0.1
+# One misread or wrong clock makes two impossible moves. This many, and that share, are a copy.
+_MOVES_PER_COPY = 5
 
 _PASSAGE = ["plate", "source", "slot"]
 
@@ -47,8 +50,8 @@ def resolve_vehicle_identities(frames: DataFrame, cameras: DataFrame) -> DataFra
     a vehicle that was never read. `copied_plate` marks plates that several vehicles carry. The same
     input gives the same ids.
     """
-    reads = materialize(_settle_within_tracks(materialize(_tracked_reads(frames))))
-    passages = materialize(_join_stray_plates(materialize(_passages(reads))))
+    reads = materialize_result(lambda: _settle_within_tracks(materialize(_tracked_reads(frames))))
+    passages = materialize_result(lambda: _join_stray_plates(materialize(_passages(reads))))
     vehicles = _split_copied_plates(passages, cameras)
     identity = "if(plate IS NULL, track_start, to_json(struct(resolved_plate, copy)))"
     evidence = """CASE WHEN plate IS NULL THEN 'none'
@@ -125,7 +128,7 @@ def _join_stray_plates(passages: DataFrame) -> DataFrame:
 
     Two parts of their looks must agree. For a plate in doubt it is enough that no two disagree.
     """
-    plates = (
+    plates = materialize(
         passages.groupBy("plate", "look")
         .agg(F.count("*").alias("passages"), F.max("confidence").alias("confidence"))
         .groupBy("plate")
@@ -136,36 +139,54 @@ def _join_stray_plates(passages: DataFrame) -> DataFrame:
         )
     )
     best_known = (
-        with_edit_patterns(plates.where(f"passages >= {_BETTER_KNOWN}"), "plate")
-        .groupBy("pattern")
+        with_match_keys(plates.where(f"passages >= {_BETTER_KNOWN}"), "plate")
+        .groupBy("pattern", "look")
         .agg(F.expr("max(struct(passages, plate, look)) AS known"))
+        .drop("look")
     )
     agreeing, disagreeing = (
         " + ".join(f"if(look.{name} {comparison} known.look.{name}, 1, 0)" for name in LOOK)
         for comparison in ("=", "!=")
     )
     corrections = (
-        with_edit_patterns(plates, "plate")
+        with_match_keys(plates, "plate")
         .join(best_known.hint("merge"), "pattern")
         .where(f"known.passages >= {_BETTER_KNOWN} * passages")
         .where(f"{agreeing} >= 2 OR (in_doubt AND {disagreeing} < 2)")
         .where(within_edits("plate", "known.plate"))
         .groupBy("plate")
-        .agg(F.expr("max(known).plate AS resolved_plate"))
+        .agg(F.expr(f"max(struct({agreeing} >= 2, known)).known.plate AS resolved_plate"))
     )
-    corrected = join_null_safe(passages, corrections, ["plate"], "left")
+    corrected = join_null_safe(passages, _followed_to_the_end(corrections), ["plate"], "left")
     return corrected.withColumn("resolved_plate", F.coalesce("resolved_plate", "plate"))
 
 
+def _followed_to_the_end(corrections: DataFrame) -> DataFrame:
+    """Lead each correction to a plate that needs none. Every pass halves the chains.
+
+    Each step goes to a plate with several times the passages, so chains are short and never loop.
+    """
+    while True:
+        corrections = materialize(corrections)
+        onward = corrections.selectExpr("plate AS resolved_plate", "resolved_plate AS further")
+        chained = corrections.join(onward, "resolved_plate", "left")
+        if chained.where("further IS NOT NULL").isEmpty():
+            return corrections
+        corrections = chained.selectExpr("plate", "nvl(further, resolved_plate) AS resolved_plate")
+
+
 def _split_copied_plates(passages: DataFrame, cameras: DataFrame) -> DataFrame:
     """Add `copied_plate`, and `copy`: the look of a plate's further vehicle, null for its first."""
     seen = passages.selectExpr("resolved_plate AS plate_text", "source", "event_time").dropna()
-    too_fast = impossible_moves(seen, cameras).selectExpr(
-        "plate_text AS resolved_plate", "1 AS allowance"
-    )
+    moves = impossible_moves(seen, cameras).groupBy(F.col("plate_text").alias("resolved_plate"))
+    too_fast = materialize(moves.agg(F.count("*").alias("moves"), F.lit(1).alias("allowance")))
     followers = materialize(_follow_commonest_looks(passages))
-    copies = materialize(_further_vehicles(followers, too_fast.distinct()))
-    copied = copies.select("resolved_plate").distinct().withColumn("copied_plate", F.lit(True))
+    copies = materialize(_further_vehicles(followers, too_fast))
+    restless = too_fast.join(passages.groupBy("resolved_plate").count(), "resolved_plate").where(
+        f"moves >= greatest({_MOVES_PER_COPY}, {_SHARE_PER_COPY} * count)"
+    )
+    suspected = copies.select("resolved_plate").union(restless.select("resolved_plate"))
+    copied = suspected.distinct().withColumn("copied_plate", F.lit(True))
     split = join_null_safe(passages, copies, ["resolved_plate", "look"], "left")
     return join_null_safe(split, copied, ["resolved_plate"], "left").select(
         *_PASSAGE, "resolved_plate", "copy", "copied_plate"

@@ -6,9 +6,12 @@ least half of their union. A track is all observations that chains of links conn
 A parked vehicle or a crowded frame would make the pairs of a camera's second far too many to test.
 Observations are therefore put in cells of time and box edges so fine that all members of a cell
 are linked. Geometry bounds the number of neighbours that a cell can have, and one link between two
-cells is enough. Members are compared only where the cells' summaries leave the answer open.
+cells is enough. Members are compared only where the cells' summaries leave the answer open, and
+dense cells are halved until their parts are decided or small.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +21,13 @@ from platelake.functions.times import MICROS
 from platelake.operators.components import connected_components
 from platelake.operators.detections import detections
 from platelake.operators.joins import broadcast_if_small, join_null_safe
-from platelake.runtime import materialize
+from platelake.runtime import materialize, union_all
 
 CAR_EDGES = tuple(f"car_{edge}" for edge in Box._fields)
 CELL = ("cell", "source", "second")
 _ADDRESS = ["t", "source", "grid", "x", "y"]
+_COORDINATES = ["micros", *Box._fields]
+_EDGE = ["node", "neighbour"]
 
 # Edges within an eighth of the box's size guarantee an overlap of (7/9)**2 of the union.
 _STEPS_PER_SIZE = 8
@@ -32,6 +37,8 @@ _TILE_SIZES = 4.0
 # Where a camera has more cells than this in those seconds, finer tiles divide the work.
 _CROWDED_CELLS = 500
 _CROWDED_TILE_SIZES = 0.5
+# Two cells are compared member by member only if that takes at most this many comparisons.
+_MAX_COMPARISONS = 1_024
 # Keeps floating-point error from excluding a pair that lies exactly on a bound.
 _SLACK = 1.001
 
@@ -94,63 +101,106 @@ def cell_tracks(celled: DataFrame) -> DataFrame:
 
 
 def _summarize_cells(observations: DataFrame) -> DataFrame:
-    box, observation = Box.named(""), F.struct("micros", *Box._fields)
+    cells = observations.groupBy(*CELL).agg(*_summary())
+    return materialize(cells.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _summary() -> list[Column]:
+    """Aggregates that bound when and where a group's observations are."""
+    box, observation = Box.named(""), F.struct(*_COORDINATES)
     hull = Box(F.min(box.left), F.min(box.top), F.max(box.right), F.max(box.bottom))
-    cells = observations.groupBy(*CELL).agg(
+    return [
         F.count("*").alias("observations"),
         F.min(observation).alias("first"),
         F.max(observation).alias("last"),
         hull.as_struct().alias("hull"),
         F.min(box.area).alias("least_area"),
-    )
-    return materialize(cells.withColumn("node", F.monotonically_increasing_id()))
+    ]
+
+
+def _may_be_linked() -> Column:
+    """Whether the summaries `one` and `other` leave room for a link between their members."""
+    silence = "greatest(other.first.micros - one.last.micros, one.first.micros - other.last.micros)"
+    most_shared = Box.named("one.hull.").shared_area(Box.named("other.hull."))
+    overlap = most_shared * (3 * _SLACK) >= F.expr("one.least_area + other.least_area")
+    return F.expr(f"{silence} <= {MICROS}") & overlap
 
 
-def _overlap_enough(one: Box, other: Box) -> Column:
-    shared = one.shared_area(other)
-    return shared * 2 >= one.area + other.area - shared
+def _are_linked(one: str, other: str) -> Column:
+    """Whether the observations in two struct columns are linked."""
+    box, other_box = Box.named(f"{one}."), Box.named(f"{other}.")
+    shared = box.shared_area(other_box)
+    in_time = F.expr(f"abs({one}.micros - {other}.micros) <= {MICROS}")
+    return in_time & (shared * 2 >= box.area + other_box.area - shared)
 
 
-def _cell_links(cells: DataFrame, observations: DataFrame) -> DataFrame:
-    """The pairs of cells that have linked members.
+def _tried(pairs: DataFrame) -> DataFrame:
+    """Replace the summaries `one` and `other` by whether a likely pair of members is `linked`.
 
-    The last member of the earlier cell is tried against the first of the later one. That settles
-    nearly all pairs, and all in which each cell has a single member.
+    The last member of the earlier group is tried against the first of the later one. That settles
+    nearly all pairs. `comparisons` is the number that it would take to be sure.
     """
     in_order = "one.first.micros <= other.first.micros"
-    tried = _possible_neighbours(cells).selectExpr(
-        "one.node",
-        "other.node AS neighbour",
-        "one.observations + other.observations > 2 AS has_more_members",
+    ends = pairs.selectExpr(
+        "* EXCEPT (one, other)",
+        "one.observations * other.observations AS comparisons",
         f"if({in_order}, one.last, other.last) AS earlier",
         f"if({in_order}, other.first, one.first) AS later",
     )
-    in_time = F.expr(f"abs(later.micros - earlier.micros) <= {MICROS}")
-    linked = in_time & _overlap_enough(Box.named("earlier."), Box.named("later."))
-    pairs = materialize(tried.withColumn("linked", linked).drop("earlier", "later"))
-    undecided = pairs.where("has_more_members AND NOT linked").select("node", "neighbour")
-    certain = pairs.where("linked").select("node", "neighbour")
-    return certain.unionByName(_compare_members(undecided, cells, observations))
+    tried = ends.withColumn("linked", _are_linked("earlier", "later"))
+    return materialize(tried.drop("earlier", "later"))
 
 
-def _compare_members(pairs: DataFrame, cells: DataFrame, observations: DataFrame) -> DataFrame:
-    """Those of some pairs of cells in which any two members are linked."""
-    involved = pairs.selectExpr("explode(array(node, neighbour)) AS node")
+def _cell_links(cells: DataFrame, observations: DataFrame) -> DataFrame:
+    """The pairs of cells that have linked members."""
+    neighbours = _possible_neighbours(cells)
+    pairs = _tried(neighbours.selectExpr("one.node", "other.node AS neighbour", "one", "other"))
+    undecided = pairs.where("comparisons > 1 AND NOT linked")
+    involved = undecided.selectExpr("explode(array(node, neighbour)) AS node")
     wanted = materialize(cells.join(involved, "node", "left_semi").select(*CELL, "node"))
-    members = (
-        observations.join(wanted, list(CELL))
-        .groupBy("node", *Box._fields)
-        .agg(F.min("micros").alias("start"), F.max("micros").alias("end"))
-        .select("node", F.struct("start", "end", *Box._fields).alias("member"))
-    )
-    ones = join_null_safe(pairs, members.selectExpr("node", "member AS one"), ["node"])
-    others = members.selectExpr("node AS neighbour", "member AS other")
-    return (
-        join_null_safe(ones, others, ["neighbour"])
-        .where(f"greatest(other.start - one.end, one.start - other.end) <= {MICROS}")
-        .where(_overlap_enough(Box.named("one."), Box.named("other.")))
-        .select("node", "neighbour")
+    members = observations.join(wanted, list(CELL)).withColumn("part", F.expr("string(node)"))
+    whole = undecided.selectExpr("*", "string(node) AS one_part", "string(neighbour) AS other_part")
+    further = _settled(whole, members.select("part", *_COORDINATES))
+    return union_all([pairs.where("linked").select(*_EDGE), *further])
+
+
+def _settled(pairs: DataFrame, members: DataFrame) -> Iterator[DataFrame]:
+    """The links among pairs of cells, given as the pairs of their parts that are undecided."""
+    while True:
+        few = F.col("comparisons") <= _MAX_COMPARISONS
+        described = members.select("part", F.struct(*_COORDINATES).alias("side"))
+        compared = _with_sides(pairs.where(few), described)
+        yield compared.where(_are_linked("one", "other")).select(*_EDGE)
+        if (dense := pairs.where(~few)).isEmpty():
+            return
+
+        parts = dense.selectExpr("explode(array(one_part, other_part)) AS part").distinct()
+        members = materialize(_halved(members.join(parts, "part", "left_semi")))
+        halves = members.groupBy("part", "half").agg(F.struct("half", *_summary()).alias("side"))
+        finer = _with_sides(dense, materialize(halves.drop("half"))).where(_may_be_linked())
+        named = ["one.half AS one_part", "other.half AS other_part"]
+        tried = _tried(finer.selectExpr(*_EDGE, *named, "one", "other"))
+        yield (linked := tried.where("linked").select(*_EDGE).distinct())
+        pairs = tried.where("comparisons > 1").join(linked, _EDGE, "left_anti")
+        members = members.select(F.col("half").alias("part"), *_COORDINATES)
+
+
+def _with_sides(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """Add as `one` and `other` each `side` that `described` has for the two parts of a pair."""
+    for name in ("one", "other"):
+        renamed = described.selectExpr(f"part AS {name}_part", f"side AS {name}")
+        pairs = join_null_safe(pairs, renamed, [f"{name}_part"])
+    return pairs
+
+
+def _halved(members: DataFrame) -> DataFrame:
+    """Add each member's `half`: its part, and its side of the middle in every coordinate."""
+    ranges = members.groupBy("part").agg(
+        *[F.array(F.min(name), F.max(name)).alias(f"{name}_range") for name in _COORDINATES]
     )
+    sides = [f"int(`{it}` - {it}_range[0] > {it}_range[1] - `{it}`)" for it in _COORDINATES]
+    half = F.expr(f"concat(part, '/', {', '.join(sides)}) AS half")
+    return join_null_safe(members, ranges, ["part"]).select(*members.columns, half)
 
 
 def _possible_neighbours(cells: DataFrame) -> DataFrame:
@@ -168,16 +218,12 @@ def _possible_neighbours(cells: DataFrame) -> DataFrame:
     crowded = broadcast_if_small(materialize(crowds.where(F.col("count") > _CROWDED_CELLS)))
     # Spark's size estimate overlooks the tiles per cell and could broadcast far too much.
     filed = _filed(sized, crowded).hint("merge")
-
-    silence = "greatest(other.first.micros - one.last.micros, one.first.micros - other.last.micros)"
-    most_shared = Box.named("one.hull.").shared_area(Box.named("other.hull."))
     return (
         _searching(sized, crowded)
         .join(filed, _ADDRESS)
         .where(Box.named("reach_").contains(F.col("centre_x"), F.col("centre_y")))
         .where("(one.scale, one.node) < (other.scale, other.node)")
-        .where(f"{silence} <= {MICROS}")
-        .where(most_shared * (3 * _SLACK) >= F.expr("one.least_area + other.least_area"))
+        .where(_may_be_linked())
     )
 
 

@@ -53,8 +53,11 @@ def tracks_from_all_pairs(observations):
     return {(min(track), max(track)[0], len(track)) for track in track_of.values()}
 
 
-@pytest.mark.parametrize("unit, crowded_cells", [(1, 500), (1 / 1024, 500), (1, 15)])
-def test_tracks_against_all_pairs(spark, monkeypatch, unit, crowded_cells):
+@pytest.mark.parametrize(
+    "unit, crowded_cells, comparisons", [(1, 500, 1_024), (1 / 1024, 500, 1_024), (1, 15, 2)]
+)
+def test_tracks_against_all_pairs(spark, monkeypatch, unit, crowded_cells, comparisons):
+    monkeypatch.setattr("platelake.vehicles.tracks._MAX_COMPARISONS", comparisons)
     monkeypatch.setattr("platelake.vehicles.tracks._CROWDED_CELLS", crowded_cells)
     draw, observations = random.Random(4), set()
     for _ in range(450):
@@ -82,6 +85,43 @@ def test_a_parked_vehicle_is_not_compared_with_itself(spark):
     assert rows(track_vehicles(logged), "observations") == [(200_000,)]
 
 
+@pytest.mark.parametrize("bridged", [False, True])
+def test_two_dense_neighbouring_cells_are_not_compared_in_pairs(spark, bridged):
+    # Two crowds under a stuck clock, whose boxes overlap just too little: 10**10 pairs.
+    shift = f"if(id = 77 AND {bridged}, 70, id % 2 * 72 + rand(1) * 4)"
+    logged = spark.range(200_000).selectExpr(f"{shift} AS x", "rand(2) * 7 AS y").selectExpr(
+        "'cam-1' AS source",
+        "timestamp_seconds(0) AS event_time",
+        "array(named_struct('car', named_struct('warpedBox',"
+        " array(x, y, 0, 0, x + 200, y + 200)))) AS plates",
+    )
+    expected = [(200_000,)] if bridged else [(100_000,)] * 2
+    assert rows(track_vehicles(logged), "observations") == expected
+
+
+def test_chains_of_misreads_hidden_lookalikes_and_copies_of_one_look(spark):
+    cameras = table(spark, CAMERA, [("cam-1", "a", 0.0, 0.0), ("cam-2", "b", 90.0, 0.0)])
+    other_look = {"color": "red", "body_style": "van", "make": "oshiven"}
+    passages = [plate("AB123CD")] * 9 + [plate("AB128CD")] * 3 + [plate("AB128CO")]
+    passages += [plate("KL555MA", **other_look)] * 5 + [plate("KL555MB")] * 3 + [plate("KL555M8")]
+    logged = [frame(number * HOUR, seen) for number, seen in enumerate(passages)]
+    logged += [
+        frame(-number * HOUR, plate("ZZ999ZZ"), source=source)
+        for number in range(1, 11)
+        for source in ("cam-1", "cam-2")
+    ]
+    resolved = resolve_vehicle_identities(frames(spark, *logged), cameras)
+    assert rows(resolved.select("plate_text", "resolved_plate", "copied_plate").distinct()) == [
+        ("AB123CD", "AB123CD", False),
+        ("AB128CD", "AB123CD", False),
+        ("AB128CO", "AB123CD", False),
+        ("KL555M8", "KL555MB", False),
+        ("KL555MA", "KL555MA", False),
+        ("KL555MB", "KL555MB", False),
+        ("ZZ999ZZ", "ZZ999ZZ", True),
+    ]
+
+
 def test_misreads_and_unread_plates_join_and_copied_plates_split(spark):
     cameras = table(spark, CAMERA, [("cam-1", "a", 0.0, 0.0), ("cam-2", "b", 90.0, 0.0)])
     other_look = {"color": "red", "body_style": "van", "make": "oshiven"}
