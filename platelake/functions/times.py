@@ -4,7 +4,8 @@ Nothing here depends on the session's time zone or ANSI mode, and no text raises
 """
 
 import re
-from datetime import datetime, timezone
+from calendar import monthrange
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -103,9 +104,27 @@ def utc_week(time: Column | str) -> Column:
 
 def period_start(day: Column, period: str) -> Column:
     """The first day of the day, week or month that holds `day`."""
+    _require_period(period)
+    return day if period == "day" else F.trunc(day, period)
+
+
+def days_between(first: date, last: date) -> list[date]:
+    """The days from `first` to `last`, both included."""
+    return [first + timedelta(offset) for offset in range((last - first).days + 1)]
+
+
+def period_bounds(day: date, period: str) -> tuple[date, date]:
+    """The first and the last day of the day, week or month that holds `day`."""
+    _require_period(period)
+    if period == "month":
+        return day.replace(day=1), day.replace(day=monthrange(day.year, day.month)[1])
+    monday = day - timedelta(day.weekday())
+    return (monday, monday + timedelta(6)) if period == "week" else (day, day)
+
+
+def _require_period(period: str) -> None:
     if period not in PERIODS:
         raise ValueError(f"unknown period {period!r}; choose from {', '.join(PERIODS)}")
-    return day if period == "day" else F.trunc(day, period)
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

@@ -76,6 +76,8 @@ CAMERA = record(source=TEXT, site=TEXT, x_km=DOUBLE, y_km=DOUBLE)
 
 LOOKUP_REQUEST = record(request_id=LONG, received_at=TIMESTAMP, body=TEXT)
 
+ERASURE_REQUEST = record(erasure_id=LONG, plate_text=TEXT, requested_at=TIMESTAMP)
+
 # A detection that a person has checked, with what that person saw.
 PLATE_REVIEW = record(
     review_id=LONG,

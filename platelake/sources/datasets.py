@@ -39,6 +39,11 @@ def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, "plate_reviews"), schemas.PLATE_REVIEW)
 
 
+def load_erasures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plates whose owners have asked for their data to be erased."""
+    return read_parquet(spark, table_path(data_dir, "erasure_requests"), schemas.ERASURE_REQUEST)
+
+
 def load_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Any table, with the schema that its files have."""
     return read_as_stored(spark, table_path(data_dir, name))

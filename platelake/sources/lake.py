@@ -51,12 +51,24 @@ def write_lake(spark: SparkSession, tables: Lake, root: str, replace: str = "tab
     in_parallel(spark, lambda name: write_table(tables[name], root, name, replace), tables)
 
 
-def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = False) -> DataFrame:
-    """Open a lake table with the schema that its files have.
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A lake table as `stored_table` opens it, or empty with the dictionary's columns."""
+    stored = stored_table(spark, root, name)
+    return empty_table(spark, name) if stored is None else stored
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A lake table without rows."""
+    return literal_table(spark, record(TABLES[name].schema, event_date=DATE))
+
+
+def stored_table(
+    spark: SparkSession, root: str, name: str, missing_ok: bool = False
+) -> DataFrame | None:
+    """Open a lake table with the schema that its files have; None if it has no files.
 
     It is the folder `<root>/<name>`, or else an export such as `<root>/lake_car.parquet`. Older
-    lakes may have a folder per event time. A table without files has no stored schema, and reads
-    as empty with the dictionary's columns.
+    lakes may have a folder per event time.
     """
     path = f"{root}/{name}"
     if not Location(spark, path).exists():
@@ -67,7 +79,7 @@ def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
     except AnalysisException as error:
         if error.getCondition() not in means_empty:
             raise
-        return literal_table(spark, record(TABLES[name].schema, event_date=DATE))
+        return None
     # Types are guessed from folder names, wrongly if all are null or a time has microseconds.
     for column, data_type in (("event_date", DATE), (EVENT_TIME, TIMESTAMP)):
         is_guessed_wrong = column in stored.columns and stored.schema[column].dataType != data_type
@@ -77,9 +89,8 @@ def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = Fal
 
 
 def read_lake(
-    spark: SparkSession, root: str, names: Iterable[str] = TABLES, missing_ok: bool = False
+    spark: SparkSession, root: str, names: Iterable[str] = TABLES
 ) -> dict[str, DataFrame]:
     """Open the lake's tables by name."""
     names = list(names)
-    opened = in_parallel(spark, lambda name: read_table(spark, root, name, missing_ok), names)
-    return dict(zip(names, opened))
+    return dict(zip(names, in_parallel(spark, lambda name: read_table(spark, root, name), names)))

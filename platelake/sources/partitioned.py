@@ -1,6 +1,6 @@
 """Parquet tables with one folder per day."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 
@@ -32,6 +32,13 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
             raise ValueError(f"{path} holds {name}, so it is not a table that may be replaced")
 
 
+def require_day_folders(spark: SparkSession, path: str, column: str) -> None:
+    """A job that reads by day would take a missing or unpartitioned table for an empty one."""
+    table = Location(spark, path)
+    if not table.exists() or any(not name.startswith(f"{column}=") for name in table.names()):
+        raise ValueError(f"{path} is not a table with one folder per {column}")
+
+
 def write_partitioned(
     df: DataFrame, path: str, *by: str, replace: str = "table", rebalance: bool = True
 ) -> None:
@@ -43,13 +50,43 @@ def write_partitioned(
     """
     if replace not in _OVERWRITE_MODES:
         raise ValueError(f"replace must be 'table' or 'partitions', not {replace!r}")
-    spark = df.sparkSession
-    require_replaceable(spark, path)
+    require_replaceable(df.sparkSession, path)
     rows = df.hint("rebalance", *by) if rebalance else df
-    writer = rows.write.options(partitionOverwriteMode=_OVERWRITE_MODES[replace], **_PLATE_INDEX)
+    _write(rows, path, by, "overwrite", partitionOverwriteMode=_OVERWRITE_MODES[replace])
+
+
+def append_partitioned(df: DataFrame, path: str, *by: str) -> None:
+    """Add `df` to a table that is partitioned `by` some columns. No stored file is touched."""
+    _write(df.hint("rebalance", *by), path, by, "append")
+
+
+def _write(df: DataFrame, path: str, by: Sequence[str], mode: str, **options: str) -> None:
+    spark = df.sparkSession
     # A small write spends its time opening files, so it should not be merged into a single task.
     with session_setting(spark, _SMALLEST_TASK, "1b"), compact_timestamps(spark):
-        writer.mode("overwrite").partitionBy(*by).parquet(path)
+        df.write.options(**options, **_PLATE_INDEX).mode(mode).partitionBy(*by).parquet(path)
+
+
+def replace_days(df: DataFrame, path: str, column: str, days: Iterable[date | None]) -> None:
+    """Make `df`, which lies within `days`, the whole content of those days of a table.
+
+    Spark would leave a stored day alone if `df` has no rows for it. Here it gets an empty file.
+    """
+    write_partitioned(df, path, column, replace="partitions")
+    outdated = stored_days(df.sparkSession, path, column).intersection(days)
+    for day in outdated - rows_by_day(df, column).keys():
+        save(df.drop(column).limit(0), _day_folder(path, column, day))
+
+
+def stored_days(spark: SparkSession, path: str, column: str) -> set[date | None]:
+    """The days that a table has a folder for. A table that does not exist has none."""
+    folders = [name.partition("=") for name in Location(spark, path).names()]
+    values = [value for name, _, value in folders if name == column]
+    return {None if value == NULL_PARTITION else date.fromisoformat(value) for value in values}
+
+
+def _day_folder(path: str, column: str, day: date | None) -> str:
+    return f"{path}/{column}={day or NULL_PARTITION}"
 
 
 def _quick_listing(spark: SparkSession, path: str) -> AbstractContextManager:
@@ -92,9 +129,9 @@ def save_all(root: str, **tables: DataFrame) -> list[DataFrame]:
     return in_parallel(spark, lambda name: save(tables[name], f"{root}/{name}"), tables)
 
 
-def rows_by_day(df: DataFrame) -> dict[date | None, int]:
-    """The number of rows for each `event_date`. The calendar bounds the size of the result."""
-    return dict(df.groupBy("event_date").count().collect())
+def rows_by_day(df: DataFrame, column: str = "event_date") -> dict[date | None, int]:
+    """The number of rows for each day. The calendar bounds the size of the result."""
+    return dict(df.groupBy(column).count().collect())
 
 
 def read_days(
@@ -109,7 +146,7 @@ def read_days(
 
     With `as_stored` they have every column of their files, and `schema` serves only if none exist.
     """
-    folders = [f"{path}/{column}={day or NULL_PARTITION}" for day in days]
+    folders = [_day_folder(path, column, day) for day in days]
     stored = [folder for folder in folders if Location(spark, folder).exists()]
     if not stored:
         return literal_table(spark, schema)

@@ -10,7 +10,7 @@ from platelake.functions.detection import attribute, total_detections
 from platelake.functions.times import utc_day
 from platelake.operators.detections import explode_detections, with_event_time
 from platelake.runtime import union_all, work_dir
-from platelake.sources import catalog, evolution, lake, raw, staging
+from platelake.sources import catalog, evolution, inferred, lake, raw, staging
 from platelake.sources.datasets import load_files, table_path
 
 
@@ -37,6 +37,14 @@ def stage_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(rows.withColumn("status", F.lit(name)) for name, rows in outcomes.items())
 
 
+def stage_with_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the JSON files with every field; one row per leaf, and one for the corrupt files."""
+    frames, quarantine = work_dir(spark, "staging"), work_dir(spark, "quarantine")
+    staged = inferred.stage_with_inferred_schema(load_files(spark, data_dir), frames, quarantine)
+    corrupt = staging.read_quarantine(spark, quarantine).agg(F.count("*").alias("files"))
+    return union_all([inferred.leaf_summary(staged), corrupt])
+
+
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """What staging holds: frames and detections per camera and event day."""
     return (

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelake.functions.text import file_name, name_matches
+from platelake.operators.joins import broadcast_if_small, join_null_safe
 from platelake.operators.ranking import bucket_offsets, running_totals
-from platelake.runtime import compact_timestamps, materialize, materialized, union_all
+from platelake.runtime import compact_timestamps, materialize, materialized
 from platelake.schemas import LOG_FILE, LONG, TEXT, record
 from platelake.sources.partitioned import read_parquet, save
-from platelake.storage import Location
 
 LOG_PATTERN = "*.json"
 LOG_FOLDER = "recognizer_logs"
 
-RAW_OBJECT = record(LOG_FILE, object_key=TEXT, size_bytes=LONG)
+RAW_OBJECT = record(LOG_FILE, object_key=TEXT, size_bytes=LONG, content_md5=TEXT)
 _VERSION = ("modified_at", "path")
+_FAILURE = ("object_key", "path", "source", "modified_at")
 
 
 def matching_files(files: DataFrame, pattern: str = LOG_PATTERN) -> DataFrame:
@@ -23,73 +24,72 @@ def matching_files(files: DataFrame, pattern: str = LOG_PATTERN) -> DataFrame:
 
 
 def raw_objects(files: DataFrame, pattern: str, folder: str) -> DataFrame:
-    """The matching files with their `object_key`, which is folder and file name, and their size."""
+    """The matching files with their `object_key` of folder and file name, their size and MD5."""
     return matching_files(files, pattern).select(
         *LOG_FILE.names,
         F.concat(F.lit(f"{folder}/"), file_name("path")).alias("object_key"),
         F.octet_length("content").cast("bigint").alias("size_bytes"),
+        F.md5("content").alias("content_md5"),
     )
 
 
 def failed_files(objects: DataFrame) -> DataFrame:
     """One record for each of the `raw_objects` that could not be read."""
-    return objects.where("content IS NULL").select("object_key", "path", "source", "modified_at")
+    return objects.where("content IS NULL").select(*_FAILURE)
 
 
 def land_raw_logs(
     files: DataFrame, raw_zone: str, pattern: str = LOG_PATTERN, folder: str = LOG_FOLDER
 ) -> DataFrame:
-    """Add the matching files to `<raw_zone>/objects` and report what the zone holds for each key.
+    """Add the matching files to `<raw_zone>/objects`, and report on each of their keys.
 
     Of the readable files with one name the newest wins, then the greatest path. It is stored unless
     the zone has that version or a newer one, so a rerun adds nothing and nothing is ever lost.
     Unreadable files stop nothing; those of this run are listed in `<raw_zone>/failures`.
+
+    Winners are chosen from names and times. Contents then go from the scan straight to the zone,
+    unless the list of losers is too long to broadcast.
     """
-    spark, path = files.sparkSession, f"{raw_zone}/objects"
-    objects = raw_objects(files, pattern, folder)
-    winner = F.max(F.struct(*_VERSION, "source", "size_bytes", "content"))
-    winners = (
-        objects.where("content IS NOT NULL")
-        .groupBy("object_key")
-        .agg(winner.alias("winner"), F.count("*").alias("readable_files"))
-        .select("object_key", "winner.*", "readable_files")
+    spark, objects = files.sparkSession, raw_objects(files, pattern, folder)
+    version = F.struct(*_VERSION)
+    listed = materialize(objects.select(*_FAILURE, F.isnotnull("content").alias("readable")))
+    keys = listed.groupBy("object_key").agg(
+        F.max(F.when(F.col("readable"), version)).alias("winner"),
+        F.count("*").alias("matching_files"),
+        F.count_if(~F.col("readable")).alias("failed_files"),
     )
-    if Location(spark, path).exists():
-        compared = winners.join(_newest_versions(spark, raw_zone), "object_key", "left")
-        is_newer = F.isnull("newest") | (F.struct(*_VERSION) > F.col("newest"))
-        winners = compared.where(is_newer).select(*winners.columns)
-    with compact_timestamps(spark):
-        winners.write.mode("append").parquet(path)
-    failed = save(failed_files(objects), f"{raw_zone}/failures")
-    return _landing_report(read_parquet(spark, path, winners.schema), failed)
-
-
-def _landing_report(landed: DataFrame, failed: DataFrame) -> DataFrame:
-    stored = F.struct(*_VERSION, "size_bytes", F.md5("content").alias("md5"), "readable_files")
-    return (
-        union_all([landed.select("object_key", stored.alias("file")), failed.select("object_key")])
-        .groupBy("object_key")
-        .agg(F.max("file").alias("file"), F.count_if(F.isnull("file")).alias("failed_files"))
-        .selectExpr(
-            "object_key",
-            "if(file IS NULL, 'failed', 'landed') AS status",
-            "file.path",
-            "file.size_bytes",
-            "file.md5 AS content_md5",
-            "coalesce(file.readable_files, 0) + failed_files AS matching_files",
-            "failed_files",
-        )
+    rivals = keys.join(_newest_versions(spark, raw_zone), "object_key", "left")
+    compared = join_null_safe(listed.where("readable"), rivals, ["object_key"])
+    beaten = compared.where((version < F.col("winner")) | (version <= F.col("newest")))
+    with materialized(beaten.select(*_VERSION)) as losers, compact_timestamps(spark):
+        winners = objects.join(broadcast_if_small(losers), list(_VERSION), "left_anti")
+        readable = winners.where("content IS NOT NULL").select(*RAW_OBJECT.names)
+        readable.write.mode("append").parquet(f"{raw_zone}/objects")
+    save(listed.where("NOT readable").select(*_FAILURE), f"{raw_zone}/failures")
+    return _landing_report(keys, read_raw_zone(spark, raw_zone))
+
+
+def _landing_report(keys: DataFrame, landed: DataFrame) -> DataFrame:
+    newest = F.max(F.struct(*_VERSION, "size_bytes", "content_md5")).alias("file")
+    return keys.join(landed.groupBy("object_key").agg(newest), "object_key", "left").selectExpr(
+        "object_key",
+        "if(file IS NULL, 'failed', 'landed') AS status",
+        "file.path",
+        "file.size_bytes",
+        "file.content_md5",
+        "matching_files",
+        "failed_files",
     )
 
 
-def read_raw_zone(spark: SparkSession, raw_zone: str) -> DataFrame:
+def read_raw_zone(spark: SparkSession, raw_zone: str, missing_ok: bool = False) -> DataFrame:
     """Every version of the files that have landed, in a batch or from a stream."""
-    return read_parquet(spark, f"{raw_zone}/objects", RAW_OBJECT)
+    return read_parquet(spark, f"{raw_zone}/objects", RAW_OBJECT, missing_ok)
 
 
 def _newest_versions(spark: SparkSession, raw_zone: str) -> DataFrame:
     return (
-        read_raw_zone(spark, raw_zone)
+        read_raw_zone(spark, raw_zone, missing_ok=True)
         .groupBy("object_key")
         .agg(F.max(F.struct(*_VERSION)).alias("newest"), F.count("*").alias("versions"))
     )

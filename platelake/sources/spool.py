@@ -1,68 +1,116 @@
-"""The spool: log files as the recognizers leave them, in one folder per camera."""
-
+"""The spool: log files as the recognizers leave them, in one folder per camera.
+
+Spark's file sources silently pass over empty files and names that start with `_` or `.`. Tasks
+therefore list and read the spool themselves, through Arrow's file systems, and every file that was
+listed gets a row.
+"""
+
+import sys
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from urllib.parse import urlsplit
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
 
-from platelake.schemas import LONG, TEXT, TIMESTAMP, record
-from platelake.sources.raw import LOG_PATTERN
+from platelake.functions.evaluation import computed_once
+from platelake.runtime import literal_table, materialize, union_all
+from platelake.schemas import LOG_FILE, TEXT, record
+from platelake.sources.raw import LOG_PATTERN, matching_files
 from platelake.storage import Location
 
-CORRUPT_RECORD = "_corrupt_record"
-
-_BINARY_FILE = record(path=TEXT, modificationTime=TIMESTAMP, length=LONG, content=BinaryType())
+# Tasks get this module's code with their closure, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LISTED_FILE = LOG_FILE[:-1]
 
-def _spool_options(pattern: str) -> dict[str, object]:
-    return {
-        "pathGlobFilter": pattern,
-        "recursiveFileLookup": True,
-        "ignoreCorruptFiles": True,
-        "ignoreMissingFiles": True,
-    }
-
-
-def _as_log_files(binary_files: DataFrame, spool: str) -> DataFrame:
-    spool_uri = Location(binary_files.sparkSession, spool).uri.rstrip("/")
-    below_spool = F.substr("path", F.lit(len(spool_uri) + 2))
-    return binary_files.select(
-        "path",
-        F.regexp_extract(below_spool, "^([^/]*)/", 1).alias("source"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string"),
-    )
+_FILES_AT_ONCE = 256
+_READING_THREADS = 8
+_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "micros": pa.int64()})
 
 
 def read_files(spark: SparkSession, spool: str, pattern: str = LOG_PATTERN) -> DataFrame:
-    """The files under `spool` whose names fit `pattern`, as rows of `LOG_FILE`.
+    """The files under `spool` whose names fit `pattern`, as rows of `LOG_FILE`."""
+    return with_content(list_files(spark, spool, pattern))
 
-    A file's `source` is the first folder below `spool`. A file that is listed but cannot be read
-    has null content. Spark's file sources pass over files that have zero bytes or have vanished.
-    """
-    reader = spark.read.format("binaryFile").options(**_spool_options(pattern))
-    files = _as_log_files(reader.load(spool), spool)
-    # A scan without the content opens no file, so it still has the rows that the other one skips.
-    return files.drop("content").join(files.select("path", "content"), "path", "left")
 
+def list_files(spark: SparkSession, spool: str, pattern: str = LOG_PATTERN) -> DataFrame:
+    """The same files without their content. A file's `source` is its first folder below `spool`.
 
-def stream_files(spark: SparkSession, spool: str, pattern: str = LOG_PATTERN) -> DataFrame:
-    """Like `read_files`, as a stream. Files are taken however old; unreadable ones are skipped."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(maxFileAge="36500d", **_spool_options(pattern))
-    return _as_log_files(reader.load(spool), spool)
-
-
-def read_json_logs(
-    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True
-) -> DataFrame:
-    """Read JSON logs straight from their files, inferring the nested schema unless it is given.
-
-    A file holds one document, or one on each line if not `multi_line`. What cannot be parsed is
-    kept in `CORRUPT_RECORD`. This suits exploration; staging applies stricter rules.
+    All folders of one depth are listed in parallel.
     """
-    reader = spark.read.options(
-        multiLine=multi_line, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_RECORD
+    root = Location(spark, spool)
+    if not root.exists():
+        raise ValueError(f"there is no spool at {spool}")
+    uri = root.uri.rstrip("/")
+    folders, levels = literal_table(spark, record(path=TEXT), [(uri,)]), []
+    while not folders.isEmpty():
+        listed = _spread(folders).mapInArrow(_list, "path string, is_folder boolean, micros bigint")
+        levels.append(materialize(listed))
+        folders = levels[-1].where("is_folder").select("path")
+    return matching_files(union_all(levels).where("NOT is_folder"), pattern).select(
+        "path",
+        F.regexp_extract(F.substr("path", F.lit(len(uri) + 2)), "^([^/]*)/", 1).alias("source"),
+        F.timestamp_micros("micros").alias("modified_at"),
     )
-    if schema is not None:
-        reader = reader.schema(record(schema, **{CORRUPT_RECORD: TEXT}))
-    return reader.json(path)
+
+
+def with_content(listed: DataFrame) -> DataFrame:
+    """Read a table or a stream of listed files. One that is unreadable or gone has null content."""
+    read = _spread(listed).withColumn("content", F.arrow_udf(_read, "binary")("path"))
+    return read.withColumn("content", computed_once(F.col("content").cast("string")))
+
+
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a URI as Hadoop spells it, and the start that its paths leave out."""
+    scheme, authority, *_ = urlsplit(uri)
+    arrow_scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    system, root = FileSystem.from_uri(f"{arrow_scheme}://{authority}/")
+    # The paths of an object store begin with its bucket, all others with a slash.
+    if root.strip("/"):
+        return system, f"{scheme}://"
+    return system, f"{scheme}://{authority}" if authority else f"{scheme}:"
+
+
+def _spread(paths: DataFrame) -> DataFrame:
+    """Few bytes of paths stand for much work, so Spark must not size these tasks by bytes."""
+    tasks = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return paths.repartition(tasks, "path")
+
+
+def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system = None
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        if system is None:
+            system, start = file_system(folder)
+        found = system.get_file_info(FileSelector(folder.removeprefix(start), allow_not_found=True))
+        yield pa.record_batch(
+            [
+                [start + entry.path for entry in found],
+                [entry.type == FileType.Directory for entry in found],
+                [(entry.mtime_ns or 0) // 1_000 for entry in found],
+            ],
+            _ENTRY,
+        )
+
+
+def _read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    read_one = None
+    with ThreadPoolExecutor(_READING_THREADS) as pool:
+        for batch in batches:
+            for first in range(0, len(batch), _FILES_AT_ONCE):
+                paths = batch.slice(first, _FILES_AT_ONCE).to_pylist()
+                read_one = read_one or partial(_content, *file_system(paths[0]))
+                yield pa.array(pool.map(read_one, paths), pa.binary())
+
+
+def _content(system: FileSystem, start: str, path: str) -> bytes | None:
+    try:
+        with system.open_input_stream(path.removeprefix(start), compression=None) as file:
+            return file.read()
+    except OSError:
+        return None

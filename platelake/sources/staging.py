@@ -4,11 +4,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from platelake.functions.detection import candidate_field, detection_count, frame_schema
 from platelake.functions.documents import parse_document
-from platelake.functions.times import parse_event_time, utc_day
+from platelake.functions.times import from_epoch_millis, parse_event_time, utc_day
 from platelake.runtime import in_parallel, materialized
 from platelake.schemas import DATE, FRAME, LOG_DOCUMENT, LOG_FILE, TEXT, record
 from platelake.sources.partitioned import read_parquet, save, write_partitioned
@@ -64,6 +64,13 @@ def stage_files(
         in_parallel(files.sparkSession, lambda write: write(), writes)
 
 
+def write_by_day(frames: DataFrame, staging: str) -> None:
+    """Replace `staging` by frames of any shape, unchanged, whose time is text or epoch millis."""
+    in_millis = isinstance(frames.schema["timestamp"].dataType, IntegralType)
+    time = from_epoch_millis(F.col("timestamp")) if in_millis else parse_event_time()
+    write_partitioned(frames.withColumn("event_date", utc_day(time)), staging, "event_date")
+
+
 def read_staging(spark: SparkSession, staging: str, attributes: Iterable[str] = ()) -> DataFrame:
     """Open staged frames: whole, or with just what some detection `attributes` need.
 

@@ -18,7 +18,7 @@ from platelake.operators.detections import detections
 from platelake.runtime import materialized, union_all
 from platelake.schemas import BOOLEAN, INT, LONG, TEXT, TIMESTAMP, record
 from platelake.sources.loads import LoadLog, RollingTable
-from platelake.sources.partitioned import read_parquet, save
+from platelake.sources.partitioned import read_parquet, save_all
 from platelake.streaming.base import apply_as_loads
 
 ALERT_AFTER = 3
@@ -50,19 +50,26 @@ def stream_quality_alerts(
 ) -> list[StreamingQuery]:
     """Write each batch's new and updated alerts to `<output>/alerts`, until they are `settled`.
 
-    A read is poor without a text or a plate confidence of at least `min_confidence`. Frames must
-    come in order of `received_at`.
+    A read is poor without a text or a plate confidence of at least `min_confidence`. A run
+    cannot be reopened, so reads that were received before the newest one of an earlier batch go to
+    `<output>/too_late` instead.
     """
 
-    def update(reads: DataFrame, load_no: int, incoming: str) -> None:
+    def update(reads: DataFrame, load_no: int, incoming: str) -> dict:
+        reached = LoadLog(reads.sparkSession, output).notes(load_no - 1).get("newest_micros")
+        is_too_late = F.coalesce(F.unix_micros("received_at") < F.lit(reached), F.lit(False))
         state = RollingTable(reads.sparkSession, f"{output}/streaks", _STORED_STREAK)
         carried = state.after(load_no - 1).where(_IS_UNSETTLED)
         held_back = carried.where("pending").selectExpr(
             "source", "opened_at AS received_at", "arrivals = 1 AS poor"
         )
-        with materialized(_arrival_streaks(reads.unionByName(held_back))) as arrivals:
-            streaks = state.write(_advance(carried.where("NOT pending"), arrivals), load_no)
-        save(_as_alerts(streaks).withColumn("load_no", F.lit(load_no)), f"{incoming}/alerts")
+        in_order = reads.where(~is_too_late).unionByName(held_back)
+        with materialized(_arrival_streaks(in_order)) as arrivals:
+            newest = arrivals.agg(F.max(F.unix_micros("opened_at"))).first()[0]
+            streaks = state.write(_advance(carried.where("NOT pending"), arrivals, newest), load_no)
+        updates = _as_alerts(streaks).withColumn("load_no", F.lit(load_no))
+        save_all(incoming, alerts=updates, too_late=reads.where(is_too_late))
+        return {"newest_micros": newest}
 
     is_good = (F.col("plate_text") != "") & (F.col("plate_confidence") >= min_confidence)
     rated = detections(frames, "plate_text", "plate_confidence").select(
@@ -79,10 +86,9 @@ def read_quality_alerts(spark: SparkSession, output: str) -> DataFrame:
     return versions.where(f"load_no = {last} OR (settled AND load_no < {last})").to(ALERT)
 
 
-def _advance(open_runs: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _advance(open_runs: DataFrame, arrivals: DataFrame, newest_micros: int | None) -> DataFrame:
     """Extend the open runs by all but the newest arrivals, and forget short runs that ended."""
-    opened = F.unix_micros("opened_at")
-    is_newest = opened.eqNullSafe(arrivals.agg(F.max(opened)).first()[0])
+    is_newest = F.unix_micros("opened_at").eqNullSafe(newest_micros)
     runs = _runs(union_all([open_runs, arrivals.where(~is_newest)]))
     kept = runs.where(f"arrivals >= {ALERT_AFTER} OR recovered_at IS NULL")
     newest = arrivals.where(is_newest).withColumn("pending", F.lit(True))

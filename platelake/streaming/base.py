@@ -15,13 +15,12 @@ from pyspark.sql.types import StructType
 
 from platelake.functions.times import DAY, HOUR, MICROS, micros_between
 from platelake.operators.detections import with_event_time
+from platelake.runtime import releasing_tables
 from platelake.sources.loads import LoadLog
 
 # A frame is timely if its event time is at most this many seconds before or after its arrival.
 MAX_DELAY = DAY
 MAX_LEAD = HOUR
-# Files are taken in the order in which they were written, so arrivals may be this far out of order.
-MAX_DISORDER = HOUR
 
 
 def read_arrivals(
@@ -43,16 +42,15 @@ def _start(
 
 
 def for_each_batch(
-    rows: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    output: str,
-    interval: str | None,
-    mode: str = "append",
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], output: str, interval: str | None
 ) -> StreamingQuery:
     """Hand each batch to `handle` with its number, from 1. After a stop the last may come again."""
-    writer = rows.writeStream.outputMode(mode)
-    writer = writer.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
-    return _start(writer, output, "batches", interval)
+
+    def handle_numbered(batch: DataFrame, batch_id: int) -> None:
+        with releasing_tables():
+            handle(batch, batch_id + 1)
+
+    return _start(rows.writeStream.foreachBatch(handle_numbered), output, "batches", interval)
 
 
 def apply_as_loads(

@@ -1,13 +1,16 @@
 """Keeping the raw zone, staging and the lake current as logs arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from platelake.plans.incremental import LakeLoader
-from platelake.sources.partitioned import save_all
+from platelake.runtime import materialize, materialized, releasing_tables
+from platelake.sources.partitioned import read_parquet, save_all
 from platelake.sources.raw import LOG_FOLDER, LOG_PATTERN, failed_files, raw_objects
+from platelake.sources.spool import LISTED_FILE, list_files, with_content
 from platelake.sources.staging import stage_files
-from platelake.streaming.base import apply_as_loads, for_each_batch
+from platelake.storage import Location
+from platelake.streaming.base import apply_as_loads, for_each_batch, read_arrivals
 
 
 def stream_raw_logs(
@@ -23,11 +26,46 @@ def stream_raw_logs(
     """
 
     def land(batch: DataFrame, _load_no: int, incoming: str) -> None:
-        save_all(incoming, objects=batch.where("content IS NOT NULL"), failures=failed_files(batch))
+        # A file that is read twice might fail only once, and end up in both tables or in neither.
+        with materialized(batch) as read:
+            landed = read.where("content IS NOT NULL")
+            save_all(incoming, objects=landed, failures=failed_files(read))
 
     return [apply_as_loads(raw_objects(files, pattern, folder), land, raw_zone, interval)]
 
 
+def stream_spool(
+    spark: SparkSession,
+    spool: str,
+    raw_zone: str,
+    pattern: str = LOG_PATTERN,
+    interval: str | None = None,
+) -> list[StreamingQuery]:
+    """`stream_raw_logs` for the files under a spool folder, however old, small or unreadable.
+
+    The spool is listed now, and again every `interval`. New files and new versions are appended to
+    a manifest in the raw zone, and that manifest is the stream.
+    """
+    progress = f"{raw_zone}/_spool"
+    manifest = f"{progress}/manifest"
+
+    @releasing_tables()
+    def list_new_files(*_: object) -> None:
+        known = read_parquet(spark, manifest, LISTED_FILE)
+        new = list_files(spark, spool, pattern).join(known, ["path", "modified_at"], "left_anti")
+        if not (new := materialize(new)).isEmpty():
+            new.write.mode("append").parquet(manifest)
+
+    Location(spark, manifest).make_folder()
+    list_new_files()
+    files = with_content(read_arrivals(spark, manifest, LISTED_FILE))
+    queries = stream_raw_logs(files, raw_zone, pattern, interval=interval)
+    if interval:
+        ticks = spark.readStream.format("rate").load()
+        queries.append(for_each_batch(ticks, list_new_files, progress, interval))
+    return queries
+
+
 def stream_to_staging(
     files: DataFrame, staging_zone: str, interval: str | None = None
 ) -> list[StreamingQuery]:

@@ -17,8 +17,8 @@ def stream_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the files as they arrive; one row per file in the raw zone."""
     files, zone = load_files(spark, data_dir), work_dir(spark, "raw")
     replay(files, "modified_at", lambda stream: ingest.stream_raw_logs(stream, zone))
-    return read_raw_zone(spark, zone).selectExpr(
-        "path", "object_key", "modified_at", "size_bytes", "md5(content) AS content_md5"
+    return read_raw_zone(spark, zone).select(
+        "path", "object_key", "modified_at", "size_bytes", "content_md5"
     )
 
 

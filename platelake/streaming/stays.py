@@ -9,19 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from platelake.functions.times import HOUR
 from platelake.operators.detections import sightings
 from platelake.operators.joins import with_site
 from platelake.operators.sequences import event_spans, number_sessions
 from platelake.schemas import LONG, TEXT, TIMESTAMP, record
 from platelake.sources.loads import LoadLog, RollingTable
-from platelake.sources.partitioned import read_parquet, save
-from platelake.streaming.base import (
-    MAX_DELAY,
-    MAX_DISORDER,
-    apply_as_loads,
-    set_untimely_aside,
-    timely_frames,
-)
+from platelake.sources.partitioned import read_parquet, save_all
+from platelake.streaming.base import MAX_DELAY, apply_as_loads, set_untimely_aside, timely_frames
 
 STAY = record(
     site=TEXT,
@@ -51,21 +46,26 @@ def stream_site_stays(
     output: str,
     gap_seconds: int = 1_800,
     interval: str | None = None,
+    disorder_seconds: int = HOUR,
 ) -> list[StreamingQuery]:
     """Follow stays, and append each to `<output>/finished` once no timely frame can change it.
 
-    A silence over `gap_seconds` ends a stay. A late sighting may extend a stay or join two.
+    A silence over `gap_seconds` ends a stay. A late sighting may extend a stay or join two. Stays
+    are held open for files that turn up as much as `disorder_seconds` out of order. A sighting
+    that comes even later, and so might belong to a finished stay, goes to `<output>/too_late`.
     """
 
     def update(seen: DataFrame, load_no: int, incoming: str) -> dict:
         log, recent = LoadLog(seen.sparkSession, output), _recent_parts(seen.sparkSession, output)
-        still_open = recent.after(load_no - 1).where(~_is_finished(log.notes(load_no - 1)))
-        parts = recent.write(_extend(still_open, seen, gap_seconds), load_no)
-
-        now = parts.agg(F.max(F.unix_seconds("received_at"))).first()[0]
-        patience = MAX_DELAY + MAX_DISORDER + gap_seconds
-        notes = {} if now is None else {"finished_before": now - patience}
-        save(_as_stays(parts.where(_is_finished(notes))), f"{incoming}/finished")
+        notes = log.notes(load_no - 1)
+        still_open = recent.after(load_no - 1).where(~_is_finished(notes))
+        is_too_late = _is_finished(notes, "event_time", gap_seconds)
+        parts = recent.write(_extend(still_open, seen.where(~is_too_late), gap_seconds), load_no)
+
+        if (now := parts.agg(F.max(F.unix_seconds("received_at"))).first()[0]) is not None:
+            notes = {"finished_before": now - MAX_DELAY - disorder_seconds - gap_seconds}
+        finished = _as_stays(parts.where(_is_finished(notes)))
+        save_all(incoming, finished=finished, too_late=seen.where(is_too_late))
         return notes
 
     at_sites = (
@@ -93,10 +93,10 @@ def _recent_parts(spark: SparkSession, output: str) -> RollingTable:
     return RollingTable(spark, f"{output}/recent", _PART)
 
 
-def _is_finished(notes: dict) -> Column:
+def _is_finished(notes: dict, time: str = "end", margin: int = 0) -> Column:
     if "finished_before" not in notes:
         return F.lit(False)
-    return F.unix_seconds("end") < notes["finished_before"]
+    return F.unix_seconds(time) < notes["finished_before"] + margin
 
 
 def _extend(parts: DataFrame, seen: DataFrame, gap_seconds: int) -> DataFrame:

@@ -5,57 +5,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platelake.functions.detection import detection_count
-from platelake.runtime import session_setting
 from platelake.schemas import LONG, TEXT, TIMESTAMP, record
 from platelake.sources.partitioned import read_parquet, save
-from platelake.streaming.base import (
-    MAX_DELAY,
-    MAX_DISORDER,
-    MAX_LEAD,
-    for_each_batch,
-    set_untimely_aside,
-    timely_frames,
-)
+from platelake.streaming.base import apply_as_loads, set_untimely_aside, timely_frames
 
 WINDOW_COUNT = record(source=TEXT, window_start=TIMESTAMP, frames=LONG, detections=LONG)
 
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 
 def stream_traffic_windows(
-    frames: DataFrame, output: str, interval: str | None = None, state_partitions: int = 8
+    frames: DataFrame, output: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Count timely frames in sliding windows, and append each change to `<output>/windows`.
+    """Count each batch's timely frames in sliding windows, and append that to `<output>/windows`.
 
-    The watermark trails by the widest spread that timely frames can have, so it frees the state of
-    old windows without ever dropping one of them. That state is about a hundred windows per camera
-    whatever the traffic, so it needs far fewer `state_partitions` than a batch job's shuffles.
+    Counts add up in any order. There is therefore no state and no watermark, and a frame counts
+    however late its file turns up.
     """
-    counts = (
-        timely_frames(frames)
-        .select("source", "event_time", F.coalesce(detection_count(), F.lit(0)).alias("found"))
-        .withWatermark("event_time", f"{MAX_LEAD + MAX_DELAY + MAX_DISORDER} seconds")
-        .groupBy("source", F.window("event_time", "1 hour", "15 minutes"))
-        .agg(F.count("*").alias("frames"), F.sum("found").alias("detections"))
-        .selectExpr("source", "window.start AS window_start", "frames", "detections")
-    )
 
-    def record_changes(changed: DataFrame, batch_no: int) -> None:
-        # A batch that comes again must be computed again, since that is what saves its state.
-        save(changed, f"{output}/windows/batch={batch_no}")
+    def count(batch: DataFrame, _load_no: int, incoming: str) -> None:
+        counts = (
+            batch.groupBy("source", F.window("event_time", "1 hour", "15 minutes"))
+            .agg(F.count("*").alias("frames"), F.sum("found").alias("detections"))
+            .selectExpr("source", "window.start AS window_start", "frames", "detections")
+        )
+        save(counts, f"{incoming}/windows")
 
-    # Updates are written with the batch that causes them, so a batch without data would be idle.
-    with (
-        session_setting(frames.sparkSession, _EMPTY_BATCHES, "false"),
-        session_setting(frames.sparkSession, "spark.sql.shuffle.partitions", str(state_partitions)),
-    ):
-        windows = for_each_batch(counts, record_changes, output, interval, mode="update")
-    return [windows, set_untimely_aside(frames, output, interval)]
+    found = F.coalesce(detection_count(), F.lit(0)).alias("found")
+    timely = timely_frames(frames).select("source", "event_time", found)
+    return [
+        apply_as_loads(timely, count, output, interval),
+        set_untimely_aside(frames, output, interval),
+    ]
 
 
 def read_traffic_windows(spark: SparkSession, output: str) -> DataFrame:
-    """The current figures of every window. Counts only grow, so the highest are the latest."""
-    changes = read_parquet(spark, f"{output}/windows", WINDOW_COUNT, missing_ok=True)
-    return changes.groupBy("source", "window_start").agg(
-        F.max("frames").alias("frames"), F.max("detections").alias("detections")
+    """The current figures of every window: the sums of what each batch has added."""
+    added = read_parquet(spark, f"{output}/windows", WINDOW_COUNT, missing_ok=True)
+    return added.groupBy("source", "window_start").agg(
+        F.sum("frames").alias("frames"), F.sum("detections").alias("detections")
     )

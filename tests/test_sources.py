@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from platelake.schemas import LOG_DOCUMENT
 from platelake.sources import catalog, raw, staging
 from platelake.sources.evolution import combine_shapes, read_evolved
+from platelake.sources.inferred import CORRUPT_RECORD, read_json_logs, stage_with_inferred_schema
 from platelake.sources.lake import read_lake, read_table, write_lake, write_table
+from platelake.sources.loads import LoadLog
 from platelake.sources.partitioned import write_partitioned
-from platelake.sources.spool import CORRUPT_RECORD, read_files, read_json_logs
+from platelake.sources.spool import read_files
+from platelake.sources.structure import field_statistics
 from tests.builders import at, files, frame, frames, lake, log_file, plate, table
 from tests.comparison import assert_rows, rows
 from tests.inspection import data_files, settings
@@ -31,7 +34,7 @@ def colors(spark, *timed_ids):
     return lake(spark, color=[(n, 0, "red", 1.0, time) for n, time in timed_ids])["color"]
 
 
-def test_an_unreadable_file_is_reported_and_a_vanished_one_stops_nothing(spark, folder):
+def test_unreadable_and_vanished_files_are_reported_and_stop_nothing(spark, folder):
     spool = f"{folder}/my spool"
     write_spool(spool, {"cam-1/x/a.json": "é", "cam-2/b.json": "{}", "c.txt": "-", "d.json": "{}"})
     listed = read_files(spark, spool)
@@ -44,9 +47,70 @@ def test_an_unreadable_file_is_reported_and_a_vanished_one_stops_nothing(spark,
     assert rows(report, "object_key", "status", "size_bytes") == [
         ("logs/a.json", "landed", 2),
         ("logs/b.json", "failed", None),
+        ("logs/d.json", "failed", None),
     ]
     assert rows(raw.read_raw_zone(spark, f"{folder}/raw"), "source", "content") == [("cam-1", "é")]
-    assert rows(spark.read.parquet(f"{folder}/raw/failures"), "source") == [("cam-2",)]
+    assert rows(spark.read.parquet(f"{folder}/raw/failures"), "source") == [("",), ("cam-2",)]
+
+
+def test_empty_and_hidden_files_are_landed(spark, folder):
+    contents = {"cam-1/empty.json": "", "cam-1/_a.json": "1", "_cam/.b 100%.json": "2"}
+    write_spool(f"{folder}/spool", contents)
+    raw.land_raw_logs(read_files(spark, f"{folder}/spool"), f"{folder}/raw")
+    landed = rows(raw.read_raw_zone(spark, f"{folder}/raw"), "source", "content")
+    assert landed == [("_cam", "2"), ("cam-1", ""), ("cam-1", "1")]
+
+
+def test_a_second_landing_counts_its_own_files(spark, folder):
+    versions = [log_file(f"/{age}/r.json", "{}", -age) for age in range(3)]
+    raw.land_raw_logs(files(spark, versions[0], log_file("/other.json", "{}")), folder)
+    report = raw.land_raw_logs(files(spark, *versions), folder)
+    assert rows(report, "path", "matching_files") == [("/0/r.json", 3)]
+
+
+def test_the_last_load_is_found_from_any_guess(spark, folder):
+    log = LoadLog(spark, folder)
+    for load_no in range(1, 12):
+        log.apply(load_no, lambda _: None)
+        assert {log.last_applied(guess) for guess in range(14)} == {load_no}
+
+
+def test_staging_under_an_inferred_schema_keeps_every_field(spark, folder):
+    logs = [
+        {"timestamp": str(at(0)), "n": 1, "mixed": 1, "a.b": [[True]], "none": {}},
+        {"timestamp": "unsynced", "n": 2.5, "mixed": {"x": 1}, "a.b": [], "none": None},
+    ]
+    contents = [*[json.dumps(log, separators=(",", ":")) for log in logs], "", '{"frame_id": "x"}']
+    arrived = files(spark, *[log_file(f"/{n}.json", text) for n, text in enumerate(contents)])
+    for _ in range(2):
+        staged = stage_with_inferred_schema(arrived, f"{folder}/frames", f"{folder}/bad")
+    assert staged.schema["document"].dataType.simpleString() == (
+        "struct<a.b:array<array<boolean>>,mixed:string,n:double,"
+        "none:struct<_empty:string>,timestamp:string>"
+    )
+    assert rows(staged, "event_date", "document.n", "document.mixed") == [
+        (None, 2.5, '{"x":1}'),
+        (date(2024, 12, 2), 1.0, "1"),
+    ]
+    assert rows(spark.read.parquet(f"{folder}/bad"), "content") == [("",), (contents[3],)]
+
+
+def test_skeletons_keep_types_names_and_faults_apart(spark):
+    # All but the first two contents are damaged on purpose.
+    sound = ['{"a 1.5": "x\\": 1", "b": -0.0, "c": 1E+9}', f'{{"b": {"9" * 9_000}}}']
+    damaged = [f'{{"z": {value}}}' for value in ("01", "1.", "1e", "-", "1 2", '"\\x"', '"\n"')]
+    deep = '{"a":' * 200_000 + "1" + "}" * 200_000
+    found = field_statistics(files(spark, *[log_file("", it) for it in [*sound, *damaged, deep]]))
+    assert_rows(
+        found.select("steps", "json_type"),
+        [
+            (["a 1.5"], "string"),
+            (["b"], "decimal"),
+            (["b"], "integer"),
+            (["c"], "decimal"),
+            ([], "too_deep"),
+        ],
+    )
 
 
 def test_the_newest_readable_file_of_a_name_wins_on_every_run(spark, folder):
@@ -76,11 +140,13 @@ def test_json_files_are_read_with_an_inferred_or_a_declared_schema(spark, folder
 
     inferred = read_json_logs(spark, f"{folder}/a*.json")
     assert rows(inferred, "frame_id", "plates.lane") == [(3, [2])]
-    declared = read_json_logs(spark, f"{folder}/*.json", LOG_DOCUMENT)
-    assert_rows(
-        declared.select("plates.text", F.isnull(CORRUPT_RECORD)),
-        [(["AB123CD"], True), (None, False)],
-    )
+    write_spool(folder, {"c.json": ""})
+    for schema in (LOG_DOCUMENT, None):
+        found = read_json_logs(spark, f"{folder}/*.json", schema)
+        assert_rows(
+            found.select("plates.text", F.isnull(CORRUPT_RECORD)),
+            [(["AB123CD"], True), (None, False), (None, False)],
+        )
 
 
 def test_a_sample_keeps_contents_unchanged(spark, folder):

@@ -1,3 +1,4 @@
+import time
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,6 @@ from platelake.schemas import CAMERA, FRAME, LOG_FILE
 from platelake.sources import raw, staging
 from platelake.sources.datasets import load_files, table_path
 from platelake.sources.lake import read_lake
-from platelake.sources.spool import stream_files
 from platelake.storage import Location
 from platelake.streaming import alerts, ingest, stays, traffic, watchlist
 from platelake.streaming.base import await_all, read_arrivals
@@ -49,12 +49,53 @@ def test_real_files_are_streamed_with_their_camera(spark, folder):
     Path(folder, "spool/cam-7").mkdir(parents=True)
     for name in ("a.json", "b.json"):
         Path(folder, "spool/cam-7", name).write_text(name)
-        arriving = stream_files(spark, f"{folder}/spool")
-        await_all(ingest.stream_raw_logs(arriving, f"{folder}/raw"))
+        await_all(ingest.stream_spool(spark, f"{folder}/spool", f"{folder}/raw"))
     landed = raw.read_raw_zone(spark, f"{folder}/raw")
     assert rows(landed, "source", "content") == [("cam-7", "a.json"), ("cam-7", "b.json")]
 
 
+def test_a_running_stream_gives_every_new_file_an_outcome(spark, folder):
+    spool, zone = Path(folder, "spool"), f"{folder}/raw"
+    spool.mkdir()
+    (spool / "broken.json").touch()
+    with interrupted(ingest, "stream_raw_logs"):
+        ingest.stream_spool(spark, str(spool), zone)
+    (spool / "broken.json").unlink()
+    running = ingest.stream_spool(spark, str(spool), zone, interval="1 second")
+    try:
+        (spool / "_empty.json").touch()
+        deadline = time.monotonic() + 90
+        while raw.read_raw_zone(spark, zone, True).isEmpty() and time.monotonic() < deadline:
+            time.sleep(0.5)
+        running[1].stop()
+        running[0].processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert rows(raw.read_raw_zone(spark, zone), "content") == [("",)]
+    failed = spark.read.parquet(f"{zone}/failures")
+    assert rows(failed, "object_key") == [("recognizer_logs/broken.json",)]
+
+
+def test_days_out_of_order_are_counted_or_put_in_a_side_output(spark, folder, deliver):
+    cameras = table(spark, CAMERA, [{"source": "cam-1", "site": "mall"}])
+
+    def jobs(stream):
+        yield from traffic.stream_traffic_windows(stream, f"{folder}/traffic")
+        yield from stays.stream_site_stays(stream, cameras, f"{folder}/stays")
+        yield from alerts.stream_quality_alerts(stream, f"{folder}/alerts")
+
+    deliver(jobs, frame(0, plate()), frame(3 * DAY, plate()))
+    deliver(jobs, frame(4 * DAY, plate()))
+    deliver(jobs, frame(60, plate()))
+
+    windows = traffic.read_traffic_windows(spark, f"{folder}/traffic")
+    assert sum(count for (count,) in rows(windows, "frames")) == 4 * 4
+    assert rows(stays.read_site_stays(spark, f"{folder}/stays"), "sightings") == [(1,)] * 3
+    for job in ("stays", "alerts"):
+        assert rows(spark.read.parquet(f"{folder}/{job}/too_late"), "received_at") == [(at(65),)]
+
+
 def test_streamed_staging_equals_batch_staging(spark, folder, odd_dir):
     batch, streamed = f"{folder}/batch", f"{folder}/streamed"
     source = table_path(odd_dir, "log_files")
