@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from platelake.dictionary import CAR_BODY_STYLE, EVENT_TIME, RELATIONS, TABLES
 from platelake.operators.joins import flag_parents
 from platelake.quality.integrity import count_orphans
-from platelake.runtime import literal_table, union_all
+from platelake.runtime import in_parallel, literal_table, union_all
 from platelake.schemas import BOOLEAN, DATE, LONG, TEXT, record
 from platelake.sources.lake import (
     Lake,
+    empty_table,
     id_column,
-    read_lake,
     stack_tables,
+    stored_table,
     with_event_date,
     without_event_date,
 )
@@ -45,14 +46,16 @@ def row_counts(tables: Lake) -> DataFrame:
 def validate_lake(spark: SparkSession, root: str) -> DataFrame:
     """Check that each table has its columns and some rows, and each car its body style.
 
-    The stored schemas are logged. A missing or empty table fails its check and stops nothing.
+    The stored schemas are logged. A table that is missing, or has no files, has neither columns nor
+    rows. It fails both checks and stops nothing.
     """
-    stored = read_lake(spark, root, missing_ok=True)
-    lake = {name: without_event_date(table) for name, table in stored.items()}
-    widths = []
-    for name, table in lake.items():
-        logger.info("Schema of %s:\n%s", name, table.schema.treeString())
-        found = len(table.columns)
+    opened = in_parallel(spark, lambda name: stored_table(spark, root, name, True), TABLES)
+    lake, widths = {}, []
+    for name, stored in zip(TABLES, opened):
+        lake[name] = without_event_date(empty_table(spark, name) if stored is None else stored)
+        schema = record() if stored is None else lake[name].schema
+        logger.info("Schema of %s:\n%s", name, schema.treeString())
+        found = len(schema)
         widths.append(("columns", name, found, found == len(TABLES[name].schema)))
     filled = row_counts(lake).selectExpr(
         "'has_rows' AS check_name", "table_name", "row_count AS observed", "has_rows AS passed"
@@ -66,6 +69,30 @@ def validate_lake(spark: SparkSession, root: str) -> DataFrame:
     return union_all([literal_table(spark, CHECK_RESULT, widths), filled, orphans])
 
 
+def daily_contents(lake: Lake) -> DataFrame:
+    """Per table and day: rows, distinct ids, times and labels, null labels and the sum of boxes."""
+
+    def contents(table: DataFrame) -> DataFrame:
+        labels = [field.name for field in table.schema if field.dataType == TEXT]
+        boxes = [F.sum(name) for name in table.columns if name.startswith("warpedBox")]
+        has_boxes = F.coalesce(*boxes, F.lit(None)).isNotNull()
+        box_sum = sum((F.coalesce(total, F.lit(0.0)) for total in boxes), F.lit(0.0))
+        return (
+            with_event_date(table)
+            .groupBy("event_date")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct(id_column(table)).alias("distinct_ids"),
+                F.count_distinct(EVENT_TIME).alias("distinct_times"),
+                F.count_distinct(F.struct(*labels)).alias("distinct_labels"),
+                sum(F.count_if(F.isnull(name)) for name in labels).alias("null_labels"),
+                F.when(has_boxes, box_sum).alias("box_sum"),
+            )
+        )
+
+    return stack_tables({name: contents(table) for name, table in lake.items()})
+
+
 def _dated_ids(lake: Lake) -> DataFrame:
     return stack_tables(
         {

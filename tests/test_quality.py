@@ -7,10 +7,10 @@ from platelake.dictionary import TABLES
 from platelake.plans.tables import derive_table
 from platelake.quality import files as file_checks
 from platelake.quality import integrity, queries, validation
-from platelake.quality.frames import log_value_check
+from platelake.quality.frames import clock_faults, log_value_check
 from platelake.quality.schema import schema_report
 from platelake.sources.lake import write_lake
-from tests.builders import files, frame, frames, lake, log_file, plate, table
+from tests.builders import at, files, frame, frames, lake, log_file, plate, table
 from tests.comparison import assert_rows, rows
 
 DAY = 86_400
@@ -43,7 +43,9 @@ def test_validation_reports_missing_empty_and_narrow_tables(spark, folder, sound
         validation.validate_lake(spark, folder).where("NOT passed").drop("passed"),
         [
             ("body_style_orphans", "car", 3),
+            ("columns", "bodyStyle", 0),
             ("columns", "color", 4),
+            ("columns", "plate", 0),
             ("has_rows", "bodyStyle", 0),
             ("has_rows", "plate", 0),
         ],
@@ -146,3 +148,16 @@ def test_hostile_contents_stop_nothing(spark):
     )
     assert rows(file_checks.ingest_health(arrived), "corrupt", "well_formed") == [(2, 1)]
     assert rows(file_checks.infer_log_schema(arrived), "json_type") == [("integer",)]
+
+
+def test_a_spell_of_wrong_clocks_ends_after_a_quiet_day(spark):
+    ahead = [frame(400 * DAY, received_at=at(seconds)) for seconds in (0, DAY, 2 * DAY + 1)]
+    others = [frame(-31 * DAY, received_at=at(0)), frame(3_600, received_at=at(0))]
+    assert_rows(
+        clock_faults(frames(spark, *ahead, *others)).drop("source", "latest_logged"),
+        [
+            ("ahead", at(0), at(DAY), 2, at(400 * DAY)),
+            ("ahead", at(2 * DAY + 1), at(2 * DAY + 1), 1, at(400 * DAY)),
+            ("behind", at(0), at(0), 1, at(-31 * DAY)),
+        ],
+    )
