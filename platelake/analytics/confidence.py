@@ -136,28 +136,3 @@ def box_geometry(frames: DataFrame) -> DataFrame:
         F.expr("avg(plate_area) FILTER (WHERE NOT is_flat) AS mean_plate_area"),
         F.expr("avg(car_area) FILTER (WHERE NOT is_flat) AS mean_car_area"),
     )
-
-
-def character_confusions(reviews: DataFrame) -> DataFrame:
-    """Which characters the recognizer takes for which, from reads that a person has checked.
-
-    Reads of the right length are compared position by position. `rate` is the share of a true
-    character's occurrences in which it was read as the other.
-    """
-    characters = F.arrays_zip(
-        F.split("true_text", "").alias("true_character"),
-        F.split("plate.text", "").alias("read_character"),
-    )
-    pairs = (
-        reviews.where("length(plate.text) = length(true_text)")
-        .select(F.inline(characters))
-        .groupBy("true_character", "read_character")
-        .agg(F.count("*").alias("confusions"))
-    )
-    # The alphabet bounds the rows of this window.
-    occurrences = F.sum("confusions").over(Window.partitionBy("true_character"))
-    return (
-        pairs.withColumn("occurrences", occurrences)
-        .withColumn("rate", F.expr("confusions / occurrences"))
-        .where("true_character != read_character")
-    )

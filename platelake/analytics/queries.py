@@ -1,11 +1,16 @@
 """The dashboard figures, run on a dataset folder. Outputs go to the shared working space."""
 
+from datetime import date, datetime, time, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from platelake.analytics import confidence, mix, rollup, sketches, traffic
+from platelake.analytics import accuracy, confidence, mix, rollup, sketches, traffic
+from platelake.functions.times import PERIODS, period_bounds
 from platelake.runtime import work_dir
 from platelake.sources.datasets import load_as_stored, load_cameras, load_frames, load_reviews
 from platelake.sources.partitioned import save
+from platelake.sources.staging import write_by_day
 
 
 def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +20,25 @@ def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.read_dashboard(spark, root)
 
 
+def refresh_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2025, 1, 2),
+    last_day: date = date(2025, 1, 7),
+) -> DataFrame:
+    """Fill the dashboard as of one day, refresh some days from all frames, and return it."""
+    frames = load_frames(spark, data_dir, rollup.DIMENSIONS.values())
+    staging, root = work_dir(spark, "staging"), work_dir(spark, "dashboard")
+    arrived = F.col("received_at") < datetime.combine(first_day, time(), timezone.utc)
+    rollup.refresh_dashboard(frames.where(arrived), root)
+    write_by_day(frames, staging)
+    rollup.refresh_days(spark, staging, root, first_day, last_day)
+
+    starts = [F.when(F.col("period") == it, period_bounds(first_day, it)[0]) for it in PERIODS]
+    refreshed = F.col("period_start").between(F.coalesce(*starts), last_day)
+    return rollup.read_dashboard(spark, root).withColumn("refreshed", refreshed)
+
+
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames, detections and distinct plates per site and hour."""
     return traffic.hourly_traffic(load_frames(spark, data_dir), load_cameras(spark, data_dir))
@@ -69,9 +93,15 @@ def box_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     return confidence.box_geometry(load_frames(spark, data_dir))
 
 
+def recognition_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each camera reads plates, allowing for doubtful reads being reviewed more often."""
+    frames = load_frames(spark, data_dir, ["plate_confidence"])
+    return accuracy.recognition_accuracy(frames, load_reviews(spark, data_dir))
+
+
 def character_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which characters the recognizer takes for which, and how often."""
-    return confidence.character_confusions(load_reviews(spark, data_dir))
+    return accuracy.character_confusions(load_reviews(spark, data_dir))
 
 
 def approx_distinct_plates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,24 @@
 """The dashboard's daily, weekly and monthly tables."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platelake.functions.times import PERIODS, period_start, utc_day
+from platelake.functions.detection import frame_schema
+from platelake.functions.times import PERIODS, days_between, period_bounds, period_start, utc_day
 from platelake.operators.detections import timed_detections
 from platelake.runtime import in_parallel, materialized, union_all
 from platelake.schemas import DATE, LONG, TEXT, record
-from platelake.sources.partitioned import read_parquet, write_partitioned
+from platelake.sources.partitioned import (
+    read_days,
+    read_parquet,
+    replace_days,
+    require_day_folders,
+    write_partitioned,
+)
+from platelake.sources.staging import STAGED_FRAME
 
 # The dashboard's dimensions, and the detection attribute behind each.
 DIMENSIONS = {
@@ -62,6 +71,34 @@ def refresh_dashboard(frames: DataFrame, root: str, periods: Sequence[str] = PER
         in_parallel(frames.sparkSession, refresh, periods)
 
 
+def refresh_days(
+    spark: SparkSession,
+    staging: str,
+    root: str,
+    first_day: date,
+    last_day: date,
+    periods: Sequence[str] = PERIODS,
+) -> None:
+    """Replace every period that holds a day from `first_day` to `last_day`, and no other.
+
+    Only the staged days of those periods are listed and read. After a stop, run it again.
+    """
+    require_day_folders(spark, staging, "event_date")
+    chosen = days_between(first_day, last_day)
+    bounds = {period: {period_bounds(day, period) for day in chosen} for period in periods}
+    needed = {day for spans in bounds.values() for span in spans for day in days_between(*span)}
+    schema = frame_schema(DIMENSIONS.values(), STAGED_FRAME)
+    frames = read_days(spark, staging, schema, "event_date", needed)
+    with materialized(daily_figures(frames)) as daily:
+
+        def refresh(period: str) -> None:
+            starts = [start for start, _ in bounds[period]]
+            figures = period_rollup(daily, period).where(F.col("period_start").isin(starts))
+            replace_days(figures, f"{root}/{period}", "period_start", starts)
+
+        in_parallel(spark, refresh, periods)
+
+
 def read_dashboard(spark: SparkSession, root: str, periods: Sequence[str] = PERIODS) -> DataFrame:
     """The dashboard's tables in one."""
     tables = union_all(read_parquet(spark, f"{root}/{period}", DASHBOARD_ROW) for period in periods)

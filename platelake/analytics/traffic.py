@@ -59,11 +59,11 @@ def lane_speeds(frames: DataFrame) -> DataFrame:
     """Per camera and lane, the speeds in km/h that newer recognizers log.
 
     The median and the 85th percentile, by which speed limits are commonly judged, are exact to a
-    tenth of a km/h. Speeds that no road vehicle has are left out.
+    tenth of a km/h. Every speed counts, and those that no road vehicle has are also `implausible`.
     """
     measured = (
         explode_detections(frames, ["lane", "car.speed"])
-        .where(F.col("plate.car.speed").between(0, MAX_ROAD_KMH))
+        .where("plate.car.speed IS NOT NULL")
         .selectExpr("source", "plate.lane", "floor(plate.car.speed * 10 + 0.5D) AS tenths")
     )
     return (
@@ -74,5 +74,6 @@ def lane_speeds(frames: DataFrame) -> DataFrame:
             (quantile("tenths", 50) / 10).alias("median_kmh"),
             (quantile("tenths", 85) / 10).alias("p85_kmh"),
             (F.max("tenths") / 10).alias("max_kmh"),
+            F.expr(f"sum(if(tenths BETWEEN 0 AND {10 * MAX_ROAD_KMH}, 0, rows)) AS implausible"),
         )
     )

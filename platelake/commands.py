@@ -10,15 +10,15 @@ from platelake import schemas
 from platelake.analytics import rollup
 from platelake.functions.times import PERIODS
 from platelake.operators.filters import DEFAULT_LIMIT, json_records
-from platelake.plans import build, incremental, plate_registry, retention, upkeep
+from platelake.plans import build, erasure, incremental, plate_registry, retention, upkeep
 from platelake.quality import validation
 from platelake.registry import dataset_queries
 from platelake.serving import answers
 from platelake.serving import lookup as lookups
-from platelake.sources import catalog, raw
+from platelake.sources import catalog, inferred, raw
 from platelake.sources.lake import read_lake
 from platelake.sources.partitioned import read_parquet
-from platelake.sources.spool import read_files, stream_files
+from platelake.sources.spool import read_files
 from platelake.sources.staging import read_staging, stage_files
 from platelake.streaming import alerts, ingest, stays, traffic, watchlist
 from platelake.streaming.base import await_all, read_arrivals
@@ -40,12 +40,31 @@ def stage(spark: SparkSession, raw_zone: str, staging: str, quarantine: str) ->
     stage_files(raw.current_objects(spark, raw_zone), staging, quarantine)
 
 
+def stage_inferred(
+    spark: SparkSession,
+    raw_zone: str,
+    staging: str,
+    quarantine: str,
+    pattern: str = raw.LOG_PATTERN,
+) -> DataFrame:
+    """Stage landed logs with all their fields, under a schema inferred from them, and show it."""
+    files = raw.current_objects(spark, raw_zone)
+    staged = inferred.stage_with_inferred_schema(files, staging, quarantine, pattern)
+    return inferred.leaf_summary(staged)
+
+
 def build_lake(spark: SparkSession, staging: str, lake: str) -> DataFrame:
     """Flatten staged frames into the six lake tables, replacing them."""
     build.build_lake(spark, staging, lake)
     return validation.row_counts(read_lake(spark, lake))
 
 
+def build_evolved_lake(spark: SparkSession, staging: Sequence[str], lake: str) -> DataFrame:
+    """Build the six lake tables from several staging folders whose logs differ in shape."""
+    build.build_evolved_lake(spark, staging, lake)
+    return validation.row_counts(read_lake(spark, lake))
+
+
 def raw_to_lake(
     spark: SparkSession, spool: str, raw_zone: str, staging_zone: str, lake: str, run_id: str
 ) -> DataFrame:
@@ -74,6 +93,12 @@ def compact(spark: SparkSession, lake: str, destination: str) -> DataFrame:
     return upkeep.compact_lake(spark, lake, destination)
 
 
+def erase(spark: SparkSession, requests: str, staging: Sequence[str], lake: str) -> DataFrame:
+    """Erase the plates in a table of requests from staging and the lake, in place."""
+    tables = {path: path for path in [*staging, f"{lake}/car", f"{lake}/plate"]}
+    return erasure.erase_plates(read_parquet(spark, requests, schemas.ERASURE_REQUEST), tables)
+
+
 def validate(spark: SparkSession, lake: str) -> DataFrame:
     """Check the lake's columns, row counts and car-to-body-style integrity."""
     return validation.validate_lake(spark, lake)
@@ -113,6 +138,18 @@ def refresh_dashboard(
     rollup.refresh_dashboard(frames, dashboard, periods)
 
 
+def refresh_days(
+    spark: SparkSession,
+    staging: str,
+    dashboard: str,
+    first_day: date,
+    last_day: date,
+    periods: Sequence[str] = PERIODS,
+) -> None:
+    """Refresh only the dashboard's periods that hold some days, reading only their logs."""
+    rollup.refresh_days(spark, staging, dashboard, first_day, last_day, periods)
+
+
 def retain(
     spark: SparkSession, raw_zone: str, active: str, aged_list: str, as_of: date, months: int = 1
 ) -> None:
@@ -138,7 +175,7 @@ def restore(
 
 def stream_land(spark: SparkSession, spool: str, raw_zone: str, interval: str = "") -> None:
     """Land log files as they appear under a spool folder."""
-    await_all(ingest.stream_raw_logs(stream_files(spark, spool), raw_zone, interval=interval))
+    await_all(ingest.stream_spool(spark, spool, raw_zone, interval=interval))
 
 
 def stream_stage(spark: SparkSession, raw_zone: str, staging_zone: str, interval: str = "") -> None:
@@ -193,18 +230,22 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 COMMANDS = (
     land,
     stage,
+    stage_inferred,
     build_lake,
+    build_evolved_lake,
     raw_to_lake,
     merge_load,
     replace_days,
     update_registry,
     compact,
+    erase,
     validate,
     check_days,
     register,
     lookup,
     answer_requests,
     refresh_dashboard,
+    refresh_days,
     retain,
     archive_aged,
     restore,

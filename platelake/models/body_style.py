@@ -46,8 +46,9 @@ def train_body_style_model(labelled: DataFrame) -> PipelineModel:
         styles = StringIndexer(
             inputCol="true_body_style", outputCol="label", stringOrderType="alphabetAsc"
         ).fit(examples)
+        clues = examples.select(F.explode("clues")).distinct().count()
         stages = [
-            CountVectorizer(inputCol="clues", outputCol="features"),
+            CountVectorizer(inputCol="clues", outputCol="features", vocabSize=max(clues, 1)),
             NaiveBayes(smoothing=_SMOOTHING),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=styles.labels),
         ]

@@ -1,7 +1,7 @@
 """The main batch jobs: staging to lake, and the whole way from raw files."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,8 @@ from platelake.dictionary import TABLES
 from platelake.plans.tables import numbered_detections, table_rows
 from platelake.quality.validation import CHECK_RESULT, row_counts, validate_lake
 from platelake.runtime import materialized
+from platelake.schemas import FRAME
+from platelake.sources.evolution import read_evolved
 from platelake.sources.lake import write_lake
 from platelake.sources.partitioned import read_parquet, save
 from platelake.sources.raw import LOG_PATTERN, current_objects, land_raw_logs, read_raw_zone
@@ -24,6 +26,15 @@ def build_lake(spark: SparkSession, staging: str, root: str) -> None:
     build_tables(read_staging(spark, staging), root)
 
 
+def build_evolved_lake(spark: SparkSession, stagings: Sequence[str], root: str) -> None:
+    """`build_tables` from staged logs of several shapes, each read as it is stored.
+
+    Fields are matched by name. Those that a shape lacks are null, and the others get the types that
+    the lake declares.
+    """
+    build_tables(read_evolved(spark, {path: path for path in stagings}).to(FRAME), root)
+
+
 def build_tables(frames: DataFrame, root: str) -> None:
     """Flatten frames into six tables that replace those under `root`.
 

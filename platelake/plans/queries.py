@@ -10,17 +10,34 @@ from platelake.dictionary import CAR, EVENT_TIME, TABLES
 from platelake.functions.detection import detection_count
 from platelake.operators.detections import explode_detections
 from platelake.operators.joins import join_null_safe
-from platelake.plans import build, incremental, plate_registry, retention, tables, upkeep, views
-from platelake.quality.validation import daily_counts
-from platelake.runtime import work_dir
-from platelake.sources.datasets import load_files, load_frames, table_path
+from platelake.plans import (
+    build,
+    erasure,
+    incremental,
+    plate_registry,
+    retention,
+    tables,
+    upkeep,
+    views,
+)
+from platelake.quality.validation import daily_contents, daily_counts
+from platelake.runtime import in_parallel, work_dir
+from platelake.sources.datasets import (
+    load_as_stored,
+    load_erasures,
+    load_files,
+    load_frames,
+    table_path,
+)
 from platelake.sources.lake import read_lake, read_table, without_event_date, write_table
 from platelake.sources.partitioned import read_parquet, save
-from platelake.sources.staging import well_formed_logs
+from platelake.sources.staging import well_formed_logs, write_by_day
 
 AS_OF = date(2025, 1, 13)
 LOAD_STARTS = (date(2024, 12, 1), date(2025, 1, 1))
 
+_STAGED = ("frame_logs", "frame_logs_v2")
+
 
 def _written_table(
     spark: SparkSession, data_dir: str, name: str, derive: Callable[[DataFrame], DataFrame]
@@ -67,6 +84,13 @@ def build_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_counts(read_lake(spark, root))
 
 
+def build_evolved_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the six tables from the older and the newer logs, and describe each written day."""
+    root = work_dir(spark, "lake")
+    build.build_evolved_lake(spark, [table_path(data_dir, name) for name in _STAGED], root)
+    return daily_contents(read_lake(spark, root))
+
+
 def raw_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the raw files all the way to a validated lake, and count what each step wrote."""
     zones = build.Zones(*[work_dir(spark, zone) for zone in ("raw", "staging", "lake")])
@@ -199,6 +223,21 @@ def repair_swapped_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return cars.select("car_id", EVENT_TIME, "plateText", "make", "repaired")
 
 
+def erase_plates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the listed plates from copies of staging and the lake; what became of each day."""
+    root, names = work_dir(spark, "copies"), [*_STAGED, "lake_car", "lake_plate"]
+
+    def copy(name: str) -> None:
+        if name in _STAGED:
+            write_by_day(load_as_stored(spark, data_dir, name), f"{root}/{name}")
+        else:
+            write_table(load_as_stored(spark, data_dir, name), root, name)
+
+    in_parallel(spark, copy, names)
+    copies = {name: f"{root}/{name}" for name in names}
+    return erasure.erase_plates(load_erasures(spark, data_dir), copies)
+
+
 def retain_recent(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Keep the last month of raw files, and list those kept."""
     files, rule = load_files(spark, data_dir), retention.Retention(as_of)

@@ -11,13 +11,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelake.functions.detection import total_detections
-from platelake.functions.times import parse_event_time, utc_day
+from platelake.functions.times import days_between, parse_event_time, utc_day
 from platelake.runtime import in_parallel, union_all
 from platelake.schemas import DATE, FRAME, record
-from platelake.sources.partitioned import read_days, read_parquet, save, write_partitioned
+from platelake.sources.partitioned import (
+    append_partitioned,
+    read_days,
+    rows_by_day,
+    save,
+    stored_days,
+    write_partitioned,
+)
 
 ARCHIVED_FRAME = record(FRAME, log_date=DATE)
 
+# A first and a last day, both included.
+DayRange = tuple[date, date]
+
 
 def months_before(day: date, months: int) -> date:
     """The same day of the month some calendar months earlier, or that month's last day."""
@@ -41,56 +51,104 @@ class Retention:
     def archived_from(self) -> date:
         return months_before(self.as_of, self.active_months + self.archive_months)
 
-    def tiers(self) -> dict[str, Column]:
-        """The condition on `log_date` for each tier. Future days are active."""
-        day = F.col("log_date")
+    def tiers(self) -> dict[str, DayRange]:
+        """The days of each tier. Future days are active."""
         return {
-            "active": day >= self.active_from,
-            "archived": (day >= self.archived_from) & (day < self.active_from),
-            "expired": day < self.archived_from,
+            "active": (self.active_from, date.max),
+            "archived": (self.archived_from, self.active_from - timedelta(1)),
+            "expired": (date.min, self.archived_from - timedelta(1)),
         }
 
 
 def retain_recent(files: DataFrame, rule: Retention, active: str, aged_list: str) -> DataFrame:
     """Write the recent raw files to `active` by day, list the others, and return those kept."""
     dated = files.withColumn("log_date", utc_day("modified_at"))
-    recent = rule.tiers()["active"]
+    recent = F.col("log_date") >= rule.active_from
     save(dated.where(~recent).drop("content"), aged_list)
     return save(dated.where(recent), active, "log_date")
 
 
-def with_log_date(frames: DataFrame) -> DataFrame:
-    """Add the day that a frame is kept by: that of its event time, or else of its arrival."""
-    return frames.withColumn("log_date", utc_day(F.coalesce(parse_event_time(), "received_at")))
+def frames_of_days(frames: DataFrame, days: DayRange) -> DataFrame:
+    """The frames of some days, with their `log_date`: that of their event time, else of arrival.
+
+    Of staged frames, only the folders of those days and that of unreadable times are read.
+    """
+    first, last = (F.lit(day.isoformat()).cast(DATE) for day in days)
+    if "event_date" in frames.columns:
+        event_day = F.col("event_date")
+        frames = frames.where(event_day.isNull() | event_day.between(first, last))
+    else:
+        event_day = utc_day(parse_event_time())
+    dated = frames.withColumn("log_date", F.coalesce(event_day, utc_day("received_at")))
+    return dated.where(F.col("log_date").between(first, last))
 
 
 def write_archive(frames: DataFrame, rule: Retention, archive: str) -> None:
-    """Write the days that belong in the archive. Days that only the archive holds stay there."""
-    aged = with_log_date(frames).where(rule.tiers()["archived"])
-    write_partitioned(aged, archive, "log_date", replace="partitions")
+    """Add the frames that belong in the archive, as far as it lacks them."""
+    _add_missing(frames_of_days(frames, rule.tiers()["archived"]), archive)
 
 
 def archive_aged(frames: DataFrame, rule: Retention, active: str, archive: str) -> DataFrame:
-    """Write frames, unchanged, to the active zone or the archive, and count each day's.
+    """Add frames, unchanged, to the active zone or the archive, and count each day's.
 
-    Active and archived days are counted in their zones. Expired days are only reported.
+    A zone gets only the frames that it lacks, so a rerun writes nothing, and late frames join
+    their day even if staging no longer has the rest of it. Days that have aged in the active zone
+    are copied to the archive. Expired days are only reported, whether `frames` or a zone has them.
     """
-    spark, dated, tiers = frames.sparkSession, with_log_date(frames), rule.tiers()
+    spark, tiers = frames.sparkSession, rule.tiers()
 
-    def stored(tier: str) -> DataFrame:
+    def held(zone: str, tier: str) -> DataFrame:
+        first, last = tiers[tier]
+        days = [day for day in stored_days(spark, zone, "log_date") if first <= day <= last]
+        return read_days(spark, zone, ARCHIVED_FRAME, "log_date", days, as_stored=True)
+
+    def settle(tier: str) -> DataFrame:
+        own = frames_of_days(frames, tiers[tier])
         if tier == "active":
-            return save(dated.where(tiers[tier]), active, "log_date")
+            _add_missing(own, active)
+            return held(active, tier)
         if tier == "archived":
-            write_archive(frames, rule, archive)
-            return read_parquet(spark, archive, dated.schema)
-        return dated
+            _add_missing(own, archive)
+            if not (aged := held(active, tier)).isEmpty():
+                _add_missing(aged, archive)
+            return held(archive, tier)
+        for stored in (held(archive, tier), held(active, tier)):
+            own = own if stored.isEmpty() else union_all([own, _missing(stored, own)])
+        return own
 
     return union_all(
-        rows.where(tiers[tier])
-        .groupBy("log_date", F.lit(tier).alias("tier"))
-        .agg(F.count("*").alias("frames"), total_detections().alias("detections"))
-        for tier, rows in zip(tiers, in_parallel(spark, stored, tiers))
+        rows.groupBy("log_date", F.lit(tier).alias("tier")).agg(
+            F.count("*").alias("frames"), total_detections().alias("detections")
+        )
+        for tier, rows in zip(tiers, in_parallel(spark, settle, tiers))
+    )
+
+
+def _add_missing(frames: DataFrame, zone: str) -> None:
+    """Append to a zone the frames that it lacks. Only days that both have are compared."""
+    spark = frames.sparkSession
+    known = stored_days(spark, zone, "log_date")
+    if shared := known and known & rows_by_day(frames, "log_date").keys():
+        stored = read_days(spark, zone, frames.schema, "log_date", shared)
+        is_shared = F.col("log_date").isin(*shared)
+        frames = frames.where(~is_shared).unionByName(_missing(frames.where(is_shared), stored))
+    append_partitioned(frames, zone, "log_date")
+
+
+def _missing(frames: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each frame as many times as `frames` has it more often than `stored`."""
+
+    def digest(rows: DataFrame) -> Column:
+        to_the_microsecond = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+        whole = F.to_json(F.struct(*sorted(rows.columns)), to_the_microsecond)
+        return F.unhex(F.sha2(whole, 256)).alias("digest")
+
+    offered = frames.groupBy(digest(frames)).agg(
+        F.count("*").alias("offered"), F.first(F.struct(*frames.columns)).alias("frame")
     )
+    compared = offered.join(stored.groupBy(digest(stored)).count(), "digest", "left")
+    copies = F.expr("explode(array_repeat(true, int(offered - coalesce(count, 0))))")
+    return compared.select("frame", copies).select("frame.*")
 
 
 def restore_archived(
@@ -100,7 +158,7 @@ def restore_archived(
 
     No other day of the archive is listed or read. Restoring a day again replaces it.
     """
-    days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
+    days = days_between(first_day, last_day)
     requested = read_days(spark, archive, ARCHIVED_FRAME, "log_date", days, as_stored=True)
     write_partitioned(requested, destination, "log_date", replace="partitions", rebalance=False)
     return read_days(spark, destination, requested.schema, "log_date", days)

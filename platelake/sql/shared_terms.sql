@@ -8,6 +8,11 @@ WITH frames AS (
            END AS event_time
     FROM frame_logs
 ),
+newer_frames AS (
+    SELECT *, CASE WHEN timestamp BETWEEN -62135596800000 AND 253402300799999
+                   THEN epoch_ms(timestamp) END AS event_time
+    FROM frame_logs_v2
+),
 detections AS (
     SELECT *,
            plate.text AS plate_text,

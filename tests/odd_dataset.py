@@ -211,6 +211,8 @@ def write_odd_dataset(folder: Path, seed: int = 1, empty: bool = False) -> str:
         (number, "cam-1", 0, None, make.plate(), make.pick(TEXTS), make.pick(LABELS), moment)
         for number, moment in enumerate(MOMENTS * 20)
     ]
+    erased = ["qx-417 qa", None, "", " - ", "%", "x' OR '1'='1"]
+    erasures = [(number, text, MOMENTS[0]) for number, text in enumerate(erased)]
     tables = {
         "frame_logs": (schemas.FRAME, make.frames(120)),
         "frame_logs_v2": (NEWER_FRAME, make.newer_frames()),
@@ -218,6 +220,7 @@ def write_odd_dataset(folder: Path, seed: int = 1, empty: bool = False) -> str:
         "cameras": (schemas.CAMERA, CAMERAS),
         "lookup_requests": (schemas.LOOKUP_REQUEST, make.requests()),
         "plate_reviews": (schemas.PLATE_REVIEW, reviews),
+        "erasure_requests": (schemas.ERASURE_REQUEST, erasures * 2),
     }
     for table in TABLES.values():
         id_name = "plateWarpedBox_id" if table.name == "plate" else table.id_column

@@ -1,12 +1,15 @@
 from bisect import bisect_left, bisect_right
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from platelake.analytics import queries, rollup, sketches
+from platelake.analytics import accuracy, queries, rollup, sketches, traffic
+from platelake.schemas import PLATE_REVIEW
+from platelake.sources.staging import write_by_day
 from platelake.statements import with_shared_terms
-from tests.builders import frame, frames, plate
-from tests.comparison import connect, rows
+from tests.builders import frame, frames, plate, table
+from tests.comparison import assert_rows, connect, rows
 from tests.inspection import data_files
 
 DAY = 86_400
@@ -92,3 +95,61 @@ def test_a_plate_at_the_threshold_survives_a_flood_of_others(spark):
     )
     [(_, text, total, estimate)] = rows(sketches.frequent_plates(logged))
     assert (text, total) == ("PARKED", 200_000) and abs(estimate - 4_000) <= 800
+
+
+def test_a_refresh_reads_and_replaces_only_its_own_periods(spark, folder):
+    staging, board, tuesday = f"{folder}/staging", f"{folder}/board", date(2024, 12, 3)
+    before = frames(spark, *[frame(day * DAY, plate()) for day in (0, 1, 7)])
+    rollup.refresh_dashboard(before, board, ["day", "week"])
+    untouched = {name for name in data_files(board) if "2024-12-09" in name}
+    write_by_day(frames(spark, frame(0, *[plate()] * 3), frame(7 * DAY)), staging)
+    # Made unreadable on purpose: the refresh must not open this day.
+    Path(staging, "event_date=2024-12-09/part-0.parquet").write_text("damaged")
+
+    for _ in range(2):
+        rollup.refresh_days(spark, staging, board, tuesday, tuesday, ["day", "week"])
+
+    colors = rollup.read_dashboard(spark, board, ["day", "week"]).where("dimension = 'color'")
+    assert rows(colors, "period", "period_start", "detections") == [
+        ("day", date(2024, 12, 2), 1),
+        ("day", date(2024, 12, 9), 1),
+        ("week", date(2024, 12, 2), 3),
+        ("week", date(2024, 12, 9), 1),
+    ]
+    assert untouched < data_files(board)
+    with pytest.raises(ValueError, match="one folder per"):
+        rollup.refresh_days(spark, f"{folder}/mistyped", board, tuesday, tuesday)
+
+
+def reviews(spark, *checked):
+    records = [{"source": "cam-1", "plate": read, "true_text": truth} for read, truth in checked]
+    return table(spark, PLATE_REVIEW, records)
+
+
+def test_misreads_of_any_length_are_aligned(spark):
+    reads = ["AB12", "A812", "812", "AB1x2", None]
+    found = accuracy.character_confusions(reviews(spark, *[(plate(it), "AB12") for it in reads]))
+    assert rows(found.drop("rate")) == [
+        ("", "x", 1, 1),
+        ("1", "", 1, 5),
+        ("2", "", 1, 5),
+        ("A", "", 2, 5),
+        ("B", "", 1, 5),
+        ("B", "8", 2, 5),
+    ]
+
+
+def test_accuracy_weights_sure_and_doubtful_reads_by_their_detections(spark):
+    logged = frames(spark, frame(0, *[plate()] * 9, None), frame(0, plate(), source="unchecked"))
+    checked = reviews(spark, (plate("A"), "A"), (plate("A", 50.0), "A"), (plate(None, None), "AB"))
+    assert_rows(
+        accuracy.recognition_accuracy(logged, checked),
+        [("cam-1", 10, 3, 2, 2, 0.95), ("unchecked", 1, 0, 0, 0, None)],
+    )
+
+
+def test_every_speed_counts_and_implausible_ones_show(spark):
+    plates = [{"lane": 1, "car": {"speed": speed}} for speed in (50.04, 60.0, 70.0, 900.0, None)]
+    schema = "source string, plates array<struct<lane: int, car: struct<speed: double>>>"
+    found = traffic.lane_speeds(table(spark, schema, [("cam-1", plates)]))
+    assert rows(found) == [("cam-1", 1, 4, 60.0, 900.0, 900.0, 1)]

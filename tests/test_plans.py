@@ -1,17 +1,28 @@
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from platelake.dictionary import TABLES
-from platelake.plans import build, incremental, plate_registry, retention, tables, upkeep, views
+from platelake.plans import (
+    build,
+    erasure,
+    incremental,
+    plate_registry,
+    retention,
+    tables,
+    upkeep,
+    views,
+)
 from platelake.schemas import FRAME
 from platelake.sources import lake as lake_module
-from platelake.sources import loads
+from platelake.sources import loads, partitioned
 from platelake.sources.lake import read_lake, read_table, write_lake, write_table
+from platelake.sources.staging import read_staging, write_by_day
 from platelake.storage import Location
-from tests.builders import at, files, frame, frames, lake, log_file, plate
+from tests.builders import at, files, frame, frames, lake, log_file, plate, table
 from tests.comparison import assert_rows, rows
-from tests.inspection import data_files, interrupted
+from tests.inspection import data_files, interrupted, plan_of
 
 DAY = 86_400
 
@@ -220,3 +231,58 @@ def test_frames_come_back_from_the_archive_unchanged(spark, folder):
     assert rows(restored, *FRAME.names) == rows(frames(spark, *wanted))
     assert rows(restored, "extra") == [("kept too",)] * 2
     assert data_files(archive) == archived
+
+
+def test_late_frames_join_their_archived_day_and_expired_days_are_reported(spark, folder):
+    zones = f"{folder}/active", f"{folder}/archive"
+
+    def report(as_of, *logged):
+        found = retention.archive_aged(frames(spark, *logged), retention.Retention(as_of), *zones)
+        return rows(found, "tier", "frames")
+
+    early, recent, late = [frame(0, plate())] * 5, frame(20 * DAY), frame(1, plate())
+    assert report(date(2025, 1, 13), *early, recent) == [("active", 1), ("archived", 5)]
+    assert report(date(2025, 1, 13), late) == [("active", 1), ("archived", 6)]
+    stored = data_files(folder)
+    assert report(date(2025, 1, 13), *early, late, recent) == [("active", 1), ("archived", 6)]
+    assert data_files(folder) == stored
+    assert report(date(2025, 3, 1), late, late) == [("archived", 1), ("archived", 7)]
+    assert report(date(2026, 1, 10), late, frame(2)) == [("archived", 1), ("expired", 8)]
+    assert stored < data_files(folder)
+
+
+def test_retention_reads_only_the_staged_folders_of_a_tier(spark, folder):
+    write_by_day(frames(spark, frame(0), frame(DAY), frame(0, timestamp=None)), folder)
+    chosen = retention.frames_of_days(read_staging(spark, folder), (date.min, date(2024, 12, 2)))
+    assert chosen.count() == 2
+    assert "<= 2024-12-02" in plan_of(chosen).partition("PartitionFilters")[2].splitlines()[0]
+
+
+def test_a_lake_from_the_newer_shape_alone_has_the_declared_types(spark, folder, odd_dir):
+    build.build_evolved_lake(spark, [f"{odd_dir}/frame_logs_v2.parquet"], folder)
+    for name, declared in TABLES.items():
+        assert read_table(spark, folder, name).drop("event_date").schema == declared.schema
+
+
+def test_an_interrupted_erasure_is_finished_and_leaves_no_trace(spark, folder):
+    logged = [frame(0, plate("A"), plate("go-ne"), None, plate("B")), frame(DAY, plate("C"))]
+    logged += [frame(0, plate("GONE"), timestamp=None)] * 2
+    write_by_day(frames(spark, *logged), f"{folder}/staging")
+    cars = [{"car_id": 1, "make": "GONE", "createDateTime": at(0)}, {"car_id": 2, "plateText": "A"}]
+    write_table(lake(spark, car=cars)["car"], folder, "car")
+    write_table(lake(spark)["plate"], folder, "plate")
+    paths = {name: f"{folder}/{name}" for name in ("staging", "car", "plate")}
+    listed = table(spark, "plate_text string", [(" gone",), (None,), ("-",)])
+    untouched = {name for name in data_files(folder) if "2024-12-03" in name}
+
+    with interrupted(partitioned, "stored_days"):
+        erasure.erase_plates(listed, paths)
+    erasure.erase_plates(listed, paths)
+    again = erasure.erase_plates(listed, paths)
+
+    texts = rows(read_staging(spark, paths["staging"]), "plates.text")
+    assert texts == [(["A", None, "B"],), (["C"],), ([],), ([],)]
+    assert rows(read_table(spark, folder, "car"), "car_id") == [(2,)]
+    assert untouched < data_files(folder) and again.where("rewritten").isEmpty()
+    for name in data_files(folder):
+        assert "GONE" not in str(pq.ParquetFile(f"{folder}/{name}").read().to_pylist())
