@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from platelake.runtime import materialize, releasing_tables
 from platelake.session import build_session
 
 SHOWN_ROWS = 100
+DESCRIPTION = "Jobs of the licence-plate data lake."
 
 _OPTION_TYPES = {
     str: {},
@@ -23,13 +24,13 @@ _OPTION_TYPES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    commands: Sequence[Callable] = COMMANDS, description: str = DESCRIPTION
+) -> argparse.ArgumentParser:
     """A parser whose options mirror the parameters of the commands."""
-    parser = argparse.ArgumentParser(
-        prog="platelake", description="Jobs of the licence-plate data lake."
-    )
+    parser = argparse.ArgumentParser(prog="platelake", description=description)
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in commands:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         options = subcommands.add_parser(name, help=summary, description=summary)
         options.set_defaults(command=command)
@@ -65,9 +66,13 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return int(has_verdict and not result.where("NOT passed").isEmpty())
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None,
+    commands: Sequence[Callable] = COMMANDS,
+    description: str = DESCRIPTION,
+) -> int:
     """Parse the arguments, start a session and run the command."""
-    parser = build_parser()
+    parser = build_parser(commands, description)
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("platelake").setLevel(logging.INFO)
