@@ -13,7 +13,7 @@ from platelake.llm import decontamination, jaccard, language, packing, secret_sc
 from platelake.llm.columns import unused_name
 from platelake.llm.corpus import load_benchmark, load_documents
 from platelake.llm.tokens import word_vocabulary
-from platelake.runtime import materialize
+from platelake.runtime import materialize_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +66,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a corpus folder, storing each result as Parquet in the shared folder."""
-    docs = load_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the documents of a corpus folder.
+
+    Each result is written as Parquet to the shared folder, and released once the next is there.
+    """
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return load_documents(spark, sf_dir)
+        _, stage = STAGES[count - 1]
+        return materialize_result(lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
