@@ -29,7 +29,7 @@ from platelake.llm.batches import (
 )
 from platelake.llm.columns import text_or_empty, unpack, unused_name
 from platelake.llm.fm_index import ABSENT, PADDING, FmIndex
-from platelake.llm.spans import replace_spans
+from platelake.llm.spans import without_spans
 from platelake.runtime import materialize
 
 WINDOW = 10
@@ -79,7 +79,7 @@ def cut_contamination(
 ) -> DataFrame:
     """All rows, with the spans of `find_contamination` cut out of their text. Null stays null."""
     found, name = _with_findings(docs, benchmark, text, window, BLOCK_BYTES)
-    return found.withColumn(text, replace_spans(text, F.col(name)["spans"], "")).drop(name)
+    return found.withColumn(text, without_spans(text, F.col(name)["spans"])).drop(name)
 
 
 def _with_findings(

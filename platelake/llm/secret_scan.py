@@ -16,15 +16,14 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platelake.functions.evaluation import computed_once
 from platelake.llm.automata import Automaton, infer_automaton, log_likelihood
 from platelake.llm.batches import text_function
-from platelake.llm.columns import unused_name, with_fields
-from platelake.llm.spans import replace_spans
+from platelake.llm.columns import with_fields
+from platelake.llm.spans import replaced
 from platelake.llm.token_formats import made_up_tokens
 from platelake.runtime import literal_table
 
@@ -123,16 +122,15 @@ def find_secrets(
     `evidence`, as 'like_' and the name of the kind. Spans are sorted by start, then in the order of
     `PATTERNS`, inferred ones last. Null and empty texts have none; repeated rows repeat theirs.
     """
-    return with_fields(docs, _secrets(grammar, text, min_bits))
+    return with_fields(docs, text_function(partial(_scan, grammar, min_bits), _FIELDS)(text))
 
 
 def redact_secrets(
     docs: DataFrame, grammar: TokenGrammar, text: str = "text", min_bits: float = MIN_EVIDENCE_BITS
 ) -> DataFrame:
     """All rows, with `REDACTED` in place of what `find_secrets` finds. Nothing else changes."""
-    name = unused_name(docs)
-    found = docs.withColumn(name, computed_once(_secrets(grammar, text, min_bits)))
-    return found.withColumn(text, replace_spans(text, F.col(name)["spans"], REDACTED)).drop(name)
+    changed = text_function(partial(_redact, grammar, min_bits), "text string")(text)["text"]
+    return docs.withColumn(text, F.coalesce(changed, F.col(text)))
 
 
 def shape_of(token: str) -> str:
@@ -140,10 +138,6 @@ def shape_of(token: str) -> str:
     return token.translate(_TO_SHAPE)
 
 
-def _secrets(grammar: TokenGrammar, text: str, min_bits: float) -> Column:
-    return text_function(partial(_scan, grammar, min_bits), _FIELDS)(text)
-
-
 def _infer_kind(examples: pa.Table) -> pa.Table:
     automaton = infer_automaton(map(shape_of, examples["token"].to_pylist()), "".join(_CLASSES))
     kind = examples.select(["kind", "is_secret"]).slice(0, 1)
@@ -186,3 +180,10 @@ def _scan(grammar: TokenGrammar, min_bits: float, texts: pa.Array) -> dict[str,
             if evidence >= min_bits:
                 spans[row].append((f"like_{kind}", start, end, evidence))
     return {"spans": [sorted(own, key=lambda span: span[1]) for own in spans]}
+
+
+def _redact(grammar: TokenGrammar, min_bits: float, texts: pa.Array) -> dict[str, object]:
+    """Null stands for a text without secrets, which need not travel back."""
+    found = [[span[1:3] for span in own] for own in _scan(grammar, min_bits, texts)["spans"]]
+    rows = zip(texts, found)
+    return {"text": [replaced(it.as_py(), own, REDACTED) if own else None for it, own in rows]}

@@ -1,5 +1,7 @@
 """Replacing stretches of a text."""
 
+from collections.abc import Iterable
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,26 +9,31 @@ from pyspark.sql import functions as F
 from platelake.llm.columns import text_or_empty
 
 
-def replace_spans(text: str, spans: Column, replacement: str) -> Column:
+def replaced(text: str, spans: Iterable[tuple[int, int]], replacement: str) -> str:
     """The text with `replacement` for each span, or for each group of overlapping spans.
 
-    Spans have a `start` and an exclusive `end` in code points, and are sorted by start. A text
-    without spans, null included, stays as it is and is not sent to Python. The others are, because
-    a built-in substring would scan the text anew for each of them.
+    A span is a start and an exclusive end in code points. Spans are sorted by start.
     """
+    kept, done = [], 0
+    for start, end in spans:
+        if start >= done:
+            kept.append(text[done:start])
+        done = max(done, end)
+    return replacement.join([*kept, text[done:]])
+
 
-    def replaced(original: str, own_spans: list[dict]) -> str:
-        kept, done = [], 0
-        for span in own_spans:
-            if span["start"] >= done:
-                kept.append(original[done : span["start"]])
-            done = max(done, span["end"])
-        return replacement.join([*kept, original[done:]])
+def without_spans(text: str, spans: Column) -> Column:
+    """A text column less a list of spans, which have a `start` and an `end`.
+
+    A text without spans, null included, stays as it is and is not sent to Python. The others are,
+    because a built-in substring would scan the text anew for each span.
+    """
 
     @F.arrow_udf("string")
-    def replace_all(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), all_spans.to_pylist())
-        return pa.array([each and replaced(each, own) for each, own in rows], pa.string())
+    def cut(texts: pa.Array, edges: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), edges.to_pylist())
+        return pa.array([each and replaced(each, own, "") for each, own in rows], pa.string())
 
     affected = F.when(F.size(spans) > 0, text_or_empty(text))
-    return F.coalesce(replace_all(affected, spans), F.col(text))
+    edges = F.transform(spans, lambda span: F.array(span["start"], span["end"]))
+    return F.coalesce(cut(affected, edges), F.col(text))
