@@ -28,7 +28,7 @@ from platelake.llm.batches import offsets_of, text_function
 from platelake.llm.columns import packed, text_or_empty, with_fields
 from platelake.llm.parity import BAND_MASK, Similarity
 from platelake.operators.components import connected_components
-from platelake.operators.joins import join_null_safe
+from platelake.operators.joins import broadcast_if_small, join_null_safe
 from platelake.runtime import materialize, materialized
 
 TILE_TEXTS = 256
@@ -86,7 +86,7 @@ def drop_near_duplicates(
     leaders = grouping.classes.where("digest = leader.digest").select("digest", "leader.id")
     leading = join_null_safe(grouping.suspects, leaders, ["digest", "id"], "left_semi")
     kept = (
-        rows.join(grouping.loners, "id", "left_semi")
+        rows.join(_ids(grouping.loners), "id", "left_semi")
         .select("row")
         .unionByName(grouping.wordless.select("row"))
         .unionByName(leading.dropDuplicates(["digest"]).select("row"))
@@ -97,7 +97,7 @@ def drop_near_duplicates(
 def _group(rows: DataFrame, text: Column, similarity: Similarity) -> _Grouping:
     loners = materialize(_loners(rows.select("id", text.alias("text")), similarity))
     digest = F.when(text.rlike(r"[^\x20\x09-\x0D]"), F.unhex(F.sha2(text, 256)))
-    others = materialize(rows.join(loners, "id", "left_anti").withColumn("digest", digest))
+    others = materialize(rows.join(_ids(loners), "id", "left_anti").withColumn("digest", digest))
     suspects = others.where("digest IS NOT NULL")
 
     copies = suspects.groupBy("digest").agg(F.min("id").alias("id"), F.first(text).alias("text"))
@@ -112,6 +112,11 @@ def _group(rows: DataFrame, text: Column, similarity: Similarity) -> _Grouping:
     return _Grouping(loners, others.where("digest IS NULL"), suspects, classes)
 
 
+def _ids(rows: DataFrame) -> DataFrame:
+    """Ids to pick texts by. As long as they can be broadcast, no text is shuffled for that."""
+    return broadcast_if_small(rows.select("id"))
+
+
 def _with_block_keys(texts: DataFrame, similarity: Similarity, surplus: float) -> DataFrame:
     fields = "n_shingles bigint, keys array<bigint>"
     return with_fields(texts, text_function(partial(_sketch, similarity, surplus), fields)("text"))
