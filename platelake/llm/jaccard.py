@@ -238,7 +238,7 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         nodes, neighbours = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"node": nodes, "neighbour": neighbours})
 
-    filled = tiles.join(texts.select("node", "text"), "node")
+    filled = broadcast_if_small(tiles).join(texts.select("node", "text"), "node")
     return filled.groupBy("tile").applyInArrow(link_tile, "node bigint, neighbour bigint")
 
 
