@@ -2,6 +2,7 @@
 
 import os
 import string
+from array import array
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -15,9 +16,8 @@ from platelake.llm.batches import joined_bytes, slices
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 600_000
-_LONGEST_CACHED_WORD = 48
-_WORDS_PER_CALL = 4096
+_CACHE_BYTES = 64 * 2**20
+_TEXTS_PER_CALL = 4096
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ def word_vocabulary(folder: str | None = None) -> Vocabulary:
 
 
 class Encoder:
-    """Encodes the texts of one worker, and remembers a bounded number of words."""
+    """Encodes the texts of one worker, and remembers the words that fit in a fixed space."""
 
     def __init__(self, vocabulary: Vocabulary):
         # Spark gives a task one core.
@@ -57,40 +57,42 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end = np.array([vocabulary.end_id], ID_TYPE).tobytes()
         self._by_word = vocabulary.by_word
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids, followed by the end id, as bytes."""
-        if self._by_word:
-            ids = self._encode_by_word(texts).cast(pa.binary())
-        else:
-            ids = pa.array(self._encode_each(texts.to_pylist()), pa.binary())
-        return pc.binary_join_element_wise(ids, self._end, b"")
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        ids = self._encode_by_word(texts) if self._by_word else self._encode_each(texts)
+        return pc.binary_join_element_wise(ids.cast(pa.binary()), self._end, b"")
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        ids, offsets = array("I"), [0]
+        for start in range(0, len(strings), _TEXTS_PER_CALL):
+            some = strings[start : start + _TEXTS_PER_CALL]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return slices(np.array(ids, ID_TYPE), np.array(offsets) * ID_TYPE.itemsize)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = joined_bytes(texts)
         cuts = _word_cuts(data.tobytes(), text_offsets)
         words = slices(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array(self._look_up(distinct), pa.large_binary())
-        ids, id_offsets = joined_bytes(encoded.take(words.indices))
+        ids, id_offsets = joined_bytes(self._look_up(words.dictionary).take(words.indices))
         return slices(ids, id_offsets[np.searchsorted(cuts, text_offsets)])
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            new = self._encode_each([word.decode() for word in words[places]])
-            for place, word, ids in zip(places, words[places], new):
-                encoded[place] = ids
-                if len(self._known) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
-                    self._known[word] = ids
-        return encoded
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only the unknown ones are encoded."""
+        places = pc.index_in(self._known["word"], words)
+        known_places = places.drop_null().to_numpy()
+        known = self._known["ids"].filter(places.is_valid())
+        new_places = np.delete(np.arange(len(words)), known_places)
+        new = self._encode_each(words.take(new_places))
+        if self._known.nbytes < _CACHE_BYTES:
+            learnt = pa.table({"word": words.take(new_places), "ids": new})
+            self._known = pa.concat_tables([self._known, learnt])
+        in_order = np.argsort(np.concatenate([known_places, new_places]))
+        return pa.concat_arrays([*known.chunks, new]).take(in_order)
 
 
 def _word_cuts(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
