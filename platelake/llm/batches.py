@@ -1,20 +1,23 @@
 """Working on Arrow batches of texts inside tasks, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from platelake.llm.columns import text_or_empty
+from platelake.runtime import session_setting
 
 CHUNK_BYTES = 2**20
 
+_BATCH_BYTES = 4 * CHUNK_BYTES
 _SPACE = ord(" ")
 
 
@@ -39,6 +42,11 @@ def text_function(
     return lambda text: on_texts(text_or_empty(text))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Send texts to Python a few chunks at a time. Larger batches take much off-heap memory."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
+
+
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of at most `max_bytes`. A longer text stays whole, in its own slice."""
     offsets = offsets_of(pc.binary_length(texts).to_numpy())

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platelake.llm import parity
-from platelake.llm.batches import offsets_of, text_function
+from platelake.llm.batches import offsets_of, small_batches, text_function
 from platelake.llm.columns import packed, text_or_empty, with_fields
 from platelake.llm.parity import BAND_MASK, Similarity
 from platelake.operators.components import connected_components
@@ -65,7 +65,8 @@ def near_duplicate_classes(
     component are. Other columns are not read, and an empty table gives no rows.
     """
     rows = docs.select(F.col(key).alias("id"), text_or_empty(text).alias("text"))
-    grouping = _group(rows, F.col("text"), similarity)
+    with small_batches(docs.sparkSession):
+        grouping = _group(rows, F.col("text"), similarity)
     alone = grouping.loners.unionByName(grouping.wordless.selectExpr("id", "0L AS n_shingles"))
     classified = grouping.suspects.join(grouping.classes, "digest")
     return alone.selectExpr("id AS doc_id", "n_shingles", "id AS component_id").unionByName(
@@ -82,7 +83,8 @@ def drop_near_duplicates(
     all stay.
     """
     rows = packed(docs, id=F.col(key))
-    grouping = _group(rows, text_or_empty(F.col("row")[text]), similarity)
+    with small_batches(docs.sparkSession):
+        grouping = _group(rows, text_or_empty(F.col("row")[text]), similarity)
     leaders = grouping.classes.where("digest = leader.digest").select("digest", "leader.id")
     leading = join_null_safe(grouping.suspects, leaders, ["digest", "id"], "left_semi")
     kept = (
