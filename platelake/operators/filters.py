@@ -17,6 +17,8 @@ DEFAULT_LIMIT = 100
 MAX_LONG = 2**63 - 1
 
 _HISTOGRAM_BITS = 13
+# The most rows that a task holds in memory while it looks for the lowest ids.
+_HEAP_ROWS = 4096
 
 
 def equality_filter(df: DataFrame, filters: Mapping[str, object]) -> DataFrame:
@@ -57,37 +59,36 @@ def _equals(field: StructField, value: object) -> Column:
 def limit_rows(df: DataFrame, order_by: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The `limit` rows with the lowest whole-number ids in `order_by`, in that order, nulls first.
 
-    Counts over the id column show where the limit falls. Only the rows up to that id are then read
-    and sorted, by as many tasks as they need, so no limit copies a table or ends in one task.
+    Counts over the id column settle whole ranges of ids, until so few rows are still wanted that
+    one scan can pick them. Only the result is sorted, and no limit copies a table.
     """
     if type(limit) is not int or limit < 0:
         raise ValueError(f"the limit must be a whole number from 0, not {limit!r}")
     row_id = F.col(order_by)
-    counts = F.count("*"), F.count_if(row_id.isNull())
-    rows, nulls, lowest, highest = df.agg(*counts, F.min(row_id), F.max(row_id)).first()
-    if rows <= limit:
-        return df.orderBy(row_id)
-    if limit <= nulls:
-        return df.where(row_id.isNull()).limit(limit)
-    last_id, copies = _id_at_rank(df, row_id, lowest, highest, limit - nulls)
-    before = df.where(row_id.isNull() | (row_id < last_id))
-    return before.unionByName(df.where(row_id == last_id).limit(copies)).orderBy(row_id)
+    settled, undecided, wanted = F.lit(False), df, limit
+    low, high = -MAX_LONG - 1, MAX_LONG
+    while wanted > _HEAP_ROWS and low != high:
+        for low, high, rows in _id_ranges(undecided, row_id, high - low):
+            if wanted < rows:
+                break
+            wanted -= rows
+        else:
+            return df.orderBy(row_id)
+        settled = F.lit(low is not None) & (row_id.isNull() | (row_id < low))
+        undecided = df.where(row_id.isNull() if low is None else row_id.between(low, high))
+    ranked = undecided if low == high else undecided.orderBy(row_id)
+    return df.where(settled).unionByName(ranked.limit(wanted)).orderBy(row_id)
 
 
-def _id_at_rank(df: DataFrame, row_id: Column, low: int, high: int, rank: int) -> tuple[int, int]:
-    """The id at a rank from 1, and how many rows of that id the rank takes in.
+def _id_ranges(df: DataFrame, row_id: Column, spread: int) -> list[tuple]:
+    """The lowest id, highest id and rows of a few thousand ranges at most, in order, nulls first.
 
-    Each histogram has a few thousand bins, and the next looks only inside the bin of the rank.
+    No two ids may be further than `spread` apart.
     """
-    while low < high:
-        shift = max((high - low).bit_length() - _HISTOGRAM_BITS, 0)
-        bins = df.where(row_id.between(low, high)).groupBy(F.shiftright(row_id, shift))
-        histogram = bins.agg(F.min(row_id), F.max(row_id), F.count("*")).collect()
-        for _, low, high, rows in sorted(histogram):
-            if rank <= rows:
-                break
-            rank -= rows
-    return low, rank
+    shift = max(spread.bit_length() - _HISTOGRAM_BITS, 0)
+    bins = df.groupBy(F.shiftright(row_id.cast("bigint"), shift))
+    ranges = [row[1:] for row in bins.agg(F.min(row_id), F.max(row_id), F.count("*")).collect()]
+    return sorted(ranges, key=lambda ids: (ids[0] is not None, ids))
 
 
 def json_records(df: DataFrame, *keep: str) -> DataFrame:
