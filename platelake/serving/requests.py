@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platelake.functions.documents import ANY_JSON, json_value, parse_document
 from platelake.functions.evaluation import computed_once
 from platelake.functions.times import utc_week
-from platelake.runtime import session_setting
+from platelake.runtime import materialize, session_setting
 from platelake.schemas import record
 
 _BODY = record(table_name=ANY_JSON, filters=ANY_JSON, limit=ANY_JSON)
@@ -26,7 +26,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
     `readable` says whether the body is a JSON object. `table_name` is null unless it is a string.
     `filters` maps names to variants; it is empty if absent and null if not an object. `limit` is a
-    variant, null if absent.
+    variant, null if absent. Compute the result inside `last_duplicate_wins`.
     """
     body = computed_once(parse_document(F.regexp_replace("body", _ENDLESS_LIMIT, "$1"), _BODY))
     parsed = requests.distinct().select("request_id", "received_at", body.alias("body"))
@@ -45,7 +45,7 @@ def requested_plates(requests: DataFrame) -> DataFrame:
     """Each `plate_text` that callers have looked for in the plate table, and when it first was."""
     text = json_value(F.col("filters")["plateText"], "string", "string")
     asked = parse_requests(requests).where("table_name = 'plate'").withColumn("plate_text", text)
-    return (
+    return _stored(
         asked.where("plate_text IS NOT NULL")
         .groupBy("plate_text")
         .agg(F.min("received_at").alias("first_asked"))
@@ -55,7 +55,7 @@ def requested_plates(requests: DataFrame) -> DataFrame:
 def lookup_usage(requests: DataFrame) -> DataFrame:
     """Requests per week, table and set of filter columns, whether or not they would be served."""
     names = F.array_sort(F.array_distinct(F.transform(F.map_keys("filters"), F.lower)))
-    return (
+    return _stored(
         parse_requests(requests)
         .where("table_name IS NOT NULL AND filters IS NOT NULL")
         .groupBy(
@@ -65,3 +65,9 @@ def lookup_usage(requests: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("requests"), F.count("limit").alias("with_limit"))
     )
+
+
+def _stored(summary: DataFrame) -> DataFrame:
+    """Compute a summary of parsed requests now, while repeated filter names can be read."""
+    with last_duplicate_wins(summary.sparkSession):
+        return materialize(summary)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from platelake.functions.times import utc_day
 from platelake.operators.detections import sightings
 from platelake.operators.joins import broadcast_if_small
-from platelake.runtime import materialize, materialized
+from platelake.runtime import materialized
 from platelake.schemas import TEXT, TIMESTAMP, record
 from platelake.serving.requests import requested_plates
 from platelake.sources.loads import unseen_keys
@@ -26,7 +26,7 @@ _HIT = ["plate_text", "source", "event_time"]
 
 def watched_plates(requests: DataFrame) -> DataFrame:
     """Each requested `plate_text` and its `watched_since`, stored so that no batch parses again."""
-    return materialize(requested_plates(requests).withColumnRenamed("first_asked", "watched_since"))
+    return requested_plates(requests).withColumnRenamed("first_asked", "watched_since")
 
 
 def stream_watched_plates(

@@ -50,7 +50,8 @@ def test_one_table_reads_one_list_of_candidates(spark, data_dir):
         ("vehicle_visits", "try_cast("),
     ],
 )
-def test_documents_and_times_are_parsed_once(spark, data_dir, name, costly):
+def test_documents_and_times_are_parsed_once(spark, data_dir, monkeypatch, name, costly):
+    monkeypatch.setattr("platelake.serving.requests.materialize", lambda plan: plan)
     assert plan_of(QUERIES[name](spark, data_dir)).count(costly) == 1
 
 

@@ -8,8 +8,10 @@ from platelake.serving import answers
 from platelake.serving.export import write_json_lines
 from platelake.serving.fuzzy import fuzzy_plate_lookup
 from platelake.serving.lookup import lookup
+from platelake.serving.requests import lookup_usage
 from platelake.sources.lake import read_lake, write_lake
-from tests.builders import at, lake, requests
+from platelake.streaming.watchlist import watched_plates
+from tests.builders import at, lake, requests, table
 from tests.comparison import rows
 from tests.inspection import plan_of
 
@@ -88,13 +90,27 @@ def test_filters_reach_the_files_and_prune_days(stored):
 @pytest.mark.parametrize("limit", [0, 2, 1_000, 1_001, 600_000, 10**30])
 def test_any_limit_gives_the_lowest_ids_in_order_without_a_copy(spark, limit):
     spread = "if(id < 3, NULL, xxhash64(id DIV 3 % 999) DIV 2 + id DIV 3) AS row_id"
-    table = spark.range(700_000).selectExpr(spread)
-    expected = table.toArrow().sort_by("row_id", null_placement="at_start")["row_id"].to_pylist()
-    limited = limit_rows(table, "row_id", limit)
+    ids = spark.range(700_000).selectExpr(spread)
+    expected = ids.toArrow().sort_by("row_id", null_placement="at_start")["row_id"].to_pylist()
+    limited = limit_rows(ids, "row_id", limit)
     assert limited.toArrow()["row_id"].to_pylist() == expected[:limit]
     assert limited.inputFiles() == []
 
 
+@pytest.mark.parametrize("limit", [2, 3, 4, 5, 9, 11, 14, 15, 16])
+def test_a_limit_can_fall_among_nulls_copies_and_extreme_ids(spark, monkeypatch, limit):
+    monkeypatch.setattr("platelake.operators.filters._HEAP_ROWS", 2)
+    ids = [*[None] * 4, -(2**63), -1, *[7] * 5, 8, 9, 2**40, 2**63 - 1]
+    limited = limit_rows(table(spark, "row_id long", [(n,) for n in ids[::-1]]), "row_id", limit)
+    assert limited.toArrow()["row_id"].to_pylist() == ids[:limit]
+
+
+def test_a_usual_lookup_scans_once_and_shuffles_nothing(stored):
+    plan = plan_of(lookup(stored, "color", {"name": "blue"}, 2))
+    assert plan.count("ReadSchema") == 1
+    assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
 def test_a_request_log_gets_the_answers_of_single_lookups(
     spark, folder, stored, monkeypatch, broadcast_bytes
@@ -126,6 +142,15 @@ def test_a_repeated_filter_and_a_long_decimal_limit(spark, folder, stored):
     assert rows(summary, "status", "first_id") == [(200, 2), (400, None)]
 
 
+def test_every_reader_of_the_log_takes_the_last_of_repeated_filters(spark):
+    repeated = '{"table_name": "plate", "filters": {"plateText": "AB1", "plateText": "XY987"}}'
+    logged = requests(spark, repeated)
+    plates = lake(spark, plate=[{"plate_id": 1, "plateText": "XY98"}])["plate"]
+    assert rows(lookup_usage(logged), "filter_columns", "requests") == [("platetext", 1)]
+    assert rows(fuzzy_plate_lookup(logged, plates), "term", "distance") == [("XY987", 1)]
+    assert rows(watched_plates(logged), "plate_text") == [("XY987",)]
+
+
 @pytest.mark.parametrize("length", [32, 33, 6_000, 100_000])
 def test_long_texts_are_matched_over_their_whole_length(spark, length):
     term = ("AB12" * length)[:length]
