@@ -4,7 +4,7 @@ Hand-written rules decide where they fit. Elsewhere gradient-boosted trees do, w
 labelled URLs what blocked ones look like.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -49,10 +49,10 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The trees, and a table of the block `rate` of each host `suffix` of some `depth`."""
+    """The trees, and for each number of labels a table of the block `rate` of each `suffix`."""
 
     trees: Sequence[Tree]
-    suffixes: DataFrame
+    suffixes: Mapping[int, DataFrame]
 
 
 def host_of(url: Column | str) -> Column:
@@ -94,7 +94,7 @@ def train_url_model(
     )
     halved = _located(distinct).withColumn("half", F.pmod(F.hash("url"), F.lit(2)))
     with materialized(halved) as examples:
-        suffixes = broadcast_if_small(materialize(_suffix_statistics(examples)))
+        suffixes = _by_depth(materialize(_suffix_statistics(examples)))
         one_in = max(-(-examples.count() // max_examples), 1)
         sample = examples.where(F.xxhash64("url") % one_in == 0)
         bounded = sample.orderBy(F.xxhash64("url"), "blocked").limit(max_examples)
@@ -187,9 +187,17 @@ def _suffix_statistics(examples: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(urls: DataFrame, suffixes: DataFrame, rate: Column) -> DataFrame:
+def _by_depth(statistics: DataFrame) -> dict[int, DataFrame]:
+    """Measure each depth apart. Top-level domains are few and hot, however many sites there are."""
+    return {
+        depth: broadcast_if_small(statistics.where(F.col("depth") == depth).drop("depth"))
+        for depth in _SUFFIX_RATES.values()
+    }
+
+
+def _with_features(urls: DataFrame, suffixes: Mapping[int, DataFrame], rate: Column) -> DataFrame:
     for name, depth in _SUFFIX_RATES.items():
-        known = suffixes.where(F.col("depth") == depth)
+        known = suffixes[depth]
         joined = urls.withColumn("suffix", _suffix(depth)).join(known, "suffix", "left")
-        urls = joined.withColumn(name, F.coalesce(rate, F.lit(0.5))).drop(*suffixes.columns)
+        urls = joined.withColumn(name, F.coalesce(rate, F.lit(0.5))).drop(*known.columns)
     return with_fields(urls, lexical_features(F.col("url"), F.col("host"), F.col("path")))

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -15,6 +16,8 @@ from platelake.llm.urls import (
     path_of,
     train_url_model,
 )
+from tests.comparison import assert_rows, rows
+from tests.inspection import plan_of
 from tests.llm.texts import by_id, table, with_clashing_columns
 
 # Each URL, and its host, path, rule and verdict.
@@ -34,8 +37,8 @@ RULED = {
 }
 
 
-def pages(spark, rows):
-    numbered = [(place, *row) for place, row in enumerate(rows)]
+def pages(spark, labelled):
+    numbered = [(place, *row) for place, row in enumerate(labelled)]
     return table(spark, "page_id bigint, url string, label string", numbered)
 
 
@@ -72,6 +75,21 @@ def test_held_out_urls_are_judged_like_the_labelled_ones(spark):
     assert judged.where("verdict = label").count() >= 980
 
 
+def test_pages_are_not_shuffled_by_top_level_domain_when_sites_are_many(spark, monkeypatch):
+    labelled = pages(spark, map(made_up_url, range(400)))
+
+    def judged():
+        model = train_url_model(labelled, verdict="label", boosting=Boosting(trees=1, depth=2))
+        return judge_urls(labelled, model).select("page_id", "verdict", F.round("block_chance", 9))
+
+    expected = rows(judged())
+    monkeypatch.setattr("platelake.operators.joins.MAX_BROADCAST_BYTES", 500)
+    shuffled = judged()
+    joins = re.findall(r"\d+\) (\w+Join)", plan_of(shuffled))
+    assert joins == ["BroadcastHashJoin", "SortMergeJoin", "SortMergeJoin"]
+    assert_rows(shuffled, expected)
+
+
 def test_boosting_adds_up_what_no_single_tree_can_express(spark):
     grid = spark.range(4_096).selectExpr(
         "id % 16 AS a", "id DIV 16 % 16 AS b", "id DIV 256 AS noise"
