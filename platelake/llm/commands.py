@@ -74,6 +74,15 @@ def deduplicate(
     return jaccard.drop_near_duplicates(spark.read.parquet(documents), Similarity(words, percent))
 
 
+def similar_pairs(
+    spark: SparkSession, documents: str, members: str, words: int = 5, percent: int = 80
+) -> DataFrame:
+    """List the pairs of near copies, and write each document's text digest to a new folder."""
+    found = jaccard.similar_pairs(spark.read.parquet(documents), Similarity(words, percent))
+    found.members.write.parquet(members)
+    return found.pairs
+
+
 def redact_secrets(spark: SparkSession, documents: str) -> DataFrame:
     """Replace the credentials in the documents by a marker."""
     docs = spark.read.parquet(documents)
@@ -99,6 +108,7 @@ COMMANDS = (
     judge_urls,
     pack,
     deduplicate,
+    similar_pairs,
     redact_secrets,
     format_chats,
     scan_licenses,

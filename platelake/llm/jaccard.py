@@ -12,7 +12,8 @@ pigeonhole principle, a partner shares at least one of any d + 1 blocks. The joi
 4. Where a neighbourhood needs several tiles, whatever is still outside its largest component is
    then compared with all the rest, so that no link is lost.
 
-The result is exact unless two 64-bit hashes of shingles collide.
+`similar_pairs` lists the links themselves, from the same neighbourhoods. All results are exact
+unless two 64-bit hashes of shingles collide.
 """
 
 from functools import partial
@@ -22,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platelake.llm import parity
 from platelake.llm.batches import offsets_of, small_batches, text_function
@@ -29,7 +31,7 @@ from platelake.llm.columns import packed, text_or_empty, with_fields
 from platelake.llm.parity import BAND_MASK, Similarity
 from platelake.operators.components import connected_components
 from platelake.operators.joins import broadcast_if_small, join_null_safe
-from platelake.runtime import materialize, materialized
+from platelake.runtime import materialize, materialize_result, materialized
 
 TILE_TEXTS = 256
 TILE_BYTES = 4 * 2**20
@@ -39,6 +41,18 @@ _SIEVE_SURPLUS = 1.25
 _JOIN_SURPLUS = 2.0
 
 
+class SimilarPairs(NamedTuple):
+    """The links between different texts, and the rows that have each text.
+
+    A text is known by its `digest`, the SHA-256 of its UTF-8 bytes, and represented by its lowest
+    key. `pairs` has `doc_id`, `digest`, `partner_id`, `partner_digest` and `similarity`, once per
+    link, the lower key first. `members` has the `doc_id` and `digest` of every row.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 class _Grouping(NamedTuple):
     """The rows of a table in three parts, and the classes of the third.
 
@@ -96,15 +110,32 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
+) -> SimilarPairs:
+    """Every link behind the `near_duplicate_classes`, with its similarity.
+
+    Exact copies share a digest and are not paired with each other. Null and blank texts have a null
+    digest and no link. Null keys come last, repeated rows repeat in `members`, other columns are
+    not read, and an empty table gives no rows. The work grows with the number of links, so prefer
+    the classes where they are enough.
+    """
+    rows = docs.select(F.col(key).alias("id"), text_or_empty(text).alias("text"))
+    digested = rows.withColumn("digest", _digest(F.col("text")))
+    with small_batches(docs.sparkSession), materialized(_loners(rows, similarity)) as loners:
+        suspects = digested.join(_ids(loners), "id", "left_anti").where("digest IS NOT NULL")
+        with materialized(_distinct_texts(suspects, F.col("text"), similarity)) as texts:
+            pairs = materialize_result(lambda: _scored_pairs(texts, similarity))
+    return SimilarPairs(pairs, digested.selectExpr("id AS doc_id", "digest"))
+
+
 def _group(rows: DataFrame, text: Column, similarity: Similarity) -> _Grouping:
     loners = materialize(_loners(rows.select("id", text.alias("text")), similarity))
-    digest = F.when(text.rlike(r"[^\x20\x09-\x0D]"), F.unhex(F.sha2(text, 256)))
-    others = materialize(rows.join(_ids(loners), "id", "left_anti").withColumn("digest", digest))
+    unproven = rows.join(_ids(loners), "id", "left_anti")
+    others = materialize(unproven.withColumn("digest", _digest(text)))
     suspects = others.where("digest IS NOT NULL")
 
-    copies = suspects.groupBy("digest").agg(F.min("id").alias("id"), F.first(text).alias("text"))
-    sketched = _with_block_keys(copies, similarity, _JOIN_SURPLUS)
-    with materialized(sketched.withColumn("node", F.monotonically_increasing_id())) as texts:
+    with materialized(_distinct_texts(suspects, text, similarity)) as texts:
         described = texts.select("node", "id", "digest", "n_shingles")
         labelled = _with_component(described, _components(texts, similarity))
         first = F.min(F.struct(F.isnull("id"), "id", "digest"))
@@ -114,6 +145,18 @@ def _group(rows: DataFrame, text: Column, similarity: Similarity) -> _Grouping:
     return _Grouping(loners, others.where("digest IS NULL"), suspects, classes)
 
 
+def _digest(text: Column) -> Column:
+    """Null for a text without words."""
+    return F.when(text.rlike(r"[^\x20\x09-\x0D]"), F.unhex(F.sha2(text, 256)))
+
+
+def _distinct_texts(rows: DataFrame, text: Column, similarity: Similarity) -> DataFrame:
+    """One sketched `node` per `digest`, with its lowest `id`. Store them to fix their numbers."""
+    copies = rows.groupBy("digest").agg(F.min("id").alias("id"), F.first(text).alias("text"))
+    sketched = _with_block_keys(copies, similarity, _JOIN_SURPLUS)
+    return sketched.withColumn("node", F.monotonically_increasing_id())
+
+
 def _ids(rows: DataFrame) -> DataFrame:
     """Ids to pick texts by. As long as they can be broadcast, no text is shuffled for that."""
     return broadcast_if_small(rows.select("id"))
@@ -178,13 +221,17 @@ def _neighbourhoods(texts: DataFrame, percent: int) -> DataFrame:
         return materialize(offered.select("pivot", "node").dropna().distinct())
 
 
-def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """`node` and `component` of every text that has a link."""
+def _members(texts: DataFrame, percent: int) -> DataFrame:
+    """The `_neighbourhoods` of two or more texts, with the number of `parts` to cut each into."""
     lengths = texts.select("node", F.octet_length("text").alias("bytes"))
-    members = materialize(_neighbourhoods(texts, similarity.percent).join(lengths, "node"))
+    members = materialize(_neighbourhoods(texts, percent).join(lengths, "node"))
     sizes = members.groupBy("pivot").agg(F.count("*").alias("size"), _parts(_load()).alias("parts"))
-    members = materialize(join_null_safe(members, sizes.where("size > 1"), ["pivot"]))
+    return materialize(join_null_safe(members, sizes.where("size > 1"), ["pivot"]))
+
 
+def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """`node` and `component` of every text that has a link."""
+    members = _members(texts, similarity.percent)
     links = materialize(_verify(_dealt_tiles(members), texts, similarity))
     components = materialize(connected_components(links))
     crowded = materialize(_with_component(members.where("parts > 1"), components))
@@ -231,6 +278,34 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     return undecided.select("node", "component", F.explode(tiles).alias("tile"))
 
 
+def _paired_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which any two members of a neighbourhood meet once with different `side`s."""
+    own, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.col("other")
+    meetings = members.withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+    side = F.when(own == other, F.col("node")).otherwise(own)
+    tile = F.array("pivot", F.least(own, other), F.greatest(own, other))
+    return meetings.select("node", side.alias("side"), tile.alias("tile"))
+
+
+def _scored_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    def pair_tile(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("id", "ascending"), ("digest", "ascending")])
+        sets = parity.shingle_sets(tile["text"].combine_chunks(), similarity.words)
+        links = parity.scored_links(sets, tile["side"].to_numpy(), similarity.percent)
+        one, other = (tile.select(["id", "digest"]).take(links[end]) for end in ("one", "other"))
+        return pa.table([*one.columns, *other.columns, links["similarity"]], fields.names)
+
+    key_type = texts.schema["id"].dataType.simpleString()
+    fields = StructType.fromDDL(
+        f"doc_id {key_type}, digest binary, partner_id {key_type}, partner_digest binary,"
+        " similarity double"
+    )
+    tiles = broadcast_if_small(_paired_tiles(_members(texts, similarity.percent)))
+    filled = tiles.join(texts.select("node", "id", "digest", "text"), "node")
+    # Two texts can share several neighbourhoods.
+    return filled.groupBy("tile").applyInArrow(pair_tile, fields).distinct()
+
+
 def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges (`node`, `neighbour`) between the components that turn out to be linked in a tile."""
 

@@ -11,6 +11,7 @@ Sketches can be compared only at one width, so sets are put in bands by the bit
 size. A pair meets in the band of its smaller set.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,23 +85,27 @@ def spanning_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) ->
     """Pairs of labels that connect the same sets as all links between them would.
 
     Sets with one label are known to be connected and are not compared, and each link that is found
-    merges two labels. A pair is verified only if its sketches' Hamming distance allows a link.
+    merges two labels.
     """
     labels = labels.copy()
-    sizes = np.array([len(shingles) for shingles in sets])
-    sketches = bit_sketches(sets)
     links = []
-    for one in range(len(sets) - 1):
-        others = one + 1 + np.flatnonzero(labels[one + 1 :] != labels[one])
-        distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
-        possible = (100 + percent) * distances <= (100 - percent) * (sizes[one] + sizes[others])
-        for other in others[possible]:
-            if labels[other] != labels[one] and _are_linked(sets[one], sets[other], percent):
-                links.append((labels[one], labels[other]))
-                labels[labels == labels[other]] = labels[one]
+    for one, other in _candidates(sets, labels, percent):
+        if labels[other] != labels[one] and _link_strength(sets[one], sets[other], percent):
+            links.append((labels[one], labels[other]))
+            labels[labels == labels[other]] = labels[one]
     return links
 
 
+def scored_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np.ndarray:
+    """Every link between sets of different labels: places `one` < `other`, and `similarity`."""
+    links = [
+        (one, other, similarity)
+        for one, other in _candidates(sets, labels, percent)
+        if (similarity := _link_strength(sets[one], sets[other], percent))
+    ]
+    return np.array(links, [("one", np.int64), ("other", np.int64), ("similarity", np.float64)])
+
+
 def bit_sketches(sets: list[np.ndarray]) -> np.ndarray:
     """One row of 64-bit words per set. A bit is set if an odd number of shingles hash to it."""
     n_bits = 64 * (max(map(len, sets)) * _BITS_PER_SHINGLE // 64 + 1)
@@ -108,9 +113,28 @@ def bit_sketches(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.packbits(count & 1 == 1) for count in counts]).view(np.uint64)
 
 
-def _are_linked(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+def _candidates(
+    sets: list[np.ndarray], labels: np.ndarray, percent: int
+) -> Iterator[tuple[int, int]]:
+    """The places of sets of different labels whose sketches' Hamming distance allows a link.
+
+    `labels` is read anew for each set, so merging labels meanwhile saves comparisons.
+    """
+    sizes = np.array([len(shingles) for shingles in sets])
+    sketches = bit_sketches(sets)
+    for one in range(len(sets) - 1):
+        others = one + 1 + np.flatnonzero(labels[one + 1 :] != labels[one])
+        distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
+        possible = (100 + percent) * distances <= (100 - percent) * (sizes[one] + sizes[others])
+        for other in others[possible].tolist():
+            yield one, other
+
+
+def _link_strength(one: np.ndarray, other: np.ndarray, percent: int) -> float | None:
+    """The Jaccard similarity of two sets, if it reaches `percent`."""
     shared = len(np.intersect1d(one, other, assume_unique=True))
-    return 100 * shared >= percent * (len(one) + len(other) - shared)
+    in_either = len(one) + len(other) - shared
+    return shared / in_either if 100 * shared >= percent * in_either else None
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:

@@ -33,3 +33,14 @@ def test_a_command_writes_its_whole_result(spark, folder, command):
     line = [command, *options, "--report", f"{folder}/result"]
     assert cli.run(spark, cli.build_parser(COMMANDS).parse_args(line)) == 0
     assert spark.read.parquet(f"{folder}/result").count() == 2
+
+
+def test_pairs_and_members_are_written_apart(spark, folder):
+    rows = [(1, "a b c d"), (2, "a b c d"), (3, "a b c d e"), (4, "x y")]
+    table(spark, "doc_id bigint, text string", rows).write.parquet(f"{folder}/rows")
+    options = f"--documents {folder}/rows --members {folder}/members --report {folder}/pairs"
+    line = ["similar-pairs", "--words", "1", *options.split()]
+    assert cli.run(spark, cli.build_parser(COMMANDS).parse_args(line)) == 0
+    pairs = spark.read.parquet(f"{folder}/pairs").select("doc_id", "partner_id", "similarity")
+    assert pairs.collect() == [(1, 3, 0.8)]
+    assert spark.read.parquet(f"{folder}/members").count() == 4

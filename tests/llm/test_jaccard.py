@@ -1,3 +1,4 @@
+import hashlib
 import itertools
 import random
 from unittest import mock
@@ -9,19 +10,26 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from platelake.llm import jaccard, parity
-from platelake.llm.jaccard import drop_near_duplicates, near_duplicate_classes
+from platelake.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from platelake.llm.parity import Similarity
 from tests.comparison import assert_rows
 from tests.llm.texts import ODD_TEXTS, documents, prose, table, with_clashing_columns, words
 
 
-def plain_classes(texts, similarity=Similarity()):
-    def shingles(text):
-        own = (text or "").encode().lower().split()
-        starts = range(max(len(own) - similarity.words, 0) + 1)
-        return {tuple(own[at : at + similarity.words]) for at in starts} - {()}
+def shingles(text, size=5):
+    own = (text or "").encode().lower().split()
+    return {tuple(own[at : at + size]) for at in range(max(len(own) - size, 0) + 1)} - {()}
+
+
+def plain_pairs(texts):
+    sets = {texts.index(text): shingles(text) for text in texts}
+    for (one, a), (other, b) in itertools.combinations(sets.items(), 2):
+        if (shared := len(a & b)) and 100 * shared >= 80 * len(a | b):
+            yield one, other, shared / len(a | b)
 
-    sets = list(map(shingles, texts))
+
+def plain_classes(texts, similarity=Similarity()):
+    sets = [shingles(text, similarity.words) for text in texts]
     labels = list(range(len(sets)))
     for (one, a), (other, b) in itertools.combinations(enumerate(sets), 2):
         shared = len(a & b)
@@ -97,8 +105,29 @@ def test_null_and_repeated_keys(spark):
     )
 
 
+def test_pairs_are_all_links_between_different_texts_in_small_and_crowded_neighbourhoods(spark):
+    texts = [*variants(1, 100, 200, 3), *variants(2, 130, 8, 3), *variants(3, 64, 8, 2)]
+    texts += [*texts[:5], *ODD_TEXTS, *ODD_TEXTS, "X", *[prose(seed, 70) for seed in range(10, 30)]]
+    with mock.patch.object(jaccard, "TILE_TEXTS", 12):
+        pairs = similar_pairs(documents(spark, texts)).pairs
+    expected = list(plain_pairs(texts))
+    assert len(expected) > 500
+    assert_rows(pairs.select("doc_id", "partner_id", "similarity"), expected)
+
+
+def test_digests_tie_pairs_to_rows_whatever_their_keys(spark):
+    one, near, alone = prose(1, 99), prose(1, 100), prose(2, 50)
+    rows = [(None, one), (7, near), (7, near), (9, near), (7, alone), (8, None), (8, " ")]
+    docs = with_clashing_columns(table(spark, "doc_id bigint, text string", rows), "id digest side")
+    digests = {text: hashlib.sha256(text.encode()).digest() for text in (one, near, alone)}
+    pairs, members = similar_pairs(docs)
+    assert_rows(pairs, [(7, digests[near], None, digests[one], 95 / 96)])
+    assert_rows(members, [(key, digests.get(text)) for key, text in rows])
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark)).isEmpty()
+    assert all(part.isEmpty() for part in similar_pairs(documents(spark)))
 
 
 @settings(deadline=None, database=None)
