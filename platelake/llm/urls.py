@@ -20,8 +20,14 @@ ALLOW, BLOCK = "allow", "block"
 MAX_EXAMPLES = 200_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-# Features that give the share of blocked URLs under a host's last one, two and three labels.
-_SUFFIX_RATES = {"top_level_rate": 1, "domain_rate": 2, "site_rate": 3}
+# Features that give the share of blocked URLs among those with the same part: the last one, two
+# and three labels of the host, and the first folder of the path.
+_RATED_PARTS = {
+    "top_level_rate": "substring_index(host, '.', -1)",
+    "domain_rate": "substring_index(host, '.', -2)",
+    "site_rate": "substring_index(host, '.', -3)",
+    "folder_rate": "regexp_extract(path, '^/[^/]*+/', 0)",
+}
 _LEXICAL_FEATURES = (
     "length",
     "host_length",
@@ -49,10 +55,10 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The trees, and for each number of labels a table of the block `rate` of each `suffix`."""
+    """The trees, and for each rated feature a table of the block `rate` of each `part`."""
 
     trees: Sequence[Tree]
-    suffixes: Mapping[int, DataFrame]
+    rates: Mapping[str, DataFrame]
 
 
 def host_of(url: Column | str) -> Column:
@@ -83,9 +89,10 @@ def train_url_model(
 ) -> UrlModel:
     """Learn from the rows whose `verdict` is 'allow' or 'block'. Repeated rows count once.
 
-    The suffix statistics cover all of them. The trees are fitted on at most `max_examples`, chosen
-    by hash. An example sees the statistics of the other half of the URLs only, so its own label
-    cannot leak into its features. Without labelled rows the model allows everything.
+    The statistics of host suffixes and folders cover all of them. The trees are fitted on at most
+    `max_examples`, chosen by hash. An example sees the statistics of the other half of the URLs
+    only, so its own label cannot leak into its features. Without labelled rows the model allows
+    everything.
     """
     distinct = (
         labelled.where(F.col(verdict).isin(ALLOW, BLOCK))
@@ -94,14 +101,14 @@ def train_url_model(
     )
     halved = _located(distinct).withColumn("half", F.pmod(F.hash("url"), F.lit(2)))
     with materialized(halved) as examples:
-        suffixes = _by_depth(materialize(_suffix_statistics(examples)))
+        rates = _by_feature(materialize(_part_statistics(examples)))
         one_in = max(-(-examples.count() // max_examples), 1)
         sample = examples.where(F.xxhash64("url") % one_in == 0)
         bounded = sample.orderBy(F.xxhash64("url"), "blocked").limit(max_examples)
-        described = _with_features(bounded, suffixes, F.expr("half_rates[1 - half]"))
+        described = _with_features(bounded, rates, F.expr("half_rates[1 - half]"))
         with materialized(described) as features:
-            trees = fit_trees(features, [*_LEXICAL_FEATURES, *_SUFFIX_RATES], "blocked", boosting)
-    return UrlModel(trees, suffixes)
+            trees = fit_trees(features, [*_LEXICAL_FEATURES, *_RATED_PARTS], "blocked", boosting)
+    return UrlModel(trees, rates)
 
 
 def judge_urls(
@@ -113,7 +120,7 @@ def judge_urls(
     result, and an empty table stays empty.
     """
     ruled = _ruled(packed(pages, url=text_or_empty(url)), rules)
-    described = _with_features(ruled, model.suffixes, F.col("rate"))
+    described = _with_features(ruled, model.rates, F.col("rate"))
     learnt = F.when(F.col("block_chance") > 0.5, BLOCK).otherwise(ALLOW)
     judged = described.withColumn("block_chance", probability(model.trees)).withColumn(
         "verdict", F.coalesce("verdict", learnt)
@@ -166,38 +173,33 @@ def _ruled(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return with_fields(_located(urls), outcome)
 
 
-def _suffix(depth: int) -> Column:
-    return F.substring_index("host", ".", -depth)
-
-
-def _suffix_statistics(examples: DataFrame) -> DataFrame:
-    """Per `depth` and `suffix`, the smoothed `rate` of blocked URLs, and that of each half."""
+def _part_statistics(examples: DataFrame) -> DataFrame:
+    """Per `feature` and `part`, the smoothed `rate` of blocked URLs, and that of each half."""
 
     def rate(among: Column) -> Column:
         return (F.count_if(among & F.col("blocked")) + 1) / (F.count_if(among) + 2)
 
-    endings = [
-        F.struct(F.lit(depth).alias("depth"), _suffix(depth).alias("suffix"))
-        for depth in _SUFFIX_RATES.values()
+    parts = [
+        F.struct(F.lit(name).alias("feature"), F.expr(part).alias("part"))
+        for name, part in _RATED_PARTS.items()
     ]
-    groups = examples.select("half", "blocked", F.inline(F.array(*endings)))
-    return groups.groupBy("depth", "suffix").agg(
+    groups = examples.select("half", "blocked", F.inline(F.array(*parts)))
+    return groups.groupBy("feature", "part").agg(
         rate(F.lit(True)).alias("rate"),
         F.array(rate(F.col("half") == 0), rate(F.col("half") == 1)).alias("half_rates"),
     )
 
 
-def _by_depth(statistics: DataFrame) -> dict[int, DataFrame]:
-    """Measure each depth apart. Top-level domains are few and hot, however many sites there are."""
+def _by_feature(statistics: DataFrame) -> dict[str, DataFrame]:
+    """Measure each table apart. Top-level domains are few and hot, however many sites there are."""
     return {
-        depth: broadcast_if_small(statistics.where(F.col("depth") == depth).drop("depth"))
-        for depth in _SUFFIX_RATES.values()
+        name: broadcast_if_small(statistics.where(F.col("feature") == name).drop("feature"))
+        for name in _RATED_PARTS
     }
 
 
-def _with_features(urls: DataFrame, suffixes: Mapping[int, DataFrame], rate: Column) -> DataFrame:
-    for name, depth in _SUFFIX_RATES.items():
-        known = suffixes[depth]
-        joined = urls.withColumn("suffix", _suffix(depth)).join(known, "suffix", "left")
-        urls = joined.withColumn(name, F.coalesce(rate, F.lit(0.5))).drop(*known.columns)
+def _with_features(urls: DataFrame, rates: Mapping[str, DataFrame], rate: Column) -> DataFrame:
+    for name, part in _RATED_PARTS.items():
+        joined = urls.withColumn("part", F.expr(part)).join(rates[name], "part", "left")
+        urls = joined.withColumn(name, F.coalesce(rate, F.lit(0.5))).drop(*rates[name].columns)
     return with_fields(urls, lexical_features(F.col("url"), F.col("host"), F.col("path")))

@@ -75,6 +75,20 @@ def test_held_out_urls_are_judged_like_the_labelled_ones(spark):
     assert judged.where("verdict = label").count() >= 980
 
 
+def test_a_blocked_folder_does_not_condemn_the_rest_of_its_site(spark):
+    def site(numbers):
+        folders = {"ads": "block", "doc": "allow"}
+        labelled = [
+            (f"https://adsdoc.example/{folder}/{number}", label)
+            for number in numbers
+            for folder, label in folders.items()
+        ]
+        return pages(spark, labelled)
+
+    model = train_url_model(site(range(200)), verdict="label", boosting=Boosting(trees=1, depth=1))
+    assert judge_urls(site(range(200, 300)), model).where("verdict != label").isEmpty()
+
+
 def test_pages_are_not_shuffled_by_top_level_domain_when_sites_are_many(spark, monkeypatch):
     labelled = pages(spark, map(made_up_url, range(400)))
 
@@ -86,7 +100,7 @@ def test_pages_are_not_shuffled_by_top_level_domain_when_sites_are_many(spark, m
     monkeypatch.setattr("platelake.operators.joins.MAX_BROADCAST_BYTES", 500)
     shuffled = judged()
     joins = re.findall(r"\d+\) (\w+Join)", plan_of(shuffled))
-    assert joins == ["BroadcastHashJoin", "SortMergeJoin", "SortMergeJoin"]
+    assert joins == ["BroadcastHashJoin", "SortMergeJoin", "SortMergeJoin", "BroadcastHashJoin"]
     assert_rows(shuffled, expected)
 
 
