@@ -19,6 +19,7 @@ from platelake.runtime import materialized
 _ROOT = 1
 _RIDGE = 1.0
 _MIN_GAIN = 0.1
+_ROWS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,8 @@ def fit_trees(
 ) -> list[Tree]:
     """Minimise the logistic loss of a boolean `label`. Neither it nor a feature may be null.
 
-    Boosting ends early once a tree finds no split that is worth making.
+    Boosting ends early once a tree finds no split that is worth making. Its many small jobs get as
+    many tasks as the examples need, whatever the session's number of partitions.
     """
     trees: list[Tree] = []
     with materialized(_binned(examples, features, label, settings.bins)) as binned:
@@ -96,9 +98,10 @@ def _binned(examples: DataFrame, features: Sequence[str], label: str, bins: int)
     for name, cuts in zip(features, numbers.approxQuantile(list(features), shares, 0.001)):
         cases = [f"WHEN `{name}` <= {cut!r}D THEN {cut!r}D" for cut in sorted(set(cuts)) or [0.0]]
         rounded.append(F.expr(f"CASE {' '.join(cases)} ELSE double('inf') END").alias(name))
-    return numbers.groupBy(*rounded).agg(
+    alike = numbers.groupBy(*rounded).agg(
         F.count("*").alias("_rows"), F.count_if(label).alias("_positives")
     )
+    return alike.coalesce(examples.count() // _ROWS_PER_TASK + 1)
 
 
 def _grow(
@@ -115,8 +118,8 @@ def _grow(
             f"stack({len(features)}, {pairs}) AS (feature, bin)",
         )
         histogram = cells.where(F.col("node") >= 2**level).groupBy("node", "feature", "bin")
-        sums = histogram.agg(*[F.sum(name).alias(name) for name in _Sums._fields]).collect()
-        if not _split_leaves(tree, sums, settings.learning_rate):
+        sums = histogram.agg(*[F.sum(name).alias(name) for name in _Sums._fields])
+        if not _split_leaves(tree, sums.coalesce(1).collect(), settings.learning_rate):
             break
     return tree
 
