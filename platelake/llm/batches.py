@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from platelake.llm.columns import text_or_empty
 from platelake.runtime import session_setting
 
+Batch = TypeVar("Batch")
+
 CHUNK_BYTES = 2**20
 
 _BATCH_BYTES = 4 * CHUNK_BYTES
@@ -33,7 +35,7 @@ def text_function(
 
     @F.arrow_udf(result_type)
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             for texts in chunks(batch, chunk_bytes):
                 values = compute(texts)
                 arrays = [pa.array(values[field.name], field.type) for field in arrow_fields]
@@ -42,6 +44,15 @@ def text_function(
     return lambda text: on_texts(text_or_empty(text))
 
 
+def releasing_memory(batches: Iterator[Batch]) -> Iterator[Batch]:
+    """A task's batches. After the last, what Arrow has freed goes back to the operating system.
+
+    Workers outlive their tasks, and would else hold that memory while their executor shuffles.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def small_batches(spark: SparkSession) -> AbstractContextManager:
     """Send texts to Python a few chunks at a time. Larger batches take much off-heap memory."""
     return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))

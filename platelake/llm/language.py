@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platelake.llm import character_model
-from platelake.llm.batches import chunks, text_function
+from platelake.llm.batches import chunks, releasing_memory, text_function
 from platelake.llm.character_model import ORDER, CharacterModel
 from platelake.llm.columns import text_or_empty, with_fields
 from platelake.operators.joins import join_null_safe
@@ -107,7 +107,7 @@ def language_of(spark: SparkSession, models: LanguageModels, text: Column | str)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in releasing_memory(batches):
         groups = pa.table(batch).group_by(["label", "held_back"], use_threads=False).aggregate([])
         for group in groups.to_pylist():
             chosen = pc.and_(*[pc.equal(batch[name], value) for name, value in group.items()])

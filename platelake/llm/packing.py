@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platelake.functions.evaluation import let
-from platelake.llm.batches import chunks
+from platelake.llm.batches import chunks, releasing_memory
 from platelake.llm.columns import text_or_empty
 from platelake.llm.tokens import ID_TYPE, Encoder, Vocabulary
 from platelake.operators.joins import broadcast_if_small
@@ -94,7 +94,7 @@ def _encode_partition(
     if "encoder" not in shared.value:
         shared.value["encoder"] = Encoder(Vocabulary(**shared.value["vocabulary"]))
     total = 0
-    for batch in batches:
+    for batch in releasing_memory(batches):
         row = 0
         for texts in chunks(batch["text"], _CHUNK_BYTES):
             ids = shared.value["encoder"].encode(texts)
