@@ -34,7 +34,7 @@ REDACTED = "[SECRET]"
 
 
 class Pattern(NamedTuple):
-    """A secret is the first group of a match, if that is long enough."""
+    """A match counts if its first group, the secret value at its end, is long enough."""
 
     expression: str
     min_length: int
@@ -53,7 +53,8 @@ _PLAIN_WORDS = r"^([A-Z]?[a-z]++|[A-Z]++(?![a-z])|[_./-])*+[0-9]{0,4}$|^[0-9]++$
 _CLASSES = {"0": string.digits, "f": "abcdef", "z": string.ascii_lowercase[6:]}
 _CLASSES |= {"A": string.ascii_uppercase} | {mark: mark for mark in "+/_.=-"}
 _TO_SHAPE = {ord(member): name for name, members in _CLASSES.items() for member in members}
-_FIELDS = "spans array<struct<kind: string, start: bigint, end: bigint, evidence: double>>"
+_FIELDS = """spans array<struct<
+    kind: string, start: bigint, end: bigint, evidence: double, value_start: bigint>>"""
 
 
 @dataclass(frozen=True)
@@ -116,11 +117,14 @@ def find_secrets(
 ) -> DataFrame:
     """Add the `spans` of secrets in each whole text, replacing any column of that name.
 
-    A span has a `kind`, and a `start` and exclusive `end` in code points. Each pattern gives its
-    leftmost matches that do not overlap, whatever the others find. The grammar scores every token
-    of 20 or more characters that lies in no such match. It adds those with at least `min_bits` of
-    `evidence`, as 'like_' and the name of the kind. Spans are sorted by start, then in the order of
-    `PATTERNS`, inferred ones last. Null and empty texts have none; repeated rows repeat theirs.
+    A span has a `kind`, and a `start` and exclusive `end` in code points. It covers a whole match,
+    so an assignment starts at its keyword; the secret itself starts at `value_start`.
+
+    Each pattern gives its leftmost matches that do not overlap, whatever the others find. The
+    grammar scores every token of 20 or more characters that lies in no such match's value. It adds
+    those with at least `min_bits` of `evidence`, as 'like_' and the name of the kind. Spans are
+    sorted by start, then in the order of `PATTERNS`, inferred ones last. Null and empty texts have
+    none; repeated rows repeat theirs.
     """
     return with_fields(docs, text_function(partial(_scan, grammar, min_bits), _FIELDS)(text))
 
@@ -128,7 +132,7 @@ def find_secrets(
 def redact_secrets(
     docs: DataFrame, grammar: TokenGrammar, text: str = "text", min_bits: float = MIN_EVIDENCE_BITS
 ) -> DataFrame:
-    """All rows, with `REDACTED` in place of what `find_secrets` finds. Nothing else changes."""
+    """All rows, with `REDACTED` for each value that `find_secrets` finds. Nothing else changes."""
     changed = text_function(partial(_redact, grammar, min_bits), "text string")(text)["text"]
     return docs.withColumn(text, F.coalesce(changed, F.col(text)))
 
@@ -167,7 +171,7 @@ def _scan(grammar: TokenGrammar, min_bits: float, texts: pa.Array) -> dict[str,
     for kind, pattern in PATTERNS.items():
         for row, match in _matches(pattern, texts):
             start, end = match.span(1)
-            spans[row].append((kind, start, end, None))
+            spans[row].append((kind, match.start(), end, None, start))
             if row not in covered:
                 covered[row] = bytearray(len(match.string))
             covered[row][start:end] = b"\1" * (end - start)
@@ -178,12 +182,13 @@ def _scan(grammar: TokenGrammar, min_bits: float, texts: pa.Array) -> dict[str,
         if row not in covered or not all(covered[row][start:end]):
             evidence, kind = judge(shape_of(match[1]))
             if evidence >= min_bits:
-                spans[row].append((f"like_{kind}", start, end, evidence))
+                spans[row].append((f"like_{kind}", start, end, evidence, start))
     return {"spans": [sorted(own, key=lambda span: span[1]) for own in spans]}
 
 
 def _redact(grammar: TokenGrammar, min_bits: float, texts: pa.Array) -> dict[str, object]:
     """Null stands for a text without secrets, which need not travel back."""
-    found = [[span[1:3] for span in own] for own in _scan(grammar, min_bits, texts)["spans"]]
+    spans = _scan(grammar, min_bits, texts)["spans"]
+    found = [sorted((value_start, end) for _, _, end, _, value_start in own) for own in spans]
     rows = zip(texts, found)
     return {"text": [replaced(it.as_py(), own, REDACTED) if own else None for it, own in rows]}

@@ -1,5 +1,6 @@
 """Every credential in this module is made up for the tests."""
 
+import hashlib
 import math
 import random
 import re
@@ -7,6 +8,7 @@ import re
 import pytest
 
 from platelake.llm.automata import infer_automaton, log_likelihood
+from platelake.llm.queries import document_secrets
 from platelake.llm.secret_scan import (
     corpus_grammar,
     find_secrets,
@@ -40,7 +42,7 @@ def plain_spans(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -78,6 +80,15 @@ def test_pattern_spans_equal_a_plain_search(spark, grammar):
     assert find_secrets(documents(spark), grammar).isEmpty()
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, folder):
+    texts = [f'😀 Token = "{HEX}"', "passwd=short", None]
+    documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
+    expected = ["assign:2:43,hex:11:43", "", ""]
+    for row, spans in zip(by_id(document_secrets(spark, folder)), expected, strict=True):
+        assert row["spans"] == spans
+        assert row["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_held_out_credentials_are_found_and_harmless_tokens_left(spark, grammar):
     tokens = list(made_up_tokens(per_kind=100, seed=1))
     found = by_id(find_secrets(documents(spark, [f"See {it[2]}, then." for it in tokens]), grammar))
