@@ -12,7 +12,7 @@ Every step is an aggregate or an equality join. No two detections or plates are
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platelake.functions.text import normalize_plate, within_edits
@@ -41,6 +41,7 @@ _SHARE_PER_COPY = 0.1
 _MOVES_PER_COPY = 5
 
 _PASSAGE = ["plate", "source", "slot"]
+_VALUES = ["plate_text", "plate_confidence", *LOOK, *CAR_EDGES]
 
 
 def resolve_vehicle_identities(frames: DataFrame, cameras: DataFrame) -> DataFrame:
@@ -50,62 +51,99 @@ def resolve_vehicle_identities(frames: DataFrame, cameras: DataFrame) -> DataFra
     a vehicle that was never read. `copied_plate` marks plates that several vehicles carry. The same
     input gives the same ids.
     """
-    reads = materialize_result(lambda: _settle_within_tracks(materialize(_tracked_reads(frames))))
+    reads = materialize_result(lambda: _settle_within_tracks(frames))
     passages = materialize_result(lambda: _join_stray_plates(materialize(_passages(reads))))
-    vehicles = _split_copied_plates(passages, cameras)
-    identity = "if(plate IS NULL, track_start, to_json(struct(resolved_plate, copy)))"
-    evidence = """CASE WHEN plate IS NULL THEN 'none'
-                       WHEN resolved_plate = own_plate THEN 'own_text'
-                       WHEN resolved_plate = plate THEN 'track'
-                       ELSE 'similar_plate' END"""
-    return join_null_safe(reads, vehicles, _PASSAGE, "left").selectExpr(
+    identified = _identified_by_plate(reads, _split_copied_plates(passages, cameras))
+    return identified.unionByName(_identified_by_track(reads))
+
+
+def _identified_by_plate(reads: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """The result for the reads that have a plate. It stands, unless `exceptions` say otherwise."""
+    resolved = F.col("resolved_plate")
+    evidence = (
+        F.when(resolved == normalize_plate("plate_text"), "own_text")
+        .when(resolved == F.col("plate"), "track")
+        .otherwise("similar_plate")
+    )
+    joined = join_null_safe(reads.where("plate IS NOT NULL"), exceptions, _PASSAGE, "left")
+    return joined.withColumn("resolved_plate", F.coalesce(resolved, "plate")).select(
         *DETECTION_KEY,
         "event_time",
         "plate_text",
-        f"md5({identity}) AS vehicle_id",
+        F.expr("md5(to_json(struct(resolved_plate, copy))) AS vehicle_id"),
         "resolved_plate",
-        f"{evidence} AS evidence",
-        "coalesce(copied_plate, false) AS copied_plate",
+        evidence.alias("evidence"),
+        F.expr("coalesce(copied_plate, false) AS copied_plate"),
+    )
+
+
+def _identified_by_track(reads: DataFrame) -> DataFrame:
+    """The result for the reads without a plate, whose vehicle is named after its track's start."""
+    tracks = reads.where("track IS NOT NULL").groupBy("track")
+    starts = tracks.agg(F.min("read").alias("track_start"))
+    return join_null_safe(reads.where("plate IS NULL"), starts, ["track"]).selectExpr(
+        *DETECTION_KEY,
+        "event_time",
+        "plate_text",
+        "md5(track_start) AS vehicle_id",
+        "string(NULL) AS resolved_plate",
+        "'none' AS evidence",
+        "false AS copied_plate",
     )
 
 
-def _tracked_reads(frames: DataFrame) -> DataFrame:
-    """Detections with their `track`. One without a box or a time is a track of its own."""
-    values = ["plate_text", "plate_confidence", *LOOK, *CAR_EDGES]
-    celled = with_cell(detections(frames, *values))
+def _settle_within_tracks(frames: DataFrame) -> DataFrame:
+    """Detections with their `plate`. Unread ones take their track's only if most reads agree on it.
+
+    Only a track that leaves some without a plate needs a name, so only its detections have a
+    `track` and a `read` to name it by. One without a box or a time is a track of its own.
+    """
+    celled = with_cell(detections(frames, *_VALUES))
     reads = celled.select(
         *dict.fromkeys([*DETECTION_KEY, *CELL]),
         "event_time",
         "plate_text",
         "plate_confidence",
-        normalize_plate("plate_text").alias("own_plate"),
         *[F.lower(F.trim(name)).alias(name) for name in LOOK],
-        F.concat_ws("/", *DETECTION_KEY, F.xxhash64(*values)).alias("read"),
+        F.xxhash64(*_VALUES).alias("digest"),
+    )
+    own_plate = normalize_plate("plate_text")
+    follows = F.coalesce(within_edits(own_plate, "leader", _EDITS_IN_TRACK), "is_clear")
+    read = F.concat_ws("/", *DETECTION_KEY, "digest")
+    return (
+        join_null_safe(reads, _cells_in_doubt(frames), CELL, "left")
+        .withColumn("plate", F.when(follows, F.col("leader")).otherwise(own_plate))
+        .withColumn("read", F.when(F.expr("coalesce(leaves_unread, plate IS NULL)"), read))
+        .withColumn("track", F.expr("if(leaves_unread, string(track), read)"))
+        .withColumn("slot", time_slot("event_time", _PASSAGE_SECONDS))
+        .drop("cell", "second", "digest", "leader", "is_clear", "leaves_unread")
     )
-    tracked = join_null_safe(reads, cell_tracks(celled).select(*CELL, "track"), CELL, "left")
-    track = F.expr("coalesce(string(track), read)")
-    return tracked.withColumn("track", track).drop("cell", "second")
 
 
-def _settle_within_tracks(reads: DataFrame) -> DataFrame:
-    """Add each read's `plate`. Unread ones take their track's only if most reads agree on it."""
-    votes = reads.groupBy("track", "own_plate").agg(
-        F.count("own_plate").alias("votes"),
-        F.max("plate_confidence").alias("confidence"),
-        F.min("read").alias("read"),
+def _cells_in_doubt(frames: DataFrame) -> DataFrame:
+    """The cells of each `track` with unread or differing plates, and the outcome of its vote."""
+    boxes = with_cell(detections(frames, *CAR_EDGES))
+    tracks = materialize_result(lambda: cell_tracks(boxes).select(*CELL, "track"))
+    reads = with_cell(detections(frames, "plate_text", "plate_confidence", *CAR_EDGES))
+    ballots = reads.where("cell IS NOT NULL").select(
+        *CELL, normalize_plate("plate_text").alias("own_plate"), "plate_confidence"
     )
-    leaders = votes.groupBy("track").agg(
-        F.expr("max(struct(votes, confidence, own_plate)).own_plate AS leader"),
-        F.expr("max(votes) * 2 >= sum(votes) AS is_clear"),
-        F.min("read").alias("track_start"),
+    leaders = (
+        join_null_safe(ballots, tracks, CELL)
+        .groupBy("track", "own_plate")
+        .agg(F.count("own_plate").alias("votes"), F.max("plate_confidence").alias("confidence"))
+        .groupBy("track")
+        .agg(
+            F.expr("max(struct(votes, confidence, own_plate)).own_plate AS leader"),
+            F.expr("max(votes) * 2 >= sum(votes) AS is_clear"),
+            F.expr("max(votes) < sum(votes) AS is_disputed"),
+            F.expr("min(votes) = 0 AS has_unread"),
+        )
     )
-    follows = F.coalesce(within_edits("own_plate", "leader", _EDITS_IN_TRACK), "is_clear")
-    return (
-        join_null_safe(reads.drop("read"), leaders, ["track"])
-        .withColumn("plate", F.when(follows, F.col("leader")).otherwise(F.col("own_plate")))
-        .withColumn("track_start", F.expr("if(plate IS NULL, track_start, NULL)"))
-        .withColumn("slot", time_slot("event_time", _PASSAGE_SECONDS))
-        .drop("track", "leader", "is_clear")
+    leaves_unread = "has_unread AND (leader IS NULL OR NOT is_clear) AS leaves_unread"
+    in_doubt = leaders.where("is_disputed OR has_unread")
+    return join_null_safe(tracks, in_doubt, ["track"]).selectExpr(
+        *CELL, "track", "leader", "is_clear", leaves_unread
     )
 
 
@@ -140,6 +178,8 @@ def _join_stray_plates(passages: DataFrame) -> DataFrame:
     )
     best_known = (
         with_match_keys(plates.where(f"passages >= {_BETTER_KNOWN}"), "plate")
+        # The alphabet bounds a pattern's plates, so the aggregate and the join can share a shuffle.
+        .repartition("pattern")
         .groupBy("pattern", "look")
         .agg(F.expr("max(struct(passages, plate, look)) AS known"))
         .drop("look")
@@ -176,7 +216,10 @@ def _followed_to_the_end(corrections: DataFrame) -> DataFrame:
 
 
 def _split_copied_plates(passages: DataFrame, cameras: DataFrame) -> DataFrame:
-    """Add `copied_plate`, and `copy`: the look of a plate's further vehicle, null for its first."""
+    """The passages whose plate was corrected or is a `copied_plate`.
+
+    `copy` is the look of a plate's further vehicle, null for its first.
+    """
     seen = passages.selectExpr("resolved_plate AS plate_text", "source", "event_time").dropna()
     moves = impossible_moves(seen, cameras).groupBy(F.col("plate_text").alias("resolved_plate"))
     too_fast = materialize(moves.agg(F.count("*").alias("moves"), F.lit(1).alias("allowance")))
@@ -187,8 +230,9 @@ def _split_copied_plates(passages: DataFrame, cameras: DataFrame) -> DataFrame:
     )
     suspected = copies.select("resolved_plate").union(restless.select("resolved_plate"))
     copied = suspected.distinct().withColumn("copied_plate", F.lit(True))
-    split = join_null_safe(passages, copies, ["resolved_plate", "look"], "left")
-    return join_null_safe(split, copied, ["resolved_plate"], "left").select(
+    marked = join_null_safe(passages, copied, ["resolved_plate"], "left")
+    exceptions = marked.where("copied_plate OR resolved_plate != plate")
+    return join_null_safe(exceptions, copies, ["resolved_plate", "look"], "left").select(
         *_PASSAGE, "resolved_plate", "copy", "copied_plate"
     )
 
@@ -200,11 +244,12 @@ def _follow_commonest_looks(passages: DataFrame) -> DataFrame:
         for one, other in combinations(LOOK, 2)
     ]
     looks = passages.groupBy("resolved_plate", "look").count()
-    keyed = looks.withColumn("parts", F.explode(F.array_compact(F.array(*two_parts))))
-    key = ["resolved_plate", "parts"]
-    commonest = keyed.groupBy(*key).agg(F.expr("max(struct(count, look)) AS leader"))
+    # The recognizer's labels bound a plate's looks, so they can be compared in one task.
+    by_plate = looks.repartition("resolved_plate")
+    keyed = by_plate.withColumn("parts", F.explode(F.array_compact(F.array(*two_parts))))
+    alike = Window.partitionBy("resolved_plate", "parts")
     return (
-        join_null_safe(keyed, commonest, key)
+        keyed.withColumn("leader", F.max(F.struct("count", "look")).over(alike))
         .groupBy(*looks.columns)
         .agg(F.expr("max(leader).look AS copy"))
     )

@@ -25,16 +25,16 @@ from platelake.runtime import materialize, union_all
 
 CAR_EDGES = tuple(f"car_{edge}" for edge in Box._fields)
 CELL = ("cell", "source", "second")
-_ADDRESS = ["t", "source", "grid", "x", "y"]
+_PERIOD = ["t", "source"]
+_ADDRESS = [*_PERIOD, "grid", "x", "y"]
 _COORDINATES = ["micros", *Box._fields]
 _EDGE = ["node", "neighbour"]
 
 # Edges within an eighth of the box's size guarantee an overlap of (7/9)**2 of the union.
 _STEPS_PER_SIZE = 8
-# Neighbours are sought in tiles of this many seconds and this many box sizes.
+# Neighbours are sought in periods of this many seconds.
 _TILE_SECONDS = 4
-_TILE_SIZES = 4.0
-# Where a camera has more cells than this in those seconds, finer tiles divide the work.
+# Where a camera has more cells than this in a period, tiles of the image divide the work.
 _CROWDED_CELLS = 500
 _CROWDED_TILE_SIZES = 0.5
 # Two cells are compared member by member only if that takes at most this many comparisons.
@@ -206,70 +206,77 @@ def _halved(members: DataFrame) -> DataFrame:
 def _possible_neighbours(cells: DataFrame) -> DataFrame:
     """Each pair of cells, `one` and `other`, whose summaries do not rule out a link.
 
-    Linked boxes differ at most twofold in size, and each holds the centre of the other. A cell is
-    filed under the tile of its centre, in a grid for its size; it searches the tiles that it covers
-    in that grid and the next coarser one.
+    Two cells meet in the period of the later one, so those of a period's last second also enter the
+    next. All cells of a calm period are paired; both sides of that join read the same shuffle.
+
+    Crowded periods are divided further. Linked boxes differ at most twofold in size, and each holds
+    the centre of the other. A cell is filed under the tile of its centre, in a grid for its size;
+    it searches the tiles that it covers in that grid and the next coarser one.
     """
     first = Box.named("first.")
-    sized = cells.withColumn("scale", _scale(F.greatest(first.width, first.height))).withColumn(
-        "summary", F.struct("scale", "node", "observations", "first", "last", "hull", "least_area")
+    summary = F.struct("scale", "node", "observations", "first", "last", "hull", "least_area")
+    placed = (
+        cells.withColumn("scale", _scale(F.greatest(first.width, first.height)))
+        .withColumn("t", F.explode(F.sequence(_time_tile(), _time_tile(1))))
+        .withColumns({"summary": summary, "at_home": F.col("t") == _time_tile()})
     )
-    crowds = cells.groupBy("source", _time_tile().alias("t")).count()
-    crowded = broadcast_if_small(materialize(crowds.where(F.col("count") > _CROWDED_CELLS)))
-    # Spark's size estimate overlooks the tiles per cell and could broadcast far too much.
-    filed = _filed(sized, crowded).hint("merge")
-    return (
-        _searching(sized, crowded)
-        .join(filed, _ADDRESS)
-        .where(Box.named("reach_").contains(F.col("centre_x"), F.col("centre_y")))
-        .where("(one.scale, one.node) < (other.scale, other.node)")
-        .where(_may_be_linked())
+    crowds = placed.groupBy(*_PERIOD).count().where(F.col("count") > _CROWDED_CELLS)
+    crowds = broadcast_if_small(materialize(crowds.select(*_PERIOD)))
+    calm = join_null_safe(placed, crowds, _PERIOD, "left_anti")
+    crowded = join_null_safe(placed, crowds, _PERIOD, "left_semi")
+    return _paired(calm, calm, _PERIOD).unionByName(
+        _paired(_searching(crowded), _filed(crowded), _ADDRESS)
     )
 
 
+def _paired(searching: DataFrame, filed: DataFrame, address: list[str]) -> DataFrame:
+    """The cells that share an `address` and may be linked, the smaller of the two as `one`."""
+    one, other = (
+        side.selectExpr(*address, f"summary AS {name}", f"at_home AS {name}_at_home")
+        for side, name in ((searching, "one"), (filed, "other"))
+    )
+    reach = _reach(Box.named("one.hull."), F.col("other.scale"))
+    may_meet = (
+        F.expr("one.node != other.node AND (one_at_home OR other_at_home)")
+        & reach.contains(*Box.named("other.first.").centre)
+        & F.expr("(one.scale, one.node) < (other.scale, other.node)")
+        & _may_be_linked()
+    )
+    # Spark's size estimate overlooks the addresses per cell and could broadcast far too much.
+    pairs = one.join(other.hint("merge"), address)
+    # A bare condition would push other null checks into each side, which then share no shuffle.
+    return pairs.where(F.coalesce(may_meet, F.lit(False))).select("one", "other")
+
+
 def _time_tile(seconds_later: int = 0) -> Column:
     return F.floor((F.col("second") + seconds_later) / _TILE_SECONDS)
 
 
-def _with_tile_size(rows: DataFrame, crowded: DataFrame) -> DataFrame:
-    sizes = F.when(F.isnull("count"), _TILE_SIZES).otherwise(_CROWDED_TILE_SIZES)
-    marked = join_null_safe(rows, crowded, ["t", "source"], "left")
-    return marked.withColumn("tile_size", F.col("grid") * sizes)
+def _image_tile(position: Column) -> Column:
+    return F.floor(position / (F.col("grid") * _CROWDED_TILE_SIZES))
 
 
-def _filed(sized: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Each cell, as `other`, at the address of its first member's centre."""
-    centre_x, centre_y = Box.named("first.").centre
-    placed = sized.withColumns(
-        {"t": _time_tile(), "grid": F.col("scale"), "centre_x": centre_x, "centre_y": centre_y}
-    )
-    return (
-        _with_tile_size(placed, crowded)
-        .withColumns({axis: F.expr(f"floor(centre_{axis} / tile_size)") for axis in "xy"})
-        .selectExpr(*_ADDRESS, "centre_x", "centre_y", "summary AS other")
-    )
+def _reach(hull: Box, scale: Column) -> Box:
+    """Where the first centre of a cell of this `scale` lies, if it has a link into `hull`."""
+    # A filed cell stands for members whose centres are up to a step from its first one's.
+    step = scale * (_SLACK / _STEPS_PER_SIZE)
+    return Box(hull.left - step, hull.top - step, hull.right + step, hull.bottom + step)
 
 
-def _searching(sized: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Each cell, as `one`, at every address within its `reach`."""
-    hull, grid = Box.named("hull."), F.col("grid")
-    # A filed cell stands for members whose centres are up to a step from its first one's.
-    step = grid * (_SLACK / _STEPS_PER_SIZE)
-    reach = Box(hull.left - step, hull.top - step, hull.right + step, hull.bottom + step)
-    reach_columns = {f"reach_{edge}": value for edge, value in reach._asdict().items()}
+def _filed(placed: DataFrame) -> DataFrame:
+    """Each cell at the address of its first member's centre."""
+    centre = zip("xy", Box.named("first.").centre)
+    gridded = placed.withColumn("grid", F.col("scale"))
+    return gridded.withColumns({axis: _image_tile(position) for axis, position in centre})
 
-    def tiles(low: str, high: str) -> Column:
-        return F.expr(f"explode(sequence(floor({low} / tile_size), floor({high} / tile_size)))")
 
-    placed = (
-        sized.withColumn("grid", F.expr("explode(array(scale, scale * 2, scale * 4))"))
-        .where(grid <= F.greatest(hull.width, hull.height) * (2 * _SLACK))
-        .withColumn("t", F.explode(F.sequence(_time_tile(-1), _time_tile(1))))
-        .withColumns(reach_columns)
-    )
+def _searching(placed: DataFrame) -> DataFrame:
+    """Each cell at every address within its reach."""
+    hull, grid = Box.named("hull."), F.col("grid")
+    reach = _reach(hull, grid)
     return (
-        _with_tile_size(placed, crowded)
-        .withColumn("x", tiles("reach_left", "reach_right"))
-        .withColumn("y", tiles("reach_top", "reach_bottom"))
-        .selectExpr(*_ADDRESS, *reach_columns, "summary AS one")
+        placed.withColumn("grid", F.expr("explode(array(scale, scale * 2, scale * 4))"))
+        .where(grid <= F.greatest(hull.width, hull.height) * (2 * _SLACK))
+        .withColumn("x", F.explode(F.sequence(_image_tile(reach.left), _image_tile(reach.right))))
+        .withColumn("y", F.explode(F.sequence(_image_tile(reach.top), _image_tile(reach.bottom))))
     )

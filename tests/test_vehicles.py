@@ -1,18 +1,21 @@
 import itertools
 import random
+import re
 from collections import defaultdict
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from platelake.schemas import CAMERA
 from platelake.sources.datasets import load_reviews
-from platelake.vehicles import queries
+from platelake.vehicles import identities, queries, tracks
 from platelake.vehicles.identities import resolve_vehicle_identities
 from platelake.vehicles.tracks import track_vehicles
 from platelake.vehicles.variants import plate_variant_clusters
 from tests.builders import at, frame, frames, plate, table
 from tests.comparison import assert_rows, rows
+from tests.inspection import plan_of
 
 HOUR = 3_600
 
@@ -74,6 +77,15 @@ def test_tracks_against_all_pairs(spark, monkeypatch, unit, crowded_cells, compa
     assert_rows(track_vehicles(logged), expected)
 
 
+def test_the_cells_of_calm_periods_are_shuffled_once(spark):
+    logged = frames(spark, *[frame(second, plate()) for second in range(10)])
+    with mock.patch.object(tracks, "_tried", wraps=tracks._tried) as tried:
+        assert rows(track_vehicles(logged), "observations") == [(10,)]
+    (pairs,) = tried.call_args.args
+    assert len(pairs.collect()) == 9
+    assert re.search(r"ReusedExchange .*\nOutput .*_at_home", plan_of(pairs))
+
+
 def test_a_parked_vehicle_is_not_compared_with_itself(spark):
     # All pairs of these 200,000 observations in four seconds would number many billions.
     logged = spark.range(200_000).selectExpr(
@@ -157,6 +169,18 @@ def test_misreads_and_unread_plates_join_and_copied_plates_split(spark):
     ]
 
 
+def test_only_tracks_with_unread_or_differing_plates_are_joined_back(spark):
+    texts = [("AB123CD", "ab-123-cd"), ("KL555MA", "KL555MB"), ("ZZ999ZZ", None), (None, "")]
+    logged = [
+        frame(number * HOUR + second, plate(text))
+        for number, track in enumerate(texts)
+        for second, text in enumerate(track)
+    ]
+    in_doubt = identities._cells_in_doubt(frames(spark, *logged))
+    expected = [("KL555MB", False), ("ZZ999ZZ", False), (None, True)]
+    assert_rows(in_doubt.select("leader", "leaves_unread"), expected * 2)
+
+
 def test_resolved_plates_beat_the_reads_that_people_have_checked(spark, data_dir):
     reviews = load_reviews(spark, data_dir).where("true_text IS NOT NULL")
     resolved = queries.resolve_vehicle_identities(spark, data_dir)
