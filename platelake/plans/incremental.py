@@ -1,19 +1,21 @@
 """Changing the lake's tables by new logs, without rebuilding them."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platelake.dictionary import TABLES, LakeTable
+from platelake.dictionary import EVENT_TIME, TABLES, LakeTable
 from platelake.functions.times import utc_day
 from platelake.operators.detections import detections
+from platelake.operators.joins import join_null_safe
 from platelake.plans.tables import derive_table, numbered_detections, table_rows
 from platelake.runtime import in_parallel, literal_table, materialized, union_all
-from platelake.schemas import DATE, INT, TEXT, record
+from platelake.schemas import DATE, INT, LONG, TEXT, record
 from platelake.sources.lake import id_column, read_table, write_table
 from platelake.sources.loads import LoadLog, unseen_keys
-from platelake.sources.partitioned import read_parquet, rows_by_day
+from platelake.sources.partitioned import read_days, read_parquet, rows_by_day
 
 DAY_ACTION = record(event_date=DATE, action=TEXT)
 
@@ -64,20 +66,42 @@ class LakeLoader:
     def _write_new_rows(self, frames: DataFrame, load_no: int, incoming: str) -> None:
         with materialized(numbered_detections(frames, self._tables, self._next_id)) as numbered:
             per_day = numbered.groupBy(utc_day("event_time"))
-            by_day = per_day.agg(F.count("*"), F.max("row_id")).collect()
-            days = {day: count for day, count, _ in by_day}
-            self._next_id = max((highest + 1 for _, _, highest in by_day), default=self._next_id)
+            highest_ids = dict(per_day.agg(F.max("row_id")).collect())
+            self._next_id = max(highest_ids.values(), default=self._next_id - 1) + 1
 
             def write(table: LakeTable) -> None:
-                rows = table_rows(numbered, table)
                 if table.key:
-                    rows = unseen_keys(rows, f"{self._root}/{table.name}", table.key, days)
+                    rows = self._unstored_rows(numbered, table, highest_ids)
+                else:
+                    rows = table_rows(numbered, table)
                 if self._tag_rows:
                     rows = rows.withColumn("load_no", F.lit(load_no))
                 write_table(rows, incoming, table.name)
 
             in_parallel(frames.sparkSession, write, self._tables)
 
+    def _unstored_rows(
+        self, numbered: DataFrame, table: LakeTable, days: Iterable[date | None]
+    ) -> DataFrame:
+        """The rows that a keyed table lacks, from detections that lie within `days`.
+
+        The event time is part of the key, so whatever is later than all stored rows of its day is
+        new. Only the other detections, however many, are compared with stored keys.
+        """
+        spark, path = numbered.sparkSession, f"{self._root}/{table.name}"
+        stored = read_days(spark, path, table.schema, "event_date", days)
+        ends = stored.groupBy(utc_day(EVENT_TIME)).agg(F.max(F.unix_micros(EVENT_TIME))).collect()
+        if not ends:
+            return table_rows(numbered, table)
+
+        ends = F.broadcast(literal_table(spark, record(event_date=DATE, end_micros=LONG), ends))
+        dated = numbered.withColumn("event_date", utc_day("event_time"))
+        marked = join_null_safe(dated, ends, ["event_date"], "left")
+        is_late = F.expr("coalesce(unix_micros(event_time) <= end_micros, event_time IS NULL)")
+        late = marked.where(is_late)
+        unseen = unseen_keys(table_rows(late, table), path, table.key, rows_by_day(late))
+        return table_rows(marked.where(~is_late), table).unionByName(unseen)
+
 
 def read_merged(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table that takes loads, with each row's `event_date` and, if it is tagged, `load_no`."""

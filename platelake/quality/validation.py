@@ -117,6 +117,22 @@ def daily_counts(lake: Lake) -> DataFrame:
     )
 
 
+def daily_id_counts(lake: Lake) -> DataFrame:
+    """Per table and day with rows: `row_count` and `distinct_ids`.
+
+    Every 64 neighbouring ids are gathered as the bits of one number. That is exact for any ids, and
+    leaves little to shuffle where rows were numbered in sequence.
+    """
+    bit = F.expr("shiftleft(1L, int(row_id & 63))")
+    return (
+        _dated_ids(lake)
+        .groupBy("table_name", "event_date", F.shiftright("row_id", 6))
+        .agg(F.count("*").alias("rows"), F.bit_count(F.bit_or(bit)).alias("ids"))
+        .groupBy("table_name", "event_date")
+        .agg(F.sum("rows").alias("row_count"), F.expr("coalesce(sum(ids), 0) AS distinct_ids"))
+    )
+
+
 def _daily_orphans(lake: Lake, name: str) -> DataFrame:
     """Per day, the rows of one table that lack any of their parents, null matching null."""
     relations = [relation for relation in RELATIONS if relation.child == name]

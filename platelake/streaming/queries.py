@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platelake.dictionary import TABLES
 from platelake.plans.incremental import read_merged
-from platelake.quality.validation import daily_counts
+from platelake.quality.validation import daily_id_counts
 from platelake.runtime import in_parallel, work_dir
 from platelake.sources.datasets import load_cameras, load_files, load_frames, load_requests
 from platelake.sources.raw import read_raw_zone
@@ -34,7 +34,7 @@ def stream_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     frames, root = load_frames(spark, data_dir), work_dir(spark, "lake")
     replay(frames, "received_at", lambda stream: ingest.stream_to_lake(stream, root))
     tables = in_parallel(spark, lambda name: read_merged(spark, root, name), TABLES)
-    return daily_counts(dict(zip(TABLES, tables))).drop("distinct_times")
+    return daily_id_counts(dict(zip(TABLES, tables)))
 
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platelake.runtime import work_dir
+from platelake.sources.partitioned import SMALL_ROW_GROUPS, small_scan_tasks
 from platelake.storage import TemporaryFolder
 from platelake.streaming.base import await_all, read_arrivals
 
@@ -30,7 +31,9 @@ def replay(
     folder = TemporaryFolder(spark, work_dir(spark, "replay"))
     try:
         waiting, inbox = folder.location / "waiting", folder.location / "inbox"
-        history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
+        writer = history.withColumn("delivery", delivery).write.partitionBy("delivery")
+        with small_scan_tasks(spark):
+            writer.options(**SMALL_ROW_GROUPS).parquet(waiting.path)
         if not ends:
             # An empty history is still delivered once, so that the job creates its outputs.
             history.write.parquet((waiting / "delivery=0").path)

@@ -161,3 +161,10 @@ def test_a_spell_of_wrong_clocks_ends_after_a_quiet_day(spark):
             ("behind", at(0), at(0), 1, at(-31 * DAY)),
         ],
     )
+
+
+def test_ids_are_counted_exactly_whatever_their_values(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 127, 2**33, 2**63 - 1]
+    cars = [{"car_id": number, "createDateTime": at(0)} for number in [*ids, *ids, None]]
+    counts = validation.daily_id_counts(lake(spark, car=[*cars, {"car_id": None}]))
+    assert_rows(counts, [("car", at(0).date(), 27, 13), ("car", None, 1, 0)])

@@ -1,17 +1,20 @@
 import time
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from platelake.dictionary import TABLES
 from platelake.plans import incremental
+from platelake.runtime import work_dir
 from platelake.schemas import CAMERA, FRAME, LOG_FILE
 from platelake.sources import raw, staging
 from platelake.sources.datasets import load_files, table_path
 from platelake.sources.lake import read_lake
 from platelake.storage import Location
 from platelake.streaming import alerts, ingest, stays, traffic, watchlist
-from platelake.streaming.base import await_all, read_arrivals
+from platelake.streaming.base import await_all, for_each_batch, read_arrivals
 from platelake.streaming.replay import replay
 from tests.builders import at, frame, log_file, plate, requests, table
 from tests.comparison import assert_rows, rows
@@ -124,6 +127,45 @@ def test_a_stop_between_two_tables_loses_and_doubles_nothing(spark, folder, deli
         assert len(ids) == len(set(ids)) == (2 if TABLES[name].key else 3)
 
 
+def test_only_late_frames_are_compared_with_the_stored_keys(spark, folder, deliver, monkeypatch):
+    compared, unseen_keys = [], incremental.unseen_keys
+
+    def noting(candidates, *args):
+        compared.extend(text for (text,) in rows(candidates, "plateText"))
+        return unseen_keys(candidates, *args)
+
+    def job(stream):
+        return ingest.stream_to_lake(stream, folder)
+
+    monkeypatch.setattr(incremental, "unseen_keys", noting)
+    repeated = [frame(9, plate("A")), frame(0, plate("B"), timestamp=None)]
+    newer = [frame(9.000001, plate("D")), frame(DAY, plate("E")), frame(-DAY, plate("F"))]
+    deliver(job, *repeated)
+    deliver(job, *repeated, frame(0, plate("C")), *newer * 2)
+
+    assert sorted(compared) == list("AABBCC")
+    for stored in read_lake(spark, folder, ["car", "plate"]).values():
+        assert rows(stored, "plateText") == [(text,) for text in "ABCDEF"]
+
+
+def test_a_large_delivery_can_be_read_by_several_tasks(spark):
+    row_groups = []
+
+    def note(batch, _load_no):
+        for (path,) in batch.distinct().collect():
+            row_groups.append(pq.ParquetFile(urlparse(path).path).num_row_groups)
+
+    def job(stream):
+        output = work_dir(spark, "progress")
+        return [for_each_batch(stream.select("_metadata.file_path"), note, output, None)]
+
+    history = spark.range(0, 200_000, 1, 1).selectExpr(
+        "timestamp_seconds(id) AS received_at", "sha2(string(id), 256) AS content"
+    )
+    replay(history, "received_at", job, 1)
+    assert sum(row_groups) >= 3
+
+
 def test_the_latest_timely_frame_still_counts_in_its_windows(spark, folder, deliver):
     def job(stream):
         return traffic.stream_traffic_windows(stream, folder)
