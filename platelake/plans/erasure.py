@@ -3,9 +3,12 @@
 Only the days that hold a listed plate are rewritten. What is to remain of them is first stored in a
 journal inside the table, and copied from there. A run that stops while days are being replaced is
 therefore finished by the next one, without losing or doubling a row.
+
+The rows are already laid out by day, so they are not shuffled: the places to erase are sent to the
+tasks that read them, for as many days at a time as a broadcast can hold.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,10 +29,15 @@ from platelake.sources.partitioned import (
     require_day_folders,
     rows_by_day,
     save,
+    save_for_copying,
+    small_scan_tasks,
     stored_days,
 )
 from platelake.storage import Location
 
+# Days are rewritten together as long as they have at most this many rows with a listed plate.
+_HITS_PER_REWRITE = 200_000
+
 _ROW = {"_file": "_metadata.file_path", "_row": "_metadata.row_index"}
 _NO_ROWS = record(plateText=TEXT, event_date=DATE, _metadata=record(file_path=TEXT, row_index=LONG))
 
@@ -61,8 +69,10 @@ def _erase_from(spark: SparkSession, path: str, listed: DataFrame) -> DataFrame:
     before = materialize(_day_counts(table).selectExpr("event_date", "entries AS entries_before"))
 
     with materialized(_hits(table, listed)) as hits:
-        if touched := set(rows_by_day(hits)):
-            journal.record(_without(_open(spark, path, touched), hits), touched)
+        for touched in _day_groups(rows_by_day(hits)):
+            chosen = literal_table(spark, record(event_date=DATE), [(day,) for day in touched])
+            own_hits = join_null_safe(hits, F.broadcast(chosen), ["event_date"], "left_semi")
+            journal.record(_without(_open(spark, path, touched), own_hits), touched)
             journal.finish()
 
     after = _day_counts(_open(spark, path, days))
@@ -75,6 +85,19 @@ def _erase_from(spark: SparkSession, path: str, listed: DataFrame) -> DataFrame:
     )
 
 
+def _day_groups(hits: Mapping[date | None, int]) -> Iterator[set[date | None]]:
+    """All days in groups of at most `_HITS_PER_REWRITE` hits. A day with more stands alone."""
+    group, size = set(), 0
+    for day in sorted(hits, key=str):
+        if group and size + hits[day] > _HITS_PER_REWRITE:
+            yield group
+            group, size = set(), 0
+        group.add(day)
+        size += hits[day]
+    if group:
+        yield group
+
+
 def _open(spark: SparkSession, path: str, days: set[date | None]) -> DataFrame:
     """Some days with all their columns, and each row's file and place in it."""
     rows = read_days(spark, path, _NO_ROWS, "event_date", days, as_stored=True)
@@ -127,7 +150,7 @@ class _Journal:
 
     def record(self, rows: DataFrame, days: set[date | None]) -> None:
         notes = {
-            "schema": save(rows, self._rows).schema.jsonValue(),
+            "schema": save_for_copying(rows, self._rows).schema.jsonValue(),
             "days": [day and day.isoformat() for day in days],
         }
         self._log.apply(self._log.last_applied() + 1, lambda _: notes)
@@ -139,7 +162,8 @@ class _Journal:
             notes = self._log.notes(entry)
             rows = read_parquet(self._spark, self._rows, StructType.fromJson(notes["schema"]))
             days = [day and date.fromisoformat(day) for day in notes["days"]]
-            replace_days(rows, self._table, "event_date", days)
+            with small_scan_tasks(self._spark):
+                replace_days(rows, self._table, "event_date", days, rebalance=False)
             self._log.apply(entry + 1, lambda _: None)
         if Location(self._spark, self._rows).exists():
             save(literal_table(self._spark, record(event_date=DATE)), self._rows)

@@ -30,7 +30,7 @@ from platelake.sources.datasets import (
     table_path,
 )
 from platelake.sources.lake import read_lake, read_table, without_event_date, write_table
-from platelake.sources.partitioned import read_parquet, save
+from platelake.sources.partitioned import read_parquet, save, small_scan_tasks
 from platelake.sources.staging import well_formed_logs, write_by_day
 
 AS_OF = date(2025, 1, 13)
@@ -229,7 +229,9 @@ def erase_plates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def copy(name: str) -> None:
         if name in _STAGED:
-            write_by_day(load_as_stored(spark, data_dir, name), f"{root}/{name}")
+            with small_scan_tasks(spark):
+                frames = load_as_stored(spark, data_dir, name)
+                write_by_day(frames, f"{root}/{name}", rebalance=False)
         else:
             write_table(load_as_stored(spark, data_dir, name), root, name)
 

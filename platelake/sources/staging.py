@@ -64,11 +64,12 @@ def stage_files(
         in_parallel(files.sparkSession, lambda write: write(), writes)
 
 
-def write_by_day(frames: DataFrame, staging: str) -> None:
+def write_by_day(frames: DataFrame, staging: str, rebalance: bool = True) -> None:
     """Replace `staging` by frames of any shape, unchanged, whose time is text or epoch millis."""
     in_millis = isinstance(frames.schema["timestamp"].dataType, IntegralType)
     time = from_epoch_millis(F.col("timestamp")) if in_millis else parse_event_time()
-    write_partitioned(frames.withColumn("event_date", utc_day(time)), staging, "event_date")
+    dated = frames.withColumn("event_date", utc_day(time))
+    write_partitioned(dated, staging, "event_date", rebalance=rebalance)
 
 
 def read_staging(spark: SparkSession, staging: str, attributes: Iterable[str] = ()) -> DataFrame:

@@ -1,9 +1,11 @@
+import re
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from platelake.dictionary import TABLES
+from platelake.operators import joins
 from platelake.plans import (
     build,
     erasure,
@@ -286,3 +288,29 @@ def test_an_interrupted_erasure_is_finished_and_leaves_no_trace(spark, folder):
     assert untouched < data_files(folder) and again.where("rewritten").isEmpty()
     for name in data_files(folder):
         assert "GONE" not in str(pq.ParquetFile(f"{folder}/{name}").read().to_pylist())
+
+
+def test_erasure_shuffles_no_frames_when_its_hits_outgrow_a_broadcast(spark, folder, monkeypatch):
+    logged = [frame(day * DAY, plate("GONE"), plate("A")) for day in range(3)] * 10
+    logged += [frame(0, plate("GONE"), plate("A"), timestamp=None)] * 10
+    write_by_day(frames(spark, *logged), folder)
+    plans, write, record = [], partitioned._write, erasure._Journal.record
+
+    def noting_write(df, *args, **options):
+        plans.append(plan_of(df))
+        write(df, *args, **options)
+
+    def noting_record(journal, df, days):
+        plans.append(plan_of(df))
+        record(journal, df, days)
+
+    monkeypatch.setattr(partitioned, "_write", noting_write)
+    monkeypatch.setattr(erasure._Journal, "record", noting_record)
+    monkeypatch.setattr(erasure, "_HITS_PER_REWRITE", 20)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 30 * (len(folder) + 130))
+    listed = table(spark, "plate_text string", [("GONE",)])
+    report = erasure.erase_plates(listed, {"staging": folder})
+
+    assert rows(report, "entries_before", "entries_after", "rows_after") == [(20, 10, 10)] * 4
+    assert rows(read_staging(spark, folder), "plates.text") == [(["A"],)] * 40
+    assert len(plans) == 4 and not any(re.search(r"\bExchange", plan) for plan in plans)
