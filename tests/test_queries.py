@@ -37,7 +37,8 @@ def assert_matches_sql(spark, name, location):
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
     """The selected cases, running a few at a time, because one small job leaves most cores idle."""
-    items = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    own = [item for item in request.session.items if item.path == request.path]
+    items = [item for item in own if "comparisons" in item.fixturenames]
     selected = [(item.callspec.params["name"], item.callspec.params["dataset"]) for item in items]
     locations = {dataset: request.getfixturevalue(dataset) for _, dataset in selected}
     pool = ThreadPoolExecutor(5)
