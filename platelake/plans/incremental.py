@@ -1,6 +1,6 @@
 """Changing the lake's tables by new logs, without rebuilding them."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,39 +68,44 @@ class LakeLoader:
             per_day = numbered.groupBy(utc_day("event_time"))
             highest_ids = dict(per_day.agg(F.max("row_id")).collect())
             self._next_id = max(highest_ids.values(), default=self._next_id - 1) + 1
-
-            def write(table: LakeTable) -> None:
-                if table.key:
-                    rows = self._unstored_rows(numbered, table, highest_ids)
-                else:
-                    rows = table_rows(numbered, table)
-                if self._tag_rows:
-                    rows = rows.withColumn("load_no", F.lit(load_no))
-                write_table(rows, incoming, table.name)
-
-            in_parallel(frames.sparkSession, write, self._tables)
-
-    def _unstored_rows(
-        self, numbered: DataFrame, table: LakeTable, days: Iterable[date | None]
-    ) -> DataFrame:
-        """The rows that a keyed table lacks, from detections that lie within `days`.
-
-        The event time is part of the key, so whatever is later than all stored rows of its day is
-        new. Only the other detections, however many, are compared with stored keys.
+            marked = self._with_lateness(numbered, highest_ids)
+            with materialized(marked.where("is_late")) as late:
+                late_days = rows_by_day(late)
+
+                def write(table: LakeTable) -> None:
+                    if table.key and late_days:
+                        path = f"{self._root}/{table.name}"
+                        unseen = unseen_keys(table_rows(late, table), path, table.key, late_days)
+                        rows = table_rows(marked.where("NOT is_late"), table).unionByName(unseen)
+                    else:
+                        rows = table_rows(numbered, table)
+                    if self._tag_rows:
+                        rows = rows.withColumn("load_no", F.lit(load_no))
+                    write_table(rows, incoming, table.name)
+
+                in_parallel(frames.sparkSession, write, self._tables)
+
+    def _with_lateness(self, numbered: DataFrame, days: Collection[date | None]) -> DataFrame:
+        """Add `event_date` and `is_late` to detections that lie within `days`.
+
+        The event time is part of every key, so whatever is later than all keyed rows of its day is
+        new. The other detections, however many, are late and must be compared with stored keys.
         """
-        spark, path = numbered.sparkSession, f"{self._root}/{table.name}"
-        stored = read_days(spark, path, table.schema, "event_date", days)
-        ends = stored.groupBy(utc_day(EVENT_TIME)).agg(F.max(F.unix_micros(EVENT_TIME))).collect()
+        spark = numbered.sparkSession
+        dated = numbered.withColumn("event_date", utc_day("event_time"))
+        stored = [
+            read_days(spark, f"{self._root}/{table.name}", table.schema, "event_date", days)
+            for table in self._tables
+            if table.key
+        ]
+        last = F.max(F.unix_micros(EVENT_TIME))
+        ends = union_all(stored).groupBy(utc_day(EVENT_TIME)).agg(last).collect() if stored else []
         if not ends:
-            return table_rows(numbered, table)
+            return dated.withColumn("is_late", F.lit(False))
 
         ends = F.broadcast(literal_table(spark, record(event_date=DATE, end_micros=LONG), ends))
-        dated = numbered.withColumn("event_date", utc_day("event_time"))
-        marked = join_null_safe(dated, ends, ["event_date"], "left")
         is_late = F.expr("coalesce(unix_micros(event_time) <= end_micros, event_time IS NULL)")
-        late = marked.where(is_late)
-        unseen = unseen_keys(table_rows(late, table), path, table.key, rows_by_day(late))
-        return table_rows(marked.where(~is_late), table).unionByName(unseen)
+        return join_null_safe(dated, ends, ["event_date"], "left").withColumn("is_late", is_late)
 
 
 def read_merged(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -148,6 +148,26 @@ def test_only_late_frames_are_compared_with_the_stored_keys(spark, folder, deliv
         assert rows(stored, "plateText") == [(text,) for text in "ABCDEF"]
 
 
+def test_late_frames_are_picked_from_a_batch_only_once(spark, folder, monkeypatch):
+    sources, unseen_keys = [], incremental.unseen_keys
+
+    def noting(candidates, *args):
+        files = sorted(candidates.inputFiles())
+        sources.append((files, rows(spark.read.parquet(*files), "plate_text")))
+        return unseen_keys(candidates, *args)
+
+    monkeypatch.setattr(incremental, "unseen_keys", noting)
+    repeated, newer = frame(0, plate("A")), frame(1, plate("B"), plate("C"))
+    incremental.LakeLoader(folder, ["car"]).merge(table(spark, FRAME, [repeated]), 1)
+    incremental.LakeLoader(folder).merge(table(spark, FRAME, [repeated, newer]), 2)
+
+    for_one_table, for_the_other = sources
+    assert for_one_table == for_the_other
+    assert for_one_table[1] == [("A",)]
+    for stored in read_lake(spark, folder, ["car", "plate"]).values():
+        assert rows(stored, "plateText") == [(text,) for text in "ABC"]
+
+
 def test_a_large_delivery_can_be_read_by_several_tasks(spark):
     row_groups = []
 
