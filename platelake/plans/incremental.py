@@ -1,9 +1,10 @@
 """Changing the lake's tables by new logs, without rebuilding them."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from platelake.dictionary import EVENT_TIME, TABLES, LakeTable
@@ -27,6 +28,10 @@ class LakeLoader:
     keys that they lack, however old; stored rows and their ids never change. Only the days that a
     load touches are compared and written. With `tag_rows`, new rows carry their `load_no`.
 
+    Set `private_session` if the frames come in a session that nothing else uses, as a stream's
+    batches do. A load's ids and days are then observed while it is flattened, which saves a scan.
+    In Spark 4.1, MLlib cannot score with a newly fitted regression in a session that has observed.
+
     No other job may write to the tables for as long as a loader is in use.
     """
 
@@ -36,8 +41,10 @@ class LakeLoader:
         names: Iterable[str] = TABLES,
         series: str = "batch",
         tag_rows: bool = False,
+        private_session: bool = False,
     ):
         self._root, self._series, self._tag_rows = root, series, tag_rows
+        self._private_session = private_session
         self._tables = [TABLES[name] for name in names]
         self._next_id: int | None = None
 
@@ -63,12 +70,25 @@ class LakeLoader:
         highest = stored.where(F.col("id") >= noted).agg(F.max("id")).first()[0]
         return noted if highest is None else highest + 1
 
+    @contextmanager
+    def _numbered(self, frames: DataFrame) -> Iterator[tuple[DataFrame, list[date | None]]]:
+        """The detections of `frames`, stored under the next free ids, and the days they lie on."""
+        flat = numbered_detections(frames, self._tables, self._next_id)
+        totals = (
+            F.coalesce(F.max("row_id") + 1, F.lit(self._next_id)).alias("next_id"),
+            F.collect_set(utc_day("event_time")).alias("days"),
+            F.bool_or(F.isnull("event_time")).alias("has_untimed"),
+        )
+        observation = Observation() if self._private_session else None
+        with materialized(flat.observe(observation, *totals) if observation else flat) as numbered:
+            found = observation.get if observation else numbered.agg(*totals).first()
+            self._next_id = found["next_id"]
+            days = [*found["days"], None] if found["has_untimed"] else found["days"]
+            yield numbered, days
+
     def _write_new_rows(self, frames: DataFrame, load_no: int, incoming: str) -> None:
-        with materialized(numbered_detections(frames, self._tables, self._next_id)) as numbered:
-            per_day = numbered.groupBy(utc_day("event_time"))
-            highest_ids = dict(per_day.agg(F.max("row_id")).collect())
-            self._next_id = max(highest_ids.values(), default=self._next_id - 1) + 1
-            marked = self._with_lateness(numbered, highest_ids)
+        with self._numbered(frames) as (numbered, days):
+            marked = self._with_lateness(numbered, days)
             with materialized(marked.where("is_late")) as late:
                 late_days = rows_by_day(late)
 

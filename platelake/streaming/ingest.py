@@ -88,4 +88,5 @@ def stream_to_lake(
     Cars and plates are checked against the stored days instead of a state store. No watermark is
     needed, so no frame is too late, and no state grows.
     """
-    return [for_each_batch(frames, LakeLoader(root, series="stream").merge, root, interval)]
+    loader = LakeLoader(root, series="stream", private_session=True)
+    return [for_each_batch(frames, loader.merge, root, interval)]

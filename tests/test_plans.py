@@ -3,6 +3,9 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from platelake.dictionary import TABLES
 from platelake.operators import joins
@@ -129,6 +132,13 @@ def test_loads_and_rebuilds_take_turns_on_one_lake(spark, folder):
     assert len(set(rows(cars, "car_id"))) == 5
 
 
+def test_a_load_leaves_its_session_able_to_score_with_a_regression(spark, folder):
+    incremental.LakeLoader(folder, ["car"]).merge(frames(spark, frame(0, plate())), 1)
+    features = array_to_vector(F.array("id")).alias("features")
+    examples = spark.range(2).select(F.col("id").alias("label"), features)
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 2
+
+
 def test_replacing_days_leaves_other_files_and_ids_alone(spark, folder):
     old = [(10, 0, "old", 1.0, at(0)), (3, 0, "kept", 1.0, at(DAY)), (2, 0, "kept", 1.0, None)]
     write_table(lake(spark, color=old)["color"], folder, "color")

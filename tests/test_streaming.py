@@ -168,6 +168,40 @@ def test_late_frames_are_picked_from_a_batch_only_once(spark, folder, monkeypatc
         assert rows(stored, "plateText") == [(text,) for text in "ABC"]
 
 
+def test_a_batch_is_not_read_again_for_its_ids_and_days(spark, folder, deliver, monkeypatch):
+    summarized, frame_type = [], type(spark.range(0))
+    collect = frame_type.collect
+
+    def noting(df):
+        for file in df.inputFiles():
+            stored = pq.ParquetFile(urlparse(file).path).read().to_pydict()
+            summarized.extend(stored.get("plate_text", []))
+        return collect(df)
+
+    def job(stream):
+        return ingest.stream_to_lake(stream, folder)
+
+    monkeypatch.setattr(frame_type, "collect", noting)
+    deliver(job, frame(0, plate("A")))
+    deliver(job, frame(-1, plate("LATE")), frame(1, plate("B")))
+
+    assert summarized == ["LATE"]
+
+
+def test_empty_untimed_and_repeated_frames_keep_ids_and_keys_apart(spark, folder, deliver):
+    def job(stream):
+        return ingest.stream_to_lake(stream, folder)
+
+    untimed = frame(0, plate(None), None, timestamp=None, frame_id=None)
+    deliver(job, untimed, untimed)
+    deliver(job, frame(0), frame(0, plates=None))
+    deliver(job, untimed, frame(0, plate()))
+
+    for name, stored in read_lake(spark, folder).items():
+        ids = rows(stored, f"{name}_id")
+        assert len(ids) == len(set(ids)) == (3 if TABLES[name].key else 7)
+
+
 def test_a_large_delivery_can_be_read_by_several_tasks(spark):
     row_groups = []
 
