document_licenses: find words with a listed class of separators

Symptom: The license scan spends all its time in one stage of JVM work, and a profile of its steps put splitting texts into words first.
Evidence: It took 278 CPU s a GB on 0.51 GB (JVM 272, GC 5, Python 0). The word pattern was a negated union of three ranges, which Java tests through a chain of calls for every character.
Fix: The separators are listed one by one, so that Java looks each character up in a table. The words are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 708 -> 166 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 57 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6717 -> 757 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 149 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 281 -> 140 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from platelake.functions.evaluation import let
 from platelake.llm.columns import ascii_lower, text_or_empty, with_fields
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks listed characters up in a table, whereas ranges cost a chain of calls per character.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _SHORTHANDS = {"<v>": "(version |ver |v ?)?", "<license>": "licen[sc]e"}
 _RULES = """array<struct<
     label: string, keywords: array<string>, pattern: string, confidence: double, priority: int

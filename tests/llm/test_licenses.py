@@ -5,6 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from platelake.llm.licenses import default_rules, parse_rules, scan_licenses
+from tests.inspection import plan_of
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 NOTICES = {
@@ -84,6 +85,18 @@ def test_odd_rows_have_defined_results(spark):
     assert scan_licenses(documents(spark)).isEmpty()
 
 
+def test_every_character_parts_or_joins_words_as_defined(spark):
+    characters = [*map(chr, range(0x180)), "\N{LINE SEPARATOR}", "中", "😀"]
+    texts = [f"{it}CC{it}BY{it}{it}NC{it}" for it in characters]
+    assert_as_plain_scan(documents(spark, [*texts, *characters, None, ""]), default_rules())
+
+
+def test_separators_are_listed_and_not_given_as_ranges(spark):
+    plan = plan_of(scan_licenses(documents(spark, NOTICES), []))
+    classes = re.findall(r"\[\^(.*?)\]\+", plan)
+    assert classes and not any("-" in listed for listed in classes)
+
+
 def test_a_very_long_text_with_very_many_matches(spark):
     (row,) = by_id(scan_licenses(documents(spark, [prose(0, 200_000) + " CC-BY-NC-ND" * 20_000])))
     assert (row["n_words"], len(row["matches"]), len(row["detections"])) == (
