@@ -23,7 +23,8 @@ _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).i
 _WORD = f"[^{_SEPARATORS}]+"
 _SHORTHANDS = {"<v>": "(version |ver |v ?)?", "<license>": "licen[sc]e"}
 _RULES = """array<struct<
-    label: string, keywords: array<string>, pattern: string, confidence: double, priority: int
+    label: string, keywords: array<string>, pattern: string, confidence: double, priority: int,
+    whole_words: string
 >>"""
 
 
@@ -94,9 +95,9 @@ def _words(text: Column) -> Column:
 
 
 def _rules_with(keywords: Column, rules: Sequence[LicenseRule]) -> Column:
-    """The rules that have one of the keywords, with patterns that match whole words only."""
+    """The rules that have one of the keywords, each also with a pattern for `whole_words` only."""
     records = [
-        rule._asdict() | {"priority": place, "pattern": f"(?<![^ ])(?:{rule.pattern})(?![^ ])"}
+        rule._asdict() | {"priority": place, "whole_words": f"(?<![^ ])(?:{rule.pattern})(?![^ ])"}
         for place, rule in enumerate(rules)
     ]
     table = _constant(records, _RULES)
@@ -109,7 +110,7 @@ def _matches(text: Column, rules: Column) -> Column:
 
     def matches_of(rule: Column, spaced: Column) -> Column:
         # Brackets cannot occur in words, so they mark where matches start and end.
-        marked = F.split(F.regexp_replace(spaced, rule["pattern"], F.lit("<$0>")), " ")
+        marked = F.split(F.regexp_replace(spaced, rule["whole_words"], F.lit("<$0>")), " ")
         return let(
             marked,
             lambda words: F.zip_with(
@@ -124,10 +125,12 @@ def _matches(text: Column, rules: Column) -> Column:
         )
 
     def of_all(chosen: Column) -> Column:
-        by_rule = let(
-            F.array_join(_words(ascii_lower(text)), " "),
-            lambda spaced: F.transform(chosen, lambda rule: matches_of(rule, spaced)),
-        )
+        def of_occurring(spaced: Column) -> Column:
+            # Most rules fail despite their keyword, and searching costs far less than locating.
+            occurring = F.filter(chosen, lambda rule: F.regexp_like(spaced, rule["pattern"]))
+            return F.transform(occurring, lambda rule: matches_of(rule, spaced))
+
+        by_rule = let(F.array_join(_words(ascii_lower(text)), " "), of_occurring)
         return F.when(chosen.isNotNull(), F.sort_array(F.flatten(by_rule))).otherwise(F.array())
 
     return let(rules, of_all)

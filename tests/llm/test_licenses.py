@@ -97,6 +97,13 @@ def test_separators_are_listed_and_not_given_as_ranges(spark):
     assert classes and not any("-" in listed for listed in classes)
 
 
+def test_rules_are_searched_for_first_but_still_match_whole_words_only(spark):
+    texts = ["nc acc by nc", "nc cc by ncx", "acc by nc cc by nc", "Er kam mit", "mit", None]
+    docs = documents(spark, texts * 2)
+    assert "REGEXP_LIKE(" in plan_of(scan_licenses(docs)).upper()
+    assert_as_plain_scan(docs, default_rules())
+
+
 def test_a_very_long_text_with_very_many_matches(spark):
     (row,) = by_id(scan_licenses(documents(spark, [prose(0, 200_000) + " CC-BY-NC-ND" * 20_000])))
     assert (row["n_words"], len(row["matches"]), len(row["detections"])) == (
