@@ -1,12 +1,14 @@
 """Repairs of staged frames and lake tables. Each writes to a new place and leaves its input."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platelake.functions.times import parse_event_time, utc_day
 from platelake.operators.joins import broadcast_if_small, join_null_safe
 from platelake.runtime import in_parallel, literal_table, materialize
-from platelake.schemas import DATE, LONG, record
+from platelake.schemas import BOOLEAN, DATE, FRAME, INT, LONG, record
 from platelake.sources.lake import id_column, read_lake, stack_tables, with_event_date
 from platelake.sources.partitioned import (
     read_parquet,
@@ -18,21 +20,77 @@ from platelake.sources.partitioned import (
 from platelake.storage import Location
 
 ROWS_PER_FILE = 4_000_000
+# A task sorts the frames of one file, and a nested frame takes about a kilobyte of memory.
+FRAMES_PER_FILE = 50_000
 
+_LOG_IDS = ("source", "frame_id", "timestamp")
+_LOG = (*_LOG_IDS, "plates")
 _DAY_SIZE = record(event_date=DATE, rows_before=LONG)
+_DAY_FILES = record(day=INT, first_file=INT, files=INT, flooded=BOOLEAN)
 
 
-def drop_replayed_frames(frames: DataFrame, staging: str) -> DataFrame:
+def drop_replayed_frames(
+    frames: DataFrame, staging: str, frames_per_file: int = FRAMES_PER_FILE
+) -> DataFrame:
     """Stage each log once, with its first `received_at`, its `last_received` and its `copies`.
 
     Logs are compared in full, not by a hash or by their ids: cameras reuse frame ids and times.
+    Frames are shuffled straight to the task that writes their file, and compared there.
+    """
+    deliveries = frames.select(
+        *FRAME.names,
+        F.col("received_at").alias("last_received"),
+        F.lit(1).cast(LONG).alias("copies"),
+        utc_day(parse_event_time()).alias("event_date"),
+    )
+    logs = _first_arrivals(_deal_to_files(deliveries, frames_per_file))
+    return save(logs.select(*deliveries.columns), staging, "event_date", rebalance=False)
+
+
+def _deal_to_files(deliveries: DataFrame, frames_per_file: int) -> DataFrame:
+    """One partition per `file`. A day gets as many files as it needs, and copies share a file.
+
+    A day is flooded if more frames have the same ids than fit in one file.
     """
-    logs = frames.groupBy("frame_id", "timestamp", "plates", "source").agg(
+    day = F.unix_date("event_date").alias("day")
+    alike = deliveries.groupBy(day, F.xxhash64(*_LOG_IDS)).count()
+    sizes = alike.groupBy("day").agg(F.sum("count"), F.max("count") > frames_per_file).collect()
+    layout, all_files = [], 0
+    for number, frames, flooded in sizes:
+        files = math.ceil(frames / frames_per_file)
+        layout.append((number, all_files, files, flooded))
+        all_files += files
+
+    # The broadcast has one row per day, so the calendar bounds it.
+    days = F.broadcast(literal_table(deliveries.sparkSession, _DAY_FILES, layout))
+    file = F.col("first_file") + F.pmod(F.hash(*_LOG), "files")
+    placed = join_null_safe(deliveries.select("*", day), days, ["day"]).select(
+        *deliveries.columns, file.alias("file"), "flooded"
+    )
+    if any(flooded for *_, flooded in sizes):
+        placed = placed.where("NOT flooded").unionByName(_merge_copies(placed.where("flooded")))
+    return placed.drop("flooded").repartitionById(max(all_files, 1), "file")
+
+
+def _merge_copies(placed: DataFrame) -> DataFrame:
+    """Merge copies where they are read. It costs a shuffle, but no task gets all of a flood."""
+    return placed.groupBy("event_date", "file", "flooded", *_LOG).agg(
         F.min("received_at").alias("received_at"),
-        F.max("received_at").alias("last_received"),
-        F.count("*").alias("copies"),
+        F.max("last_received").alias("last_received"),
+        F.sum("copies").alias("copies"),
     )
-    return save(logs.withColumn("event_date", utc_day(parse_event_time())), staging, "event_date")
+
+
+def _first_arrivals(dealt: DataFrame) -> DataFrame:
+    """One row per log. A window shares its sort with the write; an aggregate needs more memory."""
+    log = Window.partitionBy("event_date", "file", *_LOG).orderBy(F.asc_nulls_last("received_at"))
+    all_copies = log.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {
+        "arrival": F.row_number().over(log),
+        "last_received": F.max("last_received").over(all_copies),
+        "copies": F.sum("copies").over(all_copies),
+    }
+    return dealt.withColumns(totals).where("arrival = 1")
 
 
 def compact_lake(

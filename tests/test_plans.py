@@ -1,5 +1,6 @@
 import re
 from datetime import date, datetime
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -177,6 +178,54 @@ def test_logs_that_differ_deep_inside_are_not_replays(spark, folder):
     assert rows(kept, "copies", "received_at") == [(1, at(5))] * 4 + [(2, at(5))]
 
 
+@pytest.mark.parametrize("frames_per_file", [1, 3, 100])
+def test_replays_with_nulls_and_odd_values_are_merged(spark, folder, frames_per_file):
+    blank = frame(0, frame_id=None, timestamp=None, plates=None, source=None)
+    before_the_calendar = frame(0, frame_id=4, timestamp="0001-01-01 00:00:00+05:00")
+    replayed = frames(
+        spark,
+        *[{**blank, "received_at": time} for time in (at(3), None, at(1), at(1))],
+        frame(0, plate(confidence=0.0), frame_id=1),
+        frame(0, plate(confidence=-0.0), frame_id=1, received_at=at(9)),
+        *[frame(0, plate(confidence=float("nan")), frame_id=2)] * 2,
+        frame(0, frame_id=3, received_at=None),
+        *[before_the_calendar] * 2,
+    )
+    kept = upkeep.drop_replayed_frames(replayed, folder, frames_per_file)
+    assert kept.columns == [*FRAME.names, "last_received", "copies", "event_date"]
+    assert rows(kept, "frame_id", "received_at", "last_received", "copies") == [
+        (None, at(1), at(3), 4),
+        (1, at(5), at(9), 2),
+        (2, at(5), at(5), 2),
+        (3, None, None, 1),
+        (4, at(5), at(5), 2),
+    ]
+    assert upkeep.drop_replayed_frames(frames(spark), folder, frames_per_file).isEmpty()
+
+
+def test_replays_are_dropped_with_one_shuffle_of_the_frames(spark, folder):
+    with mock.patch.object(partitioned, "_write", wraps=partitioned._write) as write:
+        upkeep.drop_replayed_frames(frames(spark, *[frame(0, plate()), frame(DAY)] * 2), folder)
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(write.call_args.args[0]))) == 1
+
+
+def test_dropping_replays_splits_only_large_days(spark, folder):
+    logs = frames(spark, *[frame(n) for n in range(90)], frame(DAY), frame(DAY + 1))
+    assert upkeep.drop_replayed_frames(logs, folder, frames_per_file=30).count() == 92
+    days = sorted(path.partition("/")[0] for path in data_files(folder))
+    assert days == ["event_date=2024-12-02"] * 3 + ["event_date=2024-12-03"]
+
+
+def test_no_task_gets_a_flood_of_copies_or_of_logs_with_the_same_ids(spark, folder):
+    copies = [frame(0, plate(), received_at=at(n)) for n in range(200)]
+    namesakes = [frame(DAY, plate(f"AB{n}")) for n in range(200)]
+    with mock.patch.object(upkeep, "_first_arrivals", wraps=upkeep._first_arrivals) as compare:
+        kept = upkeep.drop_replayed_frames(frames(spark, *copies, *namesakes), folder, 20)
+    per_task = compare.call_args.args[0].groupBy(F.spark_partition_id()).count()
+    assert max(rows(per_task, "count")) <= (40,)
+    assert rows(kept, "copies") == [(1,)] * 200 + [(200,)]
+
+
 def test_compaction_splits_only_large_days_and_is_repeatable(spark, folder):
     large = [(n, 0, "red", 1.0, at(0)) for n in range(100)]
     write_lake(spark, lake(spark, color=large + [(500, 0, None, None, None)] * 3), f"{folder}/0")
