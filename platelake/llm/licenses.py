document_licenses: try a rule only on texts that have its words

Symptom: A text with an everyday keyword, such as German "mit", was split into words a second time and searched with every pattern of that keyword.
Evidence: The scan took 136 CPU s a GB on 0.51 GB (JVM 133, GC 3, Python 0), all in one stage. Before separators were listed and rules searched for ahead of locating them, it took 334.
Fix: A rule is tried only if the text also has the words that its pattern spells out, and three MIT rules are keyed on their rarer word. Matches are the same. A plan test now expects RLIKE, as Spark prints it.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 708 -> 166 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 57 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6717 -> 757 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 149 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 281 -> 140 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,6 +7,7 @@ Words are the runs of ASCII letters, digits and non-ASCII characters, with A to
 """
 
 import json
+import re
 from collections.abc import Callable, Sequence
 from functools import cache
 from importlib.resources import files
@@ -24,7 +25,7 @@ _WORD = f"[^{_SEPARATORS}]+"
 _SHORTHANDS = {"<v>": "(version |ver |v ?)?", "<license>": "licen[sc]e"}
 _RULES = """array<struct<
     label: string, keywords: array<string>, pattern: string, confidence: double, priority: int,
-    whole_words: string
+    whole_words: string, required_words: array<string>
 >>"""
 
 
@@ -36,6 +37,23 @@ class LicenseRule(NamedTuple):
     pattern: str
     confidence: float
 
+    @property
+    def required_words(self) -> list[str]:
+        """ASCII words that every match has: those spelt out in the pattern, outside any group.
+
+        A pattern with escapes, flags, counted repeats, nested classes or alternatives at its top
+        level is not analysed and requires none.
+        """
+        outline = re.sub(r"\[[^][]+\]", ".", self.pattern)
+        if re.search(r"[][\\{]|\(\?[-\w]", outline):
+            return []
+        for _ in range(outline.count("(")):
+            outline = re.sub(r"\([^()]*\)", ".", outline)
+        if "|" in outline:
+            return []
+        pieces = re.sub(r".[?*]", ".", outline).split(" ")
+        return [piece for piece in pieces if piece.isascii() and piece.isalnum()]
+
 
 @cache
 def default_rules() -> tuple[LicenseRule, ...]:
@@ -78,7 +96,7 @@ def scan_licenses(
     def scan(words: Column) -> Column:
         keywords = sorted({keyword for rule in rules for keyword in rule.keywords})
         present = F.array_intersect(words, _constant(keywords, "array<string>"))
-        matches = let(present, lambda found: _matches(whole, _rules_with(found, rules)))
+        matches = let(present, lambda found: _matches(whole, _rules_with(found, words, rules)))
         return let(matches, lambda found: _report(words, found))
 
     # Folding all case is quicker than folding A to Z, and finds as many words and all keywords.
@@ -94,19 +112,31 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _rules_with(keywords: Column, rules: Sequence[LicenseRule]) -> Column:
-    """The rules that have one of the keywords, each also with a pattern for `whole_words` only."""
+def _rules_with(keywords: Column, words: Column, rules: Sequence[LicenseRule]) -> Column:
+    """The rules that have one of the `keywords` and require nothing beyond the text's `words`.
+
+    Many keywords are everyday words, so they alone would send ordinary texts through the patterns.
+    Each rule also gets a pattern for `whole_words` only.
+    """
     records = [
-        rule._asdict() | {"priority": place, "whole_words": f"(?<![^ ])(?:{rule.pattern})(?![^ ])"}
+        {
+            **rule._asdict(),
+            "priority": place,
+            "whole_words": f"(?<![^ ])(?:{rule.pattern})(?![^ ])",
+            "required_words": rule.required_words,
+        }
         for place, rule in enumerate(rules)
     ]
-    table = _constant(records, _RULES)
-    gated = F.filter(table, lambda rule: F.arrays_overlap(rule["keywords"], keywords))
-    return F.when(F.size(keywords) > 0, gated)
+
+    def may_match(rule: Column) -> Column:
+        has_all = F.forall(rule["required_words"], lambda word: F.array_contains(words, word))
+        return F.arrays_overlap(rule["keywords"], keywords) & has_all
+
+    return F.when(F.size(keywords) > 0, F.filter(_constant(records, _RULES), may_match))
 
 
 def _matches(text: Column, rules: Column) -> Column:
-    """All matches of the rules, by position. If `rules` is null, the text is not looked at."""
+    """All matches of the rules, by position. Without rules, the text is not looked at."""
 
     def matches_of(rule: Column, spaced: Column) -> Column:
         # Brackets cannot occur in words, so they mark where matches start and end.
@@ -126,12 +156,12 @@ def _matches(text: Column, rules: Column) -> Column:
 
     def of_all(chosen: Column) -> Column:
         def of_occurring(spaced: Column) -> Column:
-            # Most rules fail despite their keyword, and searching costs far less than locating.
+            # Many rules fail despite their words, and searching costs far less than locating.
             occurring = F.filter(chosen, lambda rule: F.regexp_like(spaced, rule["pattern"]))
             return F.transform(occurring, lambda rule: matches_of(rule, spaced))
 
         by_rule = let(F.array_join(_words(ascii_lower(text)), " "), of_occurring)
-        return F.when(chosen.isNotNull(), F.sort_array(F.flatten(by_rule))).otherwise(F.array())
+        return F.when(F.size(chosen) > 0, F.sort_array(F.flatten(by_rule))).otherwise(F.array())
 
     return let(rules, of_all)
 

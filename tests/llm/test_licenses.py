@@ -1,9 +1,12 @@
 import random
 import re
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from platelake.llm import licenses
 from platelake.llm.licenses import default_rules, parse_rules, scan_licenses
 from tests.inspection import plan_of
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
@@ -69,6 +72,42 @@ def test_no_rule_can_match_without_one_of_its_keywords(data):
     for rule in default_rules():
         example = data.draw(st.from_regex(rule.pattern, fullmatch=True))
         assert set(example.split()) & set(rule.keywords), rule
+        assert set(example.split()) >= set(rule.required_words), rule
+
+
+@pytest.mark.parametrize(
+    ("pattern", "required"),
+    [
+        ("cc by nc", "cc by nc"),
+        ("(a|b (c|d) e) under (the )?mit", "under"),
+        ("for non ?commercial uses? licen[sc]e x* 2", "for 2"),
+        ("a [(|] b(?! c d) é", "a"),
+        *[(it, "") for it in ("a b|c", "(?x) a b", "a {0}b", r"a \(b|c\)", "a [[b] c ]")],
+    ],
+)
+def test_only_words_that_no_match_can_lack_are_required(pattern, required):
+    (rule,) = parse_rules(f"label keyword {pattern}")
+    assert rule.required_words == required.split()
+
+
+def test_everyday_keywords_do_not_send_a_text_through_the_patterns(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "ascii_lower", lambda text: F.raise_error(text).cast("string"))
+    texts = ["Er kam mit hundert Leuten.", "The government funds European research.", "", None]
+    found = by_id(scan_licenses(documents(spark, texts * 2)))
+    assert [(row["n_words"], row["matches"]) for row in found] == [
+        (n_words, []) for n_words in (5, 5, 0, 0) * 2
+    ]
+
+
+def test_all_spellings_of_the_mit_rules_get_past_their_keywords(spark):
+    texts = [
+        "Governed by an MIT-style licence",
+        "Released under MIT",
+        "MIT No Attribution",
+        "MIT-0 licence",
+        *[f"MIT/X11 {word}" for word in ("license", "licence", "licensed", "licenced")],
+    ]
+    assert_as_plain_scan(documents(spark, texts), default_rules())
 
 
 def test_suppression_equals_comparing_all_matches(spark):
@@ -100,7 +139,7 @@ def test_separators_are_listed_and_not_given_as_ranges(spark):
 def test_rules_are_searched_for_first_but_still_match_whole_words_only(spark):
     texts = ["nc acc by nc", "nc cc by ncx", "acc by nc cc by nc", "Er kam mit", "mit", None]
     docs = documents(spark, texts * 2)
-    assert "REGEXP_LIKE(" in plan_of(scan_licenses(docs)).upper()
+    assert "RLIKE(" in plan_of(scan_licenses(docs)).upper()
     assert_as_plain_scan(docs, default_rules())
 
 
